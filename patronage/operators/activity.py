@@ -1,4 +1,4 @@
-"""Who orders when: cohorts, active customers and accounts of outsized volume."""
+"""Who orders when: daily revenue, cohorts, active customers and accounts of outsized volume."""
 
 import math
 
@@ -9,12 +9,28 @@ from patronage.functions import money
 from patronage.functions.days import month_of
 from patronage.functions.rounding import percent
 from patronage.operators.metrics import attributed
+from patronage.rules import TABLE_RULES
 from patronage.sources.storage import materialize
 
 # 2^14 registers give a standard error of 0.8%, so an estimate is six standard errors away from being 5% off.
 _LOG_SKETCH_REGISTERS = 14
 
 
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Per day and channel: number and value of the sales, and of all other dated orders. Works on streams too."""
+    sale = TABLE_RULES.keeps_status(F.col("order_status"))
+    return (
+        orders.where(F.col("order_date").isNotNull())
+        .groupBy(F.col("order_date").cast("date").alias("order_day"), "channel")
+        .agg(
+            F.count_if(sale).alias("valid_orders"),
+            money.total_or_zero(F.when(sale, F.col("order_value"))).alias("revenue"),
+            F.count_if(~sale).alias("excluded_orders"),
+            money.total_or_zero(F.when(~sale, F.col("order_value"))).alias("excluded_value"),
+        )
+    )
+
+
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Follow the customers who first ordered in each month: how many order in each later month, and for how much."""
     months = (

@@ -70,7 +70,7 @@ def trailing_metrics(orders: DataFrame, days: int = 365) -> DataFrame:
     Only earlier calendar days count as history, so the figures hold nothing that was unknown when the day began.
     """
     daily = order_days(attributed(orders), F.count("order_id").alias("ids"), money.total("order_value").alias("spend"))
-    history = Window.partitionBy("customer_id").orderBy("day").rangeBetween(-days, -1)
+    history = Window.partitionBy("customer_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     figures = daily.select(
         "customer_id",
         "day",

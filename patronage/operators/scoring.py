@@ -42,10 +42,12 @@ def _band(key: Column, limits: Sequence[Column]) -> Column:
 def with_scores(
     customers: DataFrame, rules: ScoringRules, by: Sequence[str] = (), levels: int = SCORE_LEVELS
 ) -> DataFrame:
-    """Add the three exact scores from 1 to ``levels``, cut within each group of ``by``. Higher is better."""
+    """Add the three exact scores from 1 to ``levels``, cut within each group of ``by``. Higher is better.
+
+    ``customers`` is read several times, so it should be a stored or materialized table.
+    """
     if levels < 2:
         raise ValueError("scores need at least two levels")
-    customers = materialize(customers)
     values = _sort_values(customers, rules.newest_first)
     inner_bands = F.sequence(F.lit(1), F.lit(levels - 1))
     band_ends = rows_at(
@@ -76,7 +78,7 @@ def with_labels(scored: DataFrame) -> DataFrame:
 
 
 def score_customers(customers: DataFrame, rules: ScoringRules, by: Sequence[str] = ()) -> DataFrame:
-    """Add scores, mean score, cell and tier to a table of customer metrics. The result is cheap to read again."""
+    """Add scores, mean score, cell and tier to a stored table of customer metrics."""
     return with_labels(with_scores(customers, rules, by))
 
 
@@ -87,8 +89,8 @@ def score_orders(
     by: Sequence[str] = (),
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """From orders to scored customers, with one scan and one shuffle of the orders."""
-    return score_customers(customer_metrics(orders, as_of, rules, by, extra), rules, by)
+    """From orders to scored customers, with one scan and one shuffle of the orders. The result is cheap to reread."""
+    return score_customers(materialize(customer_metrics(orders, as_of, rules, by, extra)), rules, by)
 
 
 def score_table(orders: DataFrame, as_of: date) -> DataFrame:

@@ -6,7 +6,7 @@ A snapshot sees only the orders dated before its day, so later orders never chan
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.functions import money
@@ -15,12 +15,13 @@ from patronage.operators.lookup import join_null_safe
 from patronage.operators.metrics import LAPSE_DAYS, METRICS, customer_totals, metrics_from_totals, valid_orders
 from patronage.operators.scoring import score_customers, score_orders
 from patronage.rules import TABLE_RULES, ScoringRules
+from patronage.sources.storage import materialize
 
 # The label of a customer who was not in the snapshot before.
 NEW = "New"
 
 
-def _in_sequence() -> Window:
+def _in_sequence() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("snapshot_date")
 
 
@@ -62,7 +63,7 @@ def snapshot_metrics(orders: DataFrame, snapshots: Sequence[date], rules: Scorin
 
 def snapshot_scores(orders: DataFrame, snapshots: Sequence[date], rules: ScoringRules = TABLE_RULES) -> DataFrame:
     """Score the customers of each snapshot among themselves."""
-    return score_customers(snapshot_metrics(orders, snapshots, rules), rules, ["snapshot_date"])
+    return score_customers(materialize(snapshot_metrics(orders, snapshots, rules)), rules, ["snapshot_date"])
 
 
 def moves(snapshots: DataFrame, label: str, first_snapshot: date) -> DataFrame:

@@ -22,10 +22,11 @@ def one_day_spells(orders: DataFrame) -> DataFrame:
     )
 
 
-def join_spells(spells: DataFrame, as_of: date, silent_days: int = LAPSE_DAYS) -> DataFrame:
-    """Join spells that overlap or lie fewer than ``silent_days`` apart, and flag win-backs and lapses.
+def join_spells(spells: DataFrame, silent_days: int = LAPSE_DAYS) -> DataFrame:
+    """Join spells that overlap or lie fewer than ``silent_days`` apart.
 
-    Spells of separate sets of orders can be joined in any order with the same result.
+    ``won_back`` and ``followed`` tell whether the customer has an earlier and a later spell. Spells of separate sets
+    of orders can be joined in any order with the same result.
     """
     in_sequence = Window.partitionBy("customer_id").orderBy("first_day", "last_day")
     active_until = F.max("last_day").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1))
@@ -41,5 +42,10 @@ def join_spells(spells: DataFrame, as_of: date, silent_days: int = LAPSE_DAYS) -
         )
     )
     followed = F.col("_spell") < F.max("_spell").over(Window.partitionBy("customer_id"))
+    return joined.select(*SPELL_COLUMNS, (F.col("_spell") > 0).alias("won_back"), followed.alias("followed"))
+
+
+def with_lapses(spells: DataFrame, as_of: date, silent_days: int = LAPSE_DAYS) -> DataFrame:
+    """Mark as ``lapsed`` the joined spells that are over by the day ``as_of``."""
     silent = F.datediff(F.lit(as_of), "last_day") >= silent_days
-    return joined.select(*SPELL_COLUMNS, (F.col("_spell") > 0).alias("won_back"), (followed | silent).alias("lapsed"))
+    return spells.withColumn("lapsed", F.col("followed") | silent).drop("followed")

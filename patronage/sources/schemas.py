@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The columns that every order source must have.
 REQUIRED_COLUMNS = ("customer_id", "order_id", "order_date", "order_value", "order_status")
@@ -21,6 +23,10 @@ ORDER_CHANGES = (
     "changed_at timestamp_ntz, arrived_at timestamp_ntz"
 )
 
+TIERED_METRICS = (
+    "customer_id bigint, recency_days int, frequency bigint, monetary decimal(28,2), rfm_cell string, rfm_tier string"
+)
+CUSTOMER_TOTALS = "customer_id bigint, frequency bigint, monetary decimal(28,2), last_order_date timestamp_ntz"
 SCORE_FILE = (
     "customer_id bigint, last_order_date timestamp_ntz, frequency bigint, monetary double, recency_days int, "
     "r_score int, f_score int, m_score int, rfm_avg_score double, rfm_cell string, rfm_tier string"
@@ -38,3 +44,8 @@ def require_columns(rows: DataFrame, names: Iterable[str] = REQUIRED_COLUMNS) ->
     if absent:
         raise MissingColumnsError(f"required columns are absent: {', '.join(absent)}")
     return rows
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of ``schema``, in its order and cast to its types."""
+    return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])

@@ -9,11 +9,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Clusters may switch off Spark's own _SUCCESS file, so completion is recorded separately.
 _MARKER = "_COMPLETE"
+_ARGUMENTS = "arguments"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +53,13 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output folder whose overwriting would destroy the input."""
+    source, target = (posixpath.join(qualified_path(spark, path), "") for path in (input_path, output_path))
+    if source.startswith(target):
+        raise ValueError(f"the output {output_path} would overwrite the input {input_path}")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Overwriting the folder takes the mark away."""
     file_system, marker = _locate(spark, posixpath.join(folder, _MARKER))
@@ -69,3 +78,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def pinned_arguments(spark: SparkSession, folder: str) -> dict[str, object]:
+    """The arguments with which a job first ran on ``folder``; none if it never did."""
+    path = posixpath.join(folder, _ARGUMENTS)
+    return spark.read.parquet(path).first().asDict() if is_complete(spark, path) else {}
+
+
+def pin_arguments(spark: SparkSession, folder: str, **arguments: object) -> None:
+    """Save a job's arguments on its first run and refuse other ones later, so that its outputs never mix the two."""
+    pinned = pinned_arguments(spark, folder)
+    if not pinned:
+        row = spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in arguments.items()])
+        row.write.mode("overwrite").parquet(posixpath.join(folder, _ARGUMENTS))
+        mark_complete(spark, posixpath.join(folder, _ARGUMENTS))
+    elif pinned != arguments:
+        raise ValueError(f"{folder} belongs to a run with {pinned}; use a new folder for other arguments")

@@ -64,6 +64,11 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace those partitions of the Parquet table at ``path`` for which there are rows, and leave the others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 class Release:
     """Named tables that go live together.
 
