@@ -118,30 +118,3 @@ def compare_centre_sets(customers: DataFrame, sets: Mapping[str, Centres]) -> Da
         F.max("customers").alias("largest_cluster"),
         F.coalesce(F.sum("inertia"), F.lit(0.0)).alias("inertia"),
     )
-
-
-def with_nearest_of_each(customers: DataFrame, models: Sequence[Centres]) -> DataFrame:
-    """Add ``nearest_of_each``: for each model, the index of the customer's closest centre."""
-    names = [f"_nearest_{number}" for number in range(len(models))]
-    rows = customers
-    for name, centres in zip(names, models):
-        rows = with_nearest(rows, centres.flat_points(), len(centres.ids)).withColumnRenamed("nearest", name)
-    return rows.select(*customers.columns, F.array(*names).cast("array<int>").alias("nearest_of_each"))
-
-
-def segment_agreement(customers: DataFrame, models: Sequence[Centres]) -> DataFrame:
-    """Each customer's ``segments`` under all models, the most frequent (ties alphabetical), and how often it occurs."""
-    names = json_literal([centres.segments for centres in models], "array<array<string>>")
-    segments = F.zip_with(names, "nearest_of_each", lambda own_names, nearest: F.get(own_names, nearest))
-
-    def tally(name: Column) -> Column:
-        return F.struct(F.size(F.array_remove("segments", name)).alias("dissent"), name.alias("name"))
-
-    winner = F.col("_winner")
-    return (
-        with_nearest_of_each(customers.select("customer_id", *FEATURES), models)
-        .select("customer_id", segments.alias("segments"))
-        .withColumn("_winner", F.array_min(F.transform(F.array_distinct("segments"), tally)))
-        .withColumns({"modal_segment": winner["name"], "agreement": len(models) - winner["dissent"]})
-        .drop("_winner")
-    )

@@ -5,27 +5,23 @@ square of the customers, so they are measured within a sample of fixed size. Eac
 distances by the cluster memberships, and no pair ever becomes a row.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.clustering.centres import Centres, with_nearest_of_each
+from patronage.clustering.arrays import silhouettes
+from patronage.clustering.centres import Centres
 from patronage.clustering.kmeans import SEED
 from patronage.clustering.sampling import sample_customers
 from patronage.clustering.scaling import FEATURES
 from patronage.sources.storage import materialize
 
-# Tasks get this module's functions with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SAMPLE_SIZE = 5_000
 
-_ROWS_PER_BLOCK = 64
+_ROWS_PER_TASK = 500
 
 
 def sampled_silhouettes(
@@ -35,36 +31,13 @@ def sampled_silhouettes(
 
     A value is 0 for a customer alone in their cluster, and null if the sample holds only one cluster.
     """
-    drawn = sample_customers(customers.select("customer_id", *FEATURES), size, seed).drop("group_size")
-    tasks = min(customers.sparkSession.sparkContext.defaultParallelism, size // _ROWS_PER_BLOCK + 1)
-    sample = materialize(with_nearest_of_each(drawn, models).repartition(tasks))
-    rows = sample.select(F.array(*FEATURES), "nearest_of_each").collect()
-    all_points, all_clusters = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
+    sample = materialize(sample_customers(customers.select("customer_id", *FEATURES), size, seed))
+    all_locations = np.array(sample.select(*FEATURES).take(size))
+    centres = [model.points for model in models]
 
     @F.pandas_udf("array<double>")
-    def measure(points: pd.Series, clusters: pd.Series) -> pd.Series:
-        return pd.Series(list(silhouettes(np.stack(points), np.stack(clusters), all_points, all_clusters)))
-
-    values = F.transform(measure(F.array(*FEATURES), "nearest_of_each"), lambda value: F.when(~F.isnan(value), value))
-    return sample.select("customer_id", *FEATURES, values.alias("silhouettes"))
-
-
-def silhouettes(points: np.ndarray, clusters: np.ndarray, all_points: np.ndarray, all_clusters: np.ndarray) -> np.ndarray:
-    """The silhouettes of some points within a sample that includes them. Clusters and result have a column per model."""
-    membership = np.eye(all_clusters.max() + 1)[all_clusters]
-    sizes = membership.sum(axis=0)
-    blocks = np.array_split(points, len(points) // _ROWS_PER_BLOCK + 1)
-    summed = np.concatenate([np.tensordot(_distances(block, all_points), membership, 1) for block in blocks])
-
-    own = np.eye(sizes.shape[1], dtype=bool)[clusters]
-    companions = (sizes * own).sum(axis=2) - 1
-    within = (summed * own).sum(axis=2) / np.maximum(companions, 1)
-    between = np.where(own | (sizes == 0), np.inf, summed / np.maximum(sizes, 1)).min(axis=2)
-    widest = np.maximum(within, between)
-    defined = (companions > 0) & (widest > 0) & np.isfinite(between)
-    values = np.divide(between - within, widest, out=np.zeros_like(widest), where=defined)
-    return np.where(np.isfinite(between), values, np.nan)
-
+    def measure(features: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(silhouettes(centres, features.to_numpy(float), all_locations)))
 
-def _distances(block: np.ndarray, all_points: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum((block[:, axis, None] - all_points[:, axis]) ** 2 for axis in range(block.shape[1])))
+    values = F.transform(measure(F.struct(*FEATURES)), lambda value: F.when(~F.isnan(value), value))
+    return sample.repartition(size // _ROWS_PER_TASK + 1).select("customer_id", *FEATURES, values.alias("silhouettes"))

@@ -6,23 +6,23 @@ condenses each group of customers to a bounded number of weighted grid cells. Ev
 the full data. Unlike a sample, the grid counts everybody and gives remote customers a cell of their own.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks get this module's functions with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from patronage.clustering.arrays import draw_centres, settle_centres
 
 MAX_CELLS = 16_384
 
 # The finest grid keeps all distinct points apart, and the coarsest has a single cell.
 _CELL_WIDTHS = [2.0**power for power in (-44, -24, -16, -12, -9, -7, -6, -5, -4.5, -4, -3.5, -3, -2, -1, 1, 12)]
 
+# A grid's size is judged from the cells whose hash is so low that a grid of ``MAX_CELLS`` has about this many.
+_WITNESS_CELLS = 256
+
 
 def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per ``group``, the mean and ``weight`` of each occupied cell of the finest grid with about ``MAX_CELLS`` at most.
@@ -30,18 +30,20 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     Cells widen away from the origin, where customers are sparse. The caller bounds the number of groups.
     """
     compressed = points.withColumns({f"_{name}": F.asinh(name) for name in features})
-    cell = [F.rint(F.col(f"_{name}") / F.col("_width")) for name in features]
-    widths = (
-        compressed.withColumn("_width", F.explode(F.lit(_CELL_WIDTHS)))
-        .groupBy("group", "_width")
-        .agg(F.approx_count_distinct(F.xxhash64(*cell), rsd=0.1).alias("cells"))
-        .where(F.col("cells") <= MAX_CELLS)
+    cell = F.xxhash64(*[F.rint(F.col(f"_{name}") / F.col("_width")) for name in features])
+    coarsened = (
+        compressed.select("*", F.posexplode(F.lit(_CELL_WIDTHS)).alias("_grid", "_width"))
+        .where(cell / 2.0**64 + 0.5 < _WITNESS_CELLS / MAX_CELLS)
+        .groupBy("group", "_grid")
+        .agg(F.count_distinct(cell).alias("witnesses"))
+        .where(F.col("witnesses") > _WITNESS_CELLS)
         .groupBy("group")
-        .agg(F.min("_width").alias("_width"))
+        .agg((F.max("_grid") + 1).alias("_grid"))
     )
     return (
-        compressed.join(F.broadcast(widths), "group")
-        .groupBy("group", F.xxhash64(*cell).alias("cell"))
+        compressed.join(F.broadcast(coarsened), "group", "left")
+        .withColumn("_width", F.get(F.lit(_CELL_WIDTHS), F.coalesce("_grid", F.lit(0))))
+        .groupBy("group", cell.alias("cell"))
         .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
     )
 
@@ -74,39 +76,3 @@ def starting_centres(
         .groupBy("group", "seed")
         .applyInPandas(settle, "group int, k int, seed bigint, centres array<double>, iterations int")
     )
-
-
-def _squared_distances(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
-    return sum((locations[:, axis] - centres[:, axis, None]) ** 2 for axis in range(locations.shape[1]))
-
-
-def draw_centres(locations: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on weighted points: of a few draws by squared distance, keep the one that helps most."""
-    chosen = [random.choice(len(locations), p=weights / weights.sum())]
-    nearest = _squared_distances(locations[chosen], locations)[0]
-    while len(chosen) < k and (cost := nearest @ weights) > 0:
-        draws = random.choice(len(locations), size=2 + int(np.log(k)), p=nearest * weights / cost)
-        outcomes = np.minimum(nearest, _squared_distances(locations[draws], locations))
-        best = np.argmin(outcomes @ weights)
-        chosen.append(draws[best])
-        nearest = outcomes[best]
-    return locations[chosen]
-
-
-def settle_centres(
-    locations: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, int]:
-    """Lloyd's iterations on weighted points until nothing moves. An empty centre restarts at the costliest point."""
-    weighted = locations * weights[:, None]
-    for iteration in range(max_iterations):
-        distances = _squared_distances(centres, locations)
-        nearest = distances.argmin(axis=0)
-        sizes = np.bincount(nearest, weights, len(centres))
-        sums = np.column_stack([np.bincount(nearest, axis, len(centres)) for axis in weighted.T])
-        means = sums / np.maximum(sizes, 1)[:, None]
-        if empty := np.count_nonzero(sizes == 0):
-            means[sizes == 0] = locations[np.argsort(distances.min(axis=0) * weights)[-empty:]]
-        if np.array_equal(means, centres):
-            return centres, iteration
-        centres = means
-    return centres, max_iterations

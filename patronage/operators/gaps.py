@@ -70,13 +70,22 @@ def trailing_metrics(orders: DataFrame, days: int = 365) -> DataFrame:
     Only earlier calendar days count as history, so the figures hold nothing that was unknown when the day began.
     """
     daily = order_days(attributed(orders), F.count("order_id").alias("ids"), money.total("order_value").alias("spend"))
-    history = Window.partitionBy("customer_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    in_sequence = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+
+    def trailing(name: str) -> Column:
+        # A sliding frame is summed anew for every row, whereas two growing frames each take one sweep.
+        until_yesterday, until_before = (
+            F.coalesce(F.sum(name).over(in_sequence.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+            for end in (-1, -days - 1)
+        )
+        return until_yesterday - until_before
+
     figures = daily.select(
         "customer_id",
         "day",
         F.col("gap").alias("recency_days"),
-        F.coalesce(F.sum("ids").over(history), F.lit(0)).alias(f"frequency_{days}d"),
-        money.or_zero(F.sum("spend").over(history)).alias(f"monetary_{days}d"),
+        trailing("ids").alias(f"frequency_{days}d"),
+        trailing("spend").cast(money.TOTAL_TYPE).alias(f"monetary_{days}d"),
     )
     # The day in the key spreads a large account; adaptive execution splits any single day that is still too large.
     return (

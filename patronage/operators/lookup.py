@@ -19,6 +19,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(facts: DataFrame, count: int) -> DataFrame:
+    """Mark ``facts`` for broadcast if their known ``count`` allows it."""
+    return F.broadcast(facts) if count <= MAX_BROADCAST_ROWS else facts
+
+
 def broadcast_if_small(facts: DataFrame) -> DataFrame:
     """Compute ``facts`` once, count them, and mark them for broadcast only if they are few.
 
@@ -26,7 +31,7 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     execution split a hot key of the other side over many tasks.
     """
     facts = materialize(facts)
-    return F.broadcast(facts) if facts.count() <= MAX_BROADCAST_ROWS else facts
+    return broadcast_if_few(facts, facts.count())
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.lookup import MAX_BROADCAST_ROWS, join_null_safe, lookup
+from patronage.operators.lookup import broadcast_if_few, join_null_safe, lookup
 from patronage.sources.storage import materialize
 
 # A block with more rows than this is ordered by ranges rather than within one task.
@@ -132,8 +132,7 @@ def rows_at(
     inside = F.filter(wanted, lambda target: target["place"].between(1, F.col("_rows")))
     targets = materialize(blocks.select(*pieces, "_rows", inside.alias("_targets")).where(F.size("_targets") > 0))
     target_count, largest = targets.agg(F.count("*"), F.coalesce(F.max("_rows"), F.lit(0))).first()
-    if target_count <= MAX_BROADCAST_ROWS:
-        targets = F.broadcast(targets)
+    targets = broadcast_if_few(targets, target_count)
 
     candidates = join_null_safe(blocked, targets, pieces).drop("_rows")
     if largest <= MAX_WINDOW_ROWS:

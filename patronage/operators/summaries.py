@@ -199,7 +199,7 @@ def dashboard_measures(customers: DataFrame, lapse_days: int = LAPSE_DAYS) -> Da
             F.try_divide(revenue.cast("double"), F.sum("frequency")).alias("avg_order_value"),
             F.avg("recency_days").alias("avg_recency_days"),
             F.avg("frequency").alias("avg_frequency"),
-            (revenue.cast("double") / count).alias("avg_monetary"),
+            F.try_divide(revenue.cast("double"), F.count("monetary")).alias("avg_monetary"),
             (F.avg(sum(map(F.col, SCORES), F.lit(0))) / len(SCORES)).alias("avg_rfm_score"),
             percent(F.count_if(F.col("frequency") > 1), count).alias("repeat_customer_pct"),
             percent(F.count_if(lapsed), count).alias("lapsed_customer_pct"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.clustering import kmeans, selection
-from patronage.clustering.centres import COORDINATES, segment_agreement
+from patronage.clustering.centres import COORDINATES
 from patronage.clustering.model import SegmentModel
 from patronage.clustering.scaling import FEATURES, log_scale, standardize
+from patronage.clustering.stability import segment_agreement
 from patronage.operators.scoring import SCORES, score_orders
 from patronage.operators.snapshots import snapshot_metrics
 from patronage.plans.full_run import export_to_segments

@@ -1,4 +1,4 @@
-"""Comparing query results as bags of rows."""
+"""Assertions on results, taken as bags of rows, and on plans."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.event_log import EventLog, nodes
+
 Rows = DataFrame | Iterable[Sequence[object]]
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -51,3 +53,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         described = database.execute(f"DESCRIBE {statement}").fetchall()
         assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
         assert_rows(result, database.execute(statement).fetchall())
+
+
+def assert_scalable_plans(events: EventLog) -> None:
+    """No plan pairs all rows, calls Python row by row, or sends the rows of a file to a single task unreduced."""
+    for node in nodes(*events.plans()):
+        assert node["nodeName"] not in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+        if node["simpleString"].startswith("Exchange SinglePartition"):
+            below = [child["nodeName"] for child in nodes(node)]
+            reads_files = any(name.startswith(("Scan parquet", "Scan csv")) for name in below)
+            assert not reads_files or any(name.endswith("Aggregate") for name in below), below
