@@ -5,13 +5,14 @@ cluster counts would read the customers thousands of times. Here one aggregation
 one of Lloyd's iterations. Only a count and a mean per centre leave the executors.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.clustering.centres import COORDINATES, Centres, assign_segments, with_nearest
@@ -71,6 +72,17 @@ class Fit:
         return Centres.named_by_spend(range(len(self.points)), self.points, self.means[:, -1], names)
 
 
+@contextmanager
+def _cached_points(customers: DataFrame, features: Sequence[str], group: Column | int = 0) -> Iterator[DataFrame]:
+    """Just the group number and the features, cached for as long as a fit keeps reading them."""
+    columns = [F.lit(group).cast("int").alias("group"), *[F.col(name).cast("double") for name in features]]
+    points = customers.select(columns).persist()
+    try:
+        yield points
+    finally:
+        points.unpersist()
+
+
 def _measure(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> None:
     """Set the sizes, means and costs of all ``fits`` from one pass over the points."""
     per_group = [[] for _ in range(max(fit.group for fit in fits) + 1)]
@@ -119,18 +131,6 @@ def _fit_groups(points: DataFrame, ks: Sequence[int], features: Sequence[str], s
     return fits
 
 
-def _as_one_group(customers: DataFrame, features: Sequence[str]) -> DataFrame:
-    return _stored_points(customers.withColumn("group", F.lit(0)), features)
-
-
-def _stored_points(customers: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Just the group and the features, stored once and spread over all cores, as every pass reads them."""
-    points = customers.select(F.col("group").cast("int"), *[F.col(name).cast("double") for name in features])
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    stored = materialize(points)
-    return stored if stored.rdd.getNumPartitions() >= cores else materialize(stored.repartition(cores))
-
-
 def _best(fits: Sequence[Fit]) -> Fit:
     """The first fit with the lowest inertia. Starts that found the same clusters differ only by rounding."""
     lowest = min(fit.inertia for fit in fits)
@@ -152,7 +152,8 @@ def fit_starts(
 
     A start depends only on the customers, its ``k`` and its seed, not on row order or on what is fitted beside it.
     """
-    return _fit_groups(_as_one_group(customers, features), ks, features, settings)
+    with _cached_points(customers, features) as points:
+        return _fit_groups(points, ks, features, settings)
 
 
 def fit_models(
@@ -176,7 +177,8 @@ def fit_kmeans(
 def refit(customers: DataFrame, start: Centres, settings: FitSettings = FitSettings(tolerance=0)) -> Fit:
     """Move given centres until no customer changes centre. They keep their order, so their ids carry over."""
     fit = Fit(start.points, len(start.ids))
-    _converge(_as_one_group(customers, FEATURES), [fit], FEATURES, settings)
+    with _cached_points(customers, FEATURES) as points:
+        _converge(points, [fit], FEATURES, settings)
     return fit
 
 
@@ -225,19 +227,17 @@ def segment_within(
     """
     require_names(k, names)
     groups = materialize(with_position(customers.select(*by).distinct(), by, name="_number"))
-    numbered = lookup(customers, groups.withColumn("_number", F.col("_number") - 1), by)
-
-    schema = "_number bigint, _centres array<double>, _segments array<string>"
-    models = [small_frame(customers.sparkSession, [], schema)]
-    for first in range(0, groups.count(), GROUPS_PER_FIT):
-        some = numbered.withColumn("group", F.col("_number") - first).where(F.col("group").between(0, GROUPS_PER_FIT - 1))
-        starts = defaultdict(list)
-        for fit in _fit_groups(_stored_points(some, FEATURES), [k], FEATURES, settings):
-            starts[first + fit.group].append(fit)
-        best = {number: _best(fits).centres(names) for number, fits in starts.items()}
-        rows = [(number, centres.points.ravel().tolist(), centres.segments) for number, centres in best.items()]
-        models.append(materialize(small_frame(customers.sparkSession, rows, schema)))
-
-    modelled = lookup(numbered, reduce(DataFrame.unionByName, models), ["_number"])
-    nearest = with_nearest(modelled, F.col("_centres"), k)
+    numbered = lookup(customers, groups, by)
+
+    def models_from(first: int) -> DataFrame:
+        group = F.col("_number") - first
+        with _cached_points(numbered.where(group.between(0, GROUPS_PER_FIT - 1)), FEATURES, group) as points:
+            fits = _fit_groups(points, [k], FEATURES, settings)
+        best = [_best(list(starts)) for _, starts in groupby(fits, key=lambda fit: fit.group)]
+        rows = [(first + fit.group, fit.points.ravel().tolist(), fit.centres(names).segments) for fit in best]
+        schema = "_number bigint, _centres array<double>, _segments array<string>"
+        return materialize(small_frame(customers.sparkSession, rows, schema))
+
+    models = reduce(DataFrame.unionByName, map(models_from, range(1, max(groups.count(), 1) + 1, GROUPS_PER_FIT)))
+    nearest = with_nearest(lookup(numbered, models, ["_number"]), F.col("_centres"), k)
     return nearest.select(*customers.columns, F.get("_segments", "nearest").alias("segment"))

@@ -11,7 +11,7 @@ from patronage.clustering.kmeans import CLUSTER_COUNT, FitSettings, fit_kmeans,
 from patronage.clustering.scaling import FEATURES, apply_scaler, fit_scaler
 from patronage.functions.literals import json_literal, small_frame
 from patronage.functions.scores import TIER_NAMES
-from patronage.sources.storage import is_complete, mark_complete, materialize
+from patronage.sources.storage import is_complete, materialize, write_complete
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,7 @@ class SegmentModel:
             "segments": json_literal(self.centres.segments, "array<string>"),
         }
         row = _scaler_frame(spark, self.scaler).select(F.struct("*").alias("scaler")).withColumns(parts)
-        row.write.mode("overwrite").parquet(path)
-        mark_complete(spark, path)
+        write_complete(row, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":

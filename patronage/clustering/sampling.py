@@ -15,12 +15,10 @@ def sample_customers(customers: DataFrame, size: int, seed: int, by: Sequence[st
     Each id is hashed to a lot between 0 and 1, and the lowest lots win. ``customers`` is read twice.
     """
     lot = F.xxhash64(F.lit(seed).cast("long"), "customer_id") / 2.0**64 + 0.5
+    counted = lookup(customers, customers.groupBy(*by).agg(F.count("*").alias("group_size")), by)
     # Only lots that can win are shuffled. The margin is over ten standard deviations, so enough of them always pass.
-    contenders = size + 10 * math.sqrt(size) + 100
-    return (
-        lookup(customers, customers.groupBy(*by).agg(F.count("*").alias("group_size")), by)
-        .where(lot * F.col("group_size") <= contenders)
-        .withColumn("_draw", F.row_number().over(Window.partitionBy(*by).orderBy(lot, "customer_id")))
-        .where(F.col("_draw") <= size)
-        .drop("_draw")
-    )
+    contenders = counted.where(lot * F.col("group_size") <= size + 10 * math.sqrt(size) + 100)
+    if not by:
+        return contenders.orderBy(lot, "customer_id").limit(size)
+    draw = F.row_number().over(Window.partitionBy(*by).orderBy(lot, "customer_id"))
+    return contenders.withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.literals import small_frame
 from patronage.operators.snapshots import snapshot_scores
 from patronage.sources.schemas import TIERED_METRICS, conform
-from patronage.sources.storage import child_names, is_complete, mark_complete
+from patronage.sources.storage import child_names, is_complete, mark_complete, replacing
 from patronage.sources.tables import overwrite_partitions
 
 SNAPSHOT_SCHEMA = f"snapshot_date date, {TIERED_METRICS}"
@@ -28,7 +28,7 @@ def write_snapshots(orders: DataFrame, snapshots: Sequence[date], path: str) ->
         partition = _partition(path, snapshot)
         if is_complete(spark, partition):
             # The old mark is still there, so the new snapshot had no rows with which to overwrite the old ones.
-            scores.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(partition)
+            replacing(scores.drop("snapshot_date").limit(0), partition).parquet(partition)
         mark_complete(spark, partition)
 
 

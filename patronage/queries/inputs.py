@@ -25,6 +25,16 @@ YEAR_OF_SNAPSHOTS = month_starts(SNAPSHOT_DAY, 12)
 
 CENTRES_IN_USE = "current"
 
+# The wholesale order table has other column names, and ends on 2001-08-01.
+WHOLESALE_BINDING = {
+    "customer_id": "o_custkey",
+    "order_id": "o_orderkey",
+    "order_date": "o_orderdate",
+    "order_value": "o_totalprice",
+    "order_status": "o_orderstatus",
+}
+WHOLESALE_SNAPSHOT_DAY = date(2001, 8, 2)
+
 
 def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main shop's order table."""
@@ -46,6 +56,11 @@ def member_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_orders(read_table(spark, data_dir, "member_orders"))
 
 
+def wholesale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wholesale order table, bound to the required columns."""
+    return bind_orders(read_table(spark, data_dir, "orders"), WHOLESALE_BINDING)
+
+
 def file_rule_metrics(orders: DataFrame, *by: str) -> DataFrame:
     """Recency, frequency and spend under the file rules, none of which is ever null."""
     return customer_metrics(orders, SNAPSHOT_DAY, FILE_RULES, by).select(*by, "customer_id", *METRICS)

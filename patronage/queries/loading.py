@@ -17,6 +17,14 @@ from patronage.sources.storage import new_run_folder
 from patronage.sources.tables import read_table
 
 
+def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order table with other column names and floating-point prices, read as the five required columns."""
+    return inputs.wholesale_orders(spark, data_dir).select(*REQUIRED_COLUMNS)
+
+
+BOUND_ORDERS_SQL = f"FROM {sql.WHOLESALE_ORDERS}"
+
+
 def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export read by its header and converted to typed orders; unreadable fields are null."""
     path = inputs.land_export(spark, data_dir, new_run_folder(spark, "scan-export"))

@@ -13,21 +13,11 @@ from patronage.queries import inputs
 from patronage.queries import shared_sql as sql
 from patronage.rules import FILE_RULES
 from patronage.sources.storage import new_run_folder
-from patronage.sources.tables import bind_orders, read_table
+from patronage.sources.tables import read_table
 
 # Scores published without tier cards go by a name of their own, so the dashboard's pair always comes from one run.
 STANDALONE_SCORES_TABLE = "customer_scores"
 
-# The wholesale order table has other column names, and ends on 2001-08-01.
-WHOLESALE_BINDING = {
-    "customer_id": "o_custkey",
-    "order_id": "o_orderkey",
-    "order_date": "o_orderdate",
-    "order_value": "o_totalprice",
-    "order_status": "o_orderstatus",
-}
-WHOLESALE_SNAPSHOT_DAY = date(2001, 8, 2)
-
 
 def score_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, tier and rank every customer of the order table, and publish the result as a named table."""
@@ -117,9 +107,8 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_mix_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiers of the wholesale order table by the customer's nation and market segment; unknown customers stay."""
-    orders = bind_orders(read_table(spark, data_dir, "orders"), WHOLESALE_BINDING)
     located = (
-        scoring.score_orders(orders, WHOLESALE_SNAPSHOT_DAY)
+        scoring.score_orders(inputs.wholesale_orders(spark, data_dir), inputs.WHOLESALE_SNAPSHOT_DAY)
         .join(read_table(spark, data_dir, "customer"), F.col("customer_id") == F.col("c_custkey"), "left")
         .join(read_table(spark, data_dir, "nation"), F.col("c_nationkey") == F.col("n_nationkey"), "left")
         .withColumnsRenamed({"n_name": "nation_name", "c_mktsegment": "market_segment"})
@@ -128,13 +117,9 @@ def tier_mix_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_TIER_MIX_SQL = f"""
-WITH wholesale AS (
-    SELECT o_custkey AS customer_id, o_orderkey AS order_id, o_orderdate AS order_date, o_orderstatus AS order_status,
-        try_cast(o_totalprice AS DECIMAL(18, 2)) AS order_value
-    FROM orders)
 SELECT n_name AS nation_name, c_mktsegment AS market_segment, rfm_tier, count(*) AS customers,
     sum(monetary)::DECIMAL(28, 2) AS revenue
-FROM {sql.table_scores("wholesale", f"DATE '{WHOLESALE_SNAPSHOT_DAY}'")}
+FROM {sql.table_scores(sql.WHOLESALE_ORDERS, f"DATE '{inputs.WHOLESALE_SNAPSHOT_DAY}'")}
 LEFT JOIN customer ON customer_id = c_custkey LEFT JOIN nation ON c_nationkey = n_nationkey
 GROUP BY ALL
 """

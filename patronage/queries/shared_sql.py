@@ -15,6 +15,11 @@ ALLOWED_STATUS = "lower(coalesce(order_status, '')) IN ('completed', 'shipped',
 SALES = f"(FROM shop_orders WHERE {TABLE_RULE})"
 ATTRIBUTED_SALES = f"(SELECT *, order_date::DATE AS day FROM {SALES} WHERE customer_id NOTNULL AND order_date NOTNULL)"
 
+WHOLESALE_ORDERS = """(
+    SELECT o_custkey AS customer_id, o_orderkey AS order_id, o_orderdate AS order_date,
+        try_cast(o_totalprice AS DECIMAL(18, 2)) AS order_value, o_orderstatus AS order_status
+    FROM orders)"""
+
 CELL = "(100 * r_score + 10 * f_score + m_score)::VARCHAR"
 TIER = """CASE
     WHEN rfm_cell GLOB '[45][45][45]' THEN 'Champions'

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.fields import null_if_missing
 from patronage.sources.schemas import require_columns
+from patronage.sources.storage import replacing
 
 # A file whose fields may hold line breaks cannot be split, so the number of files sets the next reader's parallelism.
 RECORDS_PER_FILE = 250_000
@@ -13,6 +14,8 @@ RECORDS_PER_FILE = 250_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -20,7 +23,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite the folder at ``path`` with headed CSV files."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.lookup import lookup
-from patronage.sources.storage import child_names, is_complete, mark_complete
+from patronage.sources.storage import child_names, is_complete, write_complete
 
 # Folders sort by name, which puts the full copy of a version after its changes.
 _CHANGES, _FULL = "changes", "full"
@@ -109,8 +109,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
         stamp = [F.lit(version).cast("long").alias("_version"), F.coalesce(deleted, F.lit(False)).alias("_deleted")]
-        rows.select(*columns, *stamp).write.mode("overwrite").parquet(self._folder(version, kind))
-        mark_complete(self._spark, self._folder(version, kind))
+        write_complete(rows.select(*columns, *stamp), self._folder(version, kind))
 
 
 def _version_of(folder: str) -> int:

@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Clusters may switch off Spark's own _SUCCESS file, so completion is recorded separately.
 _MARKER = "_COMPLETE"
 _ARGUMENTS = "arguments"
+_OUTPUT_FILES = "{part-*,_*,.part-*,._*,.spark-staging-*}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,12 +61,29 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"the output {output_path} would overwrite the input {input_path}")
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces earlier output in ``folder``. A path that holds anything else is refused."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        own_files = spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_FILES)
+        if len(file_system.listStatus(location, own_files)) < len(file_system.listStatus(location)):
+            raise ValueError(f"{folder} holds files that are not a job's output, so it is not overwritten")
+    return rows.write.mode("overwrite")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Overwriting the folder takes the mark away."""
     file_system, marker = _locate(spark, posixpath.join(folder, _MARKER))
     file_system.create(marker, True).close()
 
 
+def write_complete(rows: DataFrame, folder: str) -> None:
+    """Overwrite ``folder`` with Parquet files and then mark it as fully written."""
+    replacing(rows, folder).parquet(folder)
+    mark_complete(rows.sparkSession, folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` was marked as fully written."""
     file_system, marker = _locate(spark, posixpath.join(folder, _MARKER))
@@ -97,7 +115,6 @@ def pin_arguments(spark: SparkSession, folder: str, **arguments: object) -> None
     pinned = pinned_arguments(spark, folder)
     if not pinned:
         row = spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in arguments.items()])
-        row.write.mode("overwrite").parquet(posixpath.join(folder, _ARGUMENTS))
-        mark_complete(spark, posixpath.join(folder, _ARGUMENTS))
+        write_complete(row, posixpath.join(folder, _ARGUMENTS))
     elif pinned != arguments:
         raise ValueError(f"{folder} belongs to a run with {pinned}; use a new folder for other arguments")

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
 
 from patronage.functions.fields import FIELD_PARSERS
 from patronage.sources.schemas import REQUIRED_COLUMNS, require_columns
-from patronage.sources.storage import qualified_path
+from patronage.sources.storage import qualified_path, replacing
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,7 +60,7 @@ def _conform(name: str, column: Column, data_type: DataType) -> Column:
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet folder at ``path`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

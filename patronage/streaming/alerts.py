@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.operators.changes import has_order_id
 from patronage.operators.lookup import lookup
 from patronage.operators.outliers import FENCE_MULTIPLIER, FENCES, iqr_fences, outside
-from patronage.sources.storage import is_complete, mark_complete
+from patronage.sources.storage import is_complete, write_complete
 from patronage.streaming.deliveries import keep_current
 
 
@@ -22,8 +22,7 @@ def freeze_fences(history: DataFrame, folder: str, multiplier: float = FENCE_MUL
         own_and_all = F.explode(F.array_distinct(F.array("channel", F.lit(None))))
         values = history.select(own_and_all.alias("channel"), "order_value")
         fences = iqr_fences(values, multiplier=multiplier, by=["channel"])
-        fences.select("channel", *FENCES).write.mode("overwrite").parquet(path)
-        mark_complete(spark, path)
+        write_complete(fences.select("channel", *FENCES), path)
     return spark.read.parquet(path)
 
 

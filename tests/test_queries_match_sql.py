@@ -6,6 +6,7 @@ from patronage.queries import audits, customers, loading, quality, reports, scor
 from tests.comparing import assert_matches_sql, assert_scalable_plans
 
 STATEMENTS = {
+    loading.scan_orders: loading.BOUND_ORDERS_SQL,
     loading.scan_orders_csv: loading.TYPED_EXPORT_SQL,
     loading.clean_order_export: loading.CLEAN_EXPORT_SQL,
     loading.drop_outliers: loading.ORDERS_WITHOUT_OUTLIERS_SQL,
