@@ -25,7 +25,7 @@ Arguments = argparse.Namespace
 
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate a CSV export and save it without value outliers."""
-    return clean_export(spark, args.input, args.output, args.multiplier, args.strict).report
+    return clean_export(spark, args.input, args.output, args.multiplier, args.strict, not args.single_line).report
 
 
 def score_file(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     of[clean].add_argument("--multiplier", type=float, default=FENCE_MULTIPLIER, help="fence distance in IQRs")
     of[clean].add_argument("--strict", action="store_true", help="stop if the null or format check fails")
+    of[clean].add_argument("--single-line", action="store_true", help="no field holds a line break, so split files")
     of[segment].add_argument("--k", type=int, default=CLUSTER_COUNT, help="number of segments")
     of[segment].add_argument("--diagnostics", help="folder for the cluster-count sweep and the projection")
     of[score_table].add_argument("--scores-table", default=SCORES_TABLE)

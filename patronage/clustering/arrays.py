@@ -1,7 +1,7 @@
 """The NumPy arithmetic that runs inside tasks, always on one batch of rows or on a summary of bounded size."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,9 +18,28 @@ def squared_distances(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
     return sum((locations[:, axis] - centres[:, axis, None]) ** 2 for axis in range(locations.shape[1]))
 
 
+def nearest(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
+    """The index of each location's closest centre, the lower one on a tie."""
+    # A location's own squared length is the same for all centres, which leaves one matrix product.
+    scores = locations @ (-2 * centres.T)
+    scores += (centres**2).sum(axis=1)
+    return scores.argmin(axis=1)
+
+
 def nearest_of_each(models: Sequence[np.ndarray], locations: np.ndarray) -> np.ndarray:
-    """For each location a row that holds, for each model, the index of its closest centre."""
-    return np.column_stack([squared_distances(centres, locations).argmin(axis=0) for centres in models])
+    """``nearest`` with a column for each model."""
+    return np.column_stack([nearest(centres, locations) for centres in models])
+
+
+def _sums_by(labels: np.ndarray, count: int, quantities: Iterable[np.ndarray | None]) -> np.ndarray:
+    return np.column_stack([np.bincount(labels, quantity, count) for quantity in quantities])
+
+
+def cluster_totals(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
+    """A row for each centre: the number of its locations, their summed squared distance, and their coordinate sums."""
+    labels = nearest(centres, locations)
+    costs = sum((axis - own.take(labels)) ** 2 for axis, own in zip(locations.T, centres.T))
+    return _sums_by(labels, len(centres), [None, costs, *locations.T])
 
 
 def draw_centres(locations: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -40,15 +59,13 @@ def settle_centres(
     locations: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
 ) -> tuple[np.ndarray, int]:
     """Lloyd's iterations on weighted points until nothing moves. An empty centre restarts at the costliest point."""
-    weighted = locations * weights[:, None]
+    quantities = [weights, *(axis * weights for axis in locations.T)]
     for iteration in range(max_iterations):
-        distances = squared_distances(centres, locations)
-        nearest = distances.argmin(axis=0)
-        sizes = np.bincount(nearest, weights, len(centres))
-        sums = np.column_stack([np.bincount(nearest, axis, len(centres)) for axis in weighted.T])
-        means = sums / np.maximum(sizes, 1)[:, None]
-        if empty := np.count_nonzero(sizes == 0):
-            means[sizes == 0] = locations[np.argsort(distances.min(axis=0) * weights)[-empty:]]
+        totals = _sums_by(nearest(centres, locations), len(centres), quantities)
+        empty, means = totals[:, 0] == 0, totals[:, 1:] / np.maximum(totals[:, :1], 1)
+        if empty.any():
+            costs = squared_distances(centres, locations).min(axis=0) * weights
+            means[empty] = locations[np.argsort(costs)[-empty.sum() :]]
         if np.array_equal(means, centres):
             return centres, iteration
         centres = means

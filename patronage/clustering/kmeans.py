@@ -5,6 +5,7 @@ cluster counts would read the customers thousands of times. Here one aggregation
 one of Lloyd's iterations. Only a count and a mean per centre leave the executors.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,13 +13,15 @@ from functools import reduce
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.clustering.arrays import cluster_totals
 from patronage.clustering.centres import COORDINATES, Centres, assign_segments, with_nearest
 from patronage.clustering.scaling import FEATURES
 from patronage.clustering.starts import starting_centres
-from patronage.functions.literals import json_literal, small_frame
+from patronage.functions.literals import small_frame
 from patronage.functions.scores import TIER_NAMES
 from patronage.operators.lookup import lookup
 from patronage.operators.ordering import with_position
@@ -83,23 +86,38 @@ def _cached_points(customers: DataFrame, features: Sequence[str], group: Column
         points.unpersist()
 
 
+def _cluster_totals(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:
+    """Per ``fit`` and ``centre``: the number of nearest points, their summed squared distance and their sums.
+
+    With many fits at once, NumPy on Arrow batches is about ten times as fast as column expressions.
+    """
+    centres_by_group = defaultdict(dict)
+    for number, fit in enumerate(fits):
+        centres_by_group[fit.group][number] = fit.points
+    totals = ["size", "cost", *features]
+
+    def total_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for group, members in batch.groupby("group"):
+                locations = members[list(features)].to_numpy(float)
+                for number, centres in centres_by_group[group].items():
+                    sums[number] += cluster_totals(centres, locations)
+        rows = [(number, centre, *row) for number, table in sums.items() for centre, row in enumerate(table)]
+        yield pd.DataFrame(rows, columns=["fit", "centre", *totals])
+
+    schema = "fit int, centre int, " + ", ".join(f"`{name}` double" for name in totals)
+    return points.mapInPandas(total_partition, schema).groupBy("fit", "centre").sum(*totals)
+
+
 def _measure(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> None:
     """Set the sizes, means and costs of all ``fits`` from one pass over the points."""
-    per_group = [[] for _ in range(max(fit.group for fit in fits) + 1)]
-    for number, fit in enumerate(fits):
-        per_group[fit.group].append({"fit": number, "_centres": fit.points.ravel().tolist()})
-        fit.sizes, fit.costs = np.zeros(len(fit.points), np.int64), np.zeros(len(fit.points))
-        fit.means = fit.points.copy()
-    own_fits = F.get(json_literal(per_group, "array<array<struct<fit: int, _centres: array<double>>>>"), "group")
-    most = max(len(fit.points) for fit in fits)
-    clusters = (
-        with_nearest(points.select(*features, F.inline(own_fits)), F.col("_centres"), most, features)
-        .groupBy("fit", "nearest")
-        .agg(F.count("*"), F.sum("squared_distance"), *[F.sum(name) for name in features])
-    )
-    for number, centre, size, cost, *sums in clusters.collect():
-        fit = fits[number]
-        fit.sizes[centre], fit.costs[centre], fit.means[centre] = size, cost, np.array(sums) / size
+    totals = [np.zeros((len(fit.points), 2 + len(features))) for fit in fits]
+    for number, centre, *row in _cluster_totals(points, fits, features).collect():
+        totals[number][centre] = row
+    for fit, table in zip(fits, totals):
+        fit.sizes, fit.costs = table[:, 0].astype(np.int64), table[:, 1]
+        fit.means = np.divide(table[:, 2:], table[:, :1], out=fit.points.copy(), where=table[:, :1] > 0)
 
 
 def _converge(points: DataFrame, fits: Sequence[Fit], features: Sequence[str], settings: FitSettings) -> None:

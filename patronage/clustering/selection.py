@@ -13,7 +13,7 @@ CANDIDATE_COUNTS = range(2, 11)
 
 
 def sweep_table(customers: DataFrame, fits: Mapping[int, Fit], seed: int = SEED) -> DataFrame:
-    """One row per fitted ``k``: ``inertia`` over all customers, mean ``silhouette`` of a sample, and the ``centres``."""
+    """One row per fitted ``k``: ``inertia`` over all customers, a sample's mean ``silhouette``, and ``centres``."""
     sample = sampled_silhouettes(customers, [fit.centres() for fit in fits.values()], seed=seed)
     means = sample.agg(*[F.avg(F.col("silhouettes")[model]) for model in range(len(fits))]).first()
     rows = [(k, fit.inertia, mean, fit.points.tolist()) for (k, fit), mean in zip(fits.items(), means)]

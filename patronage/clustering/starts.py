@@ -67,12 +67,13 @@ def starting_centres(
             runs.append((group, k, seed, centres.ravel(), iterations))
         return pd.DataFrame(runs, columns=["group", "k", "seed", "centres", "iterations"])
 
-    # The rows are few but the work per row is heavy, so the partitions are fixed to keep them from being merged.
+    # The rows are few but the work is heavy, so starts are dealt out to tasks in turn rather than hashed and merged.
     tasks = max(len(seeds), points.sparkSession.sparkContext.defaultParallelism)
     return (
         grid_summary(points, features)
-        .withColumn("seed", F.explode(F.lit(list(seeds)).cast("array<bigint>")))
-        .repartition(tasks, "group", "seed")
-        .groupBy("group", "seed")
+        .select("*", F.posexplode(F.lit(list(seeds)).cast("array<bigint>")).alias("_start", "seed"))
+        .withColumn("_start", F.col("group") * len(seeds) + F.col("_start"))
+        .repartitionById(tasks, "_start")
+        .groupBy("_start")
         .applyInPandas(settle, "group int, k int, seed bigint, centres array<double>, iterations int")
     )

@@ -1,5 +1,6 @@
 """Why two counts of the same customers differ: repeats, lost rows, status spellings, rule sets and cleaning."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ from patronage.sources.schemas import REQUIRED_COLUMNS
 UNSCORED = "Unscored"
 
 
+def _stacked(sides: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    first, second = (rows.select(F.lit(side).alias("side"), *columns) for side, rows in sides.items())
+    return first.unionByName(second)
+
+
 def _on_side(side: str, column: str) -> Column:
     return F.when(F.col("side") == side, F.col(column))
 
@@ -49,7 +55,6 @@ def reconcile(table: DataFrame, export: DataFrame) -> DataFrame:
     Both sides are stacked and aggregated together, which takes one shuffle and no join.
     """
     sides = {"table": table, "export": export}
-    table_rows, export_rows = (rows.select(F.lit(side).alias("side"), "order_id", "order_value") for side, rows in sides.items())
     finding = (
         F.when(F.col("export_rows") == 0, "only_table")
         .when(F.col("table_rows") == 0, "only_export")
@@ -57,7 +62,7 @@ def reconcile(table: DataFrame, export: DataFrame) -> DataFrame:
         .when(~F.col("table_value").eqNullSafe(F.col("export_value")), "value")
     )
     return (
-        table_rows.unionByName(export_rows)
+        _stacked(sides, "order_id", "order_value")
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
@@ -86,12 +91,9 @@ def status_rule_audit(orders: DataFrame) -> DataFrame:
 
 def rule_disagreement(orders: DataFrame, as_of: date) -> DataFrame:
     """Score the same orders under both rule sets and count the customers of each pair of tiers."""
-    by_table, by_file = (
-        score_orders(orders, as_of, rules).select(F.lit(side).alias("side"), "customer_id", "rfm_tier")
-        for side, rules in (("table", TABLE_RULES), ("file", FILE_RULES))
-    )
+    sides = {"table": score_orders(orders, as_of, TABLE_RULES), "file": score_orders(orders, as_of, FILE_RULES)}
     return (
-        by_table.unionByName(by_file)
+        _stacked(sides, "customer_id", "rfm_tier")
         .groupBy("customer_id")
         .agg(_tier_on_side("table"), _tier_on_side("file"))
         .groupBy("table_tier", "file_tier")

@@ -37,13 +37,14 @@ def latest_loads(orders: DataFrame) -> DataFrame:
     """The last loaded row of each order, whole, with ``times_seen`` counting all its rows."""
     latest = F.max(F.struct(*_LOAD_PRECEDENCE)).alias("latest")
     loads = has_order_id(orders).groupBy("order_id").agg(latest, F.count("*").alias("times_seen"))
-    return loads.select("order_id", "latest.*", "times_seen").select(*REQUIRED_COLUMNS, "channel", "loaded_at", "times_seen")
+    return loads.select("*", "latest.*").select(*REQUIRED_COLUMNS, "channel", "loaded_at", "times_seen")
 
 
 def apply_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
     """The required columns of ``orders`` after each winning change has replaced, added or removed its order."""
     untouched = orders.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_anti")
-    return untouched.select(*REQUIRED_COLUMNS).unionByName(winners.where(~F.col("is_deleted")).select(*REQUIRED_COLUMNS))
+    replacements = winners.where(~F.col("is_deleted"))
+    return untouched.select(*REQUIRED_COLUMNS).unionByName(replacements.select(*REQUIRED_COLUMNS))
 
 
 def touched_customers(orders: DataFrame, winners: DataFrame) -> DataFrame:

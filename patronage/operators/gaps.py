@@ -1,7 +1,7 @@
 """Each customer's orders in sequence: the days between them, and what came before each.
 
-A window over a customer's orders would put a whole guest account in one task. All windows here run over a
-customer's order *days* instead, whose number the calendar bounds.
+A window over a customer's orders would put a whole guest account in one task. So large accounts are always reduced
+to their order *days* first, whose number the calendar bounds.
 """
 
 from datetime import date
@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import money
-from patronage.operators.lookup import join_null_safe
+from patronage.operators.lookup import join_null_safe, lookup
 from patronage.operators.metrics import attributed
 from patronage.operators.quantiles import quantiles
+from patronage.operators.skew import split_by_account_size
 from patronage.sources.storage import materialize
 
 # Copies of one row are written out in pieces of this size, which go to different tasks.
 COPIES_PER_PIECE = 10_000
 
+_ORDER_KEY = ("customer_id", "order_id", "order_date")
+
 
 def order_days(orders: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per customer and ``day`` with a dated order: the ``gap`` since their previous day, and ``aggregates``."""
@@ -33,25 +36,35 @@ def order_days(orders: DataFrame, *aggregates: Column) -> DataFrame:
 def order_gaps(orders: DataFrame) -> DataFrame:
     """One row per order, with the calendar days since the same customer's previous one.
 
-    Orders follow each other by date, then order id. Only the first order of a day can have a gap other than 0; a
-    customer's very first order and undated orders have none. The null customer counts as one customer.
+    Orders follow each other by date, then order id. A customer's first order and undated orders have no gap. The
+    null customer counts as one customer.
     """
-    identity = ["customer_id", "order_date", "order_id"]
+    ordinary, large = split_by_account_size(orders.select(*_ORDER_KEY))
+    # Undated orders sort first, so they and the first dated order all come out as null.
+    in_sequence = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    day = F.col("order_date").cast("date")
+    return (
+        ordinary.withColumn("gap", F.datediff(day, F.lag(day).over(in_sequence)))
+        .unionByName(_gaps_from_order_days(large))
+        .select(*_ORDER_KEY, F.col("gap").alias("days_between_orders"), F.col("gap").isNotNull().alias("is_repeat"))
+    )
+
+
+def _gaps_from_order_days(orders: DataFrame) -> DataFrame:
+    """Only the order that opens a day has a ``gap`` other than 0, so only the days need to be put in sequence."""
     openers = order_days(orders, F.min(F.struct("order_date", "order_id")).alias("opener")).select(
         "customer_id", "opener.*", F.lit(0).alias("copies"), F.lit(True).alias("opens_day"), "gap"
     )
     # A union and an aggregate match openers to orders like a join would, but also collapse exact copies, of which
     # just one may open the day.
     distinct_orders = (
-        orders.select(*identity, F.lit(1).alias("copies"))
+        orders.select(*_ORDER_KEY, F.lit(1).alias("copies"))
         .unionByName(openers, allowMissingColumns=True)
-        .groupBy(*identity)
+        .groupBy(*_ORDER_KEY)
         .agg(F.sum("copies").alias("copies"), F.max("opens_day").alias("opens_day"), F.max("gap").alias("gap"))
     )
     gap = F.when(F.col("opens_day") & (F.col("copy") == 0), F.col("gap")).when(F.col("order_date").isNotNull(), 0)
-    return _expand_copies(distinct_orders).select(
-        "customer_id", "order_id", "order_date", gap.alias("days_between_orders"), gap.isNotNull().alias("is_repeat")
-    )
+    return _expand_copies(distinct_orders).select(*_ORDER_KEY, gap.alias("gap"))
 
 
 def _expand_copies(rows: DataFrame) -> DataFrame:
@@ -69,31 +82,34 @@ def trailing_metrics(orders: DataFrame, days: int = 365) -> DataFrame:
 
     Only earlier calendar days count as history, so the figures hold nothing that was unknown when the day began.
     """
-    daily = order_days(attributed(orders), F.count("order_id").alias("ids"), money.total("order_value").alias("spend"))
-    in_sequence = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    amounts = attributed(orders).select(
+        *_ORDER_KEY,
+        F.col("order_date").cast("date").alias("day"),
+        F.col("order_id").isNotNull().cast("long").alias("ids"),
+        F.col("order_value").alias("spend"),
+    )
+    ordinary, large = split_by_account_size(amounts)
+    daily = large.groupBy("customer_id", "day").agg(F.sum("ids").alias("ids"), money.total("spend").alias("spend"))
+    of_large = lookup(large.drop("ids", "spend"), _with_history(daily, days), ["customer_id", "day"])
+    return _with_history(ordinary, days).unionByName(of_large).drop("day")
+
+
+def _with_history(amounts: DataFrame, days: int) -> DataFrame:
+    """Replace the ``ids`` and ``spend`` of an order or an order day by the figures of the customer's earlier days."""
+    in_sequence = Window.partitionBy("customer_id").orderBy("_day_number")
+    earlier, expired = (in_sequence.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -days - 1))
 
     def trailing(name: str) -> Column:
         # A sliding frame is summed anew for every row, whereas two growing frames each take one sweep.
-        until_yesterday, until_before = (
-            F.coalesce(F.sum(name).over(in_sequence.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-            for end in (-1, -days - 1)
-        )
-        return until_yesterday - until_before
-
-    figures = daily.select(
-        "customer_id",
-        "day",
-        F.col("gap").alias("recency_days"),
-        trailing("ids").alias(f"frequency_{days}d"),
-        trailing("spend").cast(money.TOTAL_TYPE).alias(f"monetary_{days}d"),
-    )
-    # The day in the key spreads a large account; adaptive execution splits any single day that is still too large.
-    return (
-        attributed(orders)
-        .select("customer_id", "order_id", "order_date", F.col("order_date").cast("date").alias("day"))
-        .join(figures, ["customer_id", "day"])
-        .drop("day")
-    )
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0)) - F.coalesce(F.sum(name).over(expired), F.lit(0))
+
+    figures = {
+        "recency_days": F.datediff("day", F.max("day").over(earlier)),
+        f"frequency_{days}d": trailing("ids"),
+        f"monetary_{days}d": trailing("spend").cast(money.TOTAL_TYPE),
+    }
+    numbered = amounts.withColumn("_day_number", F.unix_date("day"))
+    return numbered.withColumns(figures).drop("ids", "spend", "_day_number")
 
 
 def overdue_customers(orders: DataFrame, as_of: date, factor: float = 2, min_orders: int = 3) -> DataFrame:

@@ -95,7 +95,7 @@ def with_position(
 
     With ``count_name``, also add the size of the row's group.
     """
-    # The range partitioner samples its limits anew on each evaluation, so the ranges are stored before they are counted.
+    # The range partitioner samples its limits anew on each evaluation, so ranges are stored before they are counted.
     ranged = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)

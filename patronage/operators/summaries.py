@@ -52,7 +52,7 @@ def tier_kpis(scores: DataFrame) -> DataFrame:
     return by_revenue(cards, "rfm_tier")
 
 
-def revenue_profile(customers: DataFrame, label: str, means: Mapping[str, str], share: str = "revenue_pct") -> DataFrame:
+def revenue_profile(customers: DataFrame, label: str, means: Mapping[str, str], share: str) -> DataFrame:
     """Per ``label``: customers, means, revenue and revenue share, to one decimal with halves to even.
 
     Shares come from the rounded totals, so a reader can recompute them from the table.
@@ -84,7 +84,7 @@ def tier_summary(scores: DataFrame) -> DataFrame:
 def segment_profile(segments: DataFrame) -> DataFrame:
     """Customers, mean metrics, revenue and revenue share per segment."""
     means = {"avg_recency": "recency_days", "avg_frequency": "frequency", "avg_monetary": "monetary"}
-    return revenue_profile(segments, "segment", means)
+    return revenue_profile(segments, "segment", means, share="revenue_pct")
 
 
 def lapsed_by_tier(scores: DataFrame, days: int = LAPSE_DAYS) -> DataFrame:
@@ -125,7 +125,7 @@ def band_limits(scores: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(customers: DataFrame) -> DataFrame:
-    """The revenue of the top 1, 2, ... 100 percent of customers by spend, its share, and the lowest spend among them."""
+    """The revenue of the top 1, 2, ... 100 percent of customers by spend, its share, and their lowest spend."""
     spends = value_counts(customers.select(money.or_zero("monetary").alias("spend")), "spend")
     top_first = spends.withColumns(
         {"_order": -F.col("spend"), "amount": (F.col("spend") * F.col("weight")).cast(money.TOTAL_TYPE)}
@@ -151,22 +151,35 @@ def revenue_cube(orders: DataFrame, scores: DataFrame) -> DataFrame:
 
     ``total_level`` adds 4, 2 and 1 for a left-out tier, month and channel, which tells subtotals from real nulls.
     """
-    sums = [F.sum("order_count").alias("order_count"), money.total("revenue").alias("revenue")]
-    per_customer = orders.groupBy("customer_id", month_of(F.col("order_date")).alias("order_month"), "channel").agg(
-        F.count("*").alias("order_count"), money.total("order_value").alias("revenue")
+    # Wrapped in a struct, the null customer matches under plain equality, so the windows reuse the join's shuffle.
+    customer = F.struct("customer_id").alias("_customer")
+    purchases = (
+        orders.groupBy("customer_id", month_of(F.col("order_date")).alias("order_month"), "channel")
+        .agg(F.count("*").alias("order_count"), money.total("order_value").alias("revenue"))
+        .select("*", customer)
+        .join(scores.select(customer, "rfm_tier"), "_customer")
     )
-    tiered = join_null_safe(per_customer, scores.select("customer_id", "rfm_tier"), ["customer_id"])
-    within_tiers = [["rfm_tier", *rest] for rest in (["order_month", "channel"], ["order_month"], ["channel"], [])]
-    per_tier = tiered.groupingSets(within_tiers, "rfm_tier", "order_month", "channel").agg(
-        F.grouping_id().cast("int").alias("_level"), F.count_distinct("customer_id").alias("customers"), *sums
-    )
-    # A customer has one tier, so buyers add up across tiers. That halves the rows of the distinct count.
-    rest = ["_level", "order_month", "channel"]
+
+    def buyers_per(*keys: str) -> Column:
+        """1 on just one of a customer's rows per group, which makes distinct buyers a plain sum."""
+        place = F.row_number().over(Window.partitionBy("_customer", *keys).orderBy(keys[-1] if keys else "_customer"))
+        return (F.col("customer_id").isNotNull() & (place == 1)).cast("long")
+
+    # In the order of the last two bits of the level: month and channel kept, channel left out, month left out, both.
+    buyers = {
+        "_per_month_and_channel": F.col("customer_id").isNotNull().cast("long"),
+        "_per_month": buyers_per("order_month"),
+        "_per_channel": buyers_per("channel"),
+        "_overall": buyers_per(),
+    }
+    dimensions = ("rfm_tier", "order_month", "channel")
+    sums = [F.sum(name).alias(name) for name in ("order_count", *buyers)] + [money.total("revenue").alias("revenue")]
+    cells = purchases.withColumns(buyers).groupBy(*dimensions).agg(*sums)
     return (
-        per_tier.groupingSets([["rfm_tier", *rest], rest], "rfm_tier", *rest)
-        .agg(F.grouping("rfm_tier").alias("_all_tiers"), F.sum("customers").alias("customers"), *sums)
-        .withColumn("total_level", F.col("_all_tiers") * 4 + F.col("_level"))
-        .select("total_level", "rfm_tier", "order_month", "channel", "order_count", "customers", "revenue")
+        cells.cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("total_level"), *sums)
+        .withColumn("customers", F.get(F.array(*buyers), F.col("total_level").bitwiseAND(3)))
+        .select("total_level", *dimensions, "order_count", "customers", "revenue")
     )
 
 

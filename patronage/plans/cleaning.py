@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.fields import typed_fields
 from patronage.operators import quality
 from patronage.operators.outliers import FENCE_MULTIPLIER, drop_flagged, flag_outside
-from patronage.sources.csv_files import read_export, write_csv
+from patronage.sources.csv_files import read_export, write_export
 from patronage.sources.schemas import require_columns
 from patronage.sources.storage import materialize, require_apart
 from patronage.sources.tables import save_parquet
@@ -34,20 +34,26 @@ class StrictLoad:
 
 
 def clean_export(
-    spark: SparkSession, input_path: str, output_path: str, multiplier: float = FENCE_MULTIPLIER, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiplier: float = FENCE_MULTIPLIER,
+    strict: bool = False,
+    line_breaks: bool = True,
 ) -> CleanedExport:
     """Validate a CSV export and overwrite ``output_path`` with its rows that are not value outliers.
 
     Failed null or format checks are reported but remove nothing. With ``strict`` they stop the job before it writes.
-    The export is read twice: once for all checks and the fences, once to write.
+    The export is read twice: once for all checks and the fences, once to write. For one huge file whose fields hold
+    no line breaks, switch off ``line_breaks`` so that Spark can split it.
     """
     require_apart(spark, input_path, output_path)
-    export = read_export(spark, input_path)
+    export = read_export(spark, input_path, line_breaks)
     report = materialize(quality.validation_report(export, multiplier=multiplier))
     log.info("validated %s: %s", input_path, report.first().asDict())
     if strict:
         quality.enforce(report)
-    write_csv(drop_flagged(flag_outside(export, report)), output_path)
+    write_export(drop_flagged(flag_outside(export, report)), output_path)
     return CleanedExport(report, read_export(spark, output_path))
 
 

@@ -14,7 +14,7 @@ from patronage.operators.scoring import score_orders
 from patronage.plans.cleaning import clean_export
 from patronage.plans.scoring import score_export
 from patronage.rules import FILE_RULES, TABLE_RULES
-from patronage.sources.csv_files import write_csv
+from patronage.sources.csv_files import write_export
 from patronage.sources.tables import bind_orders, read_table
 
 SNAPSHOT_DAY = date(2025, 7, 1)
@@ -94,7 +94,7 @@ def typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_export(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Land the export as the headed CSV that the file jobs read, and return its path."""
     path = posixpath.join(folder, "export")
-    write_csv(raw_export(spark, data_dir).drop("batch_id"), path)
+    write_export(raw_export(spark, data_dir).drop("batch_id"), path)
     return path
 
 

@@ -8,8 +8,8 @@ from patronage.functions.fields import null_if_missing
 from patronage.sources.schemas import require_columns
 from patronage.sources.storage import replacing
 
-# A file whose fields may hold line breaks cannot be split, so the number of files sets the next reader's parallelism.
-RECORDS_PER_FILE = 250_000
+# A file whose fields may hold line breaks cannot be split, so none should be more than one task's worth.
+RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "header": True,
@@ -38,13 +38,23 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def write_export(orders: DataFrame, path: str) -> None:
+    """Write an order export in enough files to keep every core of the next reader busy."""
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    write_csv(orders.repartition(cores) if orders.rdd.getNumPartitions() < cores / 2 else orders, path)
+
+
+def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read an order export with every column declared as text and missing fields as null.
 
     Keeping the text lets validation tell a missing field from a malformed one. The header decides the column order,
     extra columns stay, and an absent required column is an error. All files of a folder must share one header.
+
+    Args:
+        line_breaks: Whether quoted fields may hold line breaks. If so, each file is read by one task; if not, large
+            files are split.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
     names = require_columns(spark.read.options(**options).csv(path)).columns
     schema = StructType([StructField(name, StringType()) for name in names])
     text = spark.read.options(**options).schema(schema).csv(path)

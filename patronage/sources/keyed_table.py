@@ -50,8 +50,7 @@ class KeyedTable:
         folders = self._folders(version)
         rows = self._load(folders)
         if len(folders) > 1:
-            changes = self._load([folder for folder in folders if folder.endswith(_CHANGES)])
-            newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+            newest = self._load(folders[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
             rows = lookup(rows, newest, self._keys).where(F.col("_version") == F.coalesce("_newest", "_version"))
         return rows.where(~F.col("_deleted")).select(self._schema.names)
 

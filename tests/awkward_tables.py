@@ -6,7 +6,7 @@ corrupted text among them is invented for the tests.
 
 import random
 import shutil
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -38,22 +38,28 @@ POOLS = {
     "member_orders": {
         "customer_id": [None, *range(80)],
         "order_id": [None, 1, 2, 3],
-        "order_date": [None, date(2024, 7, 1), date(2024, 12, 31), date(2025, 1, 1), date(2025, 7, 1), date(2025, 7, 9)],
+        "order_date": [None, *(moment.date() for moment in MOMENTS[3:])],
         "order_value": AMOUNTS[:-1],
         "order_status": STATUSES,
     },
     "raw_orders": {
-        "customer_id": [None, "NA", " NA", "GUEST", "007", " 7 ", "7\n", "-7", "٧", "9" * 18, "9" * 19, "11", "12", "13"],
+        "customer_id": [
+            None, "NA", " NA", "GUEST", "007", " 7 ", "7\n", "-7", "٧", "9" * 18, "9" * 19, "11", "12", "13",
+        ],
         "order_id": [None, "", "1", "01", "2", "3", "#3", "4.0"],
         "order_date": [
             None, "null", " ", "2025-06-30", "2025-06-30T18:00:00", " 2025-07-01 10:00:00 ", "2024-02-29", "2025-02-29",
             "2025-6-3", "2025-06-30 24:00:00", "2025-06-30 10:00", "03/15/2025", "15/03/2025", " 29.02.2024 ",
             "31.04.2025", "2025/06/30", "3/5/2025",
         ],
-        "order_value": [None, "NaN", "0", "-0.00", "+12.5", " 40.00 ", "-3.10", "12,50", "1e3", "5.", ".5", "1.005", "99999"],
+        "order_value": [
+            None, "NaN", "0", "-0.00", "+12.5", " 40.00 ", "-3.10", "12,50", "1e3", "5.", ".5", "1.005", "99999",
+        ],
         "order_status": [*STATUSES, "N/A"],
         "channel": CHANNELS,
-        "note": [None, "None", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "a\r\nb", '"', "#hash", "🎁"],
+        "note": [
+            None, "None", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "a\r\nb", '"', "#hash", "🎁",
+        ],
         "batch_id": [1, 26, 27],
     },
     "orders": {

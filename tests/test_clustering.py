@@ -92,8 +92,8 @@ def test_an_empty_centre_restarts_on_the_summary():
 def test_a_refit_keeps_ids_and_leaves_an_unused_centre_alone(spark):
     start = Centres.named_by_spend([3, 8, 9], spending(0, 1, -50))
     fit = kmeans.refit(at_points(spark, spending(0, 1, 4, 5)), start)
-    found = kmeans.describe(spark, fit, start.ids).select("cluster", "segment", "monetary_coord", "customers", "inertia")
-    assert_rows(found, [(3, TIER_NAMES[1], 0.5, 2, 0.5), (8, TIER_NAMES[0], 4.5, 2, 0.5), (9, TIER_NAMES[2], -50.0, 0, 0.0)])
+    expected = [(3, TIER_NAMES[1], 0.5, 2, 0.5), (8, TIER_NAMES[0], 4.5, 2, 0.5), (9, TIER_NAMES[2], -50.0, 0, 0.0)]
+    assert_rows(kmeans.describe(spark, fit, start.ids).drop("recency_coord", "frequency_coord"), expected)
 
 
 def test_ties_go_to_the_lower_id_and_surplus_centres_are_lost(spark):
@@ -134,7 +134,7 @@ def test_equal_votes_go_to_the_first_name_in_the_alphabet(spark):
 
 
 def test_samples_are_exact_in_size_uniform_and_independent_of_row_order(spark):
-    customers = spark.range(20_003).select(F.col("id").alias("customer_id"), F.when(F.col("id") > 2, "many").alias("kind"))
+    customers = spark.range(20_003).selectExpr("id AS customer_id", "if(id > 2, 'many', NULL) AS kind")
 
     def drawn(rows, seed):
         return sorted(sample_customers(rows, 400, seed, ["kind"]).collect())

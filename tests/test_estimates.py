@@ -8,6 +8,8 @@ import pytest
 
 from patronage.functions.scores import tier
 from patronage.operators.lapse import lapse_risk
+from patronage.operators.metrics import METRICS
+from patronage.operators.scoring import SCORES
 from patronage.operators.snapshots import dated_before
 from patronage.queries import customers, inputs, quality, scores
 from patronage.queries import shared_sql as sql
@@ -51,7 +53,8 @@ def test_heavy_customers(spark, tables):
     counts = fetch(
         tables,
         """
-        SELECT date_trunc('month', order_date)::DATE AS month, customer_id, count(*), sum(count(*)) OVER (PARTITION BY month)
+        SELECT date_trunc('month', order_date)::DATE AS month, customer_id, count(*),
+            sum(count(*)) OVER (PARTITION BY month)
         FROM shop_orders WHERE customer_id NOTNULL AND order_date NOTNULL GROUP BY month, customer_id
         """,
     )
@@ -92,7 +95,7 @@ def test_approximate_scores(spark, tables):
     assert result.where(result.rfm_tier != tier(result.r_score, result.f_score, result.m_score)).isEmpty()
 
     rows = result.collect()
-    for metric, name, sign in (("recency_days", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)):
+    for metric, name, sign in zip(METRICS, SCORES, (-1, 1, 1)):
         values = sorted(sign * row[metric] for row in rows)
         scored = sorted({(sign * row[metric], row[name]) for row in rows})
         assert len(scored) == len(set(values)) and scored == sorted(scored, key=lambda pair: pair[1])

@@ -85,7 +85,8 @@ def test_sweep_and_choice(spark, awkward_dir, members):
         centres = np.array(row.centres)
         assert row.inertia == pytest.approx(brute_force.inertia(points, centres))
         assert row.inertia <= 1.1 * brute_force.best_inertia(points, row.k)
-        assert row.silhouette == pytest.approx(brute_force.silhouettes(points, brute_force.nearest(points, centres)).mean())
+        labels = brute_force.nearest(points, centres)
+        assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
 
     rated = models.choose_cluster_count(spark, awkward_dir).collect()
     assert_rows([row[:3] for row in rated], [row[:3] for row in sweep])
@@ -155,7 +156,8 @@ def test_the_score_file_is_segmented_and_the_full_run_profiles_it(spark, awkward
     for row in profile:
         own = found[found.segment == row.segment]
         share = 100 * own.monetary.sum() / found.monetary.sum()
-        assert row[1:-1] == pytest.approx((len(own), *matrix(own, METRICS).mean(axis=0), own.monetary.sum(), share), abs=0.051)
+        unrounded = (len(own), *matrix(own, METRICS).mean(axis=0), own.monetary.sum(), share)
+        assert row[1:-1] == pytest.approx(unrounded, abs=0.051)
 
 
 def test_principal_components_projection_and_scatter(spark, awkward_dir, members):

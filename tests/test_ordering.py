@@ -33,7 +33,8 @@ def on_generated_rows(test):
         phases=[Phase.explicit, Phase.generate],
         suppress_health_check=[HealthCheck.function_scoped_fixture],
     )
-    return few(example(rows=[(group, value) for group in (None, "a", "a") for value in EDGES[::-1]])(given(rows=ROWS)(test)))
+    all_edges = example(rows=[(group, value) for group in (None, "a", "a") for value in EDGES[::-1]])
+    return few(all_edges(given(rows=ROWS)(test)))
 
 
 def numbered(rows):

@@ -91,6 +91,8 @@ def test_on_awkward_rows(spark, awkward_dir, events, query):
         scores.decile_scores,
         quality.batch_fence_drift,
         customers.order_gaps,
+        customers.trailing_year_metrics,
+        reports.tier_revenue_cube,
         streams.stream_outlier_alerts,
     ],
 )

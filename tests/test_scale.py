@@ -43,6 +43,7 @@ OPERATORS = {
     "score table": lambda orders: scoring.score_table(orders, AS_OF),
     "scores of one large channel": lambda orders: scoring.score_orders(orders, AS_OF, by=["channel"]),
     "order gaps": gaps.order_gaps,
+    "trailing metrics": gaps.trailing_metrics,
     "overdue customers": lambda orders: gaps.overdue_customers(orders, AS_OF),
     "spells": lambda orders: spells.join_spells(spells.one_day_spells(orders)),
     "cohorts": activity.cohort_retention,
@@ -89,5 +90,5 @@ def test_joins_on_order_rows_have_a_shape_that_spark_can_split(skewed, as_if_lar
 def test_orders_are_scanned_once_and_only_for_needed_columns(skewed, events, job):
     run(job(skewed))
     assert events.scanned_rows() == ROWS
-    scans = [node["metadata"]["ReadSchema"] for node in nodes(*events.plans()) if node["nodeName"].startswith("Scan parquet")]
+    scans = [node["metadata"]["ReadSchema"] for node in nodes(*events.plans()) if "ReadSchema" in node["metadata"]]
     assert scans and not any("loaded_at" in columns or "channel" in columns for columns in scans)

@@ -97,9 +97,9 @@ def test_top_spenders_keep_ties_at_the_cut(spark):
 
 
 def test_just_one_copy_of_an_order_opens_its_day(spark, either_size):
-    lines = ["1,1,2024-01-01,1,x"] * 2 + ["1,2,2024-01-05 09:00:00,1,x"] * 7 + ["1,3,,1,x"]
+    lines = ["1,1,2024-01-01,1,x"] * 2 + ["1,2,2024-01-05 09:00:00,1,x"] * 25 + ["1,3,,1,x"]
     found = gaps.order_gaps(parsed(spark, "\n".join(lines))).select("order_id", "days_between_orders")
-    assert_rows(found, [(1, None), (1, 0), (2, 4), *[(2, 0)] * 6, (3, None)])
+    assert_rows(found, [(1, None), (1, 0), (2, 4), *[(2, 0)] * 24, (3, None)])
 
 
 def test_concentration_with_fewer_customers_than_percents(spark):

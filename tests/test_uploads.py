@@ -47,7 +47,8 @@ def test_odd_files(spark, either_size):
 
 
 def test_the_branch_shops_files(spark, data_dir, events):
-    contents = [(row["file_id"], row["content"]) for row in pq.read_table(f"{data_dir}/order_files.parquet").to_pylist()]
+    files = pq.read_table(f"{data_dir}/order_files.parquet").to_pylist()
+    contents = [(file["file_id"], file["content"]) for file in files]
     assert_rows(loading.load_order_files(spark, data_dir), orders_of(contents))
     assert_rows(loading.order_file_checks(spark, data_dir), [brute_force.file_checks(*file) for file in contents])
     assert_scalable_plans(events)
@@ -60,7 +61,7 @@ def test_broken_quoting_stays_within_its_file(spark):
 
 def test_each_file_loads_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     store = UploadStore(spark, str(tmp_path))
-    contents = [(1, f"{HEADER}\n{RECORD}\n{RECORD}"), (2, None), (3, "order_id,order_date\n"), (4, f"{HEADER}\n{RECORD}")]
+    contents = [(1, HEADER + DIRTY_ORDERS), (2, None), (3, "order_id,order_date\n"), (4, f"{HEADER}\n{RECORD}")]
     stop_at_call(monkeypatch, KeyedTable, "upsert", after=True)
     with pytest.raises(RuntimeError, match="stopped"):
         store.load(files_of(spark, contents[:1]))
