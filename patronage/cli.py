@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each job."""
+"""The command line: one subcommand for each job. Each returns a result, whose first rows are shown."""
 
 import argparse
 import logging
@@ -7,60 +7,262 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.clustering.centres import centre_set
 from patronage.clustering.kmeans import CLUSTER_COUNT, SEED
 from patronage.functions.days import month_starts
 from patronage.operators.outliers import FENCE_MULTIPLIER
-from patronage.operators.summaries import tier_summary
+from patronage.operators.summaries import breakdown, tier_summary
 from patronage.plans.backfill import backfill_scores, read_snapshots, write_snapshots
-from patronage.plans.cleaning import clean_export
+from patronage.plans.cleaning import clean_export, load_strictly
 from patronage.plans.full_run import export_to_segments
+from patronage.plans.history import TierHistory
+from patronage.plans.refresh import ScoreStore
 from patronage.plans.scoring import KPIS_TABLE, SCORES_TABLE, export_winback_list, publish_scores, score_export
 from patronage.plans.segmentation import segment_scores
+from patronage.plans.uploads import UploadStore
 from patronage.queries.catalog import all_queries
 from patronage.session import build_session
+from patronage.sources import schemas
+from patronage.sources.csv_files import read_export
+from patronage.sources.storage import require_apart
 from patronage.sources.tables import bind_orders, read_source
+from patronage.streaming import alerts, changes, ingest, spells, totals
+from patronage.streaming.deliveries import read_stream
 
 Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], DataFrame]
+Argument = tuple[str, dict]
 
+_COMMANDS: dict[Job, Sequence[Argument]] = {}
 
+
+def _command(*arguments: Argument) -> Callable[[Job], Job]:
+    """Make a function a subcommand. Its name and docstring become the command's name and help."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS[job] = arguments
+        return job
+
+    return register
+
+
+def _argument(name: str, description: str, **options: object) -> Argument:
+    return name, {"help": description, **options}
+
+
+def _binding(text: str) -> tuple[str, str]:
+    required, equals, source = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected REQUIRED=SOURCE, such as customer_id=buyer")
+    return required, source
+
+
+_CSV = _argument("input", "headed CSV file or folder")
+_ARRIVALS = _argument("arrivals", "folder in which Parquet files arrive")
+_OUTPUT = _argument("output", "folder to write to")
+_ORDERS = (
+    _argument("orders", "order table, as a Parquet path or a table name"),
+    _argument("--bind", "REQUIRED=SOURCE for a column with another name", type=_binding, action="append", default=[]),
+)
+_AS_OF = _argument("--as-of", "snapshot day (default: today)", type=date.fromisoformat, default=date.today())
+_SEED = _argument("--seed", "seed of the first K-Means start", type=int, default=SEED)
+
+
+def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
+    return bind_orders(read_source(spark, args.orders), dict(args.bind))
+
+
+@_command(
+    _CSV,
+    _OUTPUT,
+    _argument("--as-of", "snapshot day (default: the day on which the run first started)", type=date.fromisoformat),
+    _SEED,
+)
+def run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean, score and cluster a CSV export, or finish a run that was stopped."""
+    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed)
+
+
+@_command(
+    _CSV,
+    _OUTPUT,
+    _argument("--multiplier", "fence distance in interquartile ranges", type=float, default=FENCE_MULTIPLIER),
+    _argument("--strict", "stop if the null or format check fails", action="store_true"),
+    _argument("--single-line", "no field holds a line break, so large files may be split", action="store_true"),
+)
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate a CSV export and save it without value outliers."""
     return clean_export(spark, args.input, args.output, args.multiplier, args.strict, not args.single_line).report
 
 
+@_command(_CSV, _OUTPUT, _AS_OF)
 def score_file(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the customers of a clean CSV export into a score file."""
     return tier_summary(score_export(spark, args.input, args.output, args.as_of).scores)
 
 
+@_command(
+    _CSV,
+    _OUTPUT,
+    _argument("--k", "number of segments", type=int, default=CLUSTER_COUNT),
+    _SEED,
+    _argument("--diagnostics", "folder for the cluster-count sweep and the projection"),
+)
 def segment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cluster a score file into named segments."""
     return segment_scores(spark, args.input, args.output, args.diagnostics, args.k, args.seed).profile
 
 
-def run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Clean, score and cluster a CSV export, or finish a run that was stopped."""
-    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed)
+@_command(_CSV, _OUTPUT, _argument("quarantine", "folder for the rows that fail"))
+def load_strict(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the flawless rows of a CSV export as typed orders and quarantine the others."""
+    for output in (args.output, args.quarantine):
+        require_apart(spark, args.input, output)
+    load = load_strictly(read_export(spark, args.input), args.output, args.quarantine)
+    return load.quarantine.groupBy("failed_columns").count()
+
 
+@_command(_argument("files", "table of file_id, file_name and content"), _OUTPUT)
+def load_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the uploaded CSV files that are new into a typed order table, and list the rejected ones."""
+    store = UploadStore(spark, args.output)
+    store.load(read_source(spark, args.files))
+    return store.rejected_files()
 
+
+@_command(
+    *_ORDERS,
+    _OUTPUT,
+    _AS_OF,
+    _argument("--scores-table", "name of the score table", default=SCORES_TABLE),
+    _argument("--kpis-table", "name of the table of tier cards", default=KPIS_TABLE),
+)
 def score_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score an order table and publish scores and tier cards as named tables."""
     publish_scores(_orders(spark, args), args.as_of, args.output, args.scores_table, args.kpis_table)
     return spark.table(args.kpis_table).orderBy("position")
 
 
+@_command(*_ORDERS, _OUTPUT, _AS_OF)
+def winback(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export the At-Risk customers who have gone silent."""
+    return export_winback_list(_orders(spark, args), args.as_of, args.output).orderBy("priority")
+
+
+@_command(
+    *_ORDERS,
+    _OUTPUT,
+    _AS_OF,
+    _argument("--months", "number of month starts up to the snapshot day", type=int, default=12),
+    _argument("--redo", "replace these snapshots even if they are complete", action="store_true"),
+)
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the monthly score snapshots of an order table that are not complete yet."""
+    """Write the monthly score snapshots that are not complete yet."""
     write = write_snapshots if args.redo else backfill_scores
     write(_orders(spark, args), month_starts(args.as_of, args.months), args.output)
     return read_snapshots(spark, args.output).groupBy("snapshot_date").count().orderBy("snapshot_date")
 
 
-def winback(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Export the At-Risk customers of an order table who have gone silent."""
-    return export_winback_list(_orders(spark, args), args.as_of, args.output).orderBy("priority")
+@_command(*_ORDERS, _OUTPUT, _AS_OF)
+def history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the tiers of a snapshot day into the tier history."""
+    tiers = TierHistory(spark, args.output)
+    tiers.merge(_orders(spark, args), args.as_of)
+    return tiers.read().groupBy("valid_from").count().orderBy("valid_from", ascending=False)
+
+
+@_command(*_ORDERS, _OUTPUT, _AS_OF, _argument("--changes", "table of changes to the orders; leave out the first time"))
+def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store totals and scores, or bring the stored ones up to date with order changes."""
+    store = ScoreStore(spark, args.output)
+    if args.changes:
+        store.refresh(_orders(spark, args), read_source(spark, args.changes), args.as_of)
+    else:
+        store.build(_orders(spark, args), args.as_of)
+    return tier_summary(store.scores.read())
+
+
+@_command(_ARRIVALS, _OUTPUT)
+def stream_validation(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate and clean the ingestion cycles that have arrived."""
+    store = ingest.validate_cycles(read_stream(spark, args.arrivals, schemas.EXPORTED_ORDERS), args.output)
+    return store.reports.read().orderBy("batch_id", ascending=False)
+
+
+@_command(_ARRIVALS, _OUTPUT, _AS_OF)
+def stream_scores(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean the ingestion cycles that have arrived and score all customers anew."""
+    export = read_stream(spark, args.arrivals, schemas.EXPORTED_ORDERS)
+    return tier_summary(ingest.clean_and_rescore(export, args.output, args.as_of))
+
+
+@_command(_ARRIVALS, _OUTPUT, _AS_OF)
+def stream_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the orders that have arrived to each customer's metrics."""
+    return totals.keep_customer_metrics(read_stream(spark, args.arrivals, schemas.ORDERS), args.output, args.as_of)
+
+
+@_command(_ARRIVALS, _OUTPUT)
+def stream_revenue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the orders that have arrived to the revenue per day and channel."""
+    return totals.keep_daily_revenue(read_stream(spark, args.arrivals, schemas.LOADED_ORDERS), args.output)
+
+
+@_command(_ARRIVALS, _OUTPUT, _AS_OF)
+def stream_spells(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the orders that have arrived to each customer's spells of activity."""
+    return spells.keep_spells(read_stream(spark, args.arrivals, schemas.ORDERS), args.output, args.as_of)
+
+
+@_command(
+    *_ORDERS,
+    _argument("centres", "table of centre sets"),
+    _ARRIVALS,
+    _OUTPUT,
+    _AS_OF,
+    _argument("--frozen-at", "day whose customers set the scale", type=date.fromisoformat, required=True),
+    _argument("--centre-set", "name of the set of centres", default="current"),
+)
+def stream_segments(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Update the segments of customers whose orders have arrived; arrivals have the columns of the order table."""
+    centres = centre_set(read_source(spark, args.centres), args.centre_set)
+    model = totals.freeze_model(_orders(spark, args), args.frozen_at, centres, args.output)
+    arrivals = read_stream(spark, args.arrivals, read_source(spark, args.orders).schema)
+    segments = totals.keep_segments(bind_orders(arrivals, dict(args.bind)), model, args.output, args.as_of)
+    return breakdown(segments, ["segment"])
+
+
+@_command(_ARRIVALS, _OUTPUT)
+def stream_dedup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the last load of each order that has arrived."""
+    return changes.keep_latest_loads(read_stream(spark, args.arrivals, schemas.LOADED_ORDERS), args.output).orders
 
 
+@_command(*_ORDERS, _ARRIVALS, _OUTPUT)
+def stream_merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the changes that have arrived into a copy of the order table."""
+    feed = read_stream(spark, args.arrivals, schemas.ORDER_CHANGES)
+    return changes.merge_changes(_orders(spark, args), feed, args.output).orders
+
+
+@_command(_ARRIVALS, _OUTPUT)
+def stream_totals(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply the changes that have arrived to each customer's live totals."""
+    return changes.keep_live_totals(read_stream(spark, args.arrivals, schemas.ORDER_CHANGES), args.output)
+
+
+@_command(*_ORDERS, _ARRIVALS, _OUTPUT)
+def stream_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Raise alerts for the changes that have arrived with a value outside the order table's fences."""
+    fences = alerts.freeze_fences(_orders(spark, args), args.output)
+    return alerts.keep_alerts(read_stream(spark, args.arrivals, schemas.ORDER_CHANGES), fences, args.output)
+
+
+@_command(
+    _argument("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),
+    _argument("data_dir", "folder that holds the tables"),
+    _argument("--output", "new Parquet folder for the whole result"),
+)
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -70,58 +272,15 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
-def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
-    return bind_orders(read_source(spark, args.input), dict(args.bind))
-
-
-def _binding(text: str) -> tuple[str, str]:
-    required, equals, source = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError("expected REQUIRED=SOURCE, such as customer_id=buyer")
-    return required, source
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser("patronage", description="Validate orders, score customers and segment them.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(job: Callable[[SparkSession, Arguments], DataFrame], **options: object) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, **options)
-        command.description = job.__doc__
+    for job, arguments in _COMMANDS.items():
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        return command
-
-    file_jobs, table_jobs = (clean, score_file, segment, run), (score_table, backfill, winback)
-    of = {job: add(job) for job in (*file_jobs, *table_jobs)}
-    for job, command in of.items():
-        command.add_argument("input", help="CSV file or folder" if job in file_jobs else "Parquet path or table name")
-        command.add_argument("output", help="folder to write to")
-    for job in table_jobs:
-        of[job].add_argument("--bind", type=_binding, action="append", default=[], metavar="REQUIRED=SOURCE")
-    for job in (score_file, run, *table_jobs):
-        # A restarted run keeps the day on which it first started, so it works out its own default.
-        default = None if job is run else date.today()
-        of[job].add_argument("--as-of", type=date.fromisoformat, default=default, help="snapshot day (default: today)")
-    for job in (segment, run):
-        of[job].add_argument("--seed", type=int, default=SEED, help="seed of the first K-Means start")
-
-    of[clean].add_argument("--multiplier", type=float, default=FENCE_MULTIPLIER, help="fence distance in IQRs")
-    of[clean].add_argument("--strict", action="store_true", help="stop if the null or format check fails")
-    of[clean].add_argument("--single-line", action="store_true", help="no field holds a line break, so split files")
-    of[segment].add_argument("--k", type=int, default=CLUSTER_COUNT, help="number of segments")
-    of[segment].add_argument("--diagnostics", help="folder for the cluster-count sweep and the projection")
-    of[score_table].add_argument("--scores-table", default=SCORES_TABLE)
-    of[score_table].add_argument("--kpis-table", default=KPIS_TABLE)
-    of[backfill].add_argument("--months", type=int, default=12, help="month starts up to the snapshot day")
-    of[backfill].add_argument("--redo", action="store_true", help="replace these snapshots even if they are complete")
-
-    queries = all_queries()
-    listing = "\n".join(f"  {name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
-    command = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    command.add_argument("name", choices=queries, metavar="NAME")
-    command.add_argument("data_dir", help="folder that holds the tables")
-    command.add_argument("--output", help="new Parquet folder for the whole result")
+        for name, options in arguments:
+            command.add_argument(name, **options)
     return parser
 
 

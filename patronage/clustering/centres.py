@@ -18,7 +18,7 @@ COORDINATES = ("recency_coord", "frequency_coord", "monetary_coord")
 MAX_CENTRES = 10_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Centres:
     """Cluster centres by ascending id, each with a segment name and one row of ``points``."""
 

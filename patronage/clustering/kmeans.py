@@ -52,7 +52,7 @@ class FitSettings:
     tolerance: float = 1e-4
 
 
-@dataclass
+@dataclass(eq=False)
 class Fit:
     """One start of one model. ``sizes``, ``means`` and ``costs`` describe the customers nearest to each centre."""
 

@@ -17,7 +17,7 @@ from patronage.sources.storage import materialize
 LOADINGS = ("recency_loading", "frequency_loading", "monetary_loading")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Components:
     """Unit eigenvectors of the features' covariance as rows of ``loadings``, by descending ``variances``."""
 

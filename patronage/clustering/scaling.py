@@ -22,7 +22,7 @@ def as_is(metric: Column) -> Column:
 
 
 def log_scale(metric: Column) -> Column:
-    """``ln(1 + max(0, x))``, so that one giant account does not squeeze everybody else into a point."""
+    """``ln(1 + max(0, x))``, so that one giant account does not squeeze the others into a point. Null gives 0."""
     return F.log1p(F.greatest(metric.cast("double"), F.lit(0.0)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.clustering.arrays import draw_centres, settle_centres
+from patronage.functions.literals import json_literal
 
 MAX_CELLS = 16_384
 
@@ -31,8 +32,9 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     compressed = points.withColumns({f"_{name}": F.asinh(name) for name in features})
     cell = F.xxhash64(*[F.rint(F.col(f"_{name}") / F.col("_width")) for name in features])
+    widths = json_literal(_CELL_WIDTHS, "array<double>")
     coarsened = (
-        compressed.select("*", F.posexplode(F.lit(_CELL_WIDTHS)).alias("_grid", "_width"))
+        compressed.select("*", F.posexplode(widths).alias("_grid", "_width"))
         .where(cell / 2.0**64 + 0.5 < _WITNESS_CELLS / MAX_CELLS)
         .groupBy("group", "_grid")
         .agg(F.count_distinct(cell).alias("witnesses"))
@@ -42,7 +44,7 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     return (
         compressed.join(F.broadcast(coarsened), "group", "left")
-        .withColumn("_width", F.get(F.lit(_CELL_WIDTHS), F.coalesce("_grid", F.lit(0))))
+        .withColumn("_width", F.get(widths, F.coalesce("_grid", F.lit(0))))
         .groupBy("group", cell.alias("cell"))
         .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
     )
@@ -71,7 +73,7 @@ def starting_centres(
     tasks = max(len(seeds), points.sparkSession.sparkContext.defaultParallelism)
     return (
         grid_summary(points, features)
-        .select("*", F.posexplode(F.lit(list(seeds)).cast("array<bigint>")).alias("_start", "seed"))
+        .select("*", F.posexplode(json_literal(list(seeds), "array<bigint>")).alias("_start", "seed"))
         .withColumn("_start", F.col("group") * len(seeds) + F.col("_start"))
         .repartitionById(tasks, "_start")
         .groupBy("_start")

@@ -1,4 +1,7 @@
-"""Exported text fields are missing, well-formed or malformed. These expressions tell which, and convert them."""
+"""Exported text fields are missing, well-formed or malformed.
+
+These functions take the name of a text column, and tell which it is or convert it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,44 +25,49 @@ OTHER_DATE_FORMATS = {
 }
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(name: str) -> Column:
     """True for null and for the missing-value tokens; never null."""
-    return text.isNull() | text.cast("string").isin(*MISSING_TOKENS)
+    return F.expr(f"{_quoted(name)} IS NULL OR string({_quoted(name)}) IN {MISSING_TOKENS}")
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(name: str) -> Column:
     """The text as spelled, or null if it is missing."""
-    return F.when(~is_missing(text), text)
+    return F.when(~is_missing(name), F.col(_quoted(name)))
+
+
+def _quoted(name: str) -> str:
+    """A name that came from a file's header may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _has_shape(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *{pattern} *\z")
+def _has_shape(name: str, pattern: str) -> Column:
+    return F.col(name).rlike(rf"\A *{pattern} *\z")
 
 
-def _convert(text: Column, pattern: str, data_type: str) -> Column:
+def _convert(name: str, pattern: str, data_type: str) -> Column:
     # A cast alone is too generous: it accepts "1e3", "2025-3" and "12.345".
-    return F.when(_has_shape(text, pattern), F.trim(text).try_cast(data_type))
+    return F.when(_has_shape(name, pattern), F.trim(name).try_cast(data_type))
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(name: str) -> Column:
     """An id of up to 18 digits as a number, so that ``007`` equals ``7`` and sorts before ``10``; else null."""
-    return _convert(text, _ID, "bigint")
+    return _convert(name, _ID, "bigint")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(name: str) -> Column:
     """A signed amount with up to two decimals; else null."""
-    return _convert(text, _AMOUNT, "decimal(18,2)")
+    return _convert(name, _AMOUNT, "decimal(18,2)")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(name: str) -> Column:
     """A real ``YYYY-MM-DD``, optionally followed by a space or ``T`` and ``HH:MM:SS``; else null."""
-    return _convert(text, _TIMESTAMP, "timestamp_ntz")
+    return _convert(name, _TIMESTAMP, "timestamp_ntz")
 
 
-def parse_other_date(text: Column, date_format: str) -> Column:
+def parse_other_date(name: str, date_format: str) -> Column:
     """The real day that the text names in one of ``OTHER_DATE_FORMATS``; else null."""
-    parts = [F.substring(F.trim(text), date_format.index(part) + 1, len(part)) for part in ("YYYY", "MM", "DD")]
-    return F.when(_has_shape(text, OTHER_DATE_FORMATS[date_format]), F.concat_ws("-", *parts).try_cast("date"))
+    parts = [F.substring(F.trim(name), date_format.index(part) + 1, len(part)) for part in ("YYYY", "MM", "DD")]
+    return F.when(_has_shape(name, OTHER_DATE_FORMATS[date_format]), F.concat_ws("-", *parts).try_cast("date"))
 
 
 # The conversion of each required column from exported text.
@@ -74,4 +82,4 @@ FIELD_PARSERS = {
 
 def typed_fields() -> dict[str, Column]:
     """The required columns of a text export, converted. Missing and malformed fields are null."""
-    return {name: parse(F.col(name)) for name, parse in FIELD_PARSERS.items()}
+    return {name: parse(name) for name, parse in FIELD_PARSERS.items()}

@@ -5,16 +5,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
-def literal(value: object, data_type: DataType) -> Column:
-    """A value as Spark returned it, turned back into a constant of exactly the same type."""
-    if value is not None and isinstance(data_type, StructType):
-        return F.struct(*[literal(item, field.dataType).alias(field.name) for item, field in zip(value, data_type)])
-    if value and isinstance(data_type, ArrayType):
-        return F.array(*[literal(item, data_type.elementType) for item in value])
-    return F.lit(value).cast(data_type)
+def row_literal(row: DataFrame) -> Column:
+    """The single row of a DataFrame as a constant struct of the same types; null if there is no row."""
+    exact = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    (text,) = row.select(F.to_json(F.struct("*"), exact)).first() or [None]
+    return F.from_json(F.lit(text).cast("string"), row.schema, {**exact, "mode": "FAILFAST"})
 
 
 def json_literal(value: object, data_type: str) -> Column:

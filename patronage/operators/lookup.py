@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.literals import literal
+from patronage.functions.literals import row_literal
 from patronage.sources.storage import materialize
 
 # Fact rows are at most a few hundred bytes, which keeps a broadcast within tens of megabytes.
@@ -41,5 +41,5 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataF
     """
     if keys:
         return join_null_safe(rows, broadcast_if_small(facts), keys, "left")
-    values = facts.first() or [None] * len(facts.columns)
-    return rows.withColumns({field.name: literal(value, field.dataType) for field, value in zip(facts.schema, values)})
+    constants = row_literal(facts)
+    return rows.withColumns({name: constants[name] for name in facts.columns})

@@ -24,7 +24,7 @@ def number_in(rows: DataFrame, column: str) -> Column:
     """The number in a column: text is parsed as an amount, and NaN counts as no value."""
     data_type = dict(rows.dtypes)[column]
     if data_type == "string":
-        return parse_amount(F.col(column))
+        return parse_amount(column)
     return F.when(~F.isnan(column), F.col(column)) if data_type in ("float", "double") else F.col(column)
 
 

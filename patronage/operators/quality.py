@@ -32,19 +32,19 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 def has_missing_field() -> Column:
     """True if a required field of the row is missing."""
-    return _any(fields.is_missing(F.col(name)) for name in REQUIRED_COLUMNS)
+    return _any(fields.is_missing(name) for name in REQUIRED_COLUMNS)
 
 
 def is_malformed(name: str) -> Column:
     """True if the required field ``name`` is there but cannot be converted."""
-    return ~fields.is_missing(F.col(name)) & fields.FIELD_PARSERS[name](F.col(name)).isNull()
+    return ~fields.is_missing(name) & fields.FIELD_PARSERS[name](name).isNull()
 
 
 def format_checks(columns: Sequence[str] = REQUIRED_COLUMNS) -> dict[str, Column]:
     """The format checks that ``columns`` allow, each as a condition that is true for a bad row and never null."""
     checks = [
         ("bad_date", "order_date", is_malformed("order_date")),
-        ("negative_value", "order_value", F.coalesce(fields.parse_amount(F.col("order_value")) < 0, F.lit(False))),
+        ("negative_value", "order_value", F.coalesce(fields.parse_amount("order_value") < 0, F.lit(False))),
         ("invalid_status", "order_status", ~is_allowed_status(F.col("order_status"))),
         ("non_numeric_value", "order_value", is_malformed("order_value")),
     ]
@@ -58,7 +58,7 @@ def fails_format(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:
 
 def null_profile(export: DataFrame) -> DataFrame:
     """One row per required column with missing fields: their count and percent. No rows means a pass."""
-    missing = [F.count_if(fields.is_missing(F.col(name))).alias(name) for name in REQUIRED_COLUMNS]
+    missing = [F.count_if(fields.is_missing(name)).alias(name) for name in REQUIRED_COLUMNS]
     null_pct = ratio_half_even(F.col("null_count") * 100, F.col("row_count"), 1).cast("double")
     return (
         require_columns(export)
@@ -153,7 +153,7 @@ def repair_dates(export: DataFrame) -> DataFrame:
     """The rows with a malformed date, plus the ``date_format`` and ``order_day`` of those that can be recovered."""
     readings = []
     for date_format in fields.OTHER_DATE_FORMATS:
-        day = fields.parse_other_date(F.col("order_date"), date_format)
+        day = fields.parse_other_date("order_date", date_format)
         readings.append(F.when(day.isNotNull(), F.struct(F.lit(date_format).alias("format"), day.alias("day"))))
     reading = F.coalesce(*readings)
     malformed = export.where(is_malformed("order_date"))

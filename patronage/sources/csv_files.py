@@ -1,7 +1,6 @@
 """Headed CSV folders whose text survives a round trip: outer spaces, quotes, backslashes and line breaks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.fields import null_if_missing
@@ -58,8 +57,4 @@ def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> Dat
     names = require_columns(spark.read.options(**options).csv(path)).columns
     schema = StructType([StructField(name, StringType()) for name in names])
     text = spark.read.options(**options).schema(schema).csv(path)
-    return text.select([null_if_missing(F.col(_quoted(name))).alias(name) for name in names])
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return text.select([null_if_missing(name).alias(name) for name in names])

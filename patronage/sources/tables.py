@@ -44,13 +44,14 @@ def bind_orders(source: DataFrame, binding: Mapping[str, str] | None = None) ->
     sources = {name: (binding or {}).get(name, name) for name in REQUIRED_COLUMNS}
     require_columns(source, sources.values())
     return source.withColumns(
-        {name: _conform(name, F.col(bound), source.schema[bound].dataType) for name, bound in sources.items()}
+        {name: _converted(name, bound, source.schema[bound].dataType) for name, bound in sources.items()}
     )
 
 
-def _conform(name: str, column: Column, data_type: DataType) -> Column:
+def _converted(name: str, bound: str, data_type: DataType) -> Column:
+    column = F.col(bound)
     if name in ("order_date", "order_value") and isinstance(data_type, StringType):
-        return FIELD_PARSERS[name](column)
+        return FIELD_PARSERS[name](bound)
     if name == "order_date" and isinstance(data_type, TimestampType):
         return column.cast("timestamp_ntz")
     if name == "order_value" and not isinstance(data_type, DecimalType):

@@ -5,16 +5,18 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.storage import is_file
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_delivery: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in the folder ``path``, or the single file of that name."""
-    reader = spark.readStream.schema(schema)
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_delivery: int = 10_000) -> DataFrame:
+    """Stream the Parquet files that arrive in the folder ``path``, or the single file of that name.
+
+    A backlog is worked off ``files_per_delivery`` at a time, which bounds the work that a stop can undo.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
     if is_file(spark, path):
         # The file source insists on a folder unless the path is a pattern, so the name becomes a pattern for itself.
         parent, name = posixpath.split(path)

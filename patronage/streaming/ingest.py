@@ -46,7 +46,7 @@ class CycleStore:
 
     def receive(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a delivery, replace the clean rows and reports of its cycles, and return those cycles' clean rows."""
-        text = {name: null_if_missing(F.col(name)) for name, data_type in rows.dtypes if data_type == "string"}
+        text = {name: null_if_missing(name) for name, data_type in rows.dtypes if data_type == "string"}
         arrived = save_parquet(rows.withColumns(text), posixpath.join(self._arrivals, f"delivery={version}"))
         cycles = broadcast_if_small(arrived.select("batch_id").distinct())
         # The span reaches the Parquet reader, which then skips the row groups of all other cycles.

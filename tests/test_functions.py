@@ -10,13 +10,18 @@ import pandas as pd
 import pytest
 
 from patronage.functions import days, fields, rounding, scores, status
-from tests.building import evaluate
+from patronage.functions.literals import row_literal
+from tests.building import evaluate, frame
 
 
-def read_each(spark, function, texts):
+def apply_to_each(spark, function, texts):
     return dict(zip(texts, evaluate(spark, function, [(text,) for text in texts], "text string")))
 
 
+def read_each(spark, function_of_name, texts):
+    return apply_to_each(spark, lambda _: function_of_name("text"), texts)
+
+
 @pytest.mark.parametrize(
     "parse, well_formed, malformed",
     [
@@ -70,7 +75,7 @@ def test_status_rules(spark):
     }
     for place, rule in enumerate((status.is_allowed_status, status.kept_by_table_rule, status.kept_by_file_rule)):
         expected = {text: verdicts[place] for text, verdicts in allowed_table_file.items()}
-        assert read_each(spark, rule, expected) == expected
+        assert apply_to_each(spark, rule, expected) == expected
 
 
 def test_calendar_and_elapsed_days_differ_within_a_day(spark):
@@ -110,6 +115,12 @@ def test_quantile_bands_are_those_of_qcut(spark):
     assert evaluate(spark, partial(scores.quantile_band_end, levels=5), bands, "n long, band int") == ends
 
 
+def test_a_row_becomes_a_constant_without_loss(spark):
+    row = (2**63 - 1, Decimal("1" * 26 + ".01"), 0.1 + 0.2, float("inf"), datetime(2025, 1, 2, 3, 4, 5, 6), ["é", None])
+    facts = frame(spark, [row], "a long, b decimal(28,2), c double, d double, e timestamp_ntz, f array<string>")
+    assert spark.range(1).select(row_literal(facts), row_literal(facts.limit(0))).first() == (row, None)
+
+
 def test_tiers_of_all_score_cells(spark):
     cells = list(product(range(1, 6), repeat=3))
     tiers = dict(zip(cells, evaluate(spark, scores.tier, cells, "r int, f int, m int")))
