@@ -31,13 +31,14 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     Cells widen away from the origin, where customers are sparse. The caller bounds the number of groups.
     """
     compressed = points.withColumns({f"_{name}": F.asinh(name) for name in features})
-    cell = F.xxhash64(*[F.rint(F.col(f"_{name}") / F.col("_width")) for name in features])
+    cell = {f"{name}_cell": F.rint(F.col(f"_{name}") / F.col("_width")) for name in features}
+    cell_hash = F.xxhash64(*cell.values())
     widths = json_literal(_CELL_WIDTHS, "array<double>")
     coarsened = (
         compressed.select("*", F.posexplode(widths).alias("_grid", "_width"))
-        .where(cell / 2.0**64 + 0.5 < _WITNESS_CELLS / MAX_CELLS)
+        .where(cell_hash / 2.0**64 + 0.5 < _WITNESS_CELLS / MAX_CELLS)
         .groupBy("group", "_grid")
-        .agg(F.count_distinct(cell).alias("witnesses"))
+        .agg(F.count_distinct(cell_hash).alias("witnesses"))
         .where(F.col("witnesses") > _WITNESS_CELLS)
         .groupBy("group")
         .agg((F.max("_grid") + 1).alias("_grid"))
@@ -45,7 +46,8 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     return (
         compressed.join(F.broadcast(coarsened), "group", "left")
         .withColumn("_width", F.get(widths, F.coalesce("_grid", F.lit(0))))
-        .groupBy("group", cell.alias("cell"))
+        .withColumns(cell)
+        .groupBy("group", *cell)
         .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
     )
 
@@ -59,7 +61,8 @@ def starting_centres(
     """
 
     def settle(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("cell")
+        # The draws pick cells by their place in this order, which neither shuffles nor rounding noise can change.
+        cells = cells.sort_values([f"{name}_cell" for name in features])
         locations, weights = cells[list(features)].to_numpy(float), cells["weight"].to_numpy(float)
         group, seed = cells["group"].iloc[0], int(cells["seed"].iloc[0])
         runs = []

@@ -109,9 +109,9 @@ def with_position(
 
 
 def rows_at(
-    rows: DataFrame, value: str, tie_breaker: str, by: Sequence[str], positions: Callable[[Column], Column]
+    rows: DataFrame, order: Sequence[str], by: Sequence[str], positions: Callable[[Column], Column]
 ) -> DataFrame:
-    """The rows at given positions of each group, ordered by a numeric value and then a unique tie-breaker.
+    """The rows at given positions of each group in ``order``, which starts with a number and ends in a unique key.
 
     Only the blocks that hold a wanted position are shuffled and sorted; all other rows are merely counted.
     ``rows`` is read several times, so it should be cheap to read.
@@ -123,7 +123,7 @@ def rows_at(
         The wanted rows, with ``slot`` as the index of their position in that array.
     """
     pieces = [*by, "_block"]
-    blocked = rows.withColumn("_block", _block(F.col(value)))
+    blocked = rows.withColumn("_block", _block(F.col(order[0])))
     blocks = _with_offsets(blocked.groupBy(*pieces).agg(F.count("*").alias("_rows")), by, "_block", ["_rows"])
     wanted = F.transform(
         positions(F.col("_rows_total")),
@@ -136,10 +136,10 @@ def rows_at(
 
     candidates = join_null_safe(blocked, targets, pieces).drop("_rows")
     if largest <= MAX_WINDOW_ROWS:
-        in_block = Window.partitionBy(*pieces).orderBy(value, tie_breaker)
+        in_block = Window.partitionBy(*pieces).orderBy(*order)
         placed = candidates.withColumn("_place", F.row_number().over(in_block))
     else:
-        placed = with_position(candidates.drop("_targets"), [value, tie_breaker], pieces, "_place")
+        placed = with_position(candidates.drop("_targets"), order, pieces, "_place")
         placed = join_null_safe(placed, targets, pieces)
     hits = placed.withColumn("_target", F.explode("_targets")).where(F.col("_target.place") == F.col("_place"))
     return hits.select(*rows.columns, "_target.slot")

@@ -81,10 +81,9 @@ def format_report(export: DataFrame) -> DataFrame:
 
 def invalid_statuses(export: DataFrame) -> DataFrame:
     """Each status that is not allowed, as spelled, with its ``row_count``. All missing ones form the null row."""
-    status = F.col("order_status")
     return (
-        export.where(~is_allowed_status(status))
-        .groupBy(fields.null_if_missing(status).alias("order_status"))
+        export.where(~is_allowed_status(F.col("order_status")))
+        .groupBy(fields.null_if_missing("order_status").alias("order_status"))
         .agg(F.count("*").alias("row_count"))
     )
 

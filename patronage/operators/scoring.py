@@ -22,16 +22,27 @@ SCORES = ("r_score", "f_score", "m_score")
 RANKS = ("r_rank", "f_rank", "m_rank")
 LABELS = ("rfm_avg_score", "rfm_cell", "rfm_tier")
 
+# Wide decimals are slow to compare, so a metric is ordered by its double. Only equal spends look at the exact amount.
+_KEY = ("_value", "_exact", "customer_id")
 
-def _sort_values(customers: DataFrame, newest_first: bool) -> list[Column]:
-    """The three metrics in one common type, each signed so that it is cut in ascending order."""
-    common_type = customers.select(F.array(*METRICS)).schema[0].dataType.elementType
-    recency = F.col("recency_days") if newest_first else -F.col("recency_days")
-    return [value.cast(common_type) for value in (recency, F.col("frequency"), F.col("monetary"))]
 
+def _ascending_values(newest_first: bool) -> list[Column]:
+    """The three metrics as doubles, each signed so that it is cut in ascending order."""
+    recency, frequency, monetary = (F.col(name).cast("double") for name in METRICS)
+    return [recency if newest_first else -recency, frequency, monetary]
 
-def _one_row_per_metric(customers: DataFrame, values: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    return customers.select(*by, "customer_id", F.posexplode(F.array(*values)).alias("_metric", "_value"))
+
+def _sort_keys(newest_first: bool) -> list[Column]:
+    """For each metric, a struct of ``_KEY`` that gives every customer a place of their own."""
+    exact_amounts = [F.when(F.lit(name == "monetary"), F.col("monetary")) for name in METRICS]
+    return [
+        F.struct(value.alias("_value"), exact.alias("_exact"), "customer_id")
+        for value, exact in zip(_ascending_values(newest_first), exact_amounts)
+    ]
+
+
+def _one_row_per_metric(customers: DataFrame, keys: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    return customers.select(*by, F.posexplode(F.array(*keys)).alias("_metric", "key")).select(*by, "_metric", "key.*")
 
 
 def _band(key: Column, limits: Sequence[Column]) -> Column:
@@ -48,22 +59,21 @@ def with_scores(
     """
     if levels < 2:
         raise ValueError("scores need at least two levels")
-    values = _sort_values(customers, rules.newest_first)
+    keys = _sort_keys(rules.newest_first)
     inner_bands = F.sequence(F.lit(1), F.lit(levels - 1))
     band_ends = rows_at(
-        _one_row_per_metric(customers, values, by),
-        "_value",
-        "customer_id",
+        _one_row_per_metric(customers, keys, by),
+        _KEY,
         [*by, "_metric"],
         lambda count: F.transform(inner_bands, lambda band: rules.band_end(count, band, levels)),
     )
-    limit = F.struct("_metric", "slot", F.struct("_value", "customer_id").alias("key"))
+    limit = F.struct("_metric", "slot", F.struct(*_KEY).alias("key"))
     limits = band_ends.groupBy(*by).agg(F.sort_array(F.collect_list(limit))["key"].alias("_limits"))
 
-    scores = {}
-    for metric, (name, value) in enumerate(zip(SCORES, values)):
-        own_limits = [F.get("_limits", metric * (levels - 1) + slot) for slot in range(levels - 1)]
-        scores[name] = _band(F.struct(value.alias("_value"), "customer_id"), own_limits)
+    scores = {
+        name: _band(keys[metric], [F.get("_limits", metric * (levels - 1) + slot) for slot in range(levels - 1)])
+        for metric, name in enumerate(SCORES)
+    }
     if rules.newest_first:
         scores["r_score"] = levels + 1 - scores["r_score"]
     return lookup(customers, limits, by).withColumns(scores).drop("_limits")
@@ -102,19 +112,17 @@ def score_table(orders: DataFrame, as_of: date) -> DataFrame:
 
 def ranked_scores(customers: DataFrame, levels: int = 10) -> DataFrame:
     """The metrics, a unique rank from worst to best on each, and the rank's quantile band from 1 to ``levels``."""
-    values = _one_row_per_metric(customers, _sort_values(customers, newest_first=False))
-    ranked = with_position(values, ["_value", "customer_id"], ["_metric"], "_rank", "_count")
+    keys = _one_row_per_metric(customers, _sort_keys(newest_first=False))
+    ranked = with_position(keys, _KEY, ["_metric"], "_rank", "_count")
 
     def of_metric(metric: int, column: Column) -> Column:
         return F.max(F.when(F.col("_metric") == metric, column))
 
-    signs = (-1, 1, 1)
+    # The keys hold the metrics, so putting a customer's three rows together needs no join.
+    values = (-F.col("_value").cast("int"), F.col("_value").cast("long"), F.col("_exact"))
     band = quantile_band(F.col("_rank"), F.col("_count"), levels)
     return ranked.groupBy("customer_id").agg(
-        *[
-            (of_metric(metric, F.col("_value")) * signs[metric]).cast(customers.schema[name].dataType).alias(name)
-            for metric, name in enumerate(METRICS)
-        ],
+        *[of_metric(metric, values[metric]).alias(name) for metric, name in enumerate(METRICS)],
         *[of_metric(metric, F.col("_rank")).alias(name) for metric, name in enumerate(RANKS)],
         *[of_metric(metric, band).alias(name) for metric, name in enumerate(SCORES)],
     )
@@ -126,7 +134,7 @@ def with_approximate_scores(customers: DataFrame, rank_error: float = 0.001) ->
     One sketching pass replaces all sorting. A limit's position is off by at most ``rank_error`` of the customers.
     """
     customers = materialize(customers)
-    values = [value.cast("double") for value in (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))]
+    values = _ascending_values(newest_first=False)
     shares = [band / SCORE_LEVELS for band in range(1, SCORE_LEVELS)]
     sketches = [F.percentile_approx(value, shares, round(1 / rank_error)) for value in values]
     limited = lookup(customers, customers.agg(F.array(*sketches).alias("_limits")))

@@ -40,7 +40,7 @@ def merge_changes(starting_orders: DataFrame, changes: DataFrame, folder: str) -
     table.replace(starting_orders, version=0)
     winners = winning_changes(changes).withColumnRenamed("arrived_at", "loaded_at")
     deliver = partial(upsert_delivery, table, delete=F.col("is_deleted"))
-    for_each_delivery(winners, posixpath.join(folder, "progress"), deliver)
+    for_each_delivery(winners, folder, deliver)
     return OrderTable(table.read(), set_aside(lacks_order_id(changes), folder))
 
 
@@ -62,5 +62,5 @@ def keep_live_totals(changes: DataFrame, folder: str) -> DataFrame:
         touched = touched_customers(orders.read(version - 1), orders.upserted(version))
         totals.upsert(recount_customers(orders.read(version), touched), version, delete=F.col("frequency").isNull())
 
-    for_each_delivery(winners, posixpath.join(folder, "progress"), deliver)
+    for_each_delivery(winners, folder, deliver)
     return totals.read()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.storage import is_file
+from patronage.sources.storage import child_names, is_complete, is_file, mark_complete
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_delivery: int = 10_000) -> DataFrame:
@@ -24,14 +24,19 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_
     return reader.parquet(path)
 
 
-def for_each_delivery(stream: DataFrame, progress: str, deliver: Callable[[DataFrame, int], object]) -> None:
+def for_each_delivery(stream: DataFrame, folder: str, deliver: Callable[[DataFrame, int], object]) -> None:
     """Pass all that has arrived to ``deliver``, with a version that counts from 1, and wait until it is done.
 
     For an aggregated stream the rows are the groups that changed. After a stop, the unfinished delivery comes again
     with the same rows and version.
     """
+    spark, progress = stream.sparkSession, posixpath.join(folder, "progress")
+    if is_complete(spark, folder) and not child_names(spark, progress):
+        # Versions would count from 1 again, and the tables would take new deliveries for replays.
+        raise RuntimeError(f"the job in {folder} has lost its progress; start again in a new folder")
     writer = stream.writeStream.foreachBatch(lambda rows, batch: deliver(rows, batch + 1)).outputMode("update")
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    mark_complete(spark, folder)
 
 
 def upsert_delivery(table: KeyedTable, rows: DataFrame, version: int, delete: Column | bool = False) -> None:
@@ -46,7 +51,7 @@ def upsert_delivery(table: KeyedTable, rows: DataFrame, version: int, delete: Co
 def keep_current(changed_groups: DataFrame, keys: Sequence[str], folder: str) -> KeyedTable:
     """Mirror an aggregated stream in a table by upserting the groups that each delivery changes."""
     table = KeyedTable(changed_groups.sparkSession, posixpath.join(folder, "table"), changed_groups.schema, keys)
-    for_each_delivery(changed_groups, posixpath.join(folder, "progress"), partial(upsert_delivery, table))
+    for_each_delivery(changed_groups, folder, partial(upsert_delivery, table))
     return table
 
 

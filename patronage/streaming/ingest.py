@@ -68,7 +68,7 @@ class CycleStore:
 def validate_cycles(export: DataFrame, folder: str) -> CycleStore:
     """Validate each cycle of a text export against its own fences, and keep its clean rows and a report."""
     store = CycleStore(export.sparkSession, folder, schemas.require_columns(export).schema)
-    for_each_delivery(export, posixpath.join(folder, "progress"), store.receive)
+    for_each_delivery(export, folder, store.receive)
     return store
 
 
@@ -92,5 +92,5 @@ def clean_and_rescore(export: DataFrame, folder: str, as_of: date) -> DataFrame:
         metrics = materialize(metrics_from_totals(merge_totals(totals.read(version)), as_of, FILE_RULES))
         scores.replace(score_customers(metrics, FILE_RULES), version)
 
-    for_each_delivery(export, posixpath.join(folder, "progress"), deliver)
+    for_each_delivery(export, folder, deliver)
     return scores.read()

@@ -36,5 +36,5 @@ def keep_spells(orders: DataFrame, folder: str, as_of: date, silent_days: int =
         table.upsert(join_spells(known.unionByName(arrived), silent_days), version)
 
     sales = valid_orders(orders, TABLE_RULES).select("customer_id", "order_date", "order_value")
-    for_each_delivery(sales, posixpath.join(folder, "progress"), deliver)
+    for_each_delivery(sales, folder, deliver)
     return with_lapses(table.read(), as_of, silent_days)

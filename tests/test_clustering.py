@@ -84,6 +84,12 @@ def test_a_coarse_summary_is_refined_on_all_points_whatever_their_order(spark, m
     assert kmeans.fit_kmeans(reordered).points == pytest.approx(fit.points, abs=1e-9)
 
 
+def test_rounding_noise_in_the_features_does_not_change_any_start(spark):
+    points = np.random.default_rng(2).normal(size=(1500, 3))
+    exact, noisy = (kmeans.fit_starts(at_points(spark, points * factor)) for factor in (1, 1 + 1e-14))
+    assert np.array([fit.points for fit in noisy]) == pytest.approx(np.array([fit.points for fit in exact]), abs=1e-9)
+
+
 def test_an_empty_centre_restarts_on_the_summary():
     centres, _ = arrays.settle_centres(spending(0, 1, 10), np.ones(3), spending(2, 99), max_iterations=10)
     assert sorted(centres[:, -1]) == [0.5, 10]

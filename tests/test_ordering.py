@@ -57,7 +57,7 @@ def test_rows_at_positions(spark, either_size, rows):
     def first_middle_last(count):
         return F.array(F.lit(1), F.ceil(count / 2), count)
 
-    found = rows_at(frame(spark, numbered(rows), SCHEMA), "value", "id", ["grp"], first_middle_last)
+    found = rows_at(frame(spark, numbered(rows), SCHEMA), ["value", "id"], ["grp"], first_middle_last)
     wanted = [(g[0], g[(len(g) - 1) // 2], g[-1]) for g in sorted_groups(rows)]
     assert_rows(found, [(*row, slot) for picks in wanted for slot, row in enumerate(picks)])
 

@@ -1,5 +1,6 @@
 """Each streaming job ends up with the batch result, however its input is cut and although it is stopped on the way."""
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from patronage.queries import inputs, streams
 from patronage.sources import schemas
 from patronage.sources.keyed_table import KeyedTable
 from patronage.streaming import alerts, changes, ingest, spells, totals
-from patronage.streaming.deliveries import read_stream
+from patronage.streaming.deliveries import for_each_delivery, read_stream
 from tests.building import parsed, stop_at_call
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -107,6 +108,14 @@ def test_rescoring_after_each_delivery(in_pieces, awkward_dir):
     assert_matches_sql(result, streams.CYCLE_CLEANED_SCORES_SQL, awkward_dir)
 
 
+def test_a_job_without_its_progress_refuses_to_go_on(spark, awkward_dir, tmp_path):
+    stream = read_stream(spark, f"{awkward_dir}/shop_orders.parquet", schemas.LOADED_ORDERS)
+    for_each_delivery(stream, str(tmp_path / "job"), lambda rows, version: None)
+    shutil.copytree(tmp_path / "job", tmp_path / "partial-copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        for_each_delivery(stream, str(tmp_path / "partial-copy"), lambda rows, version: None)
+
+
 def test_a_late_order_joins_two_spells(spark, tmp_path):
     source, folder = str(tmp_path / "source"), str(tmp_path / "job")
 
