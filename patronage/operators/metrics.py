@@ -14,7 +14,6 @@ from patronage.functions import money
 from patronage.rules import ScoringRules
 
 METRICS = ("recency_days", "frequency", "monetary")
-TOTALS = ("last_order_date", "frequency", "monetary")
 
 # A customer who has not ordered for this many days has lapsed.
 LAPSE_DAYS = 90

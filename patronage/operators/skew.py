@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 
 from patronage.operators.lookup import broadcast_if_small, join_null_safe
 
-# An account is large from about this many orders on. At three times as many, the chance of missing it is below 1e-9.
+# An account with more orders than this is large.
 LARGE_ACCOUNT_ORDERS = 2_000
 
-_SAMPLED_ORDERS = 20
-
 
 def split_by_account_size(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All orders of the ordinary accounts, and all orders of the large ones.
-
-    Sizes are estimated from a sample. That only decides an account's route: both routes must give the same result.
-    """
-    sample = orders.select("customer_id").sample(fraction=min(_SAMPLED_ORDERS / LARGE_ACCOUNT_ORDERS, 1.0), seed=0)
-    frequent = sample.groupBy("customer_id").count().where(F.col("count") >= _SAMPLED_ORDERS)
-    large = broadcast_if_small(frequent.select("customer_id"))
+    """All orders of the ordinary accounts, and all orders of the large ones. Null is an account like any other."""
+    sizes = orders.groupBy("customer_id").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > LARGE_ACCOUNT_ORDERS).select("customer_id"))
     return tuple(join_null_safe(orders, large, ["customer_id"], how) for how in ("left_anti", "left_semi"))

@@ -14,7 +14,6 @@ from patronage.functions.days import month_of
 from patronage.functions.literals import small_frame
 from patronage.functions.rounding import percent, ratio_half_even, ratio_half_up
 from patronage.functions.scores import SCORE_LEVELS
-from patronage.operators.lookup import join_null_safe
 from patronage.operators.metrics import LAPSE_DAYS, METRICS
 from patronage.operators.ordering import value_counts, with_running_totals
 from patronage.operators.scoring import SCORES, with_labels
@@ -162,7 +161,7 @@ def revenue_cube(orders: DataFrame, scores: DataFrame) -> DataFrame:
 
     def buyers_per(*keys: str) -> Column:
         """1 on just one of a customer's rows per group, which makes distinct buyers a plain sum."""
-        place = F.row_number().over(Window.partitionBy("_customer", *keys).orderBy(keys[-1] if keys else "_customer"))
+        place = F.row_number().over(Window.partitionBy("_customer", *keys).orderBy("order_month", "channel"))
         return (F.col("customer_id").isNotNull() & (place == 1)).cast("long")
 
     # In the order of the last two bits of the level: month and channel kept, channel left out, month left out, both.

@@ -15,6 +15,7 @@ from patronage.plans.cleaning import clean_export
 from patronage.plans.scoring import score_export
 from patronage.rules import FILE_RULES, TABLE_RULES
 from patronage.sources.csv_files import write_export
+from patronage.sources.storage import spread
 from patronage.sources.tables import bind_orders, read_table
 
 SNAPSHOT_DAY = date(2025, 7, 1)
@@ -81,6 +82,11 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_segments(member_features(spark, data_dir), centres_in_use(spark, data_dir))
 
 
+def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch shops' CSV files. They compress well and take long to parse, so even a small table is spread."""
+    return spread(read_table(spark, data_dir, "order_files"))
+
+
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main shop's export, split into fields but not converted."""
     return read_table(spark, data_dir, "raw_orders")

@@ -14,7 +14,6 @@ from patronage.queries import shared_sql as sql
 from patronage.sources.csv_files import read_export
 from patronage.sources.schemas import REQUIRED_COLUMNS
 from patronage.sources.storage import new_run_folder
-from patronage.sources.tables import read_table
 
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +100,10 @@ FROM (
 def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branch shops' uploaded CSV files, whatever their column order, into one typed order table."""
     store = UploadStore(spark, new_run_folder(spark, "uploads"))
-    store.load(read_table(spark, data_dir, "order_files"))
+    store.load(inputs.uploaded_files(spark, data_dir))
     return store.orders()
 
 
 def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and format verdicts of each uploaded file, and the required columns that it lacks."""
-    return uploads.file_checks(read_table(spark, data_dir, "order_files"))
+    return uploads.file_checks(inputs.uploaded_files(spark, data_dir))

@@ -1,7 +1,5 @@
 """Scoring runs and their variants."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.fields import null_if_missing
 from patronage.sources.schemas import require_columns
-from patronage.sources.storage import replacing
+from patronage.sources.storage import replacing, spread
 
 # A file whose fields may hold line breaks cannot be split, so none should be more than one task's worth.
 RECORDS_PER_FILE = 1_000_000
@@ -39,8 +39,7 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def write_export(orders: DataFrame, path: str) -> None:
     """Write an order export in enough files to keep every core of the next reader busy."""
-    cores = orders.sparkSession.sparkContext.defaultParallelism
-    write_csv(orders.repartition(cores) if orders.rdd.getNumPartitions() < cores / 2 else orders, path)
+    write_csv(spread(orders), path)
 
 
 def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:

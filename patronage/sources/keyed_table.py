@@ -68,7 +68,13 @@ class KeyedTable:
         if self._is_new(version):
             self._write(rows, version, _CHANGES, F.lit(delete))
             if len(self._folders()) > self._compact_after:
-                self._write(self.read(), version, _FULL, F.lit(False))
+                self.compact()
+
+    def compact(self) -> None:
+        """Write the newest version in full, so that reading it takes a plain scan and no join."""
+        folders = self._folders()
+        if len(folders) > 1:
+            self._write(self.read(), _version_of(folders[-1]), _FULL, F.lit(False))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not need. Expire them once no reader or replay can still want them."""

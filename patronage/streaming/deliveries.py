@@ -11,7 +11,9 @@ from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.storage import child_names, is_complete, is_file, mark_complete
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_delivery: int = 10_000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_delivery: int = 10_000
+) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, or the single file of that name.
 
     A backlog is worked off ``files_per_delivery`` at a time, which bounds the work that a stop can undo.
