@@ -25,7 +25,7 @@ from patronage.session import build_session
 from patronage.sources import schemas
 from patronage.sources.csv_files import read_export
 from patronage.sources.storage import require_apart
-from patronage.sources.tables import bind_orders, read_source
+from patronage.sources.tables import bind_orders, read_database, read_source
 from patronage.streaming import alerts, changes, ingest, spells, totals
 from patronage.streaming.deliveries import read_stream
 
@@ -62,14 +62,21 @@ _ARRIVALS = _argument("arrivals", "folder in which Parquet files arrive")
 _OUTPUT = _argument("output", "folder to write to")
 _ORDERS = (
     _argument("orders", "order table, as a Parquet path or a table name"),
+    _argument("--jdbc-url", "read the order table from this database"),
     _argument("--bind", "REQUIRED=SOURCE for a column with another name", type=_binding, action="append", default=[]),
 )
 _AS_OF = _argument("--as-of", "snapshot day (default: today)", type=date.fromisoformat, default=date.today())
 _SEED = _argument("--seed", "seed of the first K-Means start", type=int, default=SEED)
 
 
+def _order_source(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.jdbc_url:
+        return read_database(spark, args.jdbc_url, args.orders, dict(args.bind).get("order_id", "order_id"))
+    return read_source(spark, args.orders)
+
+
 def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
-    return bind_orders(read_source(spark, args.orders), dict(args.bind))
+    return bind_orders(_order_source(spark, args), dict(args.bind))
 
 
 @_command(
@@ -227,7 +234,7 @@ def stream_segments(spark: SparkSession, args: Arguments) -> DataFrame:
     """Update the segments of customers whose orders have arrived; arrivals have the columns of the order table."""
     centres = centre_set(read_source(spark, args.centres), args.centre_set)
     model = totals.freeze_model(_orders(spark, args), args.frozen_at, centres, args.output)
-    arrivals = read_stream(spark, args.arrivals, read_source(spark, args.orders).schema)
+    arrivals = read_stream(spark, args.arrivals, _order_source(spark, args).schema)
     segments = totals.keep_segments(bind_orders(arrivals, dict(args.bind)), model, args.output, args.as_of)
     return breakdown(segments, ["segment"])
 

@@ -1,10 +1,10 @@
-"""Order tables in Parquet or the catalog, and the named tables that reporting tools read."""
+"""Order tables in Parquet, the catalog or a database, and the named tables that reporting tools read."""
 
 import posixpath
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
 
@@ -24,10 +24,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """Read a Parquet path or, if ``source`` has no slash, a table of any catalog, JDBC catalogs included."""
+    """Read a Parquet path or, if ``source`` has no slash, a table of the catalog."""
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
+def read_database(
+    spark: SparkSession, url: str, table: str, split_on: str = "order_id", connections: int = 16, **options: str
+) -> DataFrame:
+    """Read a table over JDBC, with one connection for each equal stretch of the numeric column ``split_on``.
+
+    Rows in which that column is null are read too. ``options`` go to Spark's JDBC source, such as ``user``.
+    """
+
+    def reader() -> DataFrameReader:
+        return spark.read.format("jdbc").options(url=url, fetchsize=10_000).options(**options)
+
+    span = f"SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest FROM {table}"
+    lowest, highest = (int(bound or 0) for bound in reader().load(query=span).first())
+    return reader().load(
+        dbtable=table, partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=connections
+    )
+
+
 def bind_orders(source: DataFrame, binding: Mapping[str, str] | None = None) -> DataFrame:
     """Give a table the required order columns. Its other columns stay.
 
