@@ -11,6 +11,15 @@ AT_RISK = "At-Risk"
 LOST = "Lost"
 TIER_NAMES = (CHAMPIONS, LOYAL, POTENTIAL, AT_RISK, LOST)
 
+# What marketing does for the customers of each tier.
+TIER_ACTIONS = {
+    CHAMPIONS: "Reward and retain",
+    LOYAL: "Upsell or offer the loyalty programme",
+    POTENTIAL: "Nurture and engage",
+    AT_RISK: "Run a win-back campaign",
+    LOST: "Re-engage or deprioritise",
+}
+
 SCORE_LEVELS = 5
 
 

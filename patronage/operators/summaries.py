@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions import money
 from patronage.functions.days import month_of
-from patronage.functions.literals import small_frame
+from patronage.functions.literals import json_literal, small_frame
 from patronage.functions.rounding import percent, ratio_half_even, ratio_half_up
-from patronage.functions.scores import SCORE_LEVELS
+from patronage.functions.scores import SCORE_LEVELS, TIER_ACTIONS
 from patronage.operators.metrics import LAPSE_DAYS, METRICS
 from patronage.operators.ordering import value_counts, with_running_totals
 from patronage.operators.scoring import SCORES, with_labels
@@ -96,6 +96,17 @@ def lapsed_by_tier(scores: DataFrame, days: int = LAPSE_DAYS) -> DataFrame:
     )
 
 
+def action_plan(customers: DataFrame, label: str = "rfm_tier", actions: Mapping[str, str] = TIER_ACTIONS) -> DataFrame:
+    """The marketing action for each tier or segment, and the shares of customers and revenue that it concerns."""
+    return breakdown(customers, [label]).withColumns(
+        {
+            "customer_share_pct": percent(F.col("customers"), _sum_within("customers")),
+            "revenue_share_pct": percent(F.col("revenue"), _sum_within("revenue")),
+            "action": json_literal(dict(actions), "map<string, string>")[F.col(label)],
+        }
+    )
+
+
 def cell_grid(scores: DataFrame) -> DataFrame:
     """All 125 score combinations with their tier, customers and revenue. Empty cells are included."""
     combinations = product(range(1, SCORE_LEVELS + 1), repeat=len(SCORES))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.clustering import kmeans
 from patronage.clustering.scaling import log_scale, standardize
+from patronage.functions.scores import TIER_ACTIONS
 from patronage.operators import gaps, lists, summaries
 from patronage.plans.scoring import export_winback_list
 from patronage.queries import inputs
@@ -66,6 +67,20 @@ FROM {sql.SHOP_SCORES} GROUP BY rfm_tier
 """
 
 
+def tier_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do for each tier, and how much of the customers and of the revenue is at stake."""
+    return summaries.action_plan(inputs.shop_scores(spark, data_dir))
+
+
+ACTION_PLAN_SQL = f"""
+SELECT rfm_tier, count(*) AS customers, sum(monetary)::DECIMAL(28, 2) AS revenue,
+    100 * customers / sum(customers) OVER () AS customer_share_pct,
+    100 * revenue::DOUBLE / nullif(sum(revenue) OVER (), 0)::DOUBLE AS revenue_share_pct,
+    (MAP {TIER_ACTIONS})[rfm_tier] AS action
+FROM {sql.SHOP_SCORES} GROUP BY rfm_tier
+"""
+
+
 def rfm_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 125 score cells with their tier, customers and revenue, for heat maps."""
     return summaries.cell_grid(inputs.shop_scores(spark, data_dir))

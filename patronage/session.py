@@ -2,32 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that cannot change once Spark has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A scoring run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply only where the cluster and ``spark-submit`` say nothing.
+FALLBACK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     # A guest account or a flood of copies can hold a large share of all rows; splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams hold one state row per customer or order, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A scoring run generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "patronage", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over those given to ``spark-submit``, which win over the defaults."""
-    conf = SparkConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    """Start a session. ``settings`` win over all others."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in FALLBACK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -48,6 +48,7 @@ STATEMENTS = {
     reports.top_customers_per_tier: reports.TOP_CUSTOMERS_SQL,
     reports.winback_list: reports.WINBACK_LIST_SQL,
     reports.lapsed_customers: reports.LAPSED_CUSTOMERS_SQL,
+    reports.tier_action_plan: reports.ACTION_PLAN_SQL,
     reports.rfm_cell_grid: reports.CELL_GRID_SQL,
     reports.score_band_limits: reports.BAND_LIMITS_SQL,
     reports.tier_revenue_cube: reports.REVENUE_CUBE_SQL,
