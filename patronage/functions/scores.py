@@ -1,8 +1,12 @@
 """Where score bands end, and what three scores add up to."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronage.functions.literals import json_literal
+
 # Names of the tiers and of the cluster segments, most valuable first.
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"
@@ -11,16 +15,25 @@ AT_RISK = "At-Risk"
 LOST = "Lost"
 TIER_NAMES = (CHAMPIONS, LOYAL, POTENTIAL, AT_RISK, LOST)
 
+# The lowest and highest recency, frequency and monetary score of each tier. The first match wins; the rest is Lost.
+TIER_RULES = {
+    CHAMPIONS: ((4, 5), (4, 5), (4, 5)),
+    LOYAL: ((1, 5), (4, 5), (4, 5)),
+    POTENTIAL: ((3, 5), (1, 2), (1, 5)),
+    AT_RISK: ((1, 2), (3, 5), (3, 5)),
+}
+
 # What marketing does for the customers of each tier.
 TIER_ACTIONS = {
-    CHAMPIONS: "Reward and retain",
-    LOYAL: "Upsell or offer the loyalty programme",
-    POTENTIAL: "Nurture and engage",
-    AT_RISK: "Run a win-back campaign",
+    CHAMPIONS: "Reward & retain",
+    LOYAL: "Upsell / loyalty programme",
+    POTENTIAL: "Nurture & engage",
+    AT_RISK: "Win-back campaigns",
     LOST: "Re-engage or deprioritise",
 }
 
 SCORE_LEVELS = 5
+SCORE_CELLS = tuple(product(range(1, SCORE_LEVELS + 1), repeat=3))
 
 
 def _floor_div(dividend: Column, divisor: Column | int) -> Column:
@@ -59,13 +72,15 @@ def score_cell(r: Column, f: Column, m: Column) -> Column:
     return F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
 
 
+def _tier_of(cell: tuple[int, ...]) -> str:
+    for name, ranges in TIER_RULES.items():
+        if all(lowest <= score <= highest for score, (lowest, highest) in zip(cell, ranges)):
+            return name
+    return LOST
+
+
 def tier(r: Column, f: Column, m: Column) -> Column:
-    """The tier of three scores from 1 to 5. The first matching rule wins, and Lost takes all that is left."""
-    valuable = F.least(f, m)
-    return (
-        F.when((valuable >= 4) & (r >= 4), CHAMPIONS)
-        .when(valuable >= 4, LOYAL)
-        .when((r >= 3) & (f <= 2), POTENTIAL)
-        .when((r <= 2) & (valuable >= 3), AT_RISK)
-        .otherwise(LOST)
-    )
+    """The tier of three scores from 1 to 5, by ``TIER_RULES``."""
+    # A lookup names each score once. A chain of conditions would be expanded many times over in a filter on the tier.
+    tiers = json_literal([_tier_of(cell) for cell in SCORE_CELLS], "array<string>")
+    return F.get(tiers, ((r - 1) * SCORE_LEVELS + f - 1) * SCORE_LEVELS + m - 1)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The order life cycle: the first group counts as a sale, the second does not.
-SALE_STATUSES = ("completed", "shipped", "processing")
+# The statuses that an order may have, and those of them that are no sale.
+ALLOWED_STATUSES = ("completed", "shipped", "processing", "cancelled", "returned")
 EXCLUDED_STATUSES = ("cancelled", "returned")
-ALLOWED_STATUSES = SALE_STATUSES + EXCLUDED_STATUSES
+SALE_STATUSES = tuple(status for status in ALLOWED_STATUSES if status not in EXCLUDED_STATUSES)
 
 
 def is_allowed_status(status: Column) -> Column:

@@ -4,7 +4,6 @@ Each aggregates first. The windows for shares and positions then see one row per
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from patronage.functions import money
 from patronage.functions.days import month_of
 from patronage.functions.literals import json_literal, small_frame
 from patronage.functions.rounding import percent, ratio_half_even, ratio_half_up
-from patronage.functions.scores import SCORE_LEVELS, TIER_ACTIONS
+from patronage.functions.scores import SCORE_CELLS, TIER_ACTIONS
 from patronage.operators.metrics import LAPSE_DAYS, METRICS
 from patronage.operators.ordering import value_counts, with_running_totals
 from patronage.operators.scoring import SCORES, with_labels
@@ -109,8 +108,7 @@ def action_plan(customers: DataFrame, label: str = "rfm_tier", actions: Mapping[
 
 def cell_grid(scores: DataFrame) -> DataFrame:
     """All 125 score combinations with their tier, customers and revenue. Empty cells are included."""
-    combinations = product(range(1, SCORE_LEVELS + 1), repeat=len(SCORES))
-    grid = small_frame(scores.sparkSession, combinations, ", ".join(f"{name} int" for name in SCORES))
+    grid = small_frame(scores.sparkSession, SCORE_CELLS, ", ".join(f"{name} int" for name in SCORES))
     cells = (
         scores.select(*SCORES, "monetary", F.lit(True).alias("_customer"))
         .unionByName(grid, allowMissingColumns=True)

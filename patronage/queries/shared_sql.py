@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from patronage.functions.fields import MISSING_TOKENS
+from patronage.functions.scores import TIER_RULES
 from patronage.queries.inputs import SNAPSHOT_DAY
 from patronage.sources.schemas import REQUIRED_COLUMNS
 
@@ -21,12 +22,9 @@ WHOLESALE_ORDERS = """(
     FROM orders)"""
 
 CELL = "(100 * r_score + 10 * f_score + m_score)::VARCHAR"
-TIER = """CASE
-    WHEN rfm_cell GLOB '[45][45][45]' THEN 'Champions'
-    WHEN rfm_cell GLOB '[1-3][45][45]' THEN 'Loyal Customers'
-    WHEN rfm_cell GLOB '[3-5][12]?' THEN 'Potential Loyalists'
-    WHEN rfm_cell GLOB '[12][3-5][3-5]' THEN 'At-Risk'
-    ELSE 'Lost' END"""
+_WITHIN = "r_score BETWEEN {} AND {} AND f_score BETWEEN {} AND {} AND m_score BETWEEN {} AND {}"
+_TIER_CASES = " ".join(f"WHEN {_WITHIN.format(*r, *f, *m)} THEN '{name}'" for name, (r, f, m) in TIER_RULES.items())
+TIER = f"CASE {_TIER_CASES} ELSE 'Lost' END"
 
 
 def present(column: str) -> str:

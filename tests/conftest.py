@@ -26,6 +26,7 @@ def spark(tmp_path_factory, events_folder):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(events_folder),
             "spark.eventLog.compress": "false",

@@ -1,5 +1,7 @@
-"""Work stays spread out when one account, one group of copies or one tied value holds a third of the rows."""
+"""What a cluster asks for: hot groups stay spread out, sources are read sparingly, and lost work changes nothing."""
 
+import threading
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -7,9 +9,10 @@ from pyspark.sql import functions as F
 
 from patronage.operators import activity, audits, changes, gaps, ordering, outliers, quality, scoring, snapshots, spells
 from patronage.operators.lookup import lookup
-from patronage.queries import inputs
+from patronage.queries import inputs, reports, scores
 from patronage.sources import schemas
 from patronage.sources.tables import save_parquet
+from tests.comparing import assert_matches_sql
 from tests.event_log import nodes
 
 ROWS = 60_000
@@ -92,3 +95,36 @@ def test_orders_are_scanned_once_and_only_for_needed_columns(skewed, events, job
     assert events.scanned_rows() == ROWS
     scans = [node["metadata"]["ReadSchema"] for node in nodes(*events.plans()) if "ReadSchema" in node["metadata"]]
     assert scans and not any("loaded_at" in columns or "channel" in columns for columns in scans)
+
+
+@contextmanager
+def losing_shuffle_output(spark, times=20):
+    """Keep making Spark forget all shuffle output, as it does when the executors that hold it are lost."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if not done.wait(0.2):
+                environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [(scores.decile_scores, scores.DECILE_SCORES_SQL), (reports.tier_revenue_cube, reports.REVENUE_CUBE_SQL)],
+    ids=["positions", "scores and cube"],
+)
+def test_recomputed_stages_give_the_same_result(spark, awkward_dir, as_if_large, events, query, statement):
+    for _ in range(10):
+        with losing_shuffle_output(spark):
+            assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+        if events.failed_fetches():
+            return
+    pytest.fail("no loss hit a running job")
