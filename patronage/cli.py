@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.clustering.centres import centre_set
 from patronage.clustering.kmeans import CLUSTER_COUNT, SEED
 from patronage.functions.days import month_starts
+from patronage.functions.scores import TIER_NAMES
 from patronage.operators.outliers import FENCE_MULTIPLIER
 from patronage.operators.summaries import breakdown, tier_summary
 from patronage.plans.backfill import backfill_scores, read_snapshots, write_snapshots
@@ -67,6 +68,8 @@ _ORDERS = (
 )
 _AS_OF = _argument("--as-of", "snapshot day (default: today)", type=date.fromisoformat, default=date.today())
 _SEED = _argument("--seed", "seed of the first K-Means start", type=int, default=SEED)
+_TEXT_IDS = _argument("--text-ids", "take ids as spelled rather than as numbers", action="store_true")
+_SINGLE_LINE = _argument("--single-line", "no field holds a line break, so files may be split", action="store_true")
 
 
 def _order_source(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -84,10 +87,13 @@ def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
     _OUTPUT,
     _argument("--as-of", "snapshot day (default: the day on which the run first started)", type=date.fromisoformat),
     _SEED,
+    _TEXT_IDS,
+    _SINGLE_LINE,
 )
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean, score and cluster a CSV export, or finish a run that was stopped."""
-    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed)
+    line_breaks = not args.single_line
+    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed, args.text_ids, line_breaks)
 
 
 @_command(
@@ -95,29 +101,32 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     _OUTPUT,
     _argument("--multiplier", "fence distance in interquartile ranges", type=float, default=FENCE_MULTIPLIER),
     _argument("--strict", "stop if the null or format check fails", action="store_true"),
-    _argument("--single-line", "no field holds a line break, so large files may be split", action="store_true"),
+    _SINGLE_LINE,
 )
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate a CSV export and save it without value outliers."""
     return clean_export(spark, args.input, args.output, args.multiplier, args.strict, not args.single_line).report
 
 
-@_command(_CSV, _OUTPUT, _AS_OF)
+@_command(_CSV, _OUTPUT, _AS_OF, _TEXT_IDS)
 def score_file(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the customers of a clean CSV export into a score file."""
-    return tier_summary(score_export(spark, args.input, args.output, args.as_of).scores)
+    return tier_summary(score_export(spark, args.input, args.output, args.as_of, args.text_ids).scores)
 
 
 @_command(
     _CSV,
     _OUTPUT,
     _argument("--k", "number of segments", type=int, default=CLUSTER_COUNT),
+    _argument("--names", "at least k segment names, from the highest spend down", nargs="+", default=TIER_NAMES),
     _SEED,
+    _TEXT_IDS,
     _argument("--diagnostics", "folder for the cluster-count sweep and the projection"),
 )
 def segment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cluster a score file into named segments."""
-    return segment_scores(spark, args.input, args.output, args.diagnostics, args.k, args.seed).profile
+    options = {"k": args.k, "seed": args.seed, "names": args.names, "text_ids": args.text_ids}
+    return segment_scores(spark, args.input, args.output, args.diagnostics, **options).profile
 
 
 @_command(_CSV, _OUTPUT, _argument("quarantine", "folder for the rows that fail"))

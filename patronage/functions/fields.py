@@ -80,6 +80,10 @@ FIELD_PARSERS = {
 }
 
 
-def typed_fields() -> dict[str, Column]:
-    """The required columns of a text export, converted. Missing and malformed fields are null."""
-    return {name: parse(name) for name, parse in FIELD_PARSERS.items()}
+def typed_fields(text_ids: bool = False) -> dict[str, Column]:
+    """The required columns of a text export, converted. Missing and malformed fields are null.
+
+    With ``text_ids``, ids are taken as spelled, for shops whose ids look like ``C-412``.
+    """
+    parsers = FIELD_PARSERS | ({"customer_id": null_if_missing, "order_id": null_if_missing} if text_ids else {})
+    return {name: parse(name) for name, parse in parsers.items()}

@@ -19,7 +19,13 @@ log = logging.getLogger(__name__)
 
 
 def export_to_segments(
-    spark: SparkSession, input_path: str, folder: str, as_of: date | None = None, seed: int = SEED
+    spark: SparkSession,
+    input_path: str,
+    folder: str,
+    as_of: date | None = None,
+    seed: int = SEED,
+    text_ids: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Take a raw CSV export to named segments and return their profile.
 
@@ -29,16 +35,19 @@ def export_to_segments(
 
     Args:
         as_of: The snapshot day. By default it is the day on which the run first started, also after a restart.
+        text_ids: Take ids as spelled rather than as numbers.
+        line_breaks: Whether the export's fields may hold line breaks. Without them, a large file can be split.
     """
     as_of = as_of or pinned_arguments(spark, folder).get("as_of", date.today())
-    pin_arguments(spark, folder, input_path=qualified_path(spark, input_path), as_of=as_of, seed=seed)
+    source = qualified_path(spark, input_path)
+    pin_arguments(spark, folder, input_path=source, as_of=as_of, seed=seed, text_ids=text_ids)
     report, clean, scores, segments = (
         posixpath.join(folder, name) for name in ("validation", "clean_orders", "scores", "segments")
     )
     stages = {
-        clean: lambda: write_csv(clean_export(spark, input_path, clean).report, report),
-        scores: lambda: score_export(spark, clean, scores, as_of),
-        segments: lambda: segment_scores(spark, scores, segments, seed=seed),
+        clean: lambda: write_csv(clean_export(spark, input_path, clean, line_breaks=line_breaks).report, report),
+        scores: lambda: score_export(spark, clean, scores, as_of, text_ids),
+        segments: lambda: segment_scores(spark, scores, segments, seed=seed, text_ids=text_ids),
     }
     resuming = True
     for output, run_stage in stages.items():
@@ -48,4 +57,4 @@ def export_to_segments(
         else:
             run_stage()
             mark_complete(spark, output)
-    return segment_profile(read_csv(spark, segments, schemas.SEGMENT_FILE))
+    return segment_profile(read_csv(spark, segments, schemas.segment_file(text_ids)))

@@ -55,16 +55,22 @@ def publish_scores(
     release.publish()
 
 
-def score_export(spark: SparkSession, input_path: str, output_path: str, as_of: date) -> ScoredExport:
-    """Score the customers of a clean CSV export and overwrite the CSV folder at ``output_path`` with the result."""
+def score_export(
+    spark: SparkSession, input_path: str, output_path: str, as_of: date, text_ids: bool = False
+) -> ScoredExport:
+    """Score the customers of a clean CSV export and overwrite the CSV folder at ``output_path`` with the result.
+
+    Ids that are not numbers count as missing, unless ``text_ids`` takes all ids as spelled.
+    """
     require_apart(spark, input_path, output_path)
-    orders = valid_orders(read_export(spark, input_path).withColumns(typed_fields()), FILE_RULES)
+    orders = valid_orders(read_export(spark, input_path).withColumns(typed_fields(text_ids)), FILE_RULES)
     totals = materialize(customer_totals(orders, extra=[F.count("*").alias("rows")]))
-    order_count = totals.agg(F.sum("rows")).first()[0] or 0
-    log.info("%d orders of %s are left after the status filter", order_count, input_path)
+    counts = totals.agg(F.sum("rows"), F.sum(F.when(F.col("customer_id").isNull(), F.col("rows")))).first()
+    order_count, anonymous = (count or 0 for count in counts)
+    log.info("the status filter left %d orders of %s; %d have no usable customer", order_count, input_path, anonymous)
 
     scores = score_customers(metrics_from_totals(totals, as_of, FILE_RULES), FILE_RULES)
-    return ScoredExport(order_count, save_csv(schemas.conform(scores, schemas.SCORE_FILE), output_path))
+    return ScoredExport(order_count, save_csv(schemas.conform(scores, schemas.score_file(text_ids)), output_path))
 
 
 def export_winback_list(orders: DataFrame, as_of: date, path: str, silent_days: int = LAPSE_DAYS) -> DataFrame:

@@ -36,16 +36,17 @@ def segment_scores(
     k: int = kmeans.CLUSTER_COUNT,
     seed: int = kmeans.SEED,
     names: Sequence[str] = TIER_NAMES,
+    text_ids: bool = False,
 ) -> SegmentedScores:
     """Cluster the customers of a score file on their z-scored metrics and overwrite the segment CSV folder.
 
     With a ``diagnostics_folder``, the data of the charts is saved there too: inertia and silhouette for 2 to 10
     clusters in ``k_sweep``, and each customer's first two principal components in ``projection``. The sweep shares
-    its passes with the final fit.
+    its passes with the final fit. ``text_ids`` must be as it was for scoring.
     """
     kmeans.require_names(k, names)
     require_apart(spark, scores_path, segments_path)
-    customers = standardize(read_csv(spark, scores_path, schemas.SCORE_FILE))
+    customers = standardize(read_csv(spark, scores_path, schemas.score_file(text_ids)))
     counts = sorted({k, *CANDIDATE_COUNTS}) if diagnostics_folder else [k]
     fits = kmeans.fit_models(customers, counts, settings=kmeans.FitSettings(seed=seed))
     segmented = kmeans.with_fitted_segments(customers, fits[k].centres(names))
@@ -58,4 +59,4 @@ def segment_scores(
 
     profile = materialize(segment_profile(segmented))
     log.info("segments of %s: %s", scores_path, [row.asDict() for row in profile.take(k)])
-    return SegmentedScores(save_csv(schemas.conform(segmented, schemas.SEGMENT_FILE), segments_path), profile)
+    return SegmentedScores(save_csv(schemas.conform(segmented, schemas.segment_file(text_ids)), segments_path), profile)

@@ -27,11 +27,20 @@ TIERED_METRICS = (
     "customer_id bigint, recency_days int, frequency bigint, monetary decimal(28,2), rfm_cell string, rfm_tier string"
 )
 CUSTOMER_TOTALS = "customer_id bigint, frequency bigint, monetary decimal(28,2), last_order_date timestamp_ntz"
-SCORE_FILE = (
-    "customer_id bigint, last_order_date timestamp_ntz, frequency bigint, monetary double, recency_days int, "
-    "r_score int, f_score int, m_score int, rfm_avg_score double, rfm_cell string, rfm_tier string"
-)
-SEGMENT_FILE = f"{SCORE_FILE}, cluster int, segment string"
+
+
+def score_file(text_ids: bool = False) -> str:
+    """The columns of a score file."""
+    return (
+        f"customer_id {'string' if text_ids else 'bigint'}, last_order_date timestamp_ntz, frequency bigint, "
+        "monetary double, recency_days int, r_score int, f_score int, m_score int, rfm_avg_score double, "
+        "rfm_cell string, rfm_tier string"
+    )
+
+
+def segment_file(text_ids: bool = False) -> str:
+    """The columns of a segment file."""
+    return f"{score_file(text_ids)}, cluster int, segment string"
 
 
 class MissingColumnsError(ValueError):

@@ -100,6 +100,18 @@ def test_a_stopped_run_goes_on_at_its_unfinished_stage_on_the_same_day(spark, ex
     assert spark.read.csv(f"{folder}/validation", header=True).first().outlier_count == "1"
 
 
+def test_text_ids_and_more_names_from_the_command_line(spark, tmp_path):
+    source, folder = tmp_path / "orders.csv", tmp_path / "run"
+    source.write_text(HEADER + TINY_ORDERS.rstrip().replace("\n", "\nC-"))
+    run_command(spark, "run", source, folder, "--as-of", AS_OF, "--text-ids", "--single-line")
+    saved = spark.read.csv(str(folder / "segments"), header=True)
+    assert_rows(saved.select("customer_id"), [(f"C-{number}",) for number in range(1, 8)])
+
+    options = ["--text-ids", "--k", 6, "--names", *"abcdef"]
+    profile = run_command(spark, "segment", folder / "scores", tmp_path / "six", *options)
+    assert_rows(profile.select("segment"), zip("abcdef"))
+
+
 def test_publishing_from_the_command_line_replaces_both_tables(spark, tmp_path):
     orders = parsed(spark, TINY_ORDERS).withColumnRenamed("customer_id", "buyer")
     options = ["--bind", "customer_id=buyer", "--scores-table", "cli_scores", "--kpis-table", "cli_kpis"]
