@@ -89,7 +89,7 @@ def _cached_points(customers: DataFrame, features: Sequence[str], group: Column
 def _cluster_totals(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:
     """Per ``fit`` and ``centre``: the number of nearest points, their summed squared distance and their sums.
 
-    With many fits at once, NumPy on Arrow batches is about ten times as fast as column expressions.
+    With many fits at once, NumPy on Arrow batches is several times as fast as column expressions.
     """
     centres_by_group = defaultdict(dict)
     for number, fit in enumerate(fits):

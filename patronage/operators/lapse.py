@@ -50,7 +50,7 @@ def lapse_risk(orders: DataFrame, train_at: date, predict_at: date, days: int =
     """
     if train_at + timedelta(days) > predict_at:
         raise ValueError("the training outcomes must be known by the day of the prediction")
-    examples = materialize(labelled_customers(orders, train_at, days))
+    examples = materialize(_with_features(labelled_customers(orders, train_at, days)).select("features", "lapsed"))
     customers = labelled_customers(orders, predict_at, days)
 
     count, lapses = examples.agg(F.count("*"), F.count_if("lapsed")).first()
@@ -62,6 +62,6 @@ def lapse_risk(orders: DataFrame, train_at: date, predict_at: date, days: int =
         regression = GeneralizedLinearRegression(
             family="binomial", regParam=1e-3, tol=1e-4, predictionCol="lapse_probability"
         )
-        model = regression.fit(_with_features(examples).withColumn("label", F.col("lapsed").cast("double")))
+        model = regression.fit(examples.withColumn("label", F.col("lapsed").cast("double")))
         predicted = model.transform(_with_features(customers))
     return predicted.select("customer_id", "recency_days", "lapse_probability", "lapsed")

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.functions.literals import small_frame
 from patronage.operators.snapshots import snapshot_scores
 from patronage.sources.schemas import TIERED_METRICS, conform
-from patronage.sources.storage import child_names, is_complete, mark_complete, replacing
+from patronage.sources.storage import child_names, is_complete, mark_complete, write_complete
 from patronage.sources.tables import overwrite_partitions
 
 SNAPSHOT_SCHEMA = f"snapshot_date date, {TIERED_METRICS}"
@@ -21,15 +22,15 @@ def _partition(path: str, snapshot: date) -> str:
 
 def write_snapshots(orders: DataFrame, snapshots: Sequence[date], path: str) -> None:
     """Score ``snapshots`` from one scan of the orders and replace just their partitions."""
-    spark = orders.sparkSession
     scores = conform(snapshot_scores(orders, snapshots), SNAPSHOT_SCHEMA)
     overwrite_partitions(scores, path, "snapshot_date")
+    # Snapshots from before the first order have no rows with which to replace their partition.
+    first_with_rows = scores.agg(F.min("snapshot_date")).first()[0] or date.max
     for snapshot in set(snapshots):
-        partition = _partition(path, snapshot)
-        if is_complete(spark, partition):
-            # The old mark is still there, so the new snapshot had no rows with which to overwrite the old ones.
-            replacing(scores.drop("snapshot_date").limit(0), partition).parquet(partition)
-        mark_complete(spark, partition)
+        if snapshot < first_with_rows:
+            write_complete(scores.drop("snapshot_date").limit(0), _partition(path, snapshot))
+        else:
+            mark_complete(orders.sparkSession, _partition(path, snapshot))
 
 
 def backfill_scores(orders: DataFrame, snapshots: Sequence[date], path: str, per_pass: int = 12) -> list[date]:

@@ -29,7 +29,8 @@ class TierHistory:
     def merge(self, orders: DataFrame, snapshot: date) -> None:
         """Score a later snapshot, close the periods of customers whose tier changed, and open their new ones.
 
-        Only those periods are written. Merging a snapshot a second time does nothing.
+        Only those periods are written, and a customer who has no valid order left keeps their last tier. Merging a
+        snapshot a second time does nothing.
         """
         if not self._table.has(snapshot.toordinal()):
             scores = score_orders(orders.where(dated_before(snapshot)), snapshot)

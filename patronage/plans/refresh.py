@@ -1,5 +1,6 @@
 """Stored scores that follow order changes without aggregating everybody's orders again."""
 
+import logging
 import posixpath
 from datetime import date
 
@@ -15,6 +16,8 @@ from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import CUSTOMER_TOTALS, TIERED_METRICS
 from patronage.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 class ScoreStore:
     """Customer totals and scores in ``folder``, with one version for each snapshot day.
@@ -41,7 +44,9 @@ class ScoreStore:
         """
         if self.totals.version() is None:
             raise ValueError("there are no stored totals to refresh; build them first")
-        if not self.totals.has(as_of.toordinal()):
+        if self.totals.has(as_of.toordinal()):
+            log.warning("the totals of %s are stored already; further changes need a later day", as_of)
+        else:
             winners = materialize(winning_changes(changes))
             recounted = recount_customers(apply_changes(orders, winners), touched_customers(orders, winners))
             self.totals.upsert(recounted, as_of.toordinal(), delete=F.col("frequency").isNull())
