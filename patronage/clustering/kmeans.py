@@ -136,11 +136,13 @@ def _converge(points: DataFrame, fits: Sequence[Fit], features: Sequence[str], s
             fit.iterations += 1
 
 
-def _fit_groups(points: DataFrame, ks: Sequence[int], features: Sequence[str], settings: FitSettings) -> list[Fit]:
+def _fit_groups(
+    points: DataFrame, group_count: int, ks: Sequence[int], features: Sequence[str], settings: FitSettings
+) -> list[Fit]:
     if settings.starts < 1 or min(ks) < 1:
         raise ValueError("a fit needs at least one start and one cluster")
     seeds = range(settings.seed, settings.seed + settings.starts)
-    starts = starting_centres(points, features, ks, seeds, settings.max_iterations)
+    starts = starting_centres(points, group_count, features, ks, seeds, settings.max_iterations)
     fits = [
         Fit(np.reshape(start.centres, (-1, len(features))), start.k, start.seed, start.group, start.iterations)
         for start in sorted(starts.collect())
@@ -171,7 +173,7 @@ def fit_starts(
     A start depends only on the customers, its ``k`` and its seed, not on row order or on what is fitted beside it.
     """
     with _cached_points(customers, features) as points:
-        return _fit_groups(points, ks, features, settings)
+        return _fit_groups(points, 1, ks, features, settings)
 
 
 def fit_models(
@@ -245,17 +247,17 @@ def segment_within(
     """
     require_names(k, names)
     groups = materialize(with_position(customers.select(*by).distinct(), by, name="_number"))
-    numbered = lookup(customers, groups, by)
+    numbered, last = lookup(customers, groups, by), max(groups.count(), 1)
 
     def models_from(first: int) -> DataFrame:
         group = F.col("_number") - first
         with _cached_points(numbered.where(group.between(0, GROUPS_PER_FIT - 1)), FEATURES, group) as points:
-            fits = _fit_groups(points, [k], FEATURES, settings)
+            fits = _fit_groups(points, min(GROUPS_PER_FIT, last - first + 1), [k], FEATURES, settings)
         best = [_best(list(starts)) for _, starts in groupby(fits, key=lambda fit: fit.group)]
         rows = [(first + fit.group, fit.points.ravel().tolist(), fit.centres(names).segments) for fit in best]
         schema = "_number bigint, _centres array<double>, _segments array<string>"
         return materialize(small_frame(customers.sparkSession, rows, schema))
 
-    models = reduce(DataFrame.unionByName, map(models_from, range(1, max(groups.count(), 1) + 1, GROUPS_PER_FIT)))
+    models = reduce(DataFrame.unionByName, map(models_from, range(1, last + 1, GROUPS_PER_FIT)))
     nearest = with_nearest(lookup(numbered, models, ["_number"]), F.col("_centres"), k)
     return nearest.select(*customers.columns, F.get("_segments", "nearest").alias("segment"))

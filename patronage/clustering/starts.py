@@ -6,7 +6,9 @@ condenses each group of customers to a bounded number of weighted grid cells. Ev
 the full data. Unlike a sample, the grid counts everybody and gives remote customers a cell of their own.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -53,32 +55,39 @@ def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def starting_centres(
-    points: DataFrame, features: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iterations: int
+    points: DataFrame,
+    group_count: int,
+    features: Sequence[str],
+    ks: Sequence[int],
+    seeds: Sequence[int],
+    max_iterations: int,
 ) -> DataFrame:
     """One row per ``group``, ``k`` and ``seed``, with the ``centres`` as a flat array and the ``iterations`` spent.
 
     A group with fewer than ``k`` distinct points gets one centre for each.
     """
+    tasks = max(len(seeds), points.sparkSession.sparkContext.defaultParallelism)
+    # With fewer groups than tasks, several copies of a group's summary divide its seeds between them.
+    copies = min(math.ceil(tasks / group_count), len(seeds))
 
     def settle(cells: pd.DataFrame) -> pd.DataFrame:
         # The draws pick cells by their place in this order, which neither shuffles nor rounding noise can change.
         cells = cells.sort_values([f"{name}_cell" for name in features])
         locations, weights = cells[list(features)].to_numpy(float), cells["weight"].to_numpy(float)
-        group, seed = cells["group"].iloc[0], int(cells["seed"].iloc[0])
+        group, copy = divmod(int(cells["_share"].iloc[0]), copies)
         runs = []
-        for k in ks:
+        for seed, k in product(seeds[copy::copies], ks):
             drawn = draw_centres(locations, weights, k, np.random.default_rng([seed % 2**64, k]))
             centres, iterations = settle_centres(locations, weights, drawn, max_iterations)
             runs.append((group, k, seed, centres.ravel(), iterations))
         return pd.DataFrame(runs, columns=["group", "k", "seed", "centres", "iterations"])
 
-    # The rows are few but the work is heavy, so starts are dealt out to tasks in turn rather than hashed and merged.
-    tasks = max(len(seeds), points.sparkSession.sparkContext.defaultParallelism)
+    # The rows are few but the work is heavy, so shares are dealt out to tasks in turn rather than hashed and merged.
+    first_share = F.col("group") * copies
     return (
         grid_summary(points, features)
-        .select("*", F.posexplode(json_literal(list(seeds), "array<bigint>")).alias("_start", "seed"))
-        .withColumn("_start", F.col("group") * len(seeds) + F.col("_start"))
-        .repartitionById(tasks, "_start")
-        .groupBy("_start")
+        .withColumn("_share", F.explode(F.sequence(first_share, first_share + (copies - 1))))
+        .repartitionById(min(tasks, group_count * copies), "_share")
+        .groupBy("_share")
         .applyInPandas(settle, "group int, k int, seed bigint, centres array<double>, iterations int")
     )
