@@ -1,0 +1,71 @@
+"""Counts and digests of the operators' outputs, by which two runs or two corpora are compared without their texts."""
+
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from patronage.llm.chat_markup import parse, unescape
+from patronage.llm.spans import listing, redact
+
+_CHAT_COLUMNS = """
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
+    rewrites_history boolean
+"""
+_ROWS_PER_BATCH = 4096
+
+
+def span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Count and digest each document's ``spans`` of ``base_kinds``, list all of them, and redact them from its text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(scanned["spans"], lambda span: span.kind.isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listing(scanned["spans"]).alias("spans"),
+        redact(scanned["text"], scanned["spans"]).alias("redacted_text"),
+    )
+
+
+def _read_back(sequences: Iterable[dict]) -> tuple[int, str, int, str, int, bool]:
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    rewrites_history = False
+    for sequence in sequences:
+        formatted = sequence["formatted"]
+        formatted_chars += len(formatted)
+        rewrites_history |= sequence["rewrites_history"]
+        for role, text in parse(formatted):
+            n_turns += 1
+            said.update(f"{role}\n{text}\n".encode())
+        for span in sequence["loss_spans"]:
+            text = unescape(formatted[span["start"] : span["end"]])
+            loss_chars += len(text)
+            learned.update(text.encode())
+    return n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, rewrites_history
+
+
+def chat_report(sequences: DataFrame) -> DataFrame:
+    """Read conversations back from their sequences in the default markup, and digest their turns and loss masks.
+
+    A digest has to see a conversation in order, so its sequences stream through one task, one at a time.
+    """
+    schema = StructType([sequences.schema["conv_id"], *StructType.fromDDL(_CHAT_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["conv_id"])
+        rows = (dict(zip(arrow_schema.names, (conv_id, *_read_back(own)))) for conv_id, own in conversations)
+        for some in batched(rows, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    in_order = ("conv_id", F.col("stretch").asc_nulls_last(), "part")
+    return sequences.drop("turns").repartition("conv_id").sortWithinPartitions(*in_order).mapInArrow(digest, schema)
