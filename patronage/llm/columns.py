@@ -71,3 +71,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def document_key() -> Column:
     """What tells documents apart in joins, even where ids are null or repeat. It sorts by id, nulls first."""
     return record(doc_id=F.col("doc_id"), checksum=F.hash("text"))
+
+
+def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Add ``columns`` of the row in ``results`` whose ``key`` is the document's. It is null where there is none."""
+    holder = spare_name(docs, "result")
+    joined = docs.join(results.select(F.struct("*").alias(holder)), document_key() == F.col(holder).key, "left")
+    return joined.withColumns(columns(F.col(holder))).drop(holder)

@@ -1,9 +1,15 @@
 """The text operators with their production settings, on a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.llm.columns import or_empty
+from patronage.llm.decontamination import find_leaks
+from patronage.llm.jaccard import near_duplicate_groups
+from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.mixing import cyclic_weights, plan_mix
 from patronage.llm.quality import clean_lines
+from patronage.llm.repeats import remove_repeats
 from patronage.llm.reports import span_report
 from patronage.llm.secret_scan import PATTERN_KINDS, find_secrets
 from patronage.sources.tables import read_table
@@ -24,6 +30,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(find_secrets(read_table(spark, data_dir, "documents")), PATTERN_KINDS)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    checked = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return checked.select("doc_id", "contaminated", "similarity", "item_ids")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with earlier ones."""
+    shortened = delete_copied_lines(read_table(spark, data_dir, "documents"))
+    return shortened.select("doc_id", "n_lines", "n_deleted_lines", "copied_from", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHT_CYCLE))

@@ -21,15 +21,15 @@ _ROWS_PER_BATCH = 4096
 
 
 def span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """Count and digest each document's ``spans`` of ``base_kinds``, list all of them, and redact them from its text."""
+    """Count and digest each document's ``base_spans``, list all its ``spans``, and redact them from its text."""
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter(scanned["spans"], lambda span: span.kind.isin(*kinds))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     return scanned.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        *map(count, base_kinds),
+        F.sha2(listing(scanned["base_spans"]), 256).alias("base_sha256"),
         listing(scanned["spans"]).alias("spans"),
         redact(scanned["text"], scanned["spans"]).alias("redacted_text"),
     )

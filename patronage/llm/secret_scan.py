@@ -78,14 +78,14 @@ def find_secrets(
     """Add ``spans``: the (kind, start, end) of each secret in ``text``, in code points, by start and then kind.
 
     Args:
-        docs: Any rows with a ``text``. A column named ``spans`` is replaced; the others stay and may be null.
+        docs: Any rows with a ``text``. Columns named like the added ones are replaced; others stay and may be null.
         vocabulary_path: A tiktoken rank file on the submitting machine; by default the one in ``TOKENIZER_DIR``.
         min_chars: The shortest run of key characters that is tested.
         max_chars_per_token: A run that tokenizes at this rate or worse is of the kind ``random``.
 
-    Spans of the fixed patterns are always reported, and spans of different kinds may overlap. Every row is scanned
-    alone and whole, without a shuffle, so repeated rows get equal spans. Null and empty texts have none, and no rows
-    give no rows.
+    Spans of the fixed patterns are always reported, and also listed alone as ``base_spans``. Spans of different kinds
+    may overlap. Every row is scanned alone and whole, without a shuffle, so repeated rows get equal spans. Null and
+    empty texts have none, and no rows give no rows.
     """
     path = Path(vocabulary_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
@@ -111,4 +111,5 @@ def find_secrets(
             fitting = pc.match_substring_regex(texts, ANY_PATTERN).to_pylist()
             yield pa.array([spans_of(text.as_py(), fits) for text, fits in zip(texts, fitting)], pa.list_(span_type))
 
-    return docs.withColumn("spans", scan(or_empty("text")))
+    by_pattern = F.filter("spans", lambda span: span.kind.isin(*PATTERN_KINDS))
+    return docs.withColumn("spans", scan(or_empty("text"))).withColumn("base_spans", by_pattern)
