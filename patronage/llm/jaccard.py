@@ -1,7 +1,9 @@
 """The exact Jaccard join of documents on word shingles, and the groups of near duplicates that it links.
 
-1. Shingles are put in one order, common ones last. Two similar sets share one of their first few shingles, so each
-   such shingle sends its holders to the block of the first of them. Similar documents always meet in some block.
+1. Shingles are put in one order, common ones last, and each document posts its first two fifths. Two similar sets
+   share so many of those that each can spare its most widely held ones, such as the phrases that unrelated texts have
+   in common. Every other shared shingle sends it to the block of that shingle's first holder. So similar documents
+   always meet in some block, and most documents are in none.
 2. Blocks are cut into tiles of bounded size, and each tile is joined with itself by a signature tree.
 3. A block of several tiles is visited again for the pairs that no tile held. Pairs that are already connected need no
    second look, so a flood of copies or near copies costs work in proportion to its size.
@@ -14,7 +16,7 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import folding, hash_shingles, hash_words, slices
@@ -26,6 +28,8 @@ from patronage.sources.storage import materialize
 
 _FOLD = folding(string.whitespace)
 
+# Of the shingles that a set must share with a similar one, one in so many is posted beyond those that it may lack.
+_SPARE_RATE = 5
 # A shingle that so many documents of one batch hold is counted as common.
 _COMMON_IN_BATCH = 3
 # One member in so many visits a second tile of its block, which connects the tiles of a flood of copies.
@@ -68,8 +72,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _census(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """A row with the ``count`` of shingles for each document, and one with the ``count`` of holders and the id of one
-    of them for each ``shingle`` that is common in a batch."""
+    """The ``count`` of each document's shingles; and of the holders of each ``shingle`` that is common in a batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "shingle", "count"]
@@ -89,8 +92,8 @@ def _census(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     return docs.mapInArrow(count, "doc_id long, shingle long, count long")
 
 
-def _memberships(docs: DataFrame, census: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The ``block`` and ``doc_id`` of each document that shares one of its first shingles."""
+def _first_shingles(docs: DataFrame, census: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each document's first shingles: the ``rare`` ones themselves, the common ones as ``holders`` and ``block``."""
     common = (
         census.dropna()
         .groupBy("shingle")
@@ -104,37 +107,67 @@ def _memberships(docs: DataFrame, census: DataFrame, settings: JaccardSettings)
         # The last entry is above every shingle and has no holders.
         known, holders, blocks = map(np.append, shared.value.columns, (np.iinfo(np.int64).max, 0, 0))
 
-        def first_shingles(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            wanted = len(own) * (100 - settings.min_percent) // 100 + 1
-            if not (known[np.searchsorted(known, own[:wanted])] == own[:wanted]).any():
-                return own[:wanted], blocks[:0]
+        def first(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            may_lack = len(own) * (100 - settings.min_percent) // 100
+            wanted = may_lack + 1 + len(own) * settings.min_percent // (100 * _SPARE_RATE)
             at = np.searchsorted(known, own)
             rare, at = own[known[at] != own][:wanted], at[known[at] == own]
-            return rare, np.unique(blocks[at[np.argsort(holders[at], kind="stable")[: wanted - len(rare)]]])
+            at = at[np.argsort(holders[at], kind="stable")[: wanted - len(rare)]]
+            return rare, holders[at], blocks[at]
 
         for batch in slices(batches):
-            lists = zip(*map(first_shingles, shingle_sets(batch["text"], settings.shingle_words)))
+            lists = zip(*map(first, shingle_sets(batch["text"], settings.shingle_words)))
             columns = [batch["doc_id"], *(pa.array(column, pa.list_(pa.int64())) for column in lists)]
-            yield pa.record_batch(columns, names=["doc_id", "rare", "blocks"])
+            yield pa.record_batch(columns, names=["doc_id", "rare", "holders", "block"])
 
+    return docs.mapInArrow(post, "doc_id long, rare array<long>, holders array<long>, block array<long>")
+
+
+def _shared_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted postings, those whose shingle has several ``holders``, with the first of them as ``block``."""
+
+    def shared(shingles: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(shingles, prepend=shingles[:1] + 1))
+        counts = np.diff(starts, append=len(shingles))
+        columns = np.array([ids, np.repeat(counts, counts), np.repeat(ids[starts], counts)])
+        return pa.record_batch(list(columns.compress(columns[1] > 1, axis=1)), names=["doc_id", "holders", "block"])
+
+    shingles = ids = np.empty(0, np.int64)
+    for batch in batches:
+        shingles, ids = np.append(shingles, batch["shingle"]), np.append(ids, batch["doc_id"])
+        # The last shingle's postings may go on in the next batch.
+        done = np.searchsorted(shingles, shingles[-1])
+        yield shared(shingles[:done], ids[:done])
+        shingles, ids = shingles[done:], ids[done:]
+    yield shared(shingles, ids)
+
+
+def _memberships(posted: DataFrame, sizes: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The ``block`` and ``doc_id`` of each document that may have a partner there, and its ``load`` in tiles."""
     # A common shingle names its block at once, so its many holders never meet under it in a shuffle.
-    posted = staged(docs.mapInArrow(post, "doc_id long, rare array<long>, blocks array<long>"), "first-shingles")
-    by_common = posted.select(F.explode("blocks").alias("block"), "doc_id")
+    by_common = posted.select("doc_id", F.inline(F.arrays_zip("holders", "block")))
     postings = posted.select(F.explode("rare").alias("shingle"), "doc_id").repartition("shingle")
-    by_rare = postings.sortWithinPartitions("shingle", "doc_id").mapInArrow(_to_first_holder, by_common.schema)
-    return by_common.union(by_rare).distinct()
+    by_rare = postings.sortWithinPartitions("shingle", "doc_id").mapInArrow(_shared_postings, by_common.schema)
+    shared = by_common.union(by_rare).groupBy("doc_id", "holders", "block").count()
+
+    # A document and its smallest possible partner have posted more than this many of the same shingles.
+    spare = F.call_function("div", F.min("n_shingles") * settings.min_percent**2, F.lit(100 * 100 * _SPARE_RATE))
+    load = F.greatest(F.max("n_shingles") / settings.tile_shingles, F.lit(1 / settings.tile_documents))
+    most_held_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
+    return (
+        shared.join(sizes.groupBy("doc_id").agg(spare.alias("spare"), load.alias("load")), "doc_id")
+        .withColumn("passed", F.sum("count").over(most_held_first))
+        .where(F.col("passed") > F.col("spare"))
+        .select("block", "doc_id", "load")
+        .distinct()
+    )
 
 
-def _to_first_holder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted postings, send all holders of each shared shingle to the block of the first."""
-    shingles = holders = np.empty(0, np.int64)
-    for batch in batches:
-        shingles, holders = np.append(shingles, batch["shingle"]), np.append(holders, batch["doc_id"])
-        is_first = np.append(True, shingles[1:] != shingles[:-1])
-        first = holders[is_first][np.cumsum(is_first) - 1]
-        is_shared = ~is_first | np.append(~is_first[1:], False)
-        yield pa.record_batch([first[is_shared], holders[is_shared]], names=["block", "doc_id"])
-        shingles, holders = shingles[-1:], first[-1:]
+def _merge_blocks(members: DataFrame) -> DataFrame:
+    """Move each block into the lowest that its first holder is in. Near copies meet in many blocks, and need one."""
+    lowest = materialize(members.groupBy(F.col("doc_id").alias("holder")).agg(F.min("block").alias("lowest")))
+    moved = members.join(lowest, F.col("block") == F.col("holder"), "left")
+    return moved.select(F.least("block", "lowest").alias("block"), "doc_id", "load").distinct()
 
 
 def _members(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, DataFrame]:
@@ -143,13 +176,11 @@ def _members(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, Dat
     census = staged(_census(docs, settings), "shingle-census")
     sizes = census.where(F.col("shingle").isNull()).select("doc_id", F.col("count").alias("n_shingles"))
     named = docs.where(F.col("doc_id").isNotNull())
-
-    share_of_tile = F.greatest(F.max("n_shingles") / settings.tile_shingles, F.lit(1 / settings.tile_documents))
-    loads = sizes.groupBy("doc_id").agg(share_of_tile.alias("load"))
-    members = staged(_memberships(named, census, settings).join(loads, "doc_id"), "block-members")
+    posted = staged(_first_shingles(named, census, settings), "first-shingles")
+    members = staged(_merge_blocks(staged(_memberships(posted, sizes, settings), "memberships")), "block-members")
     blocks = members.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles"), F.count("*").alias("documents"))
     in_company = members.join(materialize(blocks.where(F.col("documents") > 1).drop("documents")), "block")
-    return sizes, staged(in_company.join(named, "doc_id"), "block-texts")
+    return sizes, staged(named.join(in_company.hint("shuffle_hash"), "doc_id"), "block-texts")
 
 
 def _dealt(piles: Column | int, deal: int) -> Column:
@@ -256,4 +287,4 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id is null or the lowest of its group."""
     followers = near_duplicate_groups(docs, settings).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(followers.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    return docs.join(followers.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
