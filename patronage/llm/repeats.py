@@ -13,9 +13,11 @@ windows have equal anchors, and neighbouring windows mostly share one. That shar
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 17) - 1)
 # Each further level leaves an anchor this many times fewer places in its window.
 _NARROWING = 16
+# Marks further copies of a piece within one text, which need not be sorted again. Real anchors are odd.
+_ECHO = 0
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,33 @@ def _minimizers(data: bytes, count: int, places: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(moves), np.concatenate(anchors)
 
 
+class _Pieces(NamedTuple):
+    """Byte ranges of a batch's joined texts, each with the hash of its anchor and how many ``times`` it holds that."""
+
+    text: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    times: np.ndarray
+
+    def joined(self) -> "_Pieces":
+        """Neighbours with equal anchors as one. In periodic text the anchor moves on, but stays the same string."""
+        firsts = np.flatnonzero(np.append(True, (np.diff(self.anchor) != 0) | (np.diff(self.text) != 0)))
+        ends, times = np.maximum.reduceat(self.end, firsts), np.add.reduceat(self.times, firsts)
+        return _Pieces(self.text[firsts], self.anchor[firsts], self.start[firsts], ends, times)
+
+    def with_echoes(self, data: bytes) -> "_Pieces":
+        """With ``_ECHO`` as the anchor of each piece of which its own text has had two copies before."""
+        _, kinds, counts = np.unique(self.anchor + self.text, return_inverse=True, return_counts=True)
+        anchors, seen = self.anchor.copy(), Counter()
+        for at in np.flatnonzero(counts[kinds] > 2).tolist():
+            piece = self.text[at], data[self.start[at] : self.end[at]]
+            seen[piece] += 1
+            if seen[piece] > 2:
+                anchors[at] = _ECHO
+        return self._replace(anchor=anchors)
+
+
 def _pieces(texts: DataFrame, places: int, window: int) -> DataFrame:
     """The bytes from ``start`` to ``end`` of each piece, its ``anchor``, and how many ``times`` it holds that."""
     anchor_bytes = window - places + 1
@@ -98,14 +129,12 @@ def _pieces(texts: DataFrame, places: int, window: int) -> DataFrame:
             real = np.flatnonzero((cuts[:-1] < overruns[text]) & (cuts[:-1] < cuts[1:]))
             starts, stops, text = cuts[real], cuts[real + 1], text[real]
             stands = anchors[np.searchsorted(moves, starts, "right") - 1].tolist()
-            hashes = np.array([xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) for at in stands], np.uint64)
-
-            # In periodic text the anchor moves on at every period, but stays the same string.
-            firsts = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])))
-            times = np.diff(firsts, append=len(text))
-            text = text[firsts]
-            span = (starts[firsts] - offsets[text], stops[firsts + times - 1] + window - 1 - offsets[text])
-            columns = [batch["key"].take(text), hashes[firsts].view(np.int64), *np.array([*span, times], np.int32)]
+            hashes = np.array([xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) | 1 for at in stands], np.uint64)
+
+            pieces = _Pieces(text, hashes.view(np.int64), starts, stops + window - 1, np.ones_like(text))
+            text, anchor, start, end, times = pieces.joined().with_echoes(data).joined()
+            sizes = np.array([start - offsets[text], end - offsets[text], times], np.int32)
+            columns = [batch["key"].take(text), anchor, *sizes]
             yield pa.record_batch(columns, names=["key", "anchor", "start", "end", "times"])
 
     return texts.mapInArrow(cut, _with_key(texts, "anchor long, start int, end int, times int"))
@@ -201,6 +230,7 @@ def _repeats_in_crowds(crowded: DataFrame, places: int, settings: RepeatSettings
 def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings) -> DataFrame:
     """Spans of ``key``, ``start`` and ``end`` that together cover the repeated windows of each ``data``."""
     pieces = staged(_pieces(texts, places, settings.min_bytes), "pieces")
+    echoes, pieces = pieces.where(F.col("anchor") == _ECHO), pieces.where(F.col("anchor") != _ECHO)
     # Anchors that lie close together in one text get one home, so that a long copy stays in few shards.
     anchors = pieces.groupBy("anchor").agg(
         F.sum("times").alias("times"),
@@ -217,11 +247,12 @@ def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings) ->
     is_crowded = F.col("shard").isNull()
     excerpts = staged(_excerpts(texts, routed if places > 1 else routed.where(~is_crowded)), "excerpts")
     spans = staged(_sort_shards(excerpts.where(~is_crowded), shards, settings), "repeats")
+    spans = spans.union(echoes.select(*spans.columns))
     if not crowds:
         return spans
     if places == 1:
         # The anchor is now the whole window, and it occurs many times.
-        return spans.union(routed.where(is_crowded).select("key", "start", "end"))
+        return spans.union(routed.where(is_crowded).select(*spans.columns))
     return spans.union(_repeats_in_crowds(excerpts.where(is_crowded), max(places // _NARROWING, 1), settings))
 
 
