@@ -163,7 +163,8 @@ def _excerpts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["key"].take(text), *columns], names=["key", "shard", "start", "data"])
 
     wanted = pieces.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("shard", "start", "end"))).alias("wanted"))
-    return texts.join(wanted, "key").mapInArrow(extract, _with_key(texts, "shard long, start int, data binary"))
+    schema = _with_key(texts, "shard long, start int, data binary")
+    return texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(extract, schema)
 
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
@@ -293,5 +294,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     spans = _repeated_spans(texts, settings.min_bytes - max(settings.min_bytes // 4, 8) + 1, settings)
     by_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     removed = staged(by_text.select("key", _maximal(F.col("spans")).alias("spans")), "removed-spans")
-    marked = with_results(docs, removed, lambda found: {"removed_spans": F.coalesce(found.spans, F.array())})
+    # A hash join spares the texts a sort, and the size of a compressed table is no ground for broadcasting it.
+    marked = with_results(
+        docs, removed.hint("shuffle_hash"), lambda found: {"removed_spans": F.coalesce(found.spans, F.array())}
+    )
     return marked.withColumn("kept_bytes", let(data, lambda own: _without(own, F.col("removed_spans"))))
