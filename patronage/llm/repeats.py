@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.llm.arrays import GOLDEN, as_bytes, eight_bytes, slices
+from patronage.llm.arrays import GOLDEN, as_bytes, eight_bytes, expand, slices
 from patronage.llm.columns import document_key, let, or_empty, record, running, with_results
 from patronage.llm.induced_sort import MAX_COMMON, falling_suffixes
 from patronage.llm.spill import DiskArrayBuilder, disk_array
@@ -167,40 +167,52 @@ def _excerpts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(extract, schema)
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a shard's excerpts, and give the spans that its repeated windows cover."""
-    window = settings.min_bytes
-    symbols, is_window, origins, lengths = DiskArrayBuilder(np.uint16), DiskArrayBuilder(bool), [], []
-    for batch in batches:
-        encoded = as_bytes(batch["data"])
-        symbols.append(np.frombuffer(b"".join(encoded), np.uint8).astype(np.uint16) + 1)
-        flags = (b"\1" * (len(data) - window + 1) + bytes(window - 1) for data in encoded)
-        is_window.append(np.frombuffer(b"".join(flags), bool))
-        origins.append(pa.concat_batches([batch.select(["key", "start"])]))
-        lengths += map(len, encoded)
-    for builder in (symbols, is_window):
-        builder.append(np.zeros(1))
-    text, is_window = symbols.finish(), is_window.finish()
+def _repeated_windows(text: np.ndarray, copies: np.ndarray, settings: RepeatSettings) -> np.ndarray:
+    """The first position and the end of each stretch of positions at which a repeated window starts.
 
-    # Suffixes with equal windows form a run of the suffix array. Those that span two excerpts do not count.
+    Args:
+        copies: For how many windows of the corpus each position stands.
+    """
     repeated = disk_array(len(text) + 1, bool)
     positions, runs, run = np.empty(0, np.int64), np.empty(0, np.int64), 0
-    for suffixes, common in falling_suffixes(text, window, settings.memory_tuples):
-        numbered = run + np.cumsum(common < window)
-        real = np.flatnonzero(is_window.take(suffixes))
-        positions, runs = np.append(positions[-1:], suffixes[real]), np.append(runs[-1:], numbered[real])
+    for suffixes, common in falling_suffixes(text, settings.min_bytes, settings.memory_tuples):
+        # Suffixes with equal windows form a run of the suffix array, which may go on in the next batch.
+        numbered = run + np.cumsum(common < settings.min_bytes)
+        counted = np.repeat(np.arange(len(suffixes)), copies.take(suffixes))
+        positions, runs = np.append(positions[-1:], suffixes[counted]), np.append(runs[-1:], numbered[counted])
         twins = np.flatnonzero(runs[1:] == runs[:-1])
         repeated[positions[twins] + 1] = repeated[positions[twins + 1] + 1] = True
         run = numbered[-1]
-
     step = settings.memory_tuples
     edges = [at + np.flatnonzero(np.diff(repeated[at : at + step + 1])) for at in range(0, len(text), step)]
-    firsts, stops = np.concatenate(edges).reshape(-1, 2).T
-    offsets = np.cumsum([0, *lengths])
-    excerpt = np.searchsorted(offsets, firsts, "right") - 1
-    origin = pa.concat_batches(origins).take(excerpt)
-    span = np.array([firsts, stops + window - 1]) - offsets[excerpt] + origin["start"].to_numpy()
-    yield pa.record_batch([origin["key"], *span.astype(np.int32)], names=["key", "start", "end"])
+    return np.concatenate(edges).reshape(-1, 2).T
+
+
+def _repeats_in_shard(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> pa.RecordBatch:
+    """Join a shard's distinct excerpts into one text, and give the spans that its repeated windows cover."""
+    symbols, known, offsets, kinds, origins = DiskArrayBuilder(np.uint16), {}, [0], [], []
+    for batch in batches:
+        # A copy, which does not keep the batch's texts in memory.
+        origins.append(pa.concat_batches([batch.select(["key", "start"])]))
+        for data in as_bytes(batch["data"]):
+            kinds.append(known.setdefault(xxhash.xxh3_128_digest(data), len(known)))
+            if len(known) == len(offsets):
+                symbols.append(np.frombuffer(data, np.uint8) + np.uint16(1))
+                offsets.append(offsets[-1] + len(data))
+    symbols.append(np.zeros(1))
+    text, offsets, kinds = symbols.finish(), np.array(offsets), np.array(kinds)
+
+    copies = disk_array(len(text), np.uint8)
+    for start, end, count in zip(offsets, offsets[1:], np.bincount(kinds)):
+        copies[start : end - settings.min_bytes + 1] = min(count, 2)
+    firsts, stops = _repeated_windows(text, copies, settings)
+
+    bounds = np.searchsorted(firsts, offsets)
+    excerpt, step = expand(np.diff(bounds)[kinds])
+    origin, stretch = pa.concat_batches(origins).take(excerpt), bounds[kinds[excerpt]] + step
+    shift = origin["start"].to_numpy() - offsets[kinds[excerpt]]
+    span = np.array([firsts[stretch], stops[stretch] + settings.min_bytes - 1]) + shift
+    return pa.record_batch([origin["key"], *span.astype(np.int32)], names=["key", "start", "end"])
 
 
 def _sort_shards(excerpts: DataFrame, shards: int, settings: RepeatSettings) -> DataFrame:
@@ -211,7 +223,7 @@ def _sort_shards(excerpts: DataFrame, shards: int, settings: RepeatSettings) ->
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in groupby(by_shard(batches), key=lambda batch: batch["shard"][0].as_py()):
-            yield from _repeats_in_shard(own, settings)
+            yield _repeats_in_shard(own, settings)
 
     dealt = excerpts.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
     return dealt.mapInArrow(sort, _with_key(excerpts, "start int, end int"))
