@@ -4,14 +4,19 @@ Like Spark's own spill files, they lie in the executor's scratch space and matte
 no name, so they are gone when it ends, however it ends, and a retry elsewhere needs nothing from them.
 """
 
+import math
 import os
+import struct
 import tempfile
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 
+# The offset of the run before in the same range, and the number of rows.
+_RUN_HEADER = "qq"
+
 
 def _spill_file() -> BinaryIO:
     return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
@@ -43,14 +48,13 @@ class BucketQueue:
     """A priority queue of rows of integers, ordered by the range that their first column is in, then by arrival.
 
     That is all the order that induced sorting needs, since it emits rows by rank and never into a range it has left.
-    At most about ``memory`` rows are held; the others wait in a file.
+    At most about ``memory`` rows are held. The others wait in a file, in one chain of runs for each range.
     """
 
     def __init__(self, bounds: np.ndarray, memory: int):
         self._bounds, self._memory = bounds, memory
-        self._buckets = [deque() for _ in bounds[1:]]
-        self._held = 0
-        self._file = None
+        self._held, self._pushed = defaultdict(list), 0
+        self._file, self._row_type, self._last_runs = None, None, {}
 
     def __enter__(self) -> "BucketQueue":
         return self
@@ -64,38 +68,44 @@ class BucketQueue:
         cuts = np.searchsorted(rows[:, 0], self._bounds)
         filled, cuts = np.flatnonzero(np.diff(cuts)).tolist(), cuts.tolist()
         for bucket in filled:
-            self._buckets[bucket].append(rows[cuts[bucket] : cuts[bucket + 1]])
-        self._held += len(rows)
-        if self._held > self._memory:
+            self._held[bucket].append(rows[cuts[bucket] : cuts[bucket + 1]])
+        self._pushed += len(rows)
+        if self._pushed > self._memory:
             self._spill()
 
     def _spill(self) -> None:
         self._file = self._file or _spill_file()
-        for runs in self._buckets:
-            held = []
-            while runs and isinstance(runs[-1], np.ndarray):
-                held.append(runs.pop())
-            if held:
-                rows = np.concatenate(held[::-1])
-                runs.append((self._file.seek(0, os.SEEK_END), rows.shape, rows.dtype))
-                self._file.write(rows)
-        self._held = 0
-
-    def _load(self, run: np.ndarray | tuple) -> np.ndarray:
+        for bucket, parts in self._held.items():
+            rows, offset = np.concatenate(parts), self._file.seek(0, os.SEEK_END)
+            self._file.write(struct.pack(_RUN_HEADER, self._last_runs.get(bucket, -1), len(rows)))
+            self._file.write(rows)
+            self._last_runs[bucket], self._row_type = offset, (rows.dtype, rows.shape[1:])
+        self._held, self._pushed = defaultdict(list), 0
+
+    def _take_runs(self, bucket: int) -> list[np.ndarray | tuple[int, int]]:
+        """A range's rows, or their offset and number in the file, oldest first."""
+        spilled, offset = [], self._last_runs.pop(bucket, -1)
+        while offset >= 0:
+            self._file.seek(offset)
+            offset, count = struct.unpack(_RUN_HEADER, self._file.read(struct.calcsize(_RUN_HEADER)))
+            spilled.append((self._file.tell(), count))
+        return spilled[::-1] + self._held.pop(bucket, [])
+
+    def _load(self, run: np.ndarray | tuple[int, int]) -> np.ndarray:
         if isinstance(run, np.ndarray):
             return run
-        offset, shape, dtype = run
-        rows = np.empty(shape, dtype)
-        self._file.seek(offset)
+        rows = np.empty(run[1], self._row_type)
+        self._file.seek(run[0])
         self._file.readinto(rows)
         return rows
 
     def drain(self, bucket: int, newest_first: bool = False) -> Iterator[np.ndarray]:
-        """Take out one range's rows in batches that fit in memory, those pushed meanwhile included."""
-        runs = self._buckets[bucket]
-        while runs:
-            batch, size = [], 0
-            while runs and size <= self._memory // 8:
-                batch.append(self._load(runs.pop())[::-1] if newest_first else self._load(runs.popleft()))
-                size += len(batch[-1])
-            yield np.concatenate(batch)
+        """Take out one range's rows in batches that fit in memory, and then those pushed meanwhile."""
+        step = -1 if newest_first else 1
+        while runs := deque(self._take_runs(bucket)[::step]):
+            while runs:
+                batch, size = [], 0
+                while runs and size <= self._memory // 8:
+                    batch.append(self._load(runs.popleft())[::step])
+                    size += len(batch[-1])
+                yield from np.array_split(np.concatenate(batch), math.ceil(4 * size / self._memory))
