@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import row_literal
-from patronage.sources.storage import materialize
+from patronage.sources.storage import materialize_counted
 
 # Fact rows are at most a few hundred bytes, which keeps a broadcast within tens of megabytes.
 MAX_BROADCAST_ROWS = 100_000
@@ -30,8 +30,7 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     A larger side is shuffled. Having no lineage left, it gets an exchange of its own, which is what lets adaptive
     execution split a hot key of the other side over many tasks.
     """
-    facts = materialize(facts)
-    return broadcast_if_few(facts, facts.count())
+    return broadcast_if_few(*materialize_counted(facts))
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +38,14 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataF
 
     Without keys, the single row of ``facts`` becomes constants and nothing is joined.
     """
-    if keys:
-        return join_null_safe(rows, broadcast_if_small(facts), keys, "left")
-    constants = row_literal(facts)
-    return rows.withColumns({name: constants[name] for name in facts.columns})
+    if not keys:
+        constants = row_literal(facts)
+        return rows.withColumns({name: constants[name] for name in facts.columns})
+    facts, count = materialize_counted(facts)
+    lacks_key = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
+    if count <= MAX_BROADCAST_ROWS or not facts.where(lacks_key).isEmpty():
+        return join_null_safe(rows, broadcast_if_few(facts, count), keys, "left")
+    # Rows without a key are often many and here match nothing, so they are scattered rather than sent to one task.
+    scattered = rows.withColumn("_salt", F.when(lacks_key, F.hash("*")).otherwise(0))
+    unsalted = facts.withColumn("_salt", lacks_key.cast("int"))
+    return join_null_safe(scattered, unsalted, [*keys, "_salt"], "left").drop("_salt")

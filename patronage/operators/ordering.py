@@ -5,7 +5,7 @@ tasks. Everything here cuts the order into many consecutive pieces instead, tota
 offset to a calculation inside the piece. How the pieces fall affects balance, never results. There are two kinds:
 
 * A *block* holds values within 0.4% of each other. It follows from the value alone, so it needs no sampling, and a
-  group has at most some ten thousand blocks. Blocks suit tables of distinct values.
+  group has at most some ten thousand blocks. Blocks narrow down where a wanted position lies.
 * A *range* is one partition of Spark's range partitioner. It includes the tie-breaker, so it splits even a value
   that half of all customers share.
 
@@ -14,13 +14,13 @@ All orders are ascending with nulls first, unless the caller passes sort express
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronage.operators.lookup import broadcast_if_few, join_null_safe, lookup
-from patronage.sources.storage import materialize
+from patronage.sources.storage import materialize, materialize_counted
 
-# A block with more rows than this is ordered by ranges rather than within one task.
+# A table or block with more rows than this is ordered by ranges rather than within one task.
 MAX_WINDOW_ROWS = 100_000
 
 _BLOCKS_PER_LOG_UNIT = 256
@@ -54,34 +54,73 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     return rows.groupBy(*by, value).agg(F.count("*").alias("weight"))
 
 
+def _within_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], add: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """The stored rows with their ``_range`` of the order, and what ``add`` computes over a group's rows in it."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged.repartitionById(ranges, "_range").withColumns(add(Window.partitionBy("_range", *by))))
+
+
 def with_running_totals(
     counts: DataFrame, value: str, by: Sequence[str] = (), weights: Sequence[str] = ("weight",)
 ) -> DataFrame:
     """For each weight ``w`` add ``w_through``, its sum up to and including the row's value, and ``w_total``.
 
-    ``counts`` has one row per group and distinct numeric value, as ``value_counts`` gives.
+    ``counts`` has one row per group and distinct value, as ``value_counts`` gives.
     """
-    # A struct key matches null groups under plain equality, so the join and the window share one shuffle.
-    blocked = counts.withColumn("_piece", F.struct(*by, _block(F.col(value)).alias("_block")))
-    blocks = blocked.groupBy("_piece").agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = _with_offsets(blocks, [f"_piece.{key}" for key in by], "_piece._block", weights).drop(*weights)
-    so_far = Window.partitionBy("_piece").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def so_far(piece: WindowSpec) -> dict[str, Column]:
+        up_to_here = piece.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {f"{weight}_through": F.sum(weight).over(up_to_here) for weight in weights}
+
+    counts, size = materialize_counted(counts.withColumn("_range", F.lit(0)))
+    if size <= MAX_WINDOW_ROWS:
+        group = Window.partitionBy("_range", *by)
+        totals = {f"{weight}_total": F.sum(weight).over(group) for weight in weights}
+        return counts.withColumns(so_far(group) | totals).drop("_range")
+
+    ranged = _within_ranges(counts, by, [value], so_far)
+    ranges = ranged.groupBy(*by, "_range").agg(*[F.sum(weight).alias(weight) for weight in weights])
     return (
-        blocked.withColumns({f"{weight}_through": F.sum(weight).over(so_far) for weight in weights})
-        .join(offsets, "_piece")
+        lookup(ranged, _with_offsets(ranges, by, "_range", weights).drop(*weights), [*by, "_range"])
         .withColumns({f"{w}_through": F.col(f"{w}_before") + F.col(f"{w}_through") for w in weights})
-        .drop("_piece", *[f"{weight}_before" for weight in weights])
+        .drop("_range", *[f"{weight}_before" for weight in weights])
     )
 
 
 def with_descending_rank(rows: DataFrame, value: str, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """Add one plus the number of the group's rows with a higher value. Ties share a rank and null ranks last.
 
-    ``rows`` is read twice, so it should be cheap to read.
+    ``rows`` is read up to three times, so it should be cheap to read.
     """
-    running = with_running_totals(value_counts(rows, value, by), value, by)
-    ranks = running.select(*by, value, (F.col("weight_total") - F.col("weight_through") + 1).alias(name))
-    return lookup(rows, ranks, [*by, value])
+    highest_first = F.desc_nulls_last(value)
+
+    def ranked(piece: WindowSpec) -> dict[str, Column]:
+        return {name: F.rank().over(piece.orderBy(highest_first)).cast("long")}
+
+    if rows.count() <= MAX_WINDOW_ROWS:
+        return rows.withColumns(ranked(Window.partitionBy(*by)))
+
+    # The hash spreads a tie of any size over several ranges. Only a range's first value can have begun in another.
+    ranged = _within_ranges(rows, by, [highest_first, F.xxhash64(*rows.columns)], ranked)
+    ranges = ranged.groupBy(*by, "_range").agg(
+        F.count("*").alias("_size"),
+        F.max(value).alias("_first"),
+        F.when(F.count(value) == F.count("*"), F.min(value)).alias("_last"),
+        F.max(name).alias("_last_rank"),
+    )
+    ends = F.stack(F.lit(2), F.lit(True), "_first", F.lit(1).cast("long"), F.lit(False), "_last", "_last_rank")
+    offsets = (
+        _with_offsets(ranges, by, "_range", ["_size"])
+        .select(*by, "_range", "_size_before", ends.alias("_opens", "_value", "_rank"))
+        .withColumn("_opening", F.min(F.col("_size_before") + F.col("_rank")).over(Window.partitionBy(*by, "_value")))
+        .where("_opens")
+        .select(*by, "_range", "_size_before", "_opening")
+    )
+    rank = F.when(F.col(name) == 1, F.col("_opening")).otherwise(F.col("_size_before") + F.col(name))
+    return lookup(ranged, offsets, [*by, "_range"]).select(*rows.columns, rank.alias(name))
 
 
 def with_position(

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.lookup import broadcast_if_small, join_null_safe
+from patronage.sources.storage import materialize
 
 # An account with more orders than this is large.
 LARGE_ACCOUNT_ORDERS = 2_000
 
 
 def split_by_account_size(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All orders of the ordinary accounts, and all orders of the large ones. Null is an account like any other."""
+    """All orders of the ordinary accounts, and all orders of the large ones. Null is an account like any other.
+
+    ``orders`` is scanned once and stored, so it should have no more columns than are needed.
+    """
+    orders = materialize(orders)
     sizes = orders.groupBy("customer_id").count()
     large = broadcast_if_small(sizes.where(F.col("count") > LARGE_ACCOUNT_ORDERS).select("customer_id"))
     return tuple(join_null_safe(orders, large, ["customer_id"], how) for how in ("left_anti", "left_semi"))

@@ -7,8 +7,9 @@ import posixpath
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,6 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is taken on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores if it has fewer splits than that. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -78,6 +86,20 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written. Overwriting the folder takes the mark away."""
     file_system, marker = _locate(spark, posixpath.join(folder, _MARKER))

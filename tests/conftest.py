@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the tables they run on."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -10,13 +11,14 @@ from tests.awkward_tables import write_awkward_tables
 from tests.event_log import EventLog
 
 
-@pytest.fixture(scope="session")
-def events_folder(tmp_path_factory):
-    return tmp_path_factory.mktemp("events")
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory, events_folder):
+def spark(tmp_path_factory):
     session = build_session(
         "patronage-tests",
         {
@@ -28,7 +30,7 @@ def spark(tmp_path_factory, events_folder):
             "spark.sql.ui.retainedExecutions": "10",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(events_folder),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
         },
@@ -40,25 +42,25 @@ def spark(tmp_path_factory, events_folder):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_awkward_tables(sample_tables("sf0.001"), folder)
     return str(folder)
 
 
 @pytest.fixture
-def events(spark, events_folder):
+def events(spark):
     """What Spark does from now on."""
-    return EventLog(spark, events_folder)
+    return EventLog(spark, Path(spark.sparkContext.getConf().get("spark.eventLog.dir")))
 
 
 @pytest.fixture

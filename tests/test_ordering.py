@@ -63,7 +63,7 @@ def test_rows_at_positions(spark, either_size, rows):
 
 
 @on_generated_rows
-def test_ties_share_a_rank_and_null_ranks_last(spark, rows):
+def test_ties_share_a_rank_and_null_ranks_last(spark, either_size, rows):
     def rank(value, group):
         return 1 + sum(other is not None and (value is None or other > value) for *_, other in group)
 
@@ -72,7 +72,7 @@ def test_ties_share_a_rank_and_null_ranks_last(spark, rows):
 
 
 @on_generated_rows
-def test_decimal_quantiles_are_exact(spark, rows):
+def test_decimal_quantiles_are_exact(spark, either_size, rows):
     levels = {"least": 0, "q1": 0.25, "p90": 0.9, "most": 1}
 
     def expected(group):

@@ -3,6 +3,7 @@
 import threading
 from contextlib import contextmanager
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,14 +57,40 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_no_task_receives_a_hot_group(skewed, configure, monkeypatch, events, name):
+@pytest.fixture
+def small_tasks(configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 1000)
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_no_task_receives_a_hot_group(skewed, small_tasks, events, name):
     run(OPERATORS[name](skewed))
     assert 0 < max(rows for tasks in events.shuffled_rows().values() for rows in tasks) < ROWS / 6
 
 
+def test_values_that_lie_close_together_are_spread(spark, small_tasks, events):
+    amounts = spark.range(400_000).select((5_000_000 + F.col("id").cast("decimal(9,0)") / 100).alias("order_value"))
+    fences = outliers.iqr_fences(amounts).first()
+    assert (fences.q1, fences.q3) == (Decimal("5000999.9975"), Decimal("5002999.9925"))
+    assert max(rows for tasks in events.shuffled_rows().values() for rows in tasks) < 400_000 / 6
+
+
+def test_half_of_all_customers_on_one_spend_are_spread(spark, small_tasks, events):
+    customers = spark.range(ROWS).withColumn("spend", F.when(F.col("id") % 2 == 0, 1000).otherwise(F.col("id")))
+    ranked = ordering.with_descending_rank(customers, "spend")
+    above = F.floor((ROWS - F.col("spend")) / 2) + F.when(F.col("spend") < 1000, ROWS // 2).otherwise(0)
+    assert ranked.where(F.col("rank") == above + 1).count() == ROWS
+    assert max(rows for tasks in events.shuffled_rows().values() for rows in tasks) < ROWS / 6
+
+
+def test_rows_without_a_key_are_spread_in_a_lookup(spark, as_if_large, events):
+    rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
+    found = lookup(rows, spark.range(10).selectExpr("id AS key", "1 AS fact"), ["key"])
+    assert tuple(found.agg(F.count("*"), F.sum("fact")).first()) == (ROWS, 5)
+    assert max(rows for tasks in events.shuffled_rows().values() for rows in tasks) < ROWS / 6
+
+
 @pytest.mark.parametrize(
     "join", [gaps.trailing_metrics, lambda orders: lookup(orders, orders.groupBy("order_id").count(), ["order_id"])]
 )
@@ -87,8 +114,10 @@ def test_joins_on_order_rows_have_a_shape_that_spark_can_split(skewed, as_if_lar
         lambda orders: snapshots.snapshot_scores(orders, inputs.YEAR_OF_SNAPSHOTS),
         outliers.iqr_fences,
         quality.validation_report,
+        gaps.order_gaps,
+        gaps.trailing_metrics,
     ],
-    ids=["score table", "a year of snapshots", "fences", "validation"],
+    ids=["score table", "a year of snapshots", "fences", "validation", "order gaps", "trailing metrics"],
 )
 def test_orders_are_scanned_once_and_only_for_needed_columns(skewed, events, job):
     run(job(skewed))
