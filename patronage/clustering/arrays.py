@@ -1,9 +1,10 @@
-"""The NumPy arithmetic that runs inside tasks, always on one batch of rows or on a summary of bounded size."""
+"""The NumPy arithmetic that runs inside tasks, always on one batch of rows at a time."""
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks get these functions with their closure, so executors need not have the package installed.
@@ -13,6 +14,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _POINTS_PER_BLOCK = 32
 
 
+def split_by_group(
+    batches: Iterable[pa.RecordBatch], features: Sequence[str]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each ``group`` of each batch: its number, and the ``lot`` and the location of each of its rows."""
+    for batch in batches:
+        groups, lots = batch["group"].to_numpy(), batch["lot"].to_numpy()
+        coordinates = np.array([batch[name].to_numpy() for name in features])
+        order = np.argsort(groups, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+            yield int(groups[rows[0]]), lots[rows], coordinates.take(rows, axis=1).T
+
+
 def squared_distances(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
     """The squared distance from each centre, in rows, to each location, in columns."""
     return sum((locations[:, axis] - centres[:, axis, None]) ** 2 for axis in range(locations.shape[1]))
@@ -42,34 +55,21 @@ def cluster_totals(centres: np.ndarray, locations: np.ndarray) -> np.ndarray:
     return _sums_by(labels, len(centres), [None, costs, *locations.T])
 
 
-def draw_centres(locations: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on weighted points: of a few draws by squared distance, keep the one that helps most."""
-    chosen = [random.choice(len(locations), p=weights / weights.sum())]
-    nearest = squared_distances(locations[chosen], locations)[0]
-    while len(chosen) < k and (cost := nearest @ weights) > 0:
-        draws = random.choice(len(locations), size=2 + int(np.log(k)), p=nearest * weights / cost)
-        outcomes = np.minimum(nearest, squared_distances(locations[draws], locations))
-        best = np.argmin(outcomes @ weights)
-        chosen.append(draws[best])
-        nearest = outcomes[best]
-    return locations[chosen]
-
-
-def settle_centres(
-    locations: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, int]:
-    """Lloyd's iterations on weighted points until nothing moves. An empty centre restarts at the costliest point."""
-    quantities = [weights, *(axis * weights for axis in locations.T)]
-    for iteration in range(max_iterations):
-        totals = _sums_by(nearest(centres, locations), len(centres), quantities)
-        empty, means = totals[:, 0] == 0, totals[:, 1:] / np.maximum(totals[:, :1], 1)
-        if empty.any():
-            costs = squared_distances(centres, locations).min(axis=0) * weights
-            means[empty] = locations[np.argsort(costs)[-empty.sum() :]]
-        if np.array_equal(means, centres):
-            return centres, iteration
-        centres = means
-    return centres, max_iterations
+def waiting_times(lots: np.ndarray, seed: int, step: int, draws: int) -> np.ndarray:
+    """A row for each draw with an exponential waiting time for each lot, fixed by the lot, the seed and the step."""
+    salts = np.random.SeedSequence([seed % 2**64, step]).generate_state(draws, np.uint64)
+    mixed = lots.view(np.uint64) + salts[:, None]
+    # The multipliers of SplitMix64's finalizer.
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> shift)) * np.uint64(multiplier)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+
+
+def first_to_arrive(times: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each draw, whose waiting time is shortest once divided by their rate, and that time. Rate 0 never arrives."""
+    with np.errstate(divide="ignore", over="ignore"):
+        arrivals = times / rates
+    return arrivals.argmin(axis=1), arrivals.min(axis=1)
 
 
 def silhouettes(models: Sequence[np.ndarray], locations: np.ndarray, sample: np.ndarray) -> np.ndarray:

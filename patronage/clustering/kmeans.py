@@ -2,7 +2,7 @@
 
 MLlib fits one start of one model at a time and cannot begin from given centres, so ten starts for each of nine
 cluster counts would read the customers thousands of times. Here one aggregation advances every unfinished fit by
-one of Lloyd's iterations. Only a count and a mean per centre leave the executors.
+one of Lloyd's iterations. Every pass covers all customers, and only a count and a mean per centre leave the executors.
 """
 
 from collections import defaultdict
@@ -13,19 +13,19 @@ from functools import reduce
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.clustering.arrays import cluster_totals
+from patronage.clustering.arrays import cluster_totals, split_by_group
 from patronage.clustering.centres import COORDINATES, Centres, assign_segments, with_nearest
 from patronage.clustering.scaling import FEATURES
-from patronage.clustering.starts import starting_centres
+from patronage.clustering.starts import Start, draw_centres
 from patronage.functions.literals import small_frame
 from patronage.functions.scores import TIER_NAMES
 from patronage.operators.lookup import lookup
 from patronage.operators.ordering import with_position
-from patronage.sources.storage import materialize
+from patronage.sources.storage import materialize, spread
 
 CLUSTER_COUNT = 5
 SEED = 42
@@ -41,7 +41,7 @@ class FitSettings:
     Attributes:
         seed: The seed of the first start; each further start takes the next one.
         starts: The number of independent starts for each model.
-        max_iterations: The most iterations of a start, those on the grid summary included.
+        max_iterations: The most iterations of a start.
         tolerance: A fit has converged when the squared distances from its centres to their customers' means add up
             to no more than this. With 0 it runs until no customer changes centre.
     """
@@ -77,9 +77,9 @@ class Fit:
 
 @contextmanager
 def _cached_points(customers: DataFrame, features: Sequence[str], group: Column | int = 0) -> Iterator[DataFrame]:
-    """Just the group number and the features, cached for as long as a fit keeps reading them."""
-    columns = [F.lit(group).cast("int").alias("group"), *[F.col(name).cast("double") for name in features]]
-    points = customers.select(columns).persist()
+    """Just the group number, a hash of the id and the features, cached for as long as a fit keeps reading them."""
+    labels = F.lit(group).cast("int").alias("group"), F.xxhash64("customer_id").alias("lot")
+    points = spread(customers.select(*labels, *[F.col(name).cast("double") for name in features])).persist()
     try:
         yield points
     finally:
@@ -96,18 +96,17 @@ def _cluster_totals(points: DataFrame, fits: Sequence[Fit], features: Sequence[s
         centres_by_group[fit.group][number] = fit.points
     totals = ["size", "cost", *features]
 
-    def total_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def total_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for batch in batches:
-            for group, members in batch.groupby("group"):
-                locations = members[list(features)].to_numpy(float)
-                for number, centres in centres_by_group[group].items():
-                    sums[number] += cluster_totals(centres, locations)
-        rows = [(number, centre, *row) for number, table in sums.items() for centre, row in enumerate(table)]
-        yield pd.DataFrame(rows, columns=["fit", "centre", *totals])
+        for group, _, locations in split_by_group(batches, features):
+            for number, centres in centres_by_group[group].items():
+                sums[number] += cluster_totals(centres, locations)
+        if sums:
+            labels = np.array([(number, centre) for number, table in sums.items() for centre in range(len(table))])
+            yield pa.record_batch([*labels.T, *np.vstack(list(sums.values())).T], names=["fit", "centre", *totals])
 
-    schema = "fit int, centre int, " + ", ".join(f"`{name}` double" for name in totals)
-    return points.mapInPandas(total_partition, schema).groupBy("fit", "centre").sum(*totals)
+    schema = "fit long, centre long, " + ", ".join(f"`{name}` double" for name in totals)
+    return points.mapInArrow(total_partition, schema).groupBy("fit", "centre").sum(*totals)
 
 
 def _measure(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> None:
@@ -142,13 +141,24 @@ def _fit_groups(
     if settings.starts < 1 or min(ks) < 1:
         raise ValueError("a fit needs at least one start and one cluster")
     seeds = range(settings.seed, settings.seed + settings.starts)
-    starts = starting_centres(points, group_count, features, ks, seeds, settings.max_iterations)
-    fits = [
-        Fit(np.reshape(start.centres, (-1, len(features))), start.k, start.seed, start.group, start.iterations)
-        for start in sorted(starts.collect())
-    ]
+    starts = [Start(group, seed, np.empty((0, len(features)))) for group in range(group_count) for seed in seeds]
+    draw_centres(points, features, starts, max(ks))
+    fits = [Fit(start.points[:k], k, start.seed, start.group) for start in starts if len(start.points) for k in ks]
     _converge(points, fits, features, settings)
-    return fits
+    _revive_empty_centres(points, fits, features, settings)
+    return sorted(fits, key=lambda fit: (fit.group, fit.k, fit.seed))
+
+
+def _revive_empty_centres(
+    points: DataFrame, fits: Sequence[Fit], features: Sequence[str], settings: FitSettings
+) -> None:
+    """Now and then a centre loses all its customers to its neighbours. Draw another in its place and go on."""
+    for fit in fits:
+        while not fit.sizes.all() and fit.iterations < settings.max_iterations:
+            start = Start(fit.group, fit.seed, fit.points[fit.sizes > 0])
+            draw_centres(points, features, [start], fit.k)
+            fit.points, fit.iterations = start.points, fit.iterations + 1
+            _converge(points, [fit], features, settings)
 
 
 def _best(fits: Sequence[Fit]) -> Fit:
@@ -170,7 +180,8 @@ def fit_starts(
 ) -> list[Fit]:
     """Every start for every cluster count, by ``k`` and then seed. Features must not be null.
 
-    A start depends only on the customers, its ``k`` and its seed, not on row order or on what is fitted beside it.
+    A start depends only on the customers with their ids, its ``k`` and its seed, not on row order or on what is
+    fitted beside it.
     """
     with _cached_points(customers, features) as points:
         return _fit_groups(points, 1, ks, features, settings)

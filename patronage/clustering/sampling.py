@@ -1,6 +1,5 @@
 """Uniform samples of customers that depend on the seed and the ids alone, not on row order or partitioning."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,13 +11,13 @@ from patronage.operators.lookup import lookup
 def sample_customers(customers: DataFrame, size: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
     """Draw ``size`` customers from each group, or all of a smaller one, and add its exact ``group_size``.
 
-    Each id is hashed to a lot between 0 and 1, and the lowest lots win. ``customers`` is read twice.
+    Each id is hashed to a lot, and the lowest lots win. Each task passes on only its own ``size`` best of a group.
+    ``customers`` is read twice.
     """
-    lot = F.xxhash64(F.lit(seed).cast("long"), "customer_id") / 2.0**64 + 0.5
-    counted = lookup(customers, customers.groupBy(*by).agg(F.count("*").alias("group_size")), by)
-    # Only lots that can win are shuffled. The margin is over ten standard deviations, so enough of them always pass.
-    contenders = counted.where(lot * F.col("group_size") <= size + 10 * math.sqrt(size) + 100)
-    if not by:
-        return contenders.orderBy(lot, "customer_id").limit(size)
-    draw = F.row_number().over(Window.partitionBy(*by).orderBy(lot, "customer_id"))
-    return contenders.withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")
+    lot = F.xxhash64(F.lit(seed).cast("long"), "customer_id")
+    if by:
+        draw = F.row_number().over(Window.partitionBy(*by).orderBy(lot, "customer_id"))
+        drawn = customers.withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")
+    else:
+        drawn = customers.orderBy(lot, "customer_id").limit(size)
+    return lookup(drawn, customers.groupBy(*by).agg(F.count("*").alias("group_size")), by)

@@ -1,93 +1,77 @@
-"""Starting centres for K-Means that are already close to convergence.
+"""Greedy k-means++ (Arthur and Vassilvitskii, 2007) on all customers, with one pass for each centre.
 
-A pass over all customers is the expensive part of a fit, and a random start needs dozens of them. So Spark first
-condenses each group of customers to a bounded number of weighted grid cells. Every start is drawn with k-means++
-(Arthur and Vassilvitskii, 2007) and settled on those cells inside a task, which leaves only the last few passes to
-the full data. Unlike a sample, the grid counts everybody and gives remote customers a cell of their own.
+Drawing a customer with a chance in proportion to their squared distance is a minimum: everybody gets an exponential
+waiting time from a hash of their id, divided by that distance, and the first wins. Minima combine before the shuffle
+and do not depend on row order. A pass weighs the candidates of the pass before and, for each of them, draws the next.
+All starts and groups share their passes.
 """
 
-import math
-from collections.abc import Sequence
-from itertools import product
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronage.clustering.arrays import draw_centres, settle_centres
-from patronage.functions.literals import json_literal
+from patronage.clustering.arrays import first_to_arrive, split_by_group, squared_distances, waiting_times
 
-MAX_CELLS = 16_384
+CANDIDATES_PER_CENTRE = 3
 
-# The finest grid keeps all distinct points apart, and the coarsest has a single cell.
-_CELL_WIDTHS = [2.0**power for power in (-44, -24, -16, -12, -9, -7, -6, -5, -4.5, -4, -3.5, -3, -2, -1, 1, 12)]
 
-# A grid's size is judged from the cells whose hash is so low that a grid of ``MAX_CELLS`` has about this many.
-_WITNESS_CELLS = 256
+@dataclass(eq=False)
+class Start:
+    """The centres drawn so far for one group and seed."""
 
+    group: int
+    seed: int
+    points: np.ndarray
 
-def grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per ``group``, the mean and ``weight`` of each occupied cell of the finest grid with about ``MAX_CELLS`` at most.
 
-    Cells widen away from the origin, where customers are sparse. The caller bounds the number of groups.
-    """
-    compressed = points.withColumns({f"_{name}": F.asinh(name) for name in features})
-    cell = {f"{name}_cell": F.rint(F.col(f"_{name}") / F.col("_width")) for name in features}
-    cell_hash = F.xxhash64(*cell.values())
-    widths = json_literal(_CELL_WIDTHS, "array<double>")
-    coarsened = (
-        compressed.select("*", F.posexplode(widths).alias("_grid", "_width"))
-        .where(cell_hash / 2.0**64 + 0.5 < _WITNESS_CELLS / MAX_CELLS)
-        .groupBy("group", "_grid")
-        .agg(F.count_distinct(cell_hash).alias("witnesses"))
-        .where(F.col("witnesses") > _WITNESS_CELLS)
-        .groupBy("group")
-        .agg((F.max("_grid") + 1).alias("_grid"))
-    )
-    return (
-        compressed.join(F.broadcast(coarsened), "group", "left")
-        .withColumn("_width", F.get(widths, F.coalesce("_grid", F.lit(0))))
-        .withColumns(cell)
-        .groupBy("group", *cell)
-        .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
-    )
+def _race(
+    points: DataFrame, features: Sequence[str], starts: Sequence[Start], options: Sequence[list[np.ndarray]]
+) -> list[Row]:
+    """For each ``start`` and each ``option`` for its centres: their ``cost``, and the ``location`` of each ``draw``."""
+    by_group = defaultdict(list)
+    for number, (start, own) in enumerate(zip(starts, options)):
+        by_group[start.group].append((number, start.seed, own))
 
+    def race_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, lots, locations in split_by_group(batches, features):
+            rows = []
+            for number, seed, own in by_group[group]:
+                times = waiting_times(lots, seed, len(own[0]), CANDIDATES_PER_CENTRE)
+                for option, centres in enumerate(own):
+                    rates = squared_distances(centres, locations).min(axis=0) if len(centres) else np.ones(len(lots))
+                    for draw, (winner, time) in enumerate(zip(*first_to_arrive(times, rates))):
+                        rows.append((number, option, draw, rates.sum(), time, locations[winner]))
+            if rows:
+                yield pa.record_batch(list(map(list, zip(*rows))), names=names)
 
-def starting_centres(
-    points: DataFrame,
-    group_count: int,
-    features: Sequence[str],
-    ks: Sequence[int],
-    seeds: Sequence[int],
-    max_iterations: int,
-) -> DataFrame:
-    """One row per ``group``, ``k`` and ``seed``, with the ``centres`` as a flat array and the ``iterations`` spent.
+    names = ["start", "option", "draw", "cost", "time", "location"]
+    schema = "start long, option long, draw long, cost double, time double, location array<double>"
+    first = F.min(F.struct("time", "location"))["location"].alias("location")
+    raced = points.mapInArrow(race_partition, schema).groupBy("start", "option", "draw")
+    return sorted(raced.agg(F.sum("cost").alias("cost"), first).collect())
 
-    A group with fewer than ``k`` distinct points gets one centre for each.
-    """
-    tasks = max(len(seeds), points.sparkSession.sparkContext.defaultParallelism)
-    # With fewer groups than tasks, several copies of a group's summary divide its seeds between them.
-    copies = min(math.ceil(tasks / group_count), len(seeds))
 
-    def settle(cells: pd.DataFrame) -> pd.DataFrame:
-        # The draws pick cells by their place in this order, which neither shuffles nor rounding noise can change.
-        cells = cells.sort_values([f"{name}_cell" for name in features])
-        locations, weights = cells[list(features)].to_numpy(float), cells["weight"].to_numpy(float)
-        group, copy = divmod(int(cells["_share"].iloc[0]), copies)
-        runs = []
-        for seed, k in product(seeds[copy::copies], ks):
-            drawn = draw_centres(locations, weights, k, np.random.default_rng([seed % 2**64, k]))
-            centres, iterations = settle_centres(locations, weights, drawn, max_iterations)
-            runs.append((group, k, seed, centres.ravel(), iterations))
-        return pd.DataFrame(runs, columns=["group", "k", "seed", "centres", "iterations"])
+def draw_centres(points: DataFrame, features: Sequence[str], starts: Sequence[Start], k: int) -> None:
+    """Add centres to each start until it has ``k``, or one on each distinct point of its group.
 
-    # The rows are few but the work is heavy, so shares are dealt out to tasks in turn rather than hashed and merged.
-    first_share = F.col("group") * copies
-    return (
-        grid_summary(points, features)
-        .withColumn("_share", F.explode(F.sequence(first_share, first_share + (copies - 1))))
-        .repartitionById(min(tasks, group_count * copies), "_share")
-        .groupBy("_share")
-        .applyInPandas(settle, "group int, k int, seed bigint, centres array<double>, iterations int")
-    )
+    The first centres do not depend on ``k``, so one start serves all smaller counts too.
+    """
+    options = {start: [start.points] for start in starts}
+    while options:
+        results = defaultdict(list)
+        for row in _race(points, features, list(options), list(options.values())):
+            results[row.start].append(row)
+        offered, options = list(options.items()), {}
+        for number, rows in results.items():
+            start, own = offered[number]
+            # Sums differ in their last bits from run to run, which must not decide between equal options.
+            lowest = min(row.cost for row in rows)
+            best = next(row.option for row in rows if row.cost <= lowest * (1 + 1e-9))
+            start.points = own[best]
+            if len(start.points) < k and lowest > 0:
+                options[start] = [np.vstack([start.points, row.location]) for row in rows if row.option == best]

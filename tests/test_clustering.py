@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.clustering import arrays, kmeans, projection, starts
+from patronage.clustering import kmeans, projection, starts
 from patronage.clustering.centres import Centres, assign_segments
 from patronage.clustering.model import SegmentModel
 from patronage.clustering.sampling import sample_customers
@@ -67,20 +67,18 @@ def test_no_customers_give_no_centres(spark):
     assert_rows(sweep_table(nobody, {5: fit}), [(5, 0.0, None, [])])
 
 
-def test_a_coarse_summary_is_refined_on_all_points_whatever_their_order(spark, monkeypatch):
-    monkeypatch.setattr(starts, "MAX_CELLS", 256)
+def test_all_points_are_fitted_in_any_order_and_no_task_gets_them_all(spark, events):
     points = brute_force.z_scores(np.random.default_rng(5).lognormal(size=(4000, 3)))
-    customers = at_points(spark, points)
-
-    cells = starts.grid_summary(customers.withColumn("group", F.lit(0)), FEATURES).collect()
-    assert len(cells) <= 256 and sum(cell.weight for cell in cells) == len(points)
+    customers = at_points(spark, points).coalesce(1)
 
     fit = kmeans.fit_kmeans(customers)
+    assert fit.sizes.sum() == len(points)
+    assert max(rows for tasks in events.shuffled_rows().values() for rows in tasks) <= len(points) / 2
     labels = brute_force.nearest(points, fit.points)
     assert fit.inertia == pytest.approx(brute_force.inertia(points, fit.points))
     assert fit.inertia <= 1.02 * brute_force.best_inertia(points, 5)
     assert np.abs(fit.points - [points[labels == label].mean(axis=0) for label in range(5)]).max() <= 0.01
-    reordered = at_points(spark, points[::-1]).repartition(3)
+    reordered = customers.repartition(3).sortWithinPartitions(F.desc("customer_id"))
     assert kmeans.fit_kmeans(reordered).points == pytest.approx(fit.points, abs=1e-9)
 
 
@@ -90,9 +88,14 @@ def test_rounding_noise_in_the_features_does_not_change_any_start(spark):
     assert np.array([fit.points for fit in noisy]) == pytest.approx(np.array([fit.points for fit in exact]), abs=1e-9)
 
 
-def test_an_empty_centre_restarts_on_the_summary():
-    centres, _ = arrays.settle_centres(spending(0, 1, 10), np.ones(3), spending(2, 99), max_iterations=10)
-    assert sorted(centres[:, -1]) == [0.5, 10]
+def test_an_empty_centre_is_drawn_again(spark, monkeypatch):
+    def far_off_at_first(points, features, own, k):
+        own[0].points = spending(2, 99)
+        monkeypatch.setattr(kmeans, "draw_centres", starts.draw_centres)
+
+    monkeypatch.setattr(kmeans, "draw_centres", far_off_at_first)
+    fit = kmeans.fit_kmeans(at_points(spark, spending(0, 1, 10)), k=2, settings=kmeans.FitSettings(starts=1))
+    assert sorted(fit.points[:, -1]) == [0.5, 10]
 
 
 def test_a_refit_keeps_ids_and_leaves_an_unused_centre_alone(spark):
