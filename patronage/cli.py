@@ -20,7 +20,7 @@ from patronage.plans.history import TierHistory
 from patronage.plans.refresh import ScoreStore
 from patronage.plans.scoring import KPIS_TABLE, SCORES_TABLE, export_winback_list, publish_scores, score_export
 from patronage.plans.segmentation import segment_scores
-from patronage.plans.uploads import UploadStore
+from patronage.plans.uploads import UploadStore, report_findings
 from patronage.queries.catalog import all_queries
 from patronage.session import build_session
 from patronage.sources import schemas
@@ -67,6 +67,7 @@ _ORDERS = (
     _argument("--bind", "REQUIRED=SOURCE for a column with another name", type=_binding, action="append", default=[]),
 )
 _AS_OF = _argument("--as-of", "snapshot day (default: today)", type=date.fromisoformat, default=date.today())
+_PINNED_AS_OF = _argument("--as-of", "snapshot day (default: the day of the first start)", type=date.fromisoformat)
 _SEED = _argument("--seed", "seed of the first K-Means start", type=int, default=SEED)
 _TEXT_IDS = _argument("--text-ids", "take ids as spelled rather than as numbers", action="store_true")
 _SINGLE_LINE = _argument("--single-line", "no field holds a line break, so files may be split", action="store_true")
@@ -85,15 +86,16 @@ def _orders(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command(
     _CSV,
     _OUTPUT,
-    _argument("--as-of", "snapshot day (default: the day on which the run first started)", type=date.fromisoformat),
+    _PINNED_AS_OF,
     _SEED,
     _TEXT_IDS,
     _SINGLE_LINE,
+    _argument("--reports", "also save tier summary, segment profile, sweep and projection", action="store_true"),
 )
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean, score and cluster a CSV export, or finish a run that was stopped."""
-    line_breaks = not args.single_line
-    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed, args.text_ids, line_breaks)
+    options = {"text_ids": args.text_ids, "line_breaks": not args.single_line, "reports": args.reports}
+    return export_to_segments(spark, args.input, args.output, args.as_of, args.seed, **options)
 
 
 @_command(
@@ -102,16 +104,26 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     _argument("--multiplier", "fence distance in interquartile ranges", type=float, default=FENCE_MULTIPLIER),
     _argument("--strict", "stop if the null or format check fails", action="store_true"),
     _SINGLE_LINE,
+    _argument("--reports", "folder for the validation report and the findings (default: OUTPUT_reports)"),
 )
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Validate a CSV export and save it without value outliers."""
-    return clean_export(spark, args.input, args.output, args.multiplier, args.strict, not args.single_line).report
+    """Validate a CSV export, save what was found, and save the export without value outliers."""
+    reports = args.reports or f"{args.output.rstrip('/')}_reports"
+    line_breaks = not args.single_line
+    return clean_export(spark, args.input, args.output, args.multiplier, args.strict, line_breaks, reports).report
+
+
+@_command(_argument("input", "CSV file, folder of CSV files with any headers, or Parquet table of uploads"), _OUTPUT)
+def check_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate each CSV file on its own and save what its sender has to mend."""
+    return report_findings(spark, args.input, args.output).drop("file_id")
 
 
-@_command(_CSV, _OUTPUT, _AS_OF, _TEXT_IDS)
+@_command(_CSV, _OUTPUT, _AS_OF, _TEXT_IDS, _SINGLE_LINE)
 def score_file(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the customers of a clean CSV export into a score file."""
-    return tier_summary(score_export(spark, args.input, args.output, args.as_of, args.text_ids).scores)
+    scored = score_export(spark, args.input, args.output, args.as_of, args.text_ids, not args.single_line)
+    return tier_summary(scored.scores)
 
 
 @_command(
@@ -129,12 +141,12 @@ def segment(spark: SparkSession, args: Arguments) -> DataFrame:
     return segment_scores(spark, args.input, args.output, args.diagnostics, **options).profile
 
 
-@_command(_CSV, _OUTPUT, _argument("quarantine", "folder for the rows that fail"))
+@_command(_CSV, _OUTPUT, _argument("quarantine", "folder for the rows that fail"), _SINGLE_LINE)
 def load_strict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the flawless rows of a CSV export as typed orders and quarantine the others."""
     for output in (args.output, args.quarantine):
         require_apart(spark, args.input, output)
-    load = load_strictly(read_export(spark, args.input), args.output, args.quarantine)
+    load = load_strictly(read_export(spark, args.input, not args.single_line), args.output, args.quarantine)
     return load.quarantine.groupBy("failed_columns").count()
 
 
@@ -187,14 +199,14 @@ def history(spark: SparkSession, args: Arguments) -> DataFrame:
     return tiers.read().groupBy("valid_from").count().orderBy("valid_from", ascending=False)
 
 
-@_command(*_ORDERS, _OUTPUT, _AS_OF, _argument("--changes", "table of changes to the orders; leave out the first time"))
+@_command(*_ORDERS, _OUTPUT, _AS_OF, _argument("--changes", "table of order changes; leave out to start over"))
 def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store totals and scores, or bring the stored ones up to date with order changes."""
     store = ScoreStore(spark, args.output)
-    if args.changes:
-        store.refresh(_orders(spark, args), read_source(spark, args.changes), args.as_of)
-    else:
+    if not args.changes or not store.is_built():
         store.build(_orders(spark, args), args.as_of)
+    if args.changes:
+        store.refresh(read_source(spark, args.changes), args.as_of)
     return tier_summary(store.scores.read())
 
 
@@ -235,7 +247,7 @@ def stream_spells(spark: SparkSession, args: Arguments) -> DataFrame:
     _argument("centres", "table of centre sets"),
     _ARRIVALS,
     _OUTPUT,
-    _AS_OF,
+    _PINNED_AS_OF,
     _argument("--frozen-at", "day whose customers set the scale", type=date.fromisoformat, required=True),
     _argument("--centre-set", "name of the set of centres", default="current"),
 )

@@ -8,6 +8,9 @@ ALLOWED_STATUSES = ("completed", "shipped", "processing", "cancelled", "returned
 EXCLUDED_STATUSES = ("cancelled", "returned")
 SALE_STATUSES = tuple(status for status in ALLOWED_STATUSES if status not in EXCLUDED_STATUSES)
 
+# Latin letters and combining accents. The collation alone would also overlook invisible characters and letter widths.
+_ACCENTED_LETTERS = r"\A[A-Za-z\u00C0-\u024F\u0300-\u034E\u1E00-\u1EFF]+\z"
+
 
 def is_allowed_status(status: Column) -> Column:
     """True for an allowed status in any case. Spaces and accents matter, and null is not allowed."""
@@ -17,7 +20,7 @@ def is_allowed_status(status: Column) -> Column:
 def kept_by_table_rule(status: Column) -> Column:
     """True for a non-null status that is neither cancelled nor returned, ignoring case and accents."""
     # Comparing under a collation is slow, so the usual spellings are settled by their bytes first.
-    excluded = F.collate(status, "UNICODE_CI_AI").isin(*EXCLUDED_STATUSES)
+    excluded = status.rlike(_ACCENTED_LETTERS) & F.collate(status, "UNICODE_CI_AI").isin(*EXCLUDED_STATUSES)
     return status.isNotNull() & (status.isin(*SALE_STATUSES) | (~status.isin(*EXCLUDED_STATUSES) & ~excluded))
 
 

@@ -7,9 +7,7 @@ and works on streams as well as tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.lookup import broadcast_if_small, join_null_safe
-from patronage.operators.metrics import customer_totals, merge_totals, valid_orders
-from patronage.rules import TABLE_RULES
+from patronage.operators.metrics import customer_totals, merge_totals
 from patronage.sources.schemas import REQUIRED_COLUMNS
 
 # Among loads of one order the greatest wins, compared in this order with nulls lowest.
@@ -40,25 +38,9 @@ def latest_loads(orders: DataFrame) -> DataFrame:
     return loads.select("*", "latest.*").select(*REQUIRED_COLUMNS, "channel", "loaded_at", "times_seen")
 
 
-def apply_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
-    """The required columns of ``orders`` after each winning change has replaced, added or removed its order."""
-    untouched = orders.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_anti")
-    replacements = winners.where(~F.col("is_deleted"))
-    return untouched.select(*REQUIRED_COLUMNS).unionByName(replacements.select(*REQUIRED_COLUMNS))
-
-
-def touched_customers(orders: DataFrame, winners: DataFrame) -> DataFrame:
-    """The customers whose totals the winning changes may alter: an order's owners before and after."""
-    before = orders.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_semi")
-    after = winners.where(~F.col("is_deleted"))
-    return before.select("customer_id").unionByName(after.select("customer_id")).distinct()
-
-
-def recount_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fresh totals for just these customers. ``frequency`` is null for those who have no valid order left.
+def recount_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fresh totals from all ``sales`` of some customers. ``frequency`` is null for those who have none left.
 
     A last order date cannot be taken back by subtraction, so totals are counted again rather than adjusted.
     """
-    customers = broadcast_if_small(customers)
-    theirs = join_null_safe(valid_orders(orders, TABLE_RULES), customers, ["customer_id"], "left_semi")
-    return merge_totals(customer_totals(theirs).unionByName(customers, allowMissingColumns=True))
+    return merge_totals(customer_totals(sales).unionByName(customers, allowMissingColumns=True))

@@ -35,14 +35,21 @@ def top_spenders(scores: DataFrame, limit: int = 100) -> DataFrame:
     return join_null_safe(customers, broadcast_if_small(ranks), ["rfm_tier", "monetary"])
 
 
-def winback_candidates(scores: DataFrame, silent_days: int = LAPSE_DAYS) -> DataFrame:
+def winback_candidates(scores: DataFrame, sales: DataFrame, silent_days: int = LAPSE_DAYS) -> DataFrame:
     """Known At-Risk customers who have been silent for ``silent_days`` or more, with ``priority`` by spend.
 
-    ``scores`` must carry the ``last_order`` aggregate.
+    Their last order is looked up among ``sales`` by its date. Ties go to the highest order id, then value.
     """
     candidates = scores.where(
         (F.col("rfm_tier") == AT_RISK) & F.col("customer_id").isNotNull() & (F.col("recency_days") >= silent_days)
-    ).select("customer_id", *METRICS, "last_order")
+    ).select("customer_id", *METRICS, "last_order_date")
     listed = with_position(candidates, [F.desc_nulls_last("monetary"), "customer_id"], name="priority")
-    last_order = [F.col("last_order")[name].alias(f"last_{name}") for name in ("order_id", "order_date", "order_value")]
-    return listed.select("customer_id", "priority", *METRICS, *last_order)
+    order = F.struct(F.col("order_id").alias("last_order_id"), F.col("order_value").alias("last_order_value"))
+    last_order = ("last.last_order_id", "last_order_date", "last.last_order_value")
+    return (
+        sales.select("customer_id", F.col("order_date").alias("last_order_date"), "order_id", "order_value")
+        .join(broadcast_if_small(listed), ["customer_id", "last_order_date"])
+        .groupBy(*listed.columns)
+        .agg(F.max(order).alias("last"))
+        .select("customer_id", "priority", *METRICS, *last_order)
+    )

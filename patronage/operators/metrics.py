@@ -76,8 +76,3 @@ def avg_order_gap() -> Column:
     gaps = F.count("order_date") - 1
     mean = span.cast("decimal(9,0)") / gaps
     return F.when(F.col("customer_id").isNotNull() & (gaps > 0), mean).cast("decimal(10,1)").alias("avg_order_gap_days")
-
-
-def last_order() -> Column:
-    """Aggregate for a customer's latest order as one struct. Ties go to the highest order id, then value."""
-    return F.max(F.struct("order_date", "order_id", "order_value")).alias("last_order")

@@ -4,7 +4,7 @@ Checks report and never remove: a failed check is a verdict in a table, and the
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -123,6 +123,43 @@ def validation_report(export: DataFrame, by: Sequence[str] = (), multiplier: flo
     )
 
 
+def findings(
+    export: DataFrame, report: DataFrame, by: Sequence[str] = (), has_column: Callable[[str], Column] | None = None
+) -> DataFrame:
+    """Why an export failed: ``bad_rows`` and ``bad_pct`` of each ``finding``, ``column_name`` and status ``spelling``.
+
+    One row of the export can count towards several findings, and a faultless export has none.
+
+    Args:
+        report: The ``row_count`` and ``outlier_count`` of each group.
+        has_column: Tells by its name whether a row's source has a required column. If not, it is not judged.
+    """
+    checks = format_checks()
+    judged = [("missing", name, fields.is_missing(name)) for name in REQUIRED_COLUMNS] + [
+        ("bad_date", "order_date", checks["bad_date"]),
+        ("negative_value", "order_value", checks["negative_value"]),
+        ("invalid_status", "order_status", checks["invalid_status"]),
+    ]
+
+    def found(finding: str, column: str, bad: Column) -> Column:
+        spelling = fields.null_if_missing(column) if finding == "invalid_status" else F.lit(None).cast("string")
+        labels = (F.lit(finding).alias("finding"), F.lit(column).alias("column_name"), spelling.alias("spelling"))
+        return F.when(bad & has_column(column) if has_column else bad, F.struct(*labels))
+
+    kinds = [*by, "finding", "column_name", "spelling"]
+    faults = export.select(*by, F.inline(F.array(*(found(*check) for check in judged)))).dropna(subset="finding")
+    counted = lookup(faults.groupBy(*kinds).agg(F.count("*").alias("bad_rows")), report.select(*by, "row_count"), by)
+    outliers = report.where(F.col("outlier_count") > 0).withColumns(
+        {"finding": F.lit("outlier"), "column_name": F.lit("order_value"), "bad_rows": F.col("outlier_count")}
+    )
+    percent = [ratio_half_even(F.col("bad_rows") * 100, F.col("row_count"), digits).cast("double") for digits in (1, 2)]
+    return (
+        counted.withColumn("bad_pct", percent[0])
+        .unionByName(outliers.withColumn("bad_pct", percent[1]), allowMissingColumns=True)
+        .select(*kinds, "bad_rows", "bad_pct")
+    )
+
+
 def enforce(report: DataFrame) -> None:
     """Raise ``ValidationError`` if a verdict of a validation report is false."""
     verdicts = report.agg(F.bool_and("null_ok").alias("null"), F.bool_and("format_ok").alias("format")).first()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions import csv_text
 from patronage.functions.fields import typed_fields
-from patronage.operators.quality import format_checks, has_missing_field
+from patronage.operators.quality import findings, format_checks, has_missing_field, outlier_report
 from patronage.sources.schemas import REQUIRED_COLUMNS
+from patronage.sources.storage import materialize
 
 # The records of a larger file are spread over the cluster before they are parsed. Smaller files need no shuffle.
 LARGE_FILE_BYTES = 1 << 20
@@ -86,3 +87,15 @@ def file_checks(files: DataFrame) -> DataFrame:
         *[count.alias(name) for name, count in counts.items()],
         (F.greatest(F.lit(0), *counts.values()) == 0).alias("format_ok"),
     )
+
+
+def file_findings(files: DataFrame) -> DataFrame:
+    """All that validation finds in each file on its own. A column that the header lacks is only reported as absent."""
+    records = materialize(_split(files))
+    data = records.where(F.col("record_no") > 0)
+    absent = F.array_compact(F.array(*(F.when(~_has_column(name), name) for name in REQUIRED_COLUMNS)))
+    lacking = records.where(F.coalesce("record_no", F.lit(0)) == 0).select(
+        "file_id", F.lit("absent_column").alias("finding"), F.explode(absent).alias("column_name")
+    )
+    in_records = findings(data, materialize(outlier_report(data, ["file_id"])), ["file_id"], _has_column)
+    return in_records.unionByName(lacking, allowMissingColumns=True)

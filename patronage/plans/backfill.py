@@ -23,7 +23,7 @@ def _partition(path: str, snapshot: date) -> str:
 def write_snapshots(orders: DataFrame, snapshots: Sequence[date], path: str) -> None:
     """Score ``snapshots`` from one scan of the orders and replace just their partitions."""
     scores = conform(snapshot_scores(orders, snapshots), SNAPSHOT_SCHEMA)
-    overwrite_partitions(scores, path, "snapshot_date")
+    overwrite_partitions(scores.hint("rebalance", "snapshot_date"), path, "snapshot_date")
     # Snapshots from before the first order have no rows with which to replace their partition.
     first_with_rows = scores.agg(F.min("snapshot_date")).first()[0] or date.max
     for snapshot in set(snapshots):

@@ -1,6 +1,7 @@
 """Getting an order export fit for analysis: leniently, by dropping outliers, or strictly, row by row."""
 
 import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.functions.fields import typed_fields
 from patronage.operators import quality
 from patronage.operators.outliers import FENCE_MULTIPLIER, drop_flagged, flag_outside
-from patronage.sources.csv_files import read_export, write_export
+from patronage.sources.csv_files import read_export, write_csv, write_export
 from patronage.sources.schemas import require_columns
 from patronage.sources.storage import materialize, require_apart
 from patronage.sources.tables import save_parquet
@@ -40,17 +41,25 @@ def clean_export(
     multiplier: float = FENCE_MULTIPLIER,
     strict: bool = False,
     line_breaks: bool = True,
+    report_folder: str | None = None,
 ) -> CleanedExport:
     """Validate a CSV export and overwrite ``output_path`` with its rows that are not value outliers.
 
     Failed null or format checks are reported but remove nothing. With ``strict`` they stop the job before it writes.
     The export is read twice: once for all checks and the fences, once to write. For one huge file whose fields hold
     no line breaks, switch off ``line_breaks`` so that Spark can split it.
+
+    A ``report_folder`` receives the verdicts, fences and outlier count as ``validation`` and, from a third pass, the
+    reasons as ``findings``. It does so before ``strict`` stops the job.
     """
     require_apart(spark, input_path, output_path)
     export = read_export(spark, input_path, line_breaks)
     report = materialize(quality.validation_report(export, multiplier=multiplier))
     log.info("validated %s: %s", input_path, report.first().asDict())
+    if report_folder:
+        for name, rows in (("validation", report), ("findings", quality.findings(export, report))):
+            require_apart(spark, input_path, posixpath.join(report_folder, name))
+            write_csv(rows, posixpath.join(report_folder, name))
     if strict:
         quality.enforce(report)
     write_export(drop_flagged(flag_outside(export, report)), output_path)

@@ -3,11 +3,13 @@
 import logging
 import posixpath
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.clustering.kmeans import SEED
-from patronage.operators.summaries import segment_profile
+from patronage.operators.summaries import segment_profile, tier_summary
 from patronage.plans.cleaning import clean_export
 from patronage.plans.scoring import score_export
 from patronage.plans.segmentation import segment_scores
@@ -17,6 +19,11 @@ from patronage.sources.storage import is_complete, mark_complete, pin_arguments,
 
 log = logging.getLogger(__name__)
 
+REPORTS_SCHEMA = (
+    "report string, item string, customers bigint, avg_monetary double, total_revenue double, pct double, "
+    "inertia double, silhouette double, centres array<array<double>>, segment string, pc1 double, pc2 double"
+)
+
 
 def export_to_segments(
     spark: SparkSession,
@@ -26,35 +33,69 @@ def export_to_segments(
     seed: int = SEED,
     text_ids: bool = False,
     line_breaks: bool = True,
+    reports: bool = False,
 ) -> DataFrame:
     """Take a raw CSV export to named segments and return their profile.
 
-    ``folder`` belongs to one run and receives ``validation``, ``clean_orders``, ``scores`` and ``segments`` as CSV.
-    Each stage reads the files of the one before, and only once those are marked complete. Called again on the same
-    folder, the run goes on at its first unfinished stage.
+    ``folder`` belongs to one run and receives ``validation``, ``findings``, ``clean_orders``, ``scores`` and
+    ``segments`` as CSV. Each stage reads the files of the one before, and only once those are marked complete. Called
+    again on the same folder, the run goes on at its first unfinished stage.
 
     Args:
         as_of: The snapshot day. By default it is the day on which the run first started, also after a restart.
         text_ids: Take ids as spelled rather than as numbers.
         line_breaks: Whether the export's fields may hold line breaks. Without them, a large file can be split.
+        reports: Also save ``tier_summary``, ``segment_profile``, the cluster-count sweep and the ``projection``.
     """
     as_of = as_of or pinned_arguments(spark, folder).get("as_of", date.today())
     source = qualified_path(spark, input_path)
     pin_arguments(spark, folder, input_path=source, as_of=as_of, seed=seed, text_ids=text_ids)
-    report, clean, scores, segments = (
-        posixpath.join(folder, name) for name in ("validation", "clean_orders", "scores", "segments")
-    )
-    stages = {
-        clean: lambda: write_csv(clean_export(spark, input_path, clean, line_breaks=line_breaks).report, report),
-        scores: lambda: score_export(spark, clean, scores, as_of, text_ids),
-        segments: lambda: segment_scores(spark, scores, segments, seed=seed, text_ids=text_ids),
-    }
+    inside = partial(posixpath.join, folder)
+    clean, scores, segments = map(inside, ("clean_orders", "scores", "segments"))
+
+    def profile() -> DataFrame:
+        return segment_profile(read_csv(spark, segments, schemas.segment_file(text_ids)))
+
+    def summarize() -> None:
+        write_csv(tier_summary(read_csv(spark, scores, schemas.score_file(text_ids))), inside("tier_summary"))
+        write_csv(profile(), inside("segment_profile"))
+
+    cluster = partial(segment_scores, spark, scores, segments, seed=seed, text_ids=text_ids)
+    stages = [
+        ([clean], partial(clean_export, spark, input_path, clean, line_breaks=line_breaks, report_folder=folder)),
+        ([scores], partial(score_export, spark, clean, scores, as_of, text_ids, line_breaks)),
+    ]
+    if reports:
+        stages += [([segments, inside("projection")], partial(cluster, folder)), ([inside("tier_summary")], summarize)]
+    else:
+        stages += [([segments], cluster)]
     resuming = True
-    for output, run_stage in stages.items():
-        resuming = resuming and is_complete(spark, output)
+    for outputs, run_stage in stages:
+        resuming = resuming and all(is_complete(spark, output) for output in outputs)
         if resuming:
-            log.info("keeping %s from an earlier attempt", output)
+            log.info("keeping %s from an earlier attempt", ", ".join(outputs))
         else:
             run_stage()
-            mark_complete(spark, output)
-    return segment_profile(read_csv(spark, segments, schemas.segment_file(text_ids)))
+            for output in outputs:
+                mark_complete(spark, output)
+    return profile()
+
+
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """A finished run's tier summary, sweep and projection as one table, with a row for each ``report`` and ``item``."""
+
+    def read(name: str, columns: str) -> DataFrame:
+        rows = read_csv(spark, posixpath.join(folder, name), columns)
+        return rows.withColumnRenamed(rows.columns[0], "item")
+
+    tier_columns = "rfm_tier string, customers bigint, avg_monetary double, total_revenue double, pct double"
+    centres = read("k_sweep_centres", "k string, centres string")
+    sweep = read("k_sweep", "k string, inertia double, silhouette double").join(centres, "item")
+    reports = {
+        "tier_summary": read("tier_summary", tier_columns),
+        "sweep": sweep.withColumn("centres", F.from_json("centres", "array<array<double>>")),
+        "projection": read("projection", "customer_id string, segment string, pc1 double, pc2 double"),
+    }
+    labelled = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled)
+    return schemas.conform(together, REPORTS_SCHEMA)

@@ -1,63 +1,68 @@
 """Stored scores that follow order changes without aggregating everybody's orders again."""
 
-import logging
 import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.changes import apply_changes, recount_customers, touched_customers, winning_changes
+from patronage.operators.changes import winning_changes
 from patronage.operators.lookup import join_null_safe
-from patronage.operators.metrics import customer_totals, metrics_from_totals, valid_orders
+from patronage.operators.metrics import metrics_from_totals
 from patronage.operators.scoring import score_customers
+from patronage.plans.order_book import OrderBook
 from patronage.rules import TABLE_RULES
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.schemas import CUSTOMER_TOTALS, TIERED_METRICS
-from patronage.sources.storage import materialize
+from patronage.sources.schemas import TIERED_METRICS
+from patronage.sources.storage import materialize, materialize_counted
 
-log = logging.getLogger(__name__)
+# A version of the scores is the number of the run that last changed the totals, followed by the six digits of the day.
+_DAYS = 1_000_000
 
 
 class ScoreStore:
-    """Customer totals and scores in ``folder``, with one version for each snapshot day.
+    """Orders, customer totals and scores in ``folder``.
 
-    Totals hold the last order date rather than recency, so they stay right as days pass. A step that has already
-    been done for a day is skipped, which makes it safe to repeat a run, finished or not.
+    Totals hold the last order date rather than recency, so they stay right as days pass. The store remembers each
+    order's winning change, so changes may come in any number of runs, on any days, late or twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._book = OrderBook(spark, folder)
+        self.totals = self._book.totals
         scores_schema = f"{TIERED_METRICS}, previous_tier string"
-        self.totals = KeyedTable(spark, posixpath.join(folder, "totals"), CUSTOMER_TOTALS, ["customer_id"])
         self.scores = KeyedTable(spark, posixpath.join(folder, "scores"), scores_schema, ["customer_id"])
 
-    def build(self, orders: DataFrame, as_of: date) -> None:
-        """Total and score all orders."""
-        self.totals.replace(customer_totals(valid_orders(orders, TABLE_RULES)), as_of.toordinal())
-        self._rescore(as_of)
+    def is_built(self) -> bool:
+        """Whether the store has orders to which changes can be applied."""
+        return self._book.orders.version() is not None
 
-    def refresh(self, orders: DataFrame, changes: DataFrame, as_of: date) -> None:
-        """Recount the customers whom ``changes`` touch, then score everybody at a later day.
+    def build(self, orders: DataFrame, as_of: date) -> None:
+        """Start over from ``orders``: store, total and score all of them."""
+        run = (self._book.orders.version() or 0) + 1
+        self._book.orders.replace(orders.withColumns({"change_id": F.lit(None), "is_deleted": F.lit(False)}), run)
+        self._book.settle(run)
+        self._rescore(run, as_of)
 
-        Args:
-            orders: The order table before these changes, which is what the stored totals describe.
-        """
-        if self.totals.version() is None:
+    def refresh(self, changes: DataFrame, as_of: date) -> None:
+        """Recount the customers whom new ``changes`` touch, then score everybody. A repeat changes nothing."""
+        if not self.is_built():
             raise ValueError("there are no stored totals to refresh; build them first")
-        if self.totals.has(as_of.toordinal()):
-            log.warning("the totals of %s are stored already; further changes need a later day", as_of)
-        else:
-            winners = materialize(winning_changes(changes))
-            recounted = recount_customers(apply_changes(orders, winners), touched_customers(orders, winners))
-            self.totals.upsert(recounted, as_of.toordinal(), delete=F.col("frequency").isNull())
-        self._rescore(as_of)
-
-    def _rescore(self, as_of: date) -> None:
+        run = self._book.orders.version()
+        self._book.settle(run)
+        unseen, count = materialize_counted(self._book.unseen(materialize(winning_changes(changes))))
+        if count:
+            run += 1
+            self._book.orders.upsert(unseen, run)
+            self._book.settle(run)
+        self._rescore(run, as_of)
+
+    def _rescore(self, run: int, as_of: date) -> None:
         """Scores are relative, so one customer's change can move anybody across a band limit."""
-        version = as_of.toordinal()
+        version = run * _DAYS + as_of.toordinal()
         if self.scores.has(version):
             return
-        metrics = materialize(metrics_from_totals(self.totals.read(version), as_of, TABLE_RULES))
-        previous = self.scores.read(version - 1).select("customer_id", F.col("rfm_tier").alias("previous_tier"))
+        metrics = materialize(metrics_from_totals(self.totals.read(run), as_of, TABLE_RULES))
+        previous = self.scores.read().select("customer_id", F.col("rfm_tier").alias("previous_tier"))
         scores = join_null_safe(score_customers(metrics, TABLE_RULES), previous, ["customer_id"], "left")
         self.scores.replace(scores, version)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.fields import typed_fields
 from patronage.operators.lists import winback_candidates
-from patronage.operators.metrics import LAPSE_DAYS, customer_totals, last_order, metrics_from_totals, valid_orders
+from patronage.operators.metrics import LAPSE_DAYS, customer_totals, metrics_from_totals, valid_orders
 from patronage.operators.scoring import score_customers, score_orders, score_table
 from patronage.operators.summaries import tier_kpis
-from patronage.rules import FILE_RULES
+from patronage.rules import FILE_RULES, TABLE_RULES
 from patronage.sources import schemas
 from patronage.sources.csv_files import read_export, save_csv
 from patronage.sources.storage import materialize, require_apart
@@ -56,14 +56,20 @@ def publish_scores(
 
 
 def score_export(
-    spark: SparkSession, input_path: str, output_path: str, as_of: date, text_ids: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    as_of: date,
+    text_ids: bool = False,
+    line_breaks: bool = True,
 ) -> ScoredExport:
     """Score the customers of a clean CSV export and overwrite the CSV folder at ``output_path`` with the result.
 
-    Ids that are not numbers count as missing, unless ``text_ids`` takes all ids as spelled.
+    Ids that are not numbers count as missing, unless ``text_ids`` takes all ids as spelled. If no field holds a line
+    break, switching off ``line_breaks`` lets Spark split a large file.
     """
     require_apart(spark, input_path, output_path)
-    orders = valid_orders(read_export(spark, input_path).withColumns(typed_fields(text_ids)), FILE_RULES)
+    orders = valid_orders(read_export(spark, input_path, line_breaks).withColumns(typed_fields(text_ids)), FILE_RULES)
     totals = materialize(customer_totals(orders, extra=[F.count("*").alias("rows")]))
     counts = totals.agg(F.sum("rows"), F.sum(F.when(F.col("customer_id").isNull(), F.col("rows")))).first()
     order_count, anonymous = (count or 0 for count in counts)
@@ -75,4 +81,5 @@ def score_export(
 
 def export_winback_list(orders: DataFrame, as_of: date, path: str, silent_days: int = LAPSE_DAYS) -> DataFrame:
     """Overwrite the CSV folder at ``path`` with the At-Risk customers to win back, and return it as read back."""
-    return save_csv(winback_candidates(score_orders(orders, as_of, extra=[last_order()]), silent_days), path)
+    listed = winback_candidates(score_orders(orders, as_of), valid_orders(orders, TABLE_RULES), silent_days)
+    return save_csv(listed, path)

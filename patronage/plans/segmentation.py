@@ -1,4 +1,4 @@
-"""Clustering a saved score file into named segments."""
+"""Clustering scored customers into named segments."""
 
 import logging
 import posixpath
@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.clustering import kmeans
 from patronage.clustering.projection import project
-from patronage.clustering.scaling import standardize
+from patronage.clustering.scaling import log_scale, standardize
 from patronage.clustering.selection import CANDIDATE_COUNTS, sweep_table
 from patronage.functions.scores import TIER_NAMES
 from patronage.operators.summaries import segment_profile
@@ -19,6 +20,9 @@ from patronage.sources.storage import materialize, require_apart
 
 log = logging.getLogger(__name__)
 
+# The segment of customers who have no dated order, and so no recency to cluster on.
+UNSCORED = "Unscored"
+
 
 @dataclass(frozen=True)
 class SegmentedScores:
@@ -41,8 +45,8 @@ def segment_scores(
     """Cluster the customers of a score file on their z-scored metrics and overwrite the segment CSV folder.
 
     With a ``diagnostics_folder``, the data of the charts is saved there too: inertia and silhouette for 2 to 10
-    clusters in ``k_sweep``, and each customer's first two principal components in ``projection``. The sweep shares
-    its passes with the final fit. ``text_ids`` must be as it was for scoring.
+    clusters in ``k_sweep``, their centres in ``k_sweep_centres``, and each customer's first two principal components
+    in ``projection``. The sweep shares its passes with the final fit. ``text_ids`` must be as it was for scoring.
     """
     kmeans.require_names(k, names)
     require_apart(spark, scores_path, segments_path)
@@ -54,9 +58,19 @@ def segment_scores(
     if diagnostics_folder:
         sweep = sweep_table(customers, {count: fits[count] for count in CANDIDATE_COUNTS}, seed)
         write_csv(sweep.drop("centres"), posixpath.join(diagnostics_folder, "k_sweep"))
+        centres = sweep.select("k", F.to_json("centres").alias("centres"))
+        write_csv(centres, posixpath.join(diagnostics_folder, "k_sweep_centres"))
         projection = project(segmented).select("customer_id", "segment", "pc1", "pc2")
         write_csv(projection, posixpath.join(diagnostics_folder, "projection"))
 
     profile = materialize(segment_profile(segmented))
     log.info("segments of %s: %s", scores_path, [row.asDict() for row in profile.take(k)])
     return SegmentedScores(save_csv(schemas.conform(segmented, schemas.segment_file(text_ids)), segments_path), profile)
+
+
+def with_log_segments(scores: DataFrame, k: int = kmeans.CLUSTER_COUNT) -> DataFrame:
+    """Add a ``segment`` fitted on log-scaled metrics. Customers without a recency take no part and are unscored."""
+    is_dated = F.col("recency_days").isNotNull()
+    clustered = kmeans.segment(standardize(scores.where(is_dated), transform=log_scale), k)
+    undated = scores.where(~is_dated).withColumn("segment", F.lit(UNSCORED))
+    return clustered.select(*undated.columns).unionByName(undated)

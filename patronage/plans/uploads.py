@@ -1,4 +1,4 @@
-"""Loading uploaded CSV files into one typed order table, each file at most once."""
+"""Uploaded CSV files: telling their senders what is wrong, and loading each at most once into a typed table."""
 
 import posixpath
 
@@ -6,14 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.lookup import broadcast_if_small
-from patronage.operators.uploads import header_verdicts, uploaded_orders
+from patronage.operators.uploads import file_findings, header_verdicts, uploaded_orders
 from patronage.sources import schemas
+from patronage.sources.csv_files import read_whole_files, save_csv
 from patronage.sources.keyed_table import KeyedTable
+from patronage.sources.storage import require_apart, spread
 
 ORDERS_SCHEMA = f"file_id bigint, record_no bigint, {schemas.ORDERS}"
 LEDGER_SCHEMA = "file_id bigint, file_name string, rejection string"
 
 
+def report_findings(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Validate each file on its own, overwrite the CSV report at ``output_path``, and return it as read back.
+
+    Args:
+        input_path: A CSV file or a folder of them; or, if it ends in ``.parquet``, a table of uploads.
+    """
+    require_apart(spark, input_path, output_path)
+    is_table = input_path.rstrip("/").endswith(".parquet")
+    files = spark.read.parquet(input_path) if is_table else read_whole_files(spark, input_path)
+    named = files.select("file_id", "file_name").join(file_findings(spread(files)), "file_id")
+    return save_csv(named, output_path, line_breaks=True)
+
+
 class UploadStore:
     """The order table in ``folder``, and a ledger of all files that were loaded or rejected."""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import activity, gaps, lapse, metrics, summaries
+from patronage.operators import activity, forecast, gaps, lapse, metrics, summaries
 from patronage.queries import inputs
 from patronage.queries import shared_sql as sql
 from patronage.rules import FILE_RULES, TABLE_RULES
@@ -143,3 +143,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance, a quarter ago, of staying away for 90 days, learned from the quarter before."""
     return lapse.lapse_risk(inputs.shop_orders(spark, data_dir), inputs.HALF_YEAR_BEFORE, inputs.QUARTER_BEFORE)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders and revenue for a year, as forecast a year ago and as they turned out."""
+    return forecast.forecast_value(inputs.shop_sales(spark, data_dir), inputs.YEAR_BEFORE)

@@ -21,6 +21,7 @@ from patronage.sources.tables import bind_orders, read_table
 SNAPSHOT_DAY = date(2025, 7, 1)
 QUARTER_BEFORE = date(2025, 4, 1)
 HALF_YEAR_BEFORE = date(2025, 1, 1)
+YEAR_BEFORE = date(2024, 7, 1)
 MONTH_AFTER = date(2025, 8, 1)
 YEAR_OF_SNAPSHOTS = month_starts(SNAPSHOT_DAY, 12)
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from patronage.functions.fields import typed_fields
 from patronage.operators import outliers, quality, uploads
 from patronage.plans.cleaning import clean_export, load_strictly
-from patronage.plans.uploads import UploadStore
+from patronage.plans.uploads import UploadStore, report_findings
 from patronage.queries import inputs
 from patronage.queries import shared_sql as sql
 from patronage.sources.csv_files import read_export
 from patronage.sources.schemas import REQUIRED_COLUMNS
 from patronage.sources.storage import new_run_folder
+from patronage.sources.tables import table_path
 
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +108,9 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and format verdicts of each uploaded file, and the required columns that it lacks."""
     return uploads.file_checks(inputs.uploaded_files(spark, data_dir))
+
+
+def order_file_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save what the sender of each uploaded file has to mend: absent columns, bad fields and outliers."""
+    report = report_findings(spark, table_path(data_dir, "order_files"), new_run_folder(spark, "file-findings"))
+    return report.drop("file_name")

@@ -12,7 +12,7 @@ from patronage.clustering.scaling import FEATURES, log_scale, standardize
 from patronage.clustering.stability import segment_agreement
 from patronage.operators.scoring import SCORES, score_orders
 from patronage.operators.snapshots import snapshot_metrics
-from patronage.plans.full_run import export_to_segments
+from patronage.plans.full_run import export_to_segments, read_reports
 from patronage.plans.segmentation import segment_scores
 from patronage.queries import inputs
 from patronage.rules import FILE_RULES
@@ -33,6 +33,13 @@ def export_to_segments_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_to_segments(spark, inputs.land_export(spark, data_dir, folder), folder, inputs.SNAPSHOT_DAY)
 
 
+def full_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, score and cluster the CSV export, and deliver that run's tier summary, sweep and projection."""
+    folder = new_run_folder(spark, "full-run")
+    export_to_segments(spark, inputs.land_export(spark, data_dir, folder), folder, inputs.SNAPSHOT_DAY, reports=True)
+    return read_reports(spark, folder)
+
+
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five named centres that fit the members best, with the customers and inertia of each."""
     centres = kmeans.describe(spark, kmeans.fit_kmeans(inputs.member_features(spark, data_dir)))

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.clustering import kmeans
-from patronage.clustering.scaling import log_scale, standardize
-from patronage.functions.scores import TIER_ACTIONS
 from patronage.operators import gaps, lists, summaries
 from patronage.plans.scoring import export_winback_list
+from patronage.plans.segmentation import with_log_segments
 from patronage.queries import inputs
 from patronage.queries import shared_sql as sql
 from patronage.sources.storage import new_run_folder
@@ -76,7 +74,13 @@ ACTION_PLAN_SQL = f"""
 SELECT rfm_tier, count(*) AS customers, sum(monetary)::DECIMAL(28, 2) AS revenue,
     100 * customers / sum(customers) OVER () AS customer_share_pct,
     100 * revenue::DOUBLE / nullif(sum(revenue) OVER (), 0)::DOUBLE AS revenue_share_pct,
-    (MAP {TIER_ACTIONS})[rfm_tier] AS action
+    CASE rfm_tier
+        WHEN 'Champions' THEN 'Reward & retain'
+        WHEN 'Loyal Customers' THEN 'Upsell / loyalty programme'
+        WHEN 'Potential Loyalists' THEN 'Nurture & engage'
+        WHEN 'At-Risk' THEN 'Win-back campaigns'
+        WHEN 'Lost' THEN 'Re-engage or deprioritise'
+    END AS action
 FROM {sql.SHOP_SCORES} GROUP BY rfm_tier
 """
 
@@ -142,5 +146,4 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Segments are fitted on log-scaled metrics, because the shop's guest account would otherwise be one by itself.
     """
-    customers = standardize(inputs.shop_scores(spark, data_dir), transform=log_scale)
-    return summaries.dashboard_measures(kmeans.segment(customers))
+    return summaries.dashboard_measures(with_log_segments(inputs.shop_scores(spark, data_dir)))

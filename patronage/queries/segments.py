@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.clustering import centres, projection
+from patronage.clustering import centres, explanation, projection
 from patronage.clustering.kmeans import SEED
 from patronage.clustering.sampling import sample_customers
 from patronage.clustering.scaling import standardize
 from patronage.clustering.silhouette import sampled_silhouettes
 from patronage.functions.days import month_starts
-from patronage.operators import snapshots, summaries
+from patronage.operators import drift, snapshots, summaries
 from patronage.operators.scoring import score_customers
 from patronage.queries import inputs
 from patronage.queries import shared_sql as sql
@@ -135,3 +135,46 @@ def segment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 members from each segment, for plots and campaign control groups."""
     sample = sample_customers(inputs.member_segments(spark, data_dir), SAMPLE_PER_SEGMENT, SEED, ["segment"])
     return sample.select("customer_id", "segment", "monetary", F.col("group_size").alias("segment_size"))
+
+
+def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to sixteen rules on days, orders and spend that come close to the members' segments."""
+    in_use = inputs.centres_in_use(spark, data_dir)
+    members = centres.assign_segments(inputs.member_features(spark, data_dir), in_use)
+    return explanation.explain_segments(members, in_use.segments)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the members' metrics have drifted, month by month, since the saved model was fitted."""
+    days = month_starts(inputs.SNAPSHOT_DAY, 7)
+    members = snapshots.snapshot_metrics(inputs.member_orders(spark, data_dir), days, FILE_RULES)
+    return drift.metric_drift(members, inputs.HALF_YEAR_BEFORE)
+
+
+METRIC_DRIFT_SQL = f"""
+WITH metrics AS (
+    SELECT day::DATE AS snapshot_date, (day::DATE - max(order_date))::DECIMAL(28, 2) AS recency_days,
+        count(order_id)::DECIMAL(28, 2) AS frequency, coalesce(sum(order_value), 0)::DECIMAL(28, 2) AS monetary
+    FROM member_orders, generate_series(DATE '{inputs.HALF_YEAR_BEFORE}', {sql.SNAPSHOT}, INTERVAL 1 MONTH) days(day)
+    WHERE customer_id NOTNULL AND {sql.FILE_RULE} AND order_date < day GROUP BY day, customer_id
+), amounts AS (
+    UNPIVOT metrics ON recency_days, frequency, monetary INTO NAME feature VALUE amount
+), baseline AS (
+    SELECT feature, list(amount ORDER BY amount) AS ascending, avg(amount) AS mean_then,
+        if(min(amount) = max(amount), 1, stddev_pop(amount)) AS deviation
+    FROM amounts WHERE snapshot_date = DATE '{inputs.HALF_YEAR_BEFORE}' GROUP BY feature
+), cuts AS (
+    SELECT feature, [ascending[(j * len(ascending) + 9) // 10] FOR j IN range(1, 10)] AS cuts FROM baseline
+), binned AS (
+    SELECT snapshot_date, feature, amount, len([cut FOR cut IN cuts IF cut < amount]) AS own_bin
+    FROM amounts JOIN cuts USING (feature)
+), shares AS (
+    SELECT snapshot_date, feature, bin, count(*) AS customers, avg(amount) AS mean_now,
+        greatest(count(*) FILTER (own_bin = bin) / count(*), 0.0001) AS part
+    FROM binned, range(10) bins(bin) GROUP BY ALL
+)
+SELECT a.snapshot_date, feature, a.customers, any_value((a.mean_now - mean_then) / deviation) AS mean_shift,
+    sum((a.part - b.part) * ln(a.part / b.part)) AS psi
+FROM shares a JOIN shares b USING (feature, bin) JOIN baseline USING (feature)
+WHERE b.snapshot_date = DATE '{inputs.HALF_YEAR_BEFORE}' AND a.snapshot_date > b.snapshot_date GROUP BY ALL
+"""

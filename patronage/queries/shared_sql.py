@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 
-from patronage.functions.fields import MISSING_TOKENS
-from patronage.functions.scores import TIER_RULES
 from patronage.queries.inputs import SNAPSHOT_DAY
 from patronage.sources.schemas import REQUIRED_COLUMNS
 
@@ -22,14 +20,22 @@ WHOLESALE_ORDERS = """(
     FROM orders)"""
 
 CELL = "(100 * r_score + 10 * f_score + m_score)::VARCHAR"
-_WITHIN = "r_score BETWEEN {} AND {} AND f_score BETWEEN {} AND {} AND m_score BETWEEN {} AND {}"
-_TIER_CASES = " ".join(f"WHEN {_WITHIN.format(*r, *f, *m)} THEN '{name}'" for name, (r, f, m) in TIER_RULES.items())
-TIER = f"CASE {_TIER_CASES} ELSE 'Lost' END"
+
+# Tiers and missing values are spelled out again here, so that a slip in the library's own lists shows in the tests.
+TIER = """CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN f_score >= 4 AND m_score >= 4 THEN 'Loyal Customers'
+    WHEN r_score >= 3 AND f_score <= 2 THEN 'Potential Loyalists'
+    WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At-Risk'
+    ELSE 'Lost' END"""
+_MISSING = """(
+    '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
+    '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 
 
 def present(column: str) -> str:
     """The text, or null if it is missing."""
-    return f"(CASE WHEN {column} NOT IN {MISSING_TOKENS} THEN {column} END)"
+    return f"(CASE WHEN {column} NOT IN {_MISSING} THEN {column} END)"
 
 
 def _converted(column: str, pattern: str, data_type: str) -> str:

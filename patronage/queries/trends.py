@@ -89,7 +89,7 @@ def rescore_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, refresh them after a month of order changes, and show each customer's previous tier."""
     orders, store = inputs.shop_orders(spark, data_dir), ScoreStore(spark, new_run_folder(spark, "refresh"))
     store.build(orders, inputs.SNAPSHOT_DAY)
-    store.refresh(orders, read_table(spark, data_dir, "order_changes"), inputs.MONTH_AFTER)
+    store.refresh(read_table(spark, data_dir, "order_changes"), inputs.MONTH_AFTER)
     return store.scores.read()
 
 

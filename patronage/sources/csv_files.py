@@ -1,9 +1,11 @@
 """Headed CSV folders whose text survives a round trip: outer spaces, quotes, backslashes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.functions.fields import null_if_missing
+from patronage.functions.literals import small_frame
 from patronage.sources.schemas import require_columns
 from patronage.sources.storage import replacing, spread
 
@@ -26,15 +28,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read typed, one-line records. A header or a field that does not fit ``schema`` fails the read."""
-    return spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False) -> DataFrame:
+    """Read typed records. A header or a field that does not fit ``schema`` fails the read."""
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(path)
 
 
-def save_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the CSV folder at ``path`` with typed, one-line records and return it as read back."""
+def save_csv(rows: DataFrame, path: str, line_breaks: bool = False) -> DataFrame:
+    """Overwrite the CSV folder at ``path`` with typed records and return it as read back."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, line_breaks)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file at ``path``: a ``file_id`` from its ``file_name``, and its ``content``, null if empty."""
+    files = spark.read.format("binaryFile").load(path)
+
+    def without_scheme(uri: str) -> Column:
+        return F.regexp_replace(uri, r"^\w+:/*", "/").alias("file_name")
+
+    contents = files.select(without_scheme("_metadata.file_path"), F.make_valid_utf8("content").alias("content"))
+    # A scan skips files without bytes, but their senders need an answer too.
+    listed = small_frame(spark, zip(files.inputFiles()), "uri string").select(without_scheme("uri"))
+    empty = listed.join(contents.select("file_name"), "file_name", "left_anti")
+    return contents.unionByName(empty, allowMissingColumns=True).withColumn("file_id", F.xxhash64("file_name"))
 
 
 def write_export(orders: DataFrame, path: str) -> None:

@@ -1,22 +1,41 @@
 """Upserts on plain Parquet, for jobs that keep a table current.
 
 Each version is a folder of its own, with either all rows or only those of the changed keys. A folder counts once
-it is marked complete and never changes after that. So readers see whole versions only, writing a version again
-does nothing, and an upsert costs as much as its changes rather than as much as the table.
+it is marked complete and never changes after that. So readers see whole versions only, and writing a version again
+does nothing.
+
+Rows are partitioned by a hash of their first key column, into more parts as the table grows. Looking keys up reads
+only their parts, and only parts that have gathered many changes are compacted. So a job's step costs about as much as
+its changes, not as much as the table.
 """
 
+import json
+import math
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.lookup import lookup
-from patronage.sources.storage import child_names, is_complete, write_complete
+from patronage.operators.lookup import broadcast_if_small, join_null_safe, lookup
+from patronage.sources.storage import child_names, is_complete, mark_complete, read_text, replacing, write_text
+
+# The rows in a part when a table is laid out. That is done again once as many more have been written.
+PART_ROWS = 2_000_000
+
+# Folders sort by name, which puts the compactions of a version after its changes.
+_CHANGES, _COMPACTED, _FULL = "changes", "compacted", "full"
+_LAYOUT = "_layout.json"
+
+
+@dataclass
+class _Layout:
+    """For each part, the folders that hold its rows, oldest first; and the rows written since it was laid out."""
 
-# Folders sort by name, which puts the full copy of a version after its changes.
-_CHANGES, _FULL = "changes", "full"
+    layers: list[list[str]]
+    rows: int = 0
 
 
 class KeyedTable:
@@ -24,11 +43,11 @@ class KeyedTable:
 
     Args:
         keys: The key columns. Null is a key like any other, and a key may have several rows.
-        compact_after: Write a full copy when readers would have to merge this many upserts.
+        compact_after: Write a part in full when its readers would have to merge more folders than this.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 8
     ):
         self._spark = spark
         self._path = path
@@ -38,48 +57,65 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest complete version, or None for a table that was never written."""
-        folders = self._folders()
-        return _version_of(folders[-1]) if folders else None
+        newest = self._newest_folder()
+        return int(newest.partition("-")[0]) if newest else None
 
     def has(self, version: int) -> bool:
         """Whether ``version`` has been written."""
-        return any(is_complete(self._spark, self._folder(version, kind)) for kind in (_CHANGES, _FULL))
+        return self.is_upsert(version) or is_complete(self._spark, self._inside(_name(version, _FULL)))
+
+    def is_upsert(self, version: int) -> bool:
+        """Whether ``version`` has been written by an upsert."""
+        return is_complete(self._spark, self._inside(_name(version, _CHANGES)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they were at ``version``, by default the newest. Later writes do not affect the result."""
-        folders = self._folders(version)
-        rows = self._load(folders)
-        if len(folders) > 1:
-            newest = self._load(folders[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, self._keys).where(F.col("_version") == F.coalesce("_newest", "_version"))
-        return rows.where(~F.col("_deleted")).select(self._schema.names)
+        layout = self._layout(version)
+        return self._merge(layout, range(len(layout.layers)))
+
+    def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``version`` whose first key column has a value that it has in ``wanted``."""
+        layout, values = self._layout(version), broadcast_if_small(wanted.select(self._keys[0]).distinct())
+        parts = [0]
+        if len(layout.layers) > 1:
+            parts = [part for (part,) in values.select(self._part(layout)).distinct().collect()]
+        return join_null_safe(self._merge(layout, parts), values, self._keys[:1], "left_semi")
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that were passed to the upsert of ``version``, deletions included."""
-        return self._load([self._folder(version, _CHANGES)]).select(self._schema.names)
+        return self._load([self._inside(_name(version, _CHANGES))]).select(self._schema.names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. They are not shuffled into parts unless an upsert follows."""
         if self._is_new(version):
-            self._write(rows, version, _FULL, F.lit(False))
+            self._write(rows, version, _FULL, _Layout([[]]))
 
     def upsert(self, rows: DataFrame, version: int, delete: Column | bool = False) -> None:
         """Replace the rows of each key in ``rows``. A row that meets ``delete`` clears its key without being kept."""
-        if self._is_new(version):
-            self._write(rows, version, _CHANGES, F.lit(delete))
-            if len(self._folders()) > self._compact_after:
-                self.compact()
+        if not self._is_new(version):
+            return
+        layout = self._layout()
+        self._write(rows, version, _CHANGES, layout, delete)
+        if layout.rows > 2 * PART_ROWS * len(layout.layers):
+            self.compact()
+        elif crowded := [part for part, own in enumerate(layout.layers) if len(own) > self._compact_after]:
+            merged = self._merge(layout, crowded)
+            for part in crowded:
+                layout.layers[part] = []
+            self._write(merged, version, _COMPACTED, layout)
 
     def compact(self) -> None:
-        """Write the newest version in full, so that reading it takes a plain scan and no join."""
-        folders = self._folders()
-        if len(folders) > 1:
-            self._write(self.read(), _version_of(folders[-1]), _FULL, F.lit(False))
+        """Lay the newest version out anew, so that reading it takes a plain scan and no join."""
+        version = self.version()
+        if version is not None and not is_complete(self._spark, self._inside(_name(version, _FULL))):
+            rows = self.read()
+            parts = max(math.ceil(rows.count() / PART_ROWS), 1)
+            self._write(rows, version, _FULL, _Layout([[] for _ in range(parts)]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not need. Expire them once no reader or replay can still want them."""
-        needed = self._folders()
-        return [folder for folder in self._all_folders() if needed and folder < needed[0]]
+        newest, needed = self._newest_folder() or "", {name for own in self._layout().layers for name in own}
+        return [self._inside(name) for name in self._folders() if name < newest and name not in needed]
 
     def _is_new(self, version: int) -> bool:
         if self.has(version):
@@ -88,22 +124,31 @@ class KeyedTable:
             raise ValueError(f"version {version} is older than the table at {self._path}")
         return True
 
-    def _folder(self, version: int, kind: str) -> str:
-        return posixpath.join(self._path, f"{version:012d}-{kind}")
+    def _inside(self, *names: str) -> str:
+        return posixpath.join(self._path, *names)
+
+    def _folders(self) -> list[str]:
+        return [name for name in child_names(self._spark, self._path) if name.endswith((_CHANGES, _COMPACTED, _FULL))]
+
+    def _newest_folder(self, version: int | None = None) -> str | None:
+        names = (name for name in reversed(self._folders()) if version is None or name <= _name(version, _FULL))
+        return next((name for name in names if is_complete(self._spark, self._inside(name))), None)
+
+    def _layout(self, version: int | None = None) -> _Layout:
+        newest = self._newest_folder(version)
+        return _Layout(**json.loads(read_text(self._spark, self._inside(newest, _LAYOUT)))) if newest else _Layout([[]])
 
-    def _all_folders(self) -> list[str]:
-        names = child_names(self._spark, self._path)
-        return [posixpath.join(self._path, name) for name in names if name.endswith((_CHANGES, _FULL))]
+    def _part(self, layout: _Layout) -> Column:
+        first = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), len(layout.layers))
 
-    def _folders(self, version: int | None = None) -> list[str]:
-        """The last full copy up to ``version`` and the changes after it, oldest first."""
-        needed = []
-        for folder in reversed(self._all_folders()):
-            if (version is None or _version_of(folder) <= version) and is_complete(self._spark, folder):
-                needed.insert(0, folder)
-                if folder.endswith(_FULL):
-                    break
-        return needed
+    def _merge(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
+        layers = [[self._inside(name, f"_part={part}") for name in layout.layers[part]] for part in parts]
+        rows = self._load([folder for own in layers for folder in own])
+        if later := [folder for own in layers for folder in own[1:]]:
+            newest = self._load(later).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+            rows = lookup(rows, newest, self._keys).where(F.col("_version") == F.coalesce("_newest", "_version"))
+        return rows.where(~F.col("_deleted")).select(self._schema.names)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
@@ -111,11 +156,28 @@ class KeyedTable:
             return self._spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in stored])
         return self._spark.read.schema(stored).parquet(*folders)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        stamp = [F.lit(version).cast("long").alias("_version"), F.coalesce(deleted, F.lit(False)).alias("_deleted")]
-        write_complete(rows.select(*columns, *stamp), self._folder(version, kind))
-
-
-def _version_of(folder: str) -> int:
-    return int(posixpath.basename(folder).partition("-")[0])
+    def _write(self, rows: DataFrame, version: int, kind: str, layout: _Layout, delete: Column | bool = False) -> None:
+        """Write a folder, add it to ``layout``, and save that in it."""
+        name, written = _name(version, kind), Observation()
+        stored = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._schema),
+            F.lit(version).cast("long").alias("_version"),
+            F.coalesce(F.lit(delete), F.lit(False)).alias("_deleted"),
+            (self._part(layout) if len(layout.layers) > 1 else F.lit(0)).alias("_part"),
+        )
+        if len(layout.layers) > 1:
+            stored = stored.hint("rebalance", "_part")
+        writer = replacing(stored.observe(written, F.count("*").alias("rows")), self._inside(name))
+        writer.option("partitionOverwriteMode", "static").partitionBy("_part").parquet(self._inside(name))
+
+        for child in child_names(self._spark, self._inside(name)):
+            if child.startswith("_part="):
+                layout.layers[int(child.removeprefix("_part="))].append(name)
+        if kind != _COMPACTED:
+            layout.rows += written.get["rows"]
+        write_text(self._spark, self._inside(name, _LAYOUT), json.dumps(asdict(layout)))
+        mark_complete(self._spark, self._inside(name))
+
+
+def _name(version: int, kind: str) -> str:
+    return f"{version:012d}-{kind}"

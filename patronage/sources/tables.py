@@ -1,8 +1,10 @@
 """Order tables in Parquet, the catalog or a database, and the named tables that reporting tools read."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +85,9 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace those partitions of the Parquet table at ``path`` for which there are rows, and leave the others."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 class Release:
@@ -106,16 +108,27 @@ class Release:
         return self._tables[name]
 
     def publish(self) -> None:
-        """Point each name at its new files."""
+        """Point each name at its new files. If that fails or is interrupted, all names point where they did before."""
         catalog = self._spark.catalog
-        replaced = [name for name in self._tables if catalog.tableExists(name)]
-        for name in replaced:
+        before = {name: self._location(name) for name in self._tables if catalog.tableExists(name)}
+        for name in before:
             if self._spark.table(name).dtypes != self._tables[name].dtypes:
                 raise ValueError(f"table {name} exists with other columns; drop it or publish under another name")
-        for name, rows in self._tables.items():
-            location = qualified_path(self._spark, posixpath.join(self._folder, name))
-            if name in replaced:
-                self._spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}", name=name, location=location)
-                catalog.refreshTable(name)
-            else:
-                catalog.createTable(name, location, "parquet", rows.schema)
+        with ExitStack() as undo:
+            for name, rows in self._tables.items():
+                location = qualified_path(self._spark, posixpath.join(self._folder, name))
+                if name in before:
+                    undo.callback(self._point, name, before[name])
+                    self._point(name, location)
+                else:
+                    undo.callback(self._spark.sql, "DROP TABLE IF EXISTS IDENTIFIER({name})", name=name)
+                    catalog.createTable(name, location, "parquet", rows.schema)
+            undo.pop_all()
+
+    def _location(self, name: str) -> str:
+        (description,) = self._spark.sql("DESCRIBE EXTENDED IDENTIFIER({name}) AS JSON", name=name).first()
+        return json.loads(description)["location"]
+
+    def _point(self, name: str, location: str) -> None:
+        self._spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}", name=name, location=location)
+        self._spark.catalog.refreshTable(name)

@@ -11,13 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.changes import (
-    lacks_order_id,
-    latest_loads,
-    recount_customers,
-    touched_customers,
-    winning_changes,
-)
+from patronage.operators.changes import lacks_order_id, latest_loads, winning_changes
+from patronage.plans.order_book import OrderBook
 from patronage.sources import schemas
 from patronage.sources.keyed_table import KeyedTable
 from patronage.streaming.deliveries import for_each_delivery, keep_current, set_aside, upsert_delivery
@@ -52,15 +47,12 @@ def keep_latest_loads(orders: DataFrame, folder: str) -> OrderTable:
 
 def keep_live_totals(changes: DataFrame, folder: str) -> DataFrame:
     """Keep each customer's totals over their live orders, taking back what is cancelled, moved or deleted."""
-    spark = changes.sparkSession
-    winners = winning_changes(changes.select("change_id", *schemas.REQUIRED_COLUMNS, "is_deleted"))
-    orders = KeyedTable(spark, posixpath.join(folder, "orders"), winners.schema, ["order_id"])
-    totals = KeyedTable(spark, posixpath.join(folder, "table"), schemas.CUSTOMER_TOTALS, ["customer_id"])
+    book = OrderBook(changes.sparkSession, folder)
 
-    def deliver(rows: DataFrame, version: int) -> None:
-        upsert_delivery(orders, rows, version, delete=F.col("is_deleted"))
-        touched = touched_customers(orders.read(version - 1), orders.upserted(version))
-        totals.upsert(recount_customers(orders.read(version), touched), version, delete=F.col("frequency").isNull())
+    def deliver(winners: DataFrame, version: int) -> None:
+        upsert_delivery(book.orders, winners, version)
+        book.settle(version)
 
-    for_each_delivery(winners, folder, deliver)
-    return totals.read()
+    needed = changes.select("change_id", *schemas.REQUIRED_COLUMNS, "is_deleted")
+    for_each_delivery(winning_changes(needed), folder, deliver)
+    return book.totals.read()

@@ -1,18 +1,17 @@
 """Validating, cleaning and rescoring an export as its ingestion cycles arrive.
 
 A cycle, named by ``batch_id``, is judged on all its rows and no others, but deliveries need not follow cycles. So
-arrivals are stored first, and each cycle that a delivery touches is judged again on everything it has so far.
+arrivals are stored by cycle, and each cycle that a delivery touches is judged again on everything it has so far.
 """
 
 import posixpath
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.fields import null_if_missing, typed_fields
-from patronage.operators.lookup import broadcast_if_small
 from patronage.operators.metrics import customer_totals, merge_totals, metrics_from_totals, valid_orders
 from patronage.operators.outliers import drop_flagged, flag_outside
 from patronage.operators.quality import validation_report
@@ -21,7 +20,7 @@ from patronage.rules import FILE_RULES
 from patronage.sources import schemas
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.storage import materialize
-from patronage.sources.tables import overwrite_partitions, save_parquet
+from patronage.sources.tables import overwrite_partitions
 from patronage.streaming.deliveries import for_each_delivery
 
 REPORT_SCHEMA = (
@@ -47,17 +46,14 @@ class CycleStore:
     def receive(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a delivery, replace the clean rows and reports of its cycles, and return those cycles' clean rows."""
         text = {name: null_if_missing(name) for name, data_type in rows.dtypes if data_type == "string"}
-        arrived = save_parquet(rows.withColumns(text), posixpath.join(self._arrivals, f"delivery={version}"))
-        cycles = broadcast_if_small(arrived.select("batch_id").distinct())
-        # The span reaches the Parquet reader, which then skips the row groups of all other cycles.
-        first, last = cycles.agg(F.min("batch_id"), F.max("batch_id")).first()
-        whole_cycles = (
-            self._spark.read.schema(self._schema)
-            .parquet(self._arrivals)
-            .where(F.col("batch_id").between(first, last))
-            .join(cycles, "batch_id", "left_semi")
-            .select(*rows.columns)
-        )
+        observation = Observation()
+        stamped = rows.where(F.col("batch_id").isNotNull()).withColumns({**text, "delivery": F.lit(version)})
+        noted = stamped.observe(observation, F.collect_set("batch_id").alias("cycles"))
+        overwrite_partitions(noted, self._arrivals, "batch_id", "delivery")
+        # Only the folders of these cycles are listed and read. The calendar bounds their number.
+        folders = [posixpath.join(self._arrivals, f"batch_id={cycle}") for cycle in observation.get["cycles"]]
+        reader = self._spark.read.schema(stamped.schema).option("basePath", self._arrivals)
+        whole_cycles = reader.parquet(*folders).select(*rows.columns)
         report = materialize(validation_report(whole_cycles, ["batch_id"]))
         clean = drop_flagged(flag_outside(whole_cycles, report, by=["batch_id"]))
         overwrite_partitions(clean, self._clean, "batch_id")

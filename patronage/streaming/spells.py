@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from patronage.operators.lookup import broadcast_if_small
 from patronage.operators.metrics import LAPSE_DAYS, valid_orders
 from patronage.operators.spells import SPELL_COLUMNS, join_spells, one_day_spells, with_lapses
 from patronage.rules import TABLE_RULES
@@ -31,8 +30,7 @@ def keep_spells(orders: DataFrame, folder: str, as_of: date, silent_days: int =
 
     def deliver(rows: DataFrame, version: int) -> None:
         arrived = materialize(one_day_spells(rows))
-        customers = broadcast_if_small(arrived.select("customer_id").distinct())
-        known = table.read(version - 1).join(customers, "customer_id", "left_semi").select(*SPELL_COLUMNS)
+        known = table.matching(arrived, version - 1).select(*SPELL_COLUMNS)
         table.upsert(join_spells(known.unionByName(arrived), silent_days), version)
 
     sales = valid_orders(orders, TABLE_RULES).select("customer_id", "order_date", "order_value")

@@ -12,7 +12,7 @@ from patronage.operators.activity import daily_revenue
 from patronage.operators.metrics import METRICS, customer_metrics, customer_totals, metrics_from_totals, valid_orders
 from patronage.operators.snapshots import dated_before
 from patronage.rules import FILE_RULES
-from patronage.sources.storage import is_complete, pin_arguments
+from patronage.sources.storage import is_complete, pin_arguments, pinned_arguments
 from patronage.streaming.deliveries import keep_current
 
 
@@ -43,8 +43,12 @@ def freeze_model(history: DataFrame, frozen_at: date, centres: Centres, folder:
     return SegmentModel.load(spark, path)
 
 
-def keep_segments(orders: DataFrame, model: SegmentModel, folder: str, as_of: date) -> DataFrame:
-    """Keep each customer's metrics and segment at the snapshot day current, under a model that does not move."""
+def keep_segments(orders: DataFrame, model: SegmentModel, folder: str, as_of: date | None = None) -> DataFrame:
+    """Keep each customer's metrics and segment at the snapshot day current, under a model that does not move.
+
+    By default that is the day on which the job first started, also after a restart.
+    """
+    as_of = as_of or pinned_arguments(orders.sparkSession, folder).get("as_of", date.today())
     pin_arguments(orders.sparkSession, folder, as_of=as_of)
     segments = model.assign(customer_metrics(orders, as_of, FILE_RULES))
     return keep_current(segments.select("customer_id", *METRICS, "cluster", "segment"), ["customer_id"], folder).read()

@@ -3,6 +3,8 @@
 import csv
 import io
 import re
+import statistics
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -73,6 +75,20 @@ def area_under_roc(scores, outcomes):
     return ((positives > negatives) + (positives == negatives) / 2).mean()
 
 
+def tree_matches(points, labels, depth):
+    """How many labels a greedy Gini tree gets right."""
+    counts = Counter(labels)
+    halves = [axis <= limit for axis in points.T for limit in np.unique(axis)[:-1]]
+    if not depth or not halves or len(counts) == 1:
+        return max(counts.values())
+
+    def purity(chosen):
+        return sum(count**2 for count in Counter(labels[chosen]).values()) / chosen.sum()
+
+    best = max(halves, key=lambda half: purity(half) + purity(~half))
+    return sum(tree_matches(points[side], labels[side], depth - 1) for side in (best, ~best))
+
+
 def _converted(text, pattern, convert):
     try:
         return convert(text.strip(" ")) if text and re.fullmatch(pattern, text.strip(" "), re.ASCII) else None
@@ -118,3 +134,23 @@ def file_checks(file_id, content):
     counts = [None if name in absent else count for name, count in bad.items()]
     null_ok = None if absent else all(set(REQUIRED_COLUMNS) <= set(record) for record in records)
     return file_id, ",".join(absent), len(records), null_ok, *counts, not any(counts)
+
+
+def file_findings(file_id, content):
+    header, records = _read_file(content)
+    values = [value for record in records if (value := _typed(record)[3]) is not None]
+    q1, _, q3 = statistics.quantiles(values or [0], method="inclusive")
+    found = Counter()
+    for record in records:
+        _, _, day, value, status = _typed(record)
+        found.update(("missing", name, None) for name in REQUIRED_COLUMNS if name not in record)
+        found["bad_date", "order_date", None] += "order_date" in record and day is None
+        found["negative_value", "order_value", None] += (value or 0) < 0
+        found["invalid_status", "order_status", status] += (status or "").lower() not in ALLOWED_STATUSES
+        found["outlier", "order_value", None] += value is not None and not 4 * q1 - 3 * q3 <= value <= 4 * q3 - 3 * q1
+    absent = [(file_id, "absent_column", name, None, None, None) for name in REQUIRED_COLUMNS if name not in header]
+    return absent + [
+        (file_id, *kind, rows, float(round(Decimal(100 * rows) / len(records), 2 if kind[0] == "outlier" else 1)))
+        for kind, rows in found.items()
+        if rows and kind[1] in header
+    ]

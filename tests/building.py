@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage import cli
 from patronage.sources import schemas
 
 AS_OF = date(2024, 7, 1)
@@ -71,6 +72,12 @@ def evaluate(spark, function, rows, schema: str) -> list:
     return [row[0] for row in inputs.select(function(*[inputs[name] for name in inputs.columns])).collect()]
 
 
+def run_command(spark, *argv) -> DataFrame:
+    """The result of a subcommand."""
+    args = cli.build_parser().parse_args([str(argument) for argument in argv])
+    return args.job(spark, args)
+
+
 def stop_at_call(monkeypatch, owner, name: str, call: int = 1, after: bool = False) -> None:
     """Make one call of a function fail, before or after it has done its work, as if the job had been stopped there."""
     original, calls = getattr(owner, name), []

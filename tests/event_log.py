@@ -47,6 +47,20 @@ class EventLog:
         """The rows that all tasks read from files."""
         return sum(metrics["Input Metrics"]["Records Read"] for _, metrics in self._task_metrics())
 
+    def scanned_rows_by_delivery(self) -> dict[int, int]:
+        """The rows that tasks read from files, for each batch number of a stream."""
+        batches = {
+            stage: int(job["Properties"]["streaming.sql.batchId"])
+            for job in self._read("JobStart")
+            for stage in job["Stage IDs"]
+            if "streaming.sql.batchId" in job["Properties"]
+        }
+        rows = defaultdict(int)
+        for stage, metrics in self._task_metrics():
+            if stage in batches:
+                rows[batches[stage]] += metrics["Input Metrics"]["Records Read"]
+        return rows
+
 
 def nodes(*plans: dict):
     """All nodes of the plans, top down."""

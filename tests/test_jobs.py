@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from patronage import cli
 from patronage.operators.quality import ValidationError
 from patronage.operators.scoring import score_orders
 from patronage.operators.snapshots import snapshot_scores, tier_periods
@@ -18,10 +17,11 @@ from patronage.plans.scoring import score_export
 from patronage.plans.segmentation import segment_scores
 from patronage.sources import schemas
 from patronage.sources.keyed_table import KeyedTable
-from tests.building import AS_OF, DIRTY_ORDERS, HEADER, TEXT_ORDERS, TINY_ORDERS, parsed, stop_at_call
+from tests.building import AS_OF, DIRTY_ORDERS, HEADER, TEXT_ORDERS, TINY_ORDERS, parsed, run_command, stop_at_call
 from tests.comparing import assert_rows
 
 SNAPSHOTS = [date(2024, 2, 1), date(2024, 6, 15), AS_OF]
+CHANGES = f"change_id long, {schemas.ORDERS}, is_deleted boolean"
 
 
 @pytest.fixture
@@ -34,11 +34,6 @@ def files_in(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
-def run_command(spark, *argv):
-    args = cli.build_parser().parse_args([str(argument) for argument in argv])
-    return args.job(spark, args)
-
-
 def test_cleaning_removes_only_outliers_and_strict_mode_writes_nothing(spark, tmp_path):
     source, output = tmp_path / "dirty.csv", str(tmp_path / "clean")
     source.write_text(HEADER + DIRTY_ORDERS)
@@ -100,6 +95,18 @@ def test_a_stopped_run_goes_on_at_its_unfinished_stage_on_the_same_day(spark, ex
     assert spark.read.csv(f"{folder}/validation", header=True).first().outlier_count == "1"
 
 
+def test_a_stopped_run_delivers_the_reports_of_an_unbroken_one(spark, export, tmp_path, monkeypatch):
+    unbroken, stopped = str(tmp_path / "unbroken"), str(tmp_path / "stopped")
+    run_command(spark, "run", export, unbroken, "--as-of", AS_OF, "--reports")
+    stop_at_call(monkeypatch, full_run, "tier_summary")
+    with pytest.raises(RuntimeError, match="stopped"):
+        full_run.export_to_segments(spark, export, stopped, AS_OF, reports=True)
+    finished_files = files_in(f"{stopped}/projection")
+    full_run.export_to_segments(spark, export, stopped, reports=True)
+    assert files_in(f"{stopped}/projection") == finished_files and files_in(f"{stopped}/segment_profile")
+    assert_rows(*(full_run.read_reports(spark, folder).drop("centres") for folder in (stopped, unbroken)))
+
+
 def test_text_ids_and_more_names_from_the_command_line(spark, tmp_path):
     source, folder = tmp_path / "orders.csv", tmp_path / "run"
     source.write_text(HEADER + TINY_ORDERS.rstrip().replace("\n", "\nC-"))
@@ -162,20 +169,35 @@ def test_a_refresh_recounts_only_touched_customers_and_can_be_repeated(spark, tm
         4,6,601,2024-06-21,60.00,returned,false
         5,7,,2024-07-21,60.00,completed,false
         """,
-        f"change_id long, {schemas.ORDERS}, is_deleted boolean",
+        CHANGES,
     )
     store = ScoreStore(spark, str(tmp_path))
     store.build(orders, AS_OF)
     stop_at_call(monkeypatch, KeyedTable, "upsert", after=True)
     with pytest.raises(RuntimeError, match="stopped"):
-        store.refresh(orders, changes, later)
+        store.refresh(changes, later)
     for _ in range(2):
-        store.refresh(orders, changes, later)
+        store.refresh(changes, later)
 
-    touched = store.totals.upserted(later.toordinal()).select("customer_id", "frequency")
+    touched = store.totals.upserted(store.totals.version()).select("customer_id", "frequency")
     assert_rows(touched, [(1, 3), (9, 1), (5, None), (6, None)])
     changed = parsed(spark, TINY_ORDERS.replace("1,104", "9,104")).where("customer_id not in (5, 6)")
     scores = store.scores.read()
     assert_rows(scores.drop("previous_tier"), schemas.conform(score_orders(changed, later), schemas.TIERED_METRICS))
     previous = dict(scores.select("customer_id", "previous_tier").collect())
     assert (previous[1], previous[4], previous[9]) == ("Champions", "At-Risk", None)
+
+
+def test_refreshes_on_one_day_and_later_each_equal_a_full_rescore(spark, tmp_path):
+    store, lines = ScoreStore(spark, str(tmp_path)), TINY_ORDERS
+    store.build(parsed(spark, lines), AS_OF)
+    for change_id, day in ((5, AS_OF), (6, AS_OF), (7, date(2024, 8, 1))):
+        order = f"5,90{change_id},2024-06-30,1000.00,completed"
+        lines += f"{order}\n"
+        store.refresh(parsed(spark, f"{change_id},{order},false", CHANGES), day)
+        rescored = schemas.conform(score_orders(parsed(spark, lines), day), schemas.TIERED_METRICS)
+        assert_rows(store.scores.read().drop("previous_tier"), rescored)
+
+    written = files_in(tmp_path)
+    store.refresh(parsed(spark, f"4,,905,,,,true \n 7,{order},false", CHANGES), day)
+    assert files_in(tmp_path) == written

@@ -9,9 +9,11 @@ from patronage.clustering.centres import COORDINATES
 from patronage.clustering.projection import LOADINGS
 from patronage.clustering.scaling import FEATURES
 from patronage.functions.scores import TIER_NAMES
+from patronage.operators.forecast import forecast_value
 from patronage.operators.metrics import METRICS
 from patronage.operators.scoring import SCORES
-from patronage.queries import inputs, models, reports, scores, segments
+from patronage.operators.snapshots import dated_before
+from patronage.queries import customers, inputs, models, reports, scores, segments
 from patronage.queries import shared_sql as sql
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, assert_scalable_plans, connect
@@ -213,3 +215,47 @@ def test_dashboard_measures(spark, awkward_dir):
     slices = measures.toPandas().groupby("slice_by")
     assert set(slices.get_group("segment")["slice"]) == set(TIER_NAMES)
     assert len(slices[["customers", "orders", "revenue"]].sum().drop_duplicates()) == 1
+
+
+def test_rules_divide_the_members_as_well_as_a_greedy_tree(spark, awkward_dir, members):
+    rules = segments.segment_rules(spark, awkward_dir).collect()
+    points, names = matrix(members, METRICS), members.segment.to_numpy()
+    times_covered = 0
+    for rule in rules:
+        above, up_to = np.array(rule[1:7], float).reshape(3, 2).T
+        covered = ~((points <= above) | (points > up_to)).any(axis=1)
+        assert (covered.sum(), Counter(names[covered])[rule.segment]) == (rule.customers, rule.matching)
+        times_covered += covered
+    assert len(rules) <= 16 and (times_covered == 1).all()
+    assert sum(rule.matching for rule in rules) >= brute_force.tree_matches(points, names, 4) - 0.01 * len(names)
+
+
+def test_the_forecast_beats_last_year_and_cannot_see_ahead(spark, data_dir):
+    forecast = by_customer(customers.customer_value_forecast(spark, data_dir))
+    earlier = inputs.shop_sales(spark, data_dir).where(dated_before(inputs.YEAR_BEFORE))
+    blind = by_customer(forecast_value(earlier, inputs.YEAR_BEFORE))
+    assert blind.expected_revenue.tolist() == pytest.approx(forecast.expected_revenue.tolist())
+
+    last_year = f"""
+        SELECT customer_id, count(*) AS orders, sum(order_value) AS revenue
+        FROM {sql.ATTRIBUTED_SALES} WHERE DATE '{inputs.YEAR_BEFORE}' - day BETWEEN 1 AND 365 GROUP BY ALL
+    """
+    both = forecast.merge(fetch(data_dir, last_year), how="left").astype(float).fillna(0)
+    both = both[both.orders <= 0.05 * both.orders.sum()]
+    orders, revenue = both.actual_orders, both.actual_revenue
+    assert ((both.expected_orders - orders) ** 2).mean() <= 0.85 * ((both.orders - orders) ** 2).mean()
+    assert (both.expected_revenue - revenue).abs().mean() < (both.revenue - revenue).abs().mean()
+    assert both.expected_orders.sum() == pytest.approx(orders.sum(), rel=0.2)
+    assert both.expected_revenue.sum() == pytest.approx(revenue.sum(), rel=0.3)
+
+
+def test_the_reports_of_a_full_run(spark, awkward_dir):
+    delivered = models.full_run_reports(spark, awkward_dir)
+    tiers = delivered.where("report = 'tier_summary'").selectExpr("item AS rfm_tier", *delivered.columns[2:6])
+    assert_matches_sql(tiers, scores.EXPORT_TIER_SUMMARY_SQL, awkward_dir)
+    scored = fetch(awkward_dir, scores.SCORE_FILE_SQL)
+    points, rows = brute_force.z_scores(matrix(scored, METRICS)), delivered.collect()
+    sweep = {row.item: row for row in rows if row.report == "sweep"}
+    assert {item: len(row.centres) for item, row in sweep.items()} == {str(k): k for k in range(2, 11)}
+    assert sweep["5"].inertia == pytest.approx(brute_force.inertia(points, np.array(sweep["5"].centres)))
+    assert sorted(int(row.item) for row in rows if row.segment and row.pc1 is not None) == sorted(scored.customer_id)

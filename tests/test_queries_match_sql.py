@@ -65,6 +65,7 @@ STATEMENTS = {
     segments.segment_profile: segments.SEGMENT_PROFILE_SQL,
     segments.tier_segment_crosstab: segments.TIER_SEGMENT_CROSSTAB_SQL,
     segments.segment_migration: segments.SEGMENT_MIGRATION_SQL,
+    segments.feature_drift: segments.METRIC_DRIFT_SQL,
     streams.validate_on_ingest: streams.CYCLE_REPORTS_SQL,
     streams.stream_clean_and_rescore: streams.CYCLE_CLEANED_SCORES_SQL,
     streams.stream_customer_metrics: streams.LIVE_METRICS_SQL,

@@ -6,9 +6,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from patronage.queries import inputs, streams
-from patronage.sources import schemas
+from patronage.sources import keyed_table, schemas
 from patronage.sources.keyed_table import KeyedTable
 from patronage.streaming import alerts, changes, ingest, spells, totals
 from patronage.streaming.deliveries import for_each_delivery, read_stream
@@ -108,6 +109,38 @@ def test_rescoring_after_each_delivery(in_pieces, awkward_dir):
     assert_matches_sql(result, streams.CYCLE_CLEANED_SCORES_SQL, awkward_dir)
 
 
+JOBS = {
+    "validation": (schemas.EXPORTED_ORDERS, ingest.validate_cycles),
+    "live totals": (schemas.ORDER_CHANGES, changes.keep_live_totals),
+    "spells": (schemas.ORDERS, lambda *args: spells.keep_spells(*args, AS_OF)),
+    "merge": (
+        schemas.ORDER_CHANGES,
+        lambda feed, folder: changes.merge_changes(made_up(feed.sparkSession, 0, 1, schemas.LOADED_ORDERS), feed, folder),
+    ),
+}
+
+
+def made_up(spark, delivery, size, schema):
+    """Made-up orders of new customers, in a cycle of their own."""
+    ids = dict.fromkeys(("change_id", "customer_id", "order_id", "order_value"), F.col("id") + 10_000 * delivery)
+    days = dict.fromkeys(("order_date", "loaded_at", "changed_at", "arrived_at"), F.lit(AS_OF))
+    texts = dict.fromkeys(("order_status", "channel", "note"), F.lit("shipped"))
+    others = {"batch_id": F.lit(delivery), "is_deleted": F.lit(False)}
+    return schemas.conform(spark.range(size, numPartitions=1).withColumns(ids | days | texts | others), schema)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_delivery_reads_little_of_a_long_history(spark, tmp_path, monkeypatch, configure, events, name):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(keyed_table, "PART_ROWS", 100)
+    (schema, job), source = JOBS[name], str(tmp_path / "source")
+    for delivery, size in enumerate([3_000] + [1] * 9, start=1):
+        made_up(spark, delivery, size, schema).write.mode("append").parquet(source)
+    job(read_stream(spark, source, schema, files_per_delivery=1), str(tmp_path / "job"))
+    scanned = events.scanned_rows_by_delivery()
+    assert len(scanned) == 10 and max(scanned[batch] for batch in range(1, 10)) < 500
+
+
 def test_a_job_without_its_progress_refuses_to_go_on(spark, awkward_dir, tmp_path):
     stream = read_stream(spark, f"{awkward_dir}/shop_orders.parquet", schemas.LOADED_ORDERS)
     for_each_delivery(stream, str(tmp_path / "job"), lambda rows, version: None)

@@ -40,10 +40,20 @@ def orders_of(contents):
     return [order for file in contents for order in brute_force.file_orders(*file)]
 
 
+def findings_of(contents):
+    return [finding for file in contents for finding in brute_force.file_findings(*file)]
+
+
 def test_odd_files(spark, either_size):
     contents = list(enumerate(CONTENTS))
     assert_rows(uploads.uploaded_orders(files_of(spark, contents)), orders_of(contents))
     assert_rows(uploads.file_checks(files_of(spark, contents)), [brute_force.file_checks(*file) for file in contents])
+    assert_rows(uploads.file_findings(files_of(spark, contents)), findings_of(contents))
+
+
+def test_findings_in_the_branch_shops_files(spark, data_dir):
+    files = pq.read_table(f"{data_dir}/order_files.parquet").to_pydict()
+    assert_rows(loading.order_file_findings(spark, data_dir), findings_of(zip(files["file_id"], files["content"])))
 
 
 def test_the_branch_shops_files(spark, data_dir, events):
