@@ -75,6 +75,8 @@ def document_key() -> Column:
 
 def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add ``columns`` of the row in ``results`` whose ``key`` is the document's. It is null where there is none."""
-    holder = spare_name(docs, "result")
-    joined = docs.join(results.select(F.struct("*").alias(holder)), document_key() == F.col(holder).key, "left")
-    return joined.withColumns(columns(F.col(holder))).drop(holder)
+    key, holder = spare_name(docs, "key"), spare_name(docs, "result")
+    # With the key as a column of its own, the text is shuffled only if somebody goes on to read it.
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(results.select(F.struct("*").alias(holder)), F.col(key) == F.col(holder).key, "left")
+    return joined.withColumns(columns(F.col(holder))).drop(key, holder)

@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from patronage.llm.arrays import Words, expand, folding, hash_shingles, hash_words, slices
 from patronage.llm.columns import document_key, or_empty, with_results
 from patronage.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
+from patronage.operators.lookup import broadcast_if_few
+from patronage.sources.storage import materialize_counted
 
 WINDOW_SIZES = np.array([step << power for power in range(12) for step in (2, 3) if step << power <= MAX_WINDOW])
 
@@ -135,13 +137,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / settings.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
-    leaks = reduce(DataFrame.union, (_scan(texts, items.where(block == number), settings) for number in range(blocks)))
+    scans = (_scan(texts, items.where(block == number), settings) for number in range(blocks))
+    leaks, count = materialize_counted(reduce(DataFrame.union, scans))
     by_document = leaks.groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
     return with_results(
         docs,
-        by_document,
+        broadcast_if_few(by_document, count),
         lambda found: {
             "contaminated": found.isNotNull(),
             "item_ids": F.coalesce(found.item_ids, F.array()),
