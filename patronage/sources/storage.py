@@ -7,7 +7,8 @@ import posixpath
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_folder(spark), "patronage", f"{job}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a folder that no other run uses, and remove it with its contents when the block ends."""
+    folder = new_run_folder(spark, job)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
