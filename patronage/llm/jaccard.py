@@ -23,7 +23,7 @@ from patronage.llm.arrays import folding, hash_shingles, hash_words, slices
 from patronage.llm.columns import or_empty
 from patronage.llm.components import connected_components
 from patronage.llm.signature_tree import Groups, similar_sets
-from patronage.llm.staging import staged
+from patronage.llm.staging import Stage, staging
 from patronage.sources.storage import materialize
 
 _FOLD = folding(string.whitespace)
@@ -170,17 +170,17 @@ def _merge_blocks(members: DataFrame) -> DataFrame:
     return moved.select(F.least("block", "lowest").alias("block"), "doc_id", "load").distinct()
 
 
-def _members(docs: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, DataFrame]:
+def _members(docs: DataFrame, settings: JaccardSettings, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """Each document's ``n_shingles``; and each block's documents, with their ``load`` and the block's ``tiles``."""
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    census = staged(_census(docs, settings), "shingle-census")
+    census = stage(_census(docs, settings), "shingle-census")
     sizes = census.where(F.col("shingle").isNull()).select("doc_id", F.col("count").alias("n_shingles"))
     named = docs.where(F.col("doc_id").isNotNull())
-    posted = staged(_first_shingles(named, census, settings), "first-shingles")
-    members = staged(_merge_blocks(staged(_memberships(posted, sizes, settings), "memberships")), "block-members")
+    posted = stage(_first_shingles(named, census, settings), "first-shingles")
+    members = stage(_merge_blocks(stage(_memberships(posted, sizes, settings), "memberships")), "block-members")
     blocks = members.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles"), F.count("*").alias("documents"))
     in_company = members.join(materialize(blocks.where(F.col("documents") > 1).drop("documents")), "block")
-    return sizes, staged(named.join(in_company.hint("shuffle_hash"), "doc_id"), "block-texts")
+    return sizes, stage(named.join(in_company.hint("shuffle_hash"), "doc_id"), "block-texts")
 
 
 def _dealt(piles: Column | int, deal: int) -> Column:
@@ -245,7 +245,7 @@ def _join_tiles(tiles: DataFrame, settings: JaccardSettings, groups_only: bool)
             yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
     together = tiles.repartition("tile").sortWithinPartitions("tile")
-    return staged(together.mapInArrow(join, "high long, low long, similarity double"), "links")
+    return together.mapInArrow(join, "high long, low long, similarity double")
 
 
 def _relabelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -263,12 +263,13 @@ def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSe
     null. Rows that share an id each keep their row and their links, and are in one component. Other columns are
     ignored. No rows give no rows.
     """
-    sizes, members = _members(docs, settings)
-    first = connected_components(_join_tiles(_first_visit(members), settings, groups_only=True))
-    divided = _relabelled(members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id")), first)
-    second = connected_components(_join_tiles(_second_visit(divided), settings, groups_only=True))
-    labelled = _relabelled(_relabelled(sizes.withColumn("label", F.col("doc_id")), first), second)
-    return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
+    with staging(docs.sparkSession, "near-duplicates") as stage:
+        sizes, members = _members(docs, settings, stage)
+        first = connected_components(_join_tiles(_first_visit(members), settings, groups_only=True))
+        divided = _relabelled(members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id")), first)
+        second = connected_components(_join_tiles(_second_visit(divided), settings, groups_only=True))
+        labelled = _relabelled(_relabelled(sizes.withColumn("label", F.col("doc_id")), first), second)
+        return materialize(labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id")))
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -277,11 +278,12 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
     Odd rows are treated as in :func:`near_duplicate_groups`. Unlike its result, this one grows with the square of a
     group of copies, so pass one document for each distinct text.
     """
-    _, members = _members(docs, settings)
-    whole = _first_visit(members.where(F.col("tiles") == 1))
-    divided = _second_visit(members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id")))
-    links = _join_tiles(whole.union(divided), settings, groups_only=False)
-    return links.groupBy("high", "low").max("similarity").toDF("doc_id", "other_id", "similarity")
+    with staging(docs.sparkSession, "similar-pairs") as stage:
+        _, members = _members(docs, settings, stage)
+        whole = _first_visit(members.where(F.col("tiles") == 1))
+        divided = _second_visit(members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id")))
+        links = _join_tiles(whole.union(divided), settings, groups_only=False)
+        return materialize(links.groupBy("high", "low").max("similarity").toDF("doc_id", "other_id", "similarity"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:

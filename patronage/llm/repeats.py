@@ -30,7 +30,8 @@ from patronage.llm.arrays import GOLDEN, as_bytes, eight_bytes, expand, slices
 from patronage.llm.columns import document_key, let, or_empty, record, running, with_results
 from patronage.llm.induced_sort import MAX_COMMON, falling_suffixes
 from patronage.llm.spill import DiskArrayBuilder, disk_array
-from patronage.llm.staging import staged
+from patronage.llm.staging import Stage, staging
+from patronage.sources.storage import materialize
 
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 17) - 1)
@@ -229,20 +230,20 @@ def _sort_shards(excerpts: DataFrame, shards: int, settings: RepeatSettings) ->
     return dealt.mapInArrow(sort, _with_key(excerpts, "start int, end int"))
 
 
-def _repeats_in_crowds(crowded: DataFrame, places: int, settings: RepeatSettings) -> DataFrame:
+def _repeats_in_crowds(crowded: DataFrame, places: int, settings: RepeatSettings, stage: Stage) -> DataFrame:
     """The repeats among pieces that are too many for a shard. Two copies of a piece repeat all that any number does."""
     digest = F.unhex(F.sha2("data", 256))
     twice_at_most = F.explode(F.array_repeat("data", F.least("count", F.lit(2)).cast("int")))
     distinct = crowded.groupBy("data").count().select(digest.alias("key"), twice_at_most.alias("data"))
-    inside = _repeated_spans(staged(distinct, "crowded-pieces"), places, settings).toDF("digest", "first", "stop")
+    inside = _repeated_spans(stage(distinct, "crowds"), places, settings, stage).toDF("digest", "first", "stop")
     placed = crowded.select("key", "start", digest.alias("digest")).join(inside, "digest")
     span = (F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
     return placed.select("key", *span).toDF("key", "start", "end")
 
 
-def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings) -> DataFrame:
+def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings, stage: Stage) -> DataFrame:
     """Spans of ``key``, ``start`` and ``end`` that together cover the repeated windows of each ``data``."""
-    pieces = staged(_pieces(texts, places, settings.min_bytes), "pieces")
+    pieces = stage(_pieces(texts, places, settings.min_bytes), "pieces")
     echoes, pieces = pieces.where(F.col("anchor") == _ECHO), pieces.where(F.col("anchor") != _ECHO)
     # Anchors that lie close together in one text get one home, so that a long copy stays in few shards.
     anchors = pieces.groupBy("anchor").agg(
@@ -250,7 +251,7 @@ def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings) ->
         F.sum(F.col("end") - F.col("start")).alias("bytes"),
         F.min(F.hash("key", F.shiftright("start", 13))).alias("home"),
     )
-    shared = staged(anchors.where(F.col("times") > 1).drop("times"), "shared-anchors")
+    shared = stage(anchors.where(F.col("times") > 1).drop("times"), "shared-anchors")
     fits = F.col("bytes") <= settings.crowded_bytes
     sharded_bytes, crowds = shared.agg(F.sum(F.when(fits, F.col("bytes"))), F.count_if(~fits)).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -258,15 +259,15 @@ def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings) ->
     routed = pieces.join(shared.select("anchor", F.when(fits, F.pmod(F.hash("home"), shards)).alias("shard")), "anchor")
 
     is_crowded = F.col("shard").isNull()
-    excerpts = staged(_excerpts(texts, routed if places > 1 else routed.where(~is_crowded)), "excerpts")
-    spans = staged(_sort_shards(excerpts.where(~is_crowded), shards, settings), "repeats")
+    excerpts = stage(_excerpts(texts, routed if places > 1 else routed.where(~is_crowded)), "excerpts")
+    spans = stage(_sort_shards(excerpts.where(~is_crowded), shards, settings), "repeats")
     spans = spans.union(echoes.select(*spans.columns))
     if not crowds:
         return spans
     if places == 1:
         # The anchor is now the whole window, and it occurs many times.
         return spans.union(routed.where(is_crowded).select(*spans.columns))
-    return spans.union(_repeats_in_crowds(excerpts.where(is_crowded), max(places // _NARROWING, 1), settings))
+    return spans.union(_repeats_in_crowds(excerpts.where(is_crowded), max(places // _NARROWING, 1), settings, stage))
 
 
 def _maximal(spans: Column) -> Column:
@@ -303,10 +304,12 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     data = or_empty("text").cast("binary")
     long_enough = docs.where(F.octet_length("text") >= settings.min_bytes)
     texts = long_enough.select(document_key().alias("key"), data.alias("data"))
-    spans = _repeated_spans(texts, settings.min_bytes - max(settings.min_bytes // 4, 8) + 1, settings)
-    by_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    removed = staged(by_text.select("key", _maximal(F.col("spans")).alias("spans")), "removed-spans")
-    # A hash join spares the texts a sort, and the size of a compressed table is no ground for broadcasting it.
+    anchor_bytes = max(settings.min_bytes // 4, 8)
+    with staging(docs.sparkSession, "repeats") as stage:
+        spans = _repeated_spans(texts, settings.min_bytes - anchor_bytes + 1, settings, stage)
+        by_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        removed = materialize(by_text.select("key", _maximal(F.col("spans")).alias("spans")))
+    # A hash join spares the texts a sort, and a size estimated from compressed files is no ground for a broadcast.
     marked = with_results(
         docs, removed.hint("shuffle_hash"), lambda found: {"removed_spans": F.coalesce(found.spans, F.array())}
     )

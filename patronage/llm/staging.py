@@ -1,20 +1,27 @@
-"""Keeping a large intermediate result in the shared folder, where it outlives any executor."""
+"""Keeping large intermediate results in the shared folder, where they outlive any executor."""
 
-from pyspark.sql import DataFrame
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from patronage.sources.storage import new_run_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from patronage.sources.storage import passing_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Stores rows under a descriptive name and returns them as read back.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
-def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet table in the shared folder and return that.
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return that.
 
     It takes a fraction of a checkpoint's space and can be read by column. The shuffle files that led to it are given
-    up as soon as it is whole, so a job of several such steps needs the disk of its largest step, not of all.
+    up as soon as it is whole, so a job of several such steps needs the shuffle space of its largest, not of all.
     """
     spark = rows.sparkSession
-    folder = new_run_folder(spark, name)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -22,3 +29,10 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging(spark: SparkSession, job: str) -> Iterator[Stage]:
+    """A way to store tables that last until the block ends. A result that is needed longer must not depend on them."""
+    with passing_folder(spark, job) as folder:
+        yield lambda rows, name: write_table(rows, posixpath.join(folder, f"{name}-{uuid.uuid4().hex[:8]}"))
