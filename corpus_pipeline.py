@@ -14,7 +14,8 @@ from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.mixing import cyclic_weights, mix_sources
 from patronage.llm.quality import clean_lines
 from patronage.llm.queries import SOURCE_WEIGHT_CYCLE
-from patronage.llm.staging import staged
+from patronage.llm.staging import staging, write_table
+from patronage.sources.storage import new_run_folder
 from patronage.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -63,7 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with staging(spark, "corpus-stages") as stage:
+        for name, function in filters:
+            docs = stage(function(spark, docs, sf_dir), name)
+        return write_table(last(spark, docs, sf_dir), new_run_folder(spark, "corpus"))
