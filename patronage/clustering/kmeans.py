@@ -33,6 +33,9 @@ SEED = 42
 # Bounds the centres that are held and shipped at one time when every group has a model of its own.
 GROUPS_PER_FIT = 1_000
 
+# More totals of single tasks than this are added up on the cluster. For fewer, that shuffle would be most of a pass.
+MAX_PARTIAL_TOTALS = 20_000
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -87,7 +90,7 @@ def _cached_points(customers: DataFrame, features: Sequence[str], group: Column
 
 
 def _cluster_totals(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:
-    """Per ``fit`` and ``centre``: the number of nearest points, their summed squared distance and their sums.
+    """Per task, ``fit`` and ``centre``: the number of nearest points, their summed squared distance and their sums.
 
     With many fits at once, NumPy on Arrow batches is several times as fast as column expressions.
     """
@@ -106,14 +109,17 @@ def _cluster_totals(points: DataFrame, fits: Sequence[Fit], features: Sequence[s
             yield pa.record_batch([*labels.T, *np.vstack(list(sums.values())).T], names=["fit", "centre", *totals])
 
     schema = "fit long, centre long, " + ", ".join(f"`{name}` double" for name in totals)
-    return points.mapInArrow(total_partition, schema).groupBy("fit", "centre").sum(*totals)
+    return points.mapInArrow(total_partition, schema)
 
 
 def _measure(points: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> None:
     """Set the sizes, means and costs of all ``fits`` from one pass over the points."""
     totals = [np.zeros((len(fit.points), 2 + len(features))) for fit in fits]
-    for number, centre, *row in _cluster_totals(points, fits, features).collect():
-        totals[number][centre] = row
+    partial = _cluster_totals(points, fits, features)
+    if points.rdd.getNumPartitions() * sum(map(len, totals)) > MAX_PARTIAL_TOTALS:
+        partial = partial.groupBy("fit", "centre").sum("size", "cost", *features)
+    for number, centre, *row in partial.collect():
+        totals[number][centre] += row
     for fit, table in zip(fits, totals):
         fit.sizes, fit.costs = table[:, 0].astype(np.int64), table[:, 1]
         fit.means = np.divide(table[:, 2:], table[:, :1], out=fit.points.copy(), where=table[:, :1] > 0)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from patronage.clustering import kmeans
 from patronage.operators import gaps, lookup, ordering, skew, uploads
 from patronage.session import build_session
 from tests.awkward_tables import write_awkward_tables
@@ -83,6 +84,7 @@ def as_if_large(monkeypatch, configure):
     """Make small inputs take the routes of large ones: nothing is small enough to broadcast or to keep in a task."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(kmeans, "MAX_PARTIAL_TOTALS", 0)
     monkeypatch.setattr(skew, "LARGE_ACCOUNT_ORDERS", 20)
     monkeypatch.setattr(gaps, "COPIES_PER_PIECE", 3)
     monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 100)

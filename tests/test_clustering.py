@@ -49,7 +49,7 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     assert_rows(standardize(customers).select(*FEATURES), [(z * 1.5**0.5, 0.0, 0.0) for z in (-1, 0, 1)])
 
 
-def test_separate_groups_are_recovered_and_named_by_spend(five_groups):
+def test_separate_groups_are_recovered_and_named_by_spend(five_groups, either_size):
     segments = kmeans.segment(standardize(five_groups))
     assert_rows(segments.select("customer_id", "segment"), [(number, TIER_NAMES[number // 4]) for number in range(20)])
     assert [row.revenue_pct for row in segment_profile(segments).collect()] == [52.4, 31.4, 9.4, 6.3, 0.5]
