@@ -1,17 +1,16 @@
-"""Counts and digests of the operators' outputs, by which two runs or two corpora are compared without their texts."""
+"""Digests of formatted conversations, which show that no turn was lost or forged and that the mask is right."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronage.llm.chat_markup import parse, unescape
-from patronage.llm.spans import listing, redact
 
 _CHAT_COLUMNS = """
     n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
@@ -20,21 +19,6 @@ _CHAT_COLUMNS = """
 _ROWS_PER_BATCH = 4096
 
 
-def span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """Count and digest each document's ``base_spans``, list all its ``spans``, and redact them from its text."""
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
-
-    return scanned.select(
-        "doc_id",
-        *map(count, base_kinds),
-        F.sha2(listing(scanned["base_spans"]), 256).alias("base_sha256"),
-        listing(scanned["spans"]).alias("spans"),
-        redact(scanned["text"], scanned["spans"]).alias("redacted_text"),
-    )
-
-
 def _read_back(sequences: Iterable[dict]) -> tuple[int, str, int, str, int, bool]:
     said, learned = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import folding, hash_shingles, hash_words, slices
-from patronage.llm.columns import or_empty
+from patronage.llm.columns import WORD, or_empty
 from patronage.llm.components import connected_components
 from patronage.llm.signature_tree import Groups, similar_sets
 from patronage.llm.staging import Stage, staging
@@ -272,18 +272,44 @@ def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSe
         return materialize(labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id")))
 
 
-def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Every link as ``doc_id``, the lower ``other_id`` and their ``similarity``.
+@dataclass(frozen=True)
+class JaccardJoin:
+    """All links of a corpus. Equal texts are represented by their lowest id, and not expanded into pairs.
+
+    Attributes:
+        pairs: The ``doc_id``, the lower ``other_id`` and the ``similarity`` of each two linked representatives.
+        membership: The ``doc_id`` and the ``representative_id`` of each document with an id and words.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The ``doc_id`` and ``n_links`` of each member: its own copies, and all copies of the texts linked to it."""
+        copies = materialize(self.membership.groupBy(F.col("representative_id").alias("other_id")).count())
+        reversed_pairs, own = self.pairs.select("other_id", "doc_id"), copies.select("other_id", "other_id")
+        reached = self.pairs.select("doc_id", "other_id").union(reversed_pairs).union(own).join(copies, "other_id")
+        links = reached.groupBy(F.col("doc_id").alias("representative_id")).agg((F.sum("count") - 1).alias("n_links"))
+        return self.membership.join(materialize(links), "representative_id").select("doc_id", "n_links")
+
+
+def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> JaccardJoin:
+    """Every link between different texts. Odd rows are treated as in :func:`near_duplicate_groups`.
 
-    Odd rows are treated as in :func:`near_duplicate_groups`. Unlike its result, this one grows with the square of a
-    group of copies, so pass one document for each distinct text.
+    A group of near copies has as many links as pairs. Where only the groups matter, that function is far cheaper.
     """
-    with staging(docs.sparkSession, "similar-pairs") as stage:
-        _, members = _members(docs, settings, stage)
+    worded = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD))
+    digested = worded.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    with staging(docs.sparkSession, "jaccard-join") as stage:
+        digests = stage(digested.drop("text"), "digests")
+        firsts = stage(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "representatives")
+        membership = digests.join(firsts.withColumnRenamed("doc_id", "representative_id"), "digest").drop("digest")
+        _, members = _members(stage(digested.join(firsts, firsts.columns, "left_semi"), "texts"), settings, stage)
         whole = _first_visit(members.where(F.col("tiles") == 1))
         divided = _second_visit(members.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id")))
         links = _join_tiles(whole.union(divided), settings, groups_only=False)
-        return materialize(links.groupBy("high", "low").max("similarity").toDF("doc_id", "other_id", "similarity"))
+        pairs = links.groupBy("high", "low").max("similarity").toDF("doc_id", "other_id", "similarity")
+        return JaccardJoin(materialize(pairs), materialize(membership))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:

@@ -10,8 +10,8 @@ from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.mixing import cyclic_weights, plan_mix
 from patronage.llm.quality import clean_lines
 from patronage.llm.repeats import remove_repeats
-from patronage.llm.reports import span_report
 from patronage.llm.secret_scan import PATTERN_KINDS, find_secrets
+from patronage.llm.spans import span_report
 from patronage.sources.tables import read_table
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from patronage.llm.chat import format_conversations, locate_turns
 from patronage.llm.chat_markup import TURN_END, TURN_START, parse, render, unescape
-from patronage.llm.reports import chat_report
+from patronage.llm.chat_report import chat_report
 from tests.comparing import assert_rows
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import documents, prose, table_rows, with_clashing
@@ -30,7 +30,7 @@ def test_a_template_that_rewrites_history_is_detected_and_still_masked(spark):
         shown = [*((role, text.rpartition("</think>")[2]) for role, text in earlier), last]
         return "".join(f"[{role}] {text.strip()};" for role, text in shown if role != "tool")
 
-    said = [("user", " 2+2? "), ("assistant", "<think>add</think>4"), ("tool", "ok"), ("assistant", "<think>hm</think>5")]
+    said = zip(("user", "assistant", "tool", "assistant"), (" 2+2? ", "<think>so</think>4", "ok", "<think>hm</think>5"))
     rows = [(1, at, *turn) for at, turn in enumerate(said)] + [(2, 0, "user", "hi"), (2, 1, "assistant", "hello")]
     found = [
         (row.conv_id, row.rewrites_history, [row.formatted[start:end] for start, end in row.loss_spans])

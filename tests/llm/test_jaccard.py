@@ -1,6 +1,7 @@
 """The Jaccard join and its components, against brute force. All texts here are made up."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from patronage.llm import queries
 from patronage.llm.components import connected_components
-from patronage.llm.jaccard import JaccardSettings, near_duplicate_groups, similar_pairs
+from patronage.llm.jaccard import JaccardSettings, jaccard_join, near_duplicate_groups
 from patronage.llm.signature_tree import Groups, similar_sets
 from tests.comparing import assert_rows, assert_scalable_plans
 from tests.llm import brute_force
@@ -49,7 +50,11 @@ def borderline_rows():
 def test_links_between_tiles_are_all_found(spark):
     rows = borderline_rows()
     wanted = [(*pair, similarity) for pair, similarity in brute_force.jaccard_links(rows).items()]
-    assert_rows(similar_pairs(documents(spark, rows), SMALL_TILES), wanted)
+    rows += [(1000 + number, rows[number % 4][1]) for number in range(10)]
+    joined = jaccard_join(documents(spark, [*rows, (None, rows[0][1]), (2000, None), (2001, None)]), SMALL_TILES)
+    assert_rows(joined.pairs, wanted)
+    links = Counter(doc_id for pair in brute_force.jaccard_links(rows) for doc_id in pair)
+    assert_rows(joined.link_counts(), [(doc_id, links[doc_id]) for doc_id, _ in rows])
     assert_rows(near_duplicate_groups(documents(spark, rows), SMALL_TILES), brute_force.near_duplicate_groups(rows))
 
 

@@ -28,7 +28,7 @@ def assert_on_target(plan):
 
 
 def test_odd_rows(spark):
-    sources = ["a", "B", "", None, "😀", "￿", "big"]
+    sources = ["a", "B", "", None, "😀", "\uffff", "big"]
     rows = [(number, prose(number, 1 + number % 40), sources[number % 7]) for number in range(300)]
     rows += [(1, None, "a"), (2, "", "wordless"), (None, "no id", None), (3, prose(0, 100_000), "big")] * 2
     docs = with_clashing(documents(spark, rows, SCHEMA), "key", "range", "Size", "offset", "document")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm import boosting
 from patronage.llm.personal_data import STRICT_KINDS, find_personal_data, fit_span_model
-from patronage.llm.reports import span_report
+from patronage.llm.spans import span_report
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_native, documents, prose, table_rows, with_clashing

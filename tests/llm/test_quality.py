@@ -15,7 +15,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def test_counts_match_brute_force_on_odd_rows(spark):
     draw = random.Random(0)
-    parts = ["a ", "b ", "a a a a ", "😀", "<#>", "\n", "\n\n", "\r", "\x0b", " ", " "]
+    parts = ["a ", "b ", "a a a a ", "😀", "<#>", "\n", "\n\n", "\r", "\x0b", "\u00a0", "\u2028"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(300)]
     texts += [None, "", " \n ", "x " * 8, "x " * 9, prose(0, 100_000) + " tail " + prose(0, 50), "y\n" * 50_000] * 2
     docs = with_clashing(documents(spark, [(None, text) for text in texts]), "kept", "N_WORDS", "fields")

@@ -6,8 +6,8 @@ import string
 import uuid
 
 from patronage.llm import queries
-from patronage.llm.reports import span_report
 from patronage.llm.secret_scan import PATTERN_KINDS, find_secrets
+from patronage.llm.spans import span_report
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, table_rows, with_clashing
