@@ -88,11 +88,11 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
         rows = read_csv(spark, posixpath.join(folder, name), columns)
         return rows.withColumnRenamed(rows.columns[0], "item")
 
-    tier_columns = "rfm_tier string, customers bigint, avg_monetary double, total_revenue double, pct double"
+    tiers = "rfm_tier string, customers bigint, avg_monetary double, total_revenue double, pct double, position int"
     centres = read("k_sweep_centres", "k string, centres string")
     sweep = read("k_sweep", "k string, inertia double, silhouette double").join(centres, "item")
     reports = {
-        "tier_summary": read("tier_summary", tier_columns),
+        "tier_summary": read("tier_summary", tiers),
         "sweep": sweep.withColumn("centres", F.from_json("centres", "array<array<double>>")),
         "projection": read("projection", "customer_id string, segment string, pc1 double, pc2 double"),
     }

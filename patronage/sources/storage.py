@@ -3,8 +3,10 @@
 Everything goes through Hadoop's file system API, so paths may be on HDFS, an object store or a mounted disk.
 """
 
+import atexit
 import posixpath
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
+    temporary = tempfile.mkdtemp(prefix="patronage-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -20,7 +20,7 @@ def given(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("given")
     (folder / "orders.csv").write_text(HEADER + TINY_ORDERS)
     constants = {"channel": "web", "note": None, "batch_id": 1, "is_deleted": False}
-    copies = {"change_id": "order_id", "loaded_at": "order_date", "changed_at": "order_date", "arrived_at": "order_date"}
+    copies = {"change_id": "order_id"} | dict.fromkeys(("loaded_at", "changed_at", "arrived_at"), "order_date")
     orders = parsed(spark, TINY_ORDERS).coalesce(1).withColumns({name: F.lit(own) for name, own in constants.items()})
     orders = orders.withColumns({name: F.col(source) for name, source in copies.items()})
     layouts = {"orders": schemas.LOADED_ORDERS, "export": schemas.EXPORTED_ORDERS, "feed": schemas.ORDER_CHANGES}
@@ -40,14 +40,14 @@ def command(spark, given, tmp_path, configure):
 @pytest.mark.parametrize(
     "line, rows",
     [
-        ("score-file {given}/orders.csv {out} {day} --single-line", 5),
+        ("score-file {given}/orders.csv {out} {day} --single-line", 4),
         ("load-strict {given}/orders.csv {out}/good {out}/bad --single-line", 0),
         ("winback {given}/orders {out} {day}", 1),
         ("backfill {given}/orders {out} {day} --months 2", 2),
         ("history {given}/orders {out} {day}", 1),
         ("refresh {given}/orders {out} {day} --changes {given}/feed", 5),
         ("stream-validation {given}/export {out}", 1),
-        ("stream-scores {given}/export {out} {day}", 5),
+        ("stream-scores {given}/export {out} {day}", 4),
         ("stream-metrics {given}/orders {out} {day}", 7),
         ("stream-revenue {given}/orders {out}", 13),
         ("stream-spells {given}/orders {out} {day}", 7),

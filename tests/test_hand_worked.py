@@ -28,7 +28,8 @@ def test_trailing_year(spark):
 
 
 def test_cohorts(spark):
-    lines = "1,1,2024-01-31,10,x \n 2,2,2024-01-01,20,x \n 1,3,2024-03-01,5,x \n 1,4,2024-03-09,6,x \n 3,5,2024-03-02,,x"
+    lines = "1,1,2024-01-31,10,x \n 2,2,2024-01-01,20,x \n 1,3,2024-03-01,5,x \n 1,4,2024-03-09,6,x"
+    lines += "\n3,5,2024-03-02,,x"
     january, march = date(2024, 1, 1), date(2024, 3, 1)
     wanted = [(january, 0, 2, 2, 30, 100.0), (january, 2, 2, 1, 11, 50.0), (march, 0, 1, 1, 0, 100.0)]
     assert_rows(activity.cohort_retention(parsed(spark, lines)), wanted)
@@ -38,8 +39,9 @@ def test_the_cube_counts_a_buyer_once_in_each_subtotal(spark):
     lines = "1,1,2024-01-05,10,x,web \n 1,2,2024-02-05,20,x,web \n 2,3,2024-01-09,40,x, \n ,4,2024-01-09,80,x,web"
     tiers = frame(spark, [(1, "A"), (2, "B"), (None, "B")], "customer_id long, rfm_tier string")
     cube = summaries.revenue_cube(parsed(spark, lines, f"{schemas.ORDERS}, channel string"), tiers)
-    wanted = [(3, "A", None, 2, 1, 30), (3, "B", None, 2, 1, 120), (6, None, "web", 3, 1, 110), (6, None, None, 1, 1, 40)]
-    assert_rows(cube.where("total_level in (3, 6, 7)").drop("order_month"), [*wanted, (7, None, None, 4, 2, 150)])
+    wanted = [(3, "A", None, 2, 1, 30), (3, "B", None, 2, 1, 120)]
+    wanted += [(6, None, "web", 3, 1, 110), (6, None, None, 1, 1, 40), (7, None, None, 4, 2, 150)]
+    assert_rows(cube.where("total_level in (3, 6, 7)").drop("order_month"), wanted)
 
 
 def test_backtest(spark):
@@ -98,12 +100,13 @@ def test_the_dashboard_does_not_cluster_undated_customers(spark):
     measures = summaries.dashboard_measures(with_log_segments(score_orders(parsed(spark, lines), AS_OF), k=2))
     columns = ("slice", "customers", "revenue", "avg_recency_days", "lapsed_customer_pct", "customer_share_pct")
     wanted = [(CHAMPIONS, 2, 1600, 2.0, 0.0, 50.0), (LOYAL, 1, 10, 366.0, 100.0, 25.0)]
-    assert_rows(measures.where("slice_by = 'segment'").select(*columns), [*wanted, ("Unscored", 1, 800, None, 0.0, 25.0)])
+    wanted += [("Unscored", 1, 800, None, 0.0, 25.0)]
+    assert_rows(measures.where("slice_by = 'segment'").select(*columns), wanted)
 
 
 def test_the_table_rule_ignores_case_and_accents_and_nothing_else(spark):
-    same_word = ["CANCELLED", "Returnéd", "returnéd", "çancelled"]
-    other_word = ["﻿cancelled", "can​celled", "can­celled", "cancelled\0", "ｃancelled", "cancelled "]
+    same_word = ["CANCELLED", "Returnéd", "returne\u0301d", "çancelled"]
+    other_word = ["\ufeffcancelled", "can\u200bcelled", "can\u00adcelled", "cancelled\0", "\uff43ancelled", "cancelled "]
     kept = evaluate(spark, kept_by_table_rule, zip(same_word + other_word), "status string")
     assert kept == [False] * len(same_word) + [True] * len(other_word)
 

@@ -109,17 +109,6 @@ def test_rescoring_after_each_delivery(in_pieces, awkward_dir):
     assert_matches_sql(result, streams.CYCLE_CLEANED_SCORES_SQL, awkward_dir)
 
 
-JOBS = {
-    "validation": (schemas.EXPORTED_ORDERS, ingest.validate_cycles),
-    "live totals": (schemas.ORDER_CHANGES, changes.keep_live_totals),
-    "spells": (schemas.ORDERS, lambda *args: spells.keep_spells(*args, AS_OF)),
-    "merge": (
-        schemas.ORDER_CHANGES,
-        lambda feed, folder: changes.merge_changes(made_up(feed.sparkSession, 0, 1, schemas.LOADED_ORDERS), feed, folder),
-    ),
-}
-
-
 def made_up(spark, delivery, size, schema):
     """Made-up orders of new customers, in a cycle of their own."""
     ids = dict.fromkeys(("change_id", "customer_id", "order_id", "order_value"), F.col("id") + 10_000 * delivery)
@@ -129,6 +118,18 @@ def made_up(spark, delivery, size, schema):
     return schemas.conform(spark.range(size, numPartitions=1).withColumns(ids | days | texts | others), schema)
 
 
+def merge_into_one_order(feed, folder):
+    return changes.merge_changes(made_up(feed.sparkSession, 0, 1, schemas.LOADED_ORDERS), feed, folder)
+
+
+JOBS = {
+    "validation": (schemas.EXPORTED_ORDERS, ingest.validate_cycles),
+    "live totals": (schemas.ORDER_CHANGES, changes.keep_live_totals),
+    "spells": (schemas.ORDERS, lambda *args: spells.keep_spells(*args, AS_OF)),
+    "merge": (schemas.ORDER_CHANGES, merge_into_one_order),
+}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_small_delivery_reads_little_of_a_long_history(spark, tmp_path, monkeypatch, configure, events, name):
     configure({"spark.sql.shuffle.partitions": "2"})
