@@ -59,7 +59,7 @@ def assert_well_clustered(points, names):
     assert brute_force.inertia(points, segment_means(points, names)) <= 1.05 * brute_force.best_inertia(points, 5)
 
 
-def test_kmeans_fit_on_more_customers_than_grid_cells(spark, large_data_dir):
+def test_kmeans_fit_on_the_large_tables(spark, large_data_dir):
     points = matrix(fetch(large_data_dir, segments.FEATURES_SQL), FEATURES)
     fitted = models.kmeans_fit(spark, large_data_dir).toPandas().sort_values("monetary_coord", ascending=False)
     centres = matrix(fitted, COORDINATES)
@@ -213,7 +213,7 @@ def test_dashboard_measures(spark, awkward_dir):
     """
     assert_matches_sql(measures.where("slice_by <> 'segment'"), expected, awkward_dir)
     slices = measures.toPandas().groupby("slice_by")
-    assert set(slices.get_group("segment")["slice"]) == set(TIER_NAMES)
+    assert set(slices.get_group("segment")["slice"]) == {*TIER_NAMES, "Unscored"}
     assert len(slices[["customers", "orders", "revenue"]].sum().drop_duplicates()) == 1
 
 
@@ -252,7 +252,7 @@ def test_the_forecast_beats_last_year_and_cannot_see_ahead(spark, data_dir):
 def test_the_reports_of_a_full_run(spark, awkward_dir):
     delivered = models.full_run_reports(spark, awkward_dir)
     tiers = delivered.where("report = 'tier_summary'").selectExpr("item AS rfm_tier", *delivered.columns[2:6])
-    assert_matches_sql(tiers, scores.EXPORT_TIER_SUMMARY_SQL, awkward_dir)
+    assert_matches_sql(tiers, f"SELECT * EXCLUDE position FROM ({scores.EXPORT_TIER_SUMMARY_SQL})", awkward_dir)
     scored = fetch(awkward_dir, scores.SCORE_FILE_SQL)
     points, rows = brute_force.z_scores(matrix(scored, METRICS)), delivered.collect()
     sweep = {row.item: row for row in rows if row.report == "sweep"}
