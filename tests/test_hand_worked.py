@@ -106,7 +106,8 @@ def test_the_dashboard_does_not_cluster_undated_customers(spark):
 
 def test_the_table_rule_ignores_case_and_accents_and_nothing_else(spark):
     same_word = ["CANCELLED", "Returnéd", "returne\u0301d", "çancelled"]
-    other_word = ["\ufeffcancelled", "can\u200bcelled", "can\u00adcelled", "cancelled\0", "\uff43ancelled", "cancelled "]
+    other_word = ["\ufeffcancelled", "can\u200bcelled", "can\u00adcelled", "cancelled\0"]
+    other_word += ["\uff43ancelled", "cancelled "]
     kept = evaluate(spark, kept_by_table_rule, zip(same_word + other_word), "status string")
     assert kept == [False] * len(same_word) + [True] * len(other_word)
 
