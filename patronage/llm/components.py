@@ -1,26 +1,32 @@
 """Connected components by alternating large-star and small-star steps, in a logarithmic number of passes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.storage import materialize
+from patronage.sources.storage import materialize, materialize_counted
+
+# Links are tiny beside the texts that the session's shuffles are sized for, so their passes need far fewer tasks.
+EDGES_PER_TASK = 1_000_000
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, name: str, tasks: int) -> DataFrame:
     # Stored apart from the join that uses it, so that adaptive execution can split the centre of a large star.
-    return materialize(edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")))
+    return materialize(edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")).coalesce(tasks))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    joined = edges.join(_lowest_neighbours(edges, "low", tasks), "low", "left")
+    return materialize(joined.select("high", F.coalesce("lowest", "low").alias("low")).coalesce(tasks))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Hand each node and its lower neighbours to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges, "high"), "high").select(moved, "lowest").toDF("high", "low").distinct()
+    joined = edges.join(_lowest_neighbours(edges, "high", tasks), "high")
+    return materialize(joined.select(moved, "lowest").toDF("high", "low").distinct().coalesce(tasks))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -34,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That lowest node has no row of its own.
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    edges, count = materialize_counted(edges.select("high", "low").distinct())
+    tasks = max(math.ceil(count / EDGES_PER_TASK), edges.sparkSession.sparkContext.defaultParallelism)
+    edges = edges.coalesce(tasks)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _small_star(_large_star(edges, tasks), tasks)
     return edges
