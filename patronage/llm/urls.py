@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by explicit rules and, where none fits, by a logistic model of their spelling.
 
 The model weighs hashed character n-grams of host and path, so it carries over from the hosts it was shown to others
-that are named alike. Features and scores are built-in expressions: judging is one projection, with no shuffle.
+that are named alike. Host and path are scaled apart, so that a long path cannot drown what the host gives away.
+Features and scores are built-in expressions: judging is one projection, with no shuffle.
 """
 
 import string
@@ -30,20 +31,25 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight for each hash bucket, and the intercept. Positive sums speak for blocking."""
+    """A weight for each hash bucket of host and of path, and the intercept. Positive sums speak for blocking."""
 
-    weights: tuple[float, ...]
+    host_weights: tuple[float, ...]
+    path_weights: tuple[float, ...]
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The model's estimate that the URL should be blocked."""
-        weights = json_literal(self.weights, "array<double>")
+        margin = _evidence(host, self.host_weights) + _evidence(path, self.path_weights) + self.intercept
+        return 1 / (1 + F.exp(-margin))
 
-        def margin(found: Column) -> Column:
-            summed = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-            return summed / F.sqrt(F.size(found)) + self.intercept
 
-        return 1 / (1 + F.exp(-let(gram_buckets(host, path, len(self.weights)), margin)))
+def _evidence(value: Column, weights: Sequence[float]) -> Column:
+    table = json_literal(weights, "array<double>")
+
+    def weigh(found: Column) -> Column:
+        return F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket]) / F.sqrt(F.size(found))
+
+    return let(gram_buckets(value, len(weights)), weigh)
 
 
 def url_parts(url: Column | str) -> Column:
@@ -52,20 +58,21 @@ def url_parts(url: Column | str) -> Column:
     return record(host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
 
 
-def gram_buckets(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct buckets of the character n-grams of host and path, which are hashed apart. Never empty."""
+def gram_buckets(value: Column, buckets: int) -> Column:
+    """The distinct buckets of the character n-grams of a host or a path. Never empty.
 
-    def hashed(field: str, value: Column) -> Column:
-        def grams(characters: Column) -> Column:
-            def starting(_: Column, at: Column) -> Column:
-                hashes = (F.hash(F.lit(field), F.slice(characters, at + 1, size)) for size in GRAM_SIZES)
-                return F.array(*(F.pmod(code, F.lit(buckets)) for code in hashes))
+    All separators read alike, and so do all numbers. A word then has the same n-grams wherever it stands, and the
+    model cannot learn its examples by their page numbers.
+    """
 
-            return F.flatten(F.transform(characters, starting))
+    def grams(characters: Column) -> Column:
+        def starting(_: Column, at: Column) -> Column:
+            return F.array(*(F.pmod(F.hash(F.slice(characters, at + 1, size)), F.lit(buckets)) for size in GRAM_SIZES))
 
-        return let(F.split(F.concat(F.lit("."), value), ""), grams)
+        return F.array_distinct(F.flatten(F.transform(characters, starting)))
 
-    return F.array_distinct(F.concat(hashed("host", host), hashed("path", F.lower(path))))
+    numbered = F.regexp_replace(F.concat(F.lit("."), F.lower(value), F.lit(".")), "[0-9]+", ".0.")
+    return let(F.split(F.regexp_replace(numbered, r"\p{Punct}+", "."), ""), grams)
 
 
 def fit_url_model(
@@ -78,27 +85,27 @@ def fit_url_model(
     """
     usable = labelled.select("url", "blocked").dropna()
     sample = usable.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
-    features = let(url_parts("url"), lambda parts: gram_buckets(parts.host, parts.path, buckets))
-    examples = sample.select(features.alias("buckets"), "blocked").collect()
+    features = (gram_buckets(url_parts("url")[part], buckets).alias(part) for part in ("host", "path"))
+    examples = sample.select(*features, "blocked").collect()
     if not examples:
-        return UrlModel((0.0,) * buckets, 0.0)
+        return UrlModel((0.0,) * buckets, (0.0,) * buckets, 0.0)
 
-    # A sparse matrix with rows of unit length, and a last column of ones for the intercept.
-    columns = np.concatenate([[*example.buckets, buckets] for example in examples])
-    lengths = np.array([len(example.buckets) for example in examples])
-    rows = np.repeat(np.arange(len(examples)), lengths + 1)
-    values = np.where(columns == buckets, 1.0, lengths[rows] ** -0.5)
+    # A sparse matrix. Each row has three sections of unit length: the host's buckets, the path's, and the intercept.
+    sections = [section for host, path, _ in examples for section in (host, np.add(path, buckets), [2 * buckets])]
+    lengths = np.array([len(section) for section in sections])
+    rows, columns = np.repeat(np.arange(len(sections)) // 3, lengths), np.concatenate(sections)
+    values = np.repeat(lengths**-0.5, lengths)
     labels = np.array([example.blocked for example in examples], dtype=float)
 
-    # Accelerated gradient descent. Such rows bound the loss's curvature by a half plus the penalty.
-    weights = ahead = np.zeros(buckets + 1)
+    # Accelerated gradient descent. Such rows bound the loss's curvature by three quarters plus the penalty.
+    weights = ahead = np.zeros(2 * buckets + 1)
     for step in range(steps):
         errors = 1 / (1 + np.exp(-np.bincount(rows, ahead[columns] * values))) - labels
         gradient = np.bincount(columns, errors[rows] * values) / len(examples) + penalty * np.append(ahead[:-1], 0)
-        moved = ahead - gradient / (0.5 + penalty)
+        moved = ahead - gradient / (0.75 + penalty)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     *per_bucket, intercept = weights.round(4).tolist()
-    return UrlModel(tuple(per_bucket), intercept)
+    return UrlModel(tuple(per_bucket[:buckets]), tuple(per_bucket[buckets:]), intercept)
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:

@@ -33,6 +33,19 @@ def test_hosts_that_were_never_seen_are_judged_by_their_spelling(spark, model):
     assert judged.where("blocked = (verdict = 'block')").count() >= 0.97 * 300
 
 
+def test_a_long_path_does_not_hide_an_unwanted_host(spark, model):
+    path = prose(0, 400).replace(" ", "/")
+    cases = [(f"https://big-casino.example.org/{path}", "block"), (f"https://big-garden.example.org/{path}", "allow")]
+    judged = judge_urls(documents(spark, [case[:1] for case in cases], "url string"), model)
+    assert_rows(judged.select("url", "verdict"), cases)
+
+
+def test_separators_and_page_numbers_do_not_move_the_estimate(spark, model):
+    urls = [("https://my-casino.example.org/a/1",), ("https://my.casino.example.org/A_90210/",)]
+    one, other = judge_urls(documents(spark, urls, "url string"), model).collect()
+    assert one.block_probability == other.block_probability
+
+
 def test_a_rule_wins_over_the_model(spark, model):
     row = judge_urls(documents(spark, [("http://casino-pills.com/jackpot",)], "url string"), model, RULES).first()
     assert row.block_probability > 0.5 and row.verdict == "allow"
