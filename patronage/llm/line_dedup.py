@@ -1,20 +1,32 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
 Shared lines point from a document to the first document that holds them, so the number of pairs follows the number
-of lines, however many documents share one. Each pair is aligned by patience diff on line hashes. Texts take part in
-one shuffle only, the last, in which the aligned blocks are deleted.
+of lines, however many documents share one. Each pair is aligned by patience diff on line hashes. The shorter document
+is sent to the longer, its host, so a book with many partners is not shipped and read again for each. Frequent lines
+and documents with many partners are salted. Texts take part in one shuffle only, the last, in which the aligned blocks
+are deleted.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType
 
 from patronage.llm.columns import document_key, let, record, total, with_results
-from patronage.llm.patience import common_blocks
+from patronage.llm.patience import Indexed, common_blocks
+from patronage.llm.salting import Salting
 from patronage.sources.storage import materialize
 
+# A line with more holders, or a document with more partners, is split over several tasks.
+HOLDERS_PER_TASK = 100_000
+PARTNERS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class OverlapSettings:
@@ -32,6 +44,28 @@ class OverlapSettings:
     block_chars: int = 40
 
 
+@dataclass
+class _Outline:
+    """A document's line hashes and line lengths, which are unpacked only if it has a partner."""
+
+    key: dict
+    hashes: pa.ListScalar
+    chars: pa.ListScalar
+
+    @cached_property
+    def lines(self) -> Indexed:
+        return Indexed(self.hashes.values.to_numpy().tolist())
+
+    @cached_property
+    def offsets(self) -> list[int]:
+        return [0, *np.cumsum(self.chars.values.to_numpy()).tolist()]
+
+    def copied_from(self, earlier: "_Outline", block_chars: int) -> list[int]:
+        """The numbers of the lines in aligned blocks that are long enough."""
+        enough, blocks = min(block_chars, self.offsets[-1]), common_blocks(self.lines, earlier.lines)
+        return [line for own in blocks if self.offsets[own[-1] + 1] - self.offsets[own[0]] >= enough for line in own]
+
+
 def _outlines(docs: DataFrame) -> DataFrame:
     """The hash and the length of each line of each document."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
@@ -57,8 +91,11 @@ def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFr
         .where(F.col("chars") > 0)
     )
     holders = held.groupBy("line").agg(F.count("*").alias("documents"), F.min("key.doc_id").alias("earlier"))
+    shared = materialize(holders.where(F.col("documents") > 1))
+    salting = Salting(shared.select("line", "documents"), HOLDERS_PER_TASK)
     return (
-        held.join(materialize(holders.where(F.col("documents") > 1)), "line")
+        salting.deal(held, "line", by="key")
+        .join(salting.copy(shared, "line"), ["line", "salt"])
         .where(F.col("earlier") < F.col("key.doc_id"))
         .groupBy("key", "all_chars", "earlier")
         .agg(F.min("documents").alias("rarest"), F.sum("chars").alias("shared"))
@@ -70,25 +107,50 @@ def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFr
     )
 
 
-def _aligned_lines(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """The numbers of the lines to be ``deleted`` from each ``key``, and the ``origins`` that hold them."""
+def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The outlines, partitioned and sorted so that each host is followed by its partners, marked ``is_guest``."""
+    salting = Salting(pairs.groupBy("earlier").count(), PARTNERS_PER_TASK)
+    copies = salting.copy(outlines, "key.doc_id")
+    by_length = record(lines=F.size("hashes"), key=F.col("key"))
+    originals = copies.select(F.col("key.doc_id").alias("earlier"), "salt", by_length.alias("original"))
+    visits = (
+        salting.deal(pairs.join(outlines.select("key", by_length.alias("later")), "key"), "earlier", by="key")
+        .join(originals, ["earlier", "salt"])
+        .select(F.greatest("later", "original").key.alias("host"), F.least("later", "original").key.alias("key"))
+    )
+    guests = salting.deal(visits, "key.doc_id", by="host").join(copies, ["key", "salt"])
+    return (
+        salting.deal(guests, "host.doc_id", by="key")
+        .unionByName(copies.withColumn("host", F.col("key")))
+        .repartition("host", "salt")
+        .withColumn("is_guest", F.col("key") != F.col("host"))
+        .sortWithinPartitions("host", "salt", "is_guest")
+    )
 
-    def copied(hashes: list[int], chars: list[int], earlier: list[int]) -> list[int]:
-        enough = min(settings.block_chars, sum(chars))
-        blocks = (block for block in common_blocks(hashes, earlier) if sum(chars[line] for line in block) >= enough)
-        return [line for block in blocks for line in block]
 
-    @F.arrow_udf("array<int>")
-    def copied_lines(hashes: pa.Array, chars: pa.Array, earlier: pa.Array) -> pa.Array:
-        pairs = ([value.values.to_numpy().tolist() for value in row] for row in zip(hashes, chars, earlier))
-        return pa.array([copied(*pair) for pair in pairs], pa.list_(pa.int32()))
+def _aligned_lines(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """The numbers of the lines to be ``deleted`` from each ``key``, and the ``origins`` that hold them."""
+    schema = outlines.select("key", F.col("key.doc_id").alias("earlier")).schema.add("lines", ArrayType(IntegerType()))
+    arrow_schema = to_arrow_schema(schema)
+
+    def align_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host = None
+        for batch in batches:
+            found = []
+            arrivals = map(_Outline, batch["key"].to_pylist(), batch["hashes"], batch["chars"])
+            for outline, is_guest in zip(arrivals, batch["is_guest"].to_pylist()):
+                if not is_guest:
+                    host = outline
+                    continue
+                earlier, later = sorted((host, outline), key=lambda own: own.key["doc_id"])
+                if lines := later.copied_from(earlier, settings.block_chars):
+                    found.append({"key": later.key, "earlier": earlier.key["doc_id"], "lines": lines})
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    originals = outlines.select(F.col("key.doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
     return (
-        _overlapping_pairs(outlines, settings)
-        .join(outlines, "key")
-        .join(originals, "earlier")
-        .select("key", "earlier", F.explode(copied_lines("hashes", "chars", "earlier_hashes")).alias("line"))
+        _meetings(outlines, materialize(_overlapping_pairs(outlines, settings)))
+        .mapInArrow(align_partition, schema)
+        .select("key", "earlier", F.explode("lines").alias("line"))
         .groupBy("key")
         .agg(F.collect_set("line").alias("deleted"), F.sort_array(F.collect_set("earlier")).alias("origins"))
     )

@@ -1,13 +1,31 @@
 """Patience diff: align two sequences on the items that are unique in both, then on what lies between those."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from functools import cached_property
 from itertools import groupby
 
 Pair = tuple[int, int]
 
 
+class Indexed(tuple):
+    """A sequence that remembers where its items stand, so that an alignment costs only the shorter side's length."""
+
+    @cached_property
+    def _places(self) -> dict[Hashable, list[int]]:
+        places = defaultdict(list)
+        for at, item in enumerate(self):
+            places[item].append(at)
+        return places
+
+    def find(self, item: Hashable, within: range) -> tuple[int, int] | None:
+        """The first place of ``item`` in a stretch and how often it stands there; None if it does not."""
+        places = self._places.get(item, ())
+        first, end = bisect_left(places, within.start), bisect_left(places, within.stop)
+        return (places[first], end - first) if first < end else None
+
+
 def _longest_rising(pairs: list[Pair]) -> list[Pair]:
     """The longest selection in which the second numbers rise as the first do, by patience sorting."""
     tops, piles = [], []
@@ -22,17 +40,19 @@ def _longest_rising(pairs: list[Pair]) -> list[Pair]:
     return chosen[::-1]
 
 
-def _anchors(left: Sequence[Hashable], right: Sequence[Hashable], ours: range, theirs: range) -> list[Pair]:
+def _anchors(left: Indexed, right: Indexed, ours: range, theirs: range) -> list[Pair]:
     """Where the items that are unique on both sides stand. Without any, the first places of the rarest common ones."""
-    here, there = {left[at]: at for at in reversed(ours)}, {right[at]: at for at in reversed(theirs)}
-    counts = Counter(left[at] for at in ours) + Counter(right[at] for at in theirs)
-    common = here.keys() & there.keys()
-    fewest = min((counts[item] for item in common), default=0)
-    return _longest_rising(sorted((here[item], there[item]) for item in common if counts[item] == fewest))
+    shorter = left[ours.start : ours.stop] if len(ours) <= len(theirs) else right[theirs.start : theirs.stop]
+    by_count = defaultdict(list)
+    for item in set(shorter):
+        if (here := left.find(item, ours)) and (there := right.find(item, theirs)):
+            by_count[here[1] + there[1]].append((here[0], there[0]))
+    return _longest_rising(sorted(by_count[min(by_count, default=0)]))
 
 
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     """The positions of the aligned equal items, rising on both sides."""
+    left, right = (side if isinstance(side, Indexed) else Indexed(side) for side in (left, right))
     aligned, gaps = [], [(range(len(left)), range(len(right)))]
     while gaps:
         ours, theirs = gaps.pop()

@@ -1,9 +1,10 @@
 """Patience diff and the deletion of copied blocks. All texts here are made up."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from patronage.llm import queries
+from patronage.llm import line_dedup, queries, salting
 from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.patience import align, common_blocks
 from tests.comparing import assert_rows, assert_scalable_plans
@@ -74,6 +75,29 @@ def test_mass_copies_and_passages_go_but_a_common_heading_stays(spark):
     assert_rows(delete_copied_lines(documents(spark, rows)).select("doc_id", "text"), wanted)
 
 
+def test_a_book_with_many_partners_is_aligned_with_all_of_them(spark):
+    count = 20_000
+    poems = [(number, lines(number)) for number in range(count)]
+    book = (count, "\n\n".join(lines(number) for number in range(2 * count)))
+    quotes = [(number + 1, lines(number, -number - 10 * count)) for number in range(count, 2 * count)]
+    found = delete_copied_lines(documents(spark, [*poems, book, *quotes]))
+    wanted = [(doc_id, 0, []) for doc_id, _ in poems] + [(doc_id, 1, [count]) for doc_id, _ in quotes]
+    assert_rows(found.select("doc_id", "n_deleted_lines", "copied_from"), [*wanted, (count, count, list(range(count)))])
+
+
+@pytest.mark.parametrize("original", [lines(0), lines(0, 1, 2)], ids=["shorter", "longer"])
+def test_a_hot_line_and_its_first_holder_are_split_over_tasks(spark, configure, events, monkeypatch, original):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(line_dedup, "HOLDERS_PER_TASK", 10)
+    monkeypatch.setattr(line_dedup, "PARTNERS_PER_TASK", 10)
+    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 1)
+    later = range(10, 3010)
+    docs = documents(spark, [(0, original), *((number, lines(0, number)) for number in later)])
+    found = delete_copied_lines(docs, line_dedup.OverlapSettings(passage_chars=40))
+    assert_rows(found.select("doc_id", "text"), [(0, original), *((number, lines(number)) for number in later)])
+    assert all(max(tasks) < sum(tasks) / 4 for tasks in events.shuffled_rows().values() if sum(tasks) >= len(later))
+
+
 def test_no_rows(spark):
     assert delete_copied_lines(documents(spark, [])).collect() == []
 
