@@ -129,15 +129,17 @@ def with_position(
     by: Sequence[str] = (),
     name: str = "position",
     count_name: str | None = None,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, which must end in a unique key.
+    """Number each group's rows from 1 in ``order`` and ``then_by``, which together must tell all unequal rows apart.
 
-    With ``count_name``, also add the size of the row's group.
+    Only ``order`` is sampled and cut into ranges, so wide tie-breakers belong in ``then_by``. With ``count_name``,
+    also add the size of the row's group.
     """
     # The range partitioner samples its limits anew on each evaluation, so ranges are stored before they are counted.
     ranged = materialize(
         rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
+        .sortWithinPartitions(*by, *order, *then_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     ranges = ranged.groupBy(*by, "_range").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
