@@ -7,7 +7,7 @@ instance by dropping the reasoning from earlier answers. Spans are then found on
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +17,19 @@ from pyspark.sql.types import StructType
 
 from patronage.llm.chat_markup import Turn, render
 from patronage.llm.columns import or_empty
+from patronage.llm.salting import Salting
+from patronage.operators.ordering import with_position
 
 Template = Callable[[Sequence[Turn]], str]
 
+# A conversation with more turns is rendered by several tasks.
+TURNS_PER_TASK = 10_000
+
 # Two texts that differ in their first and last characters. Where their renderings differ, a turn's text stands.
 _PROBES = ("A", "B")
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCE_COLUMNS = """
-    stretch long, part int, formatted string, rewrites_history boolean,
+    part long, whole boolean, formatted string, rewrites_history boolean,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>
 """
 
@@ -66,17 +71,28 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, bool,
     return output, True, spans
 
 
+def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
+    """Give the turns of huge conversations their ``part``. It is null for the others, which one task cuts itself."""
+    salting = Salting(said.groupBy("conv_id").count(), max(TURNS_PER_TASK, max_turns))
+    if not salting.hot_keys:
+        return said.withColumn("part", F.lit(None).cast("long"))
+    ordinary, huge = salting.split(said, "conv_id")
+    numbered = with_position(huge, [F.asc_nulls_last("turn")], ["conv_id"], then_by=["role", "text"])
+    part = F.call_function("div", F.col("position") - 1, F.lit(max_turns)).alias("part")
+    return ordinary.unionByName(numbered.select(*said.columns, part), allowMissingColumns=True)
+
+
 def format_conversations(
     turns: DataFrame, template: Template = render, loss_roles: Collection[str] = ("assistant",), max_turns: int = 128
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences.
 
-    Rendering every prefix is quadratic, and one conversation may hold any share of the rows. Each ``stretch`` of
-    ``max_turns`` turn numbers is therefore a sequence of its own, made by its own task; if repeated numbers put more
-    rows in it, it has several ``part``. No turn is lost, and (stretch, part) is their order, a null stretch last.
+    Rendering every prefix is quadratic, so a conversation is cut into sequences of ``max_turns`` turns, and no turn is
+    lost. Turn numbers only give the order: they may have gaps, or be timestamps.
 
     Returns:
-        conv_id, stretch, part: Which sequence this is.
+        conv_id, part: Which sequence this is, counted from 0.
+        whole: Whether it is its conversation's only one.
         formatted, rewrites_history, turns: As :func:`locate_turns` gives them, with offsets in code points.
         loss_spans: The start and end of each text whose role is in ``loss_roles``.
 
@@ -88,19 +104,21 @@ def format_conversations(
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for key, members in groupby(rows, key=lambda row: (row["conv_id"], row["stretch"])):
-            for part, said in enumerate(batched(((row["role"], row["text"]) for row in members), max_turns)):
-                yield dict(zip(arrow_schema.names, (*key, part, *locate_turns(template, said))))
+        for (conv_id, given), members in groupby(rows, key=lambda row: (row["conv_id"], row["part"])):
+            parts = batched(((row["role"], row["text"]) for row in members), max_turns)
+            for part, (own, following) in enumerate(pairwise(chain(parts, [None])), given or 0):
+                whole = given is None and part == 0 and following is None
+                yield dict(zip(arrow_schema.names, (conv_id, part, whole, *locate_turns(template, own))))
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(sequences(batches), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    stretch = F.call_function("div", F.col("turn").cast("long"), F.lit(max_turns)).alias("stretch")
+    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     formatted = (
-        turns.select("conv_id", stretch, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-        .repartition("conv_id", "stretch")
-        .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+        _with_parts(said, max_turns)
+        .repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
         .mapInArrow(format_partition, schema)
     )
     learned = F.filter("turns", lambda turn: turn.role.isin(*loss_roles))

@@ -2,11 +2,10 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,7 +18,7 @@ _CHAT_COLUMNS = """
 _ROWS_PER_BATCH = 4096
 
 
-def _read_back(sequences: Iterable[dict]) -> tuple[int, str, int, str, int, bool]:
+def _read_back(sequences: Iterable[dict]) -> dict:
     said, learned = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     rewrites_history = False
@@ -34,22 +33,50 @@ def _read_back(sequences: Iterable[dict]) -> tuple[int, str, int, str, int, bool
             text = unescape(formatted[span["start"] : span["end"]])
             loss_chars += len(text)
             learned.update(text.encode())
-    return n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, rewrites_history
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": said.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": learned.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "rewrites_history": rewrites_history,
+    }
+
+
+def _with_early_reports(sequences: DataFrame) -> DataFrame:
+    """Replace the text of each sequence that is a whole conversation by its finished ``report``."""
+    schema = StructType(list(sequences.schema)).add("report", StructType.fromDDL(_CHAT_COLUMNS))
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                row | {"formatted": "", "loss_spans": [], "report": _read_back([row])} if row["whole"] else row
+                for row in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return sequences.mapInArrow(digest, schema)
 
 
 def chat_report(sequences: DataFrame) -> DataFrame:
     """Read conversations back from their sequences in the default markup, and digest their turns and loss masks.
 
-    A digest has to see a conversation in order, so its sequences stream through one task, one at a time.
+    A conversation of one sequence is digested where it was rendered, so its text is not shuffled again. A digest has
+    to see a longer one in order, so its sequences stream through one task, one at a time.
     """
     schema = StructType([sequences.schema["conv_id"], *StructType.fromDDL(_CHAT_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
+    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
+            first = next(own)
+            yield {"conv_id": conv_id, **(first["report"] or _read_back(chain([first], own)))}
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["conv_id"])
-        rows = (dict(zip(arrow_schema.names, (conv_id, *_read_back(own)))) for conv_id, own in conversations)
-        for some in batched(rows, _ROWS_PER_BATCH):
+        for some in batched(reports(batches), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    in_order = ("conv_id", F.col("stretch").asc_nulls_last(), "part")
-    return sequences.drop("turns").repartition("conv_id").sortWithinPartitions(*in_order).mapInArrow(digest, schema)
+    together = _with_early_reports(sequences.drop("turns")).repartition("conv_id")
+    return together.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)

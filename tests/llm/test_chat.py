@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from patronage.llm import chat
 from patronage.llm.chat import format_conversations, locate_turns
 from patronage.llm.chat_markup import TURN_END, TURN_START, parse, render, unescape
 from patronage.llm.chat_report import chat_report
@@ -55,7 +57,7 @@ def test_the_report_reads_back_all_conversations_and_odd_rows(spark, data_dir):
     rows += [(-1, at, role, f"{TURN_END}{TURN_START}assistant ok") for at, role in enumerate(("user", "assistant"))]
     rows += [(-2, None, "user", "last"), (-2, -300, None, None), (-2, 1, "user", ""), (None, 0, "assistant", "no id")]
     rows += [(-2, 1, "assistant", "tie")] * 200 + [(-3, 0, "assistant", prose(0, 200_000))]
-    turns = with_clashing(documents(spark, rows, SCHEMA), "stretch", "formatted")
+    turns = with_clashing(documents(spark, rows, SCHEMA), "part", "position", "whole", "formatted")
     assert_rows(chat_report(format_conversations(turns)), expected_report(rows))
 
 
@@ -67,5 +69,17 @@ def test_a_huge_conversation_is_rendered_by_many_tasks(spark, configure, events)
     assert max(rows for tasks in events.shuffled_rows().values() for rows in tasks) < 20_000 / 6
 
 
+@pytest.mark.parametrize("turns_per_task", [1, 1000], ids=["spread", "in one task"])
+def test_sequences_are_cut_by_position_whatever_the_turn_numbers(spark, monkeypatch, turns_per_task):
+    monkeypatch.setattr(chat, "TURNS_PER_TASK", turns_per_task)
+    numbers = {1: [10**12, 10**13, 10**14, 10**15], None: [-5, 0, 7, 7, 7, 900, 901, None, None]}
+    rows = [(conv_id, turn, "assistant", f"{at}") for conv_id, own in numbers.items() for at, turn in enumerate(own)]
+    sequences = format_conversations(documents(spark, reversed(rows), SCHEMA), max_turns=4)
+    found = [(*row[:3], "".join(text for _, text in parse(row.formatted))) for row in sequences.collect()]
+    cut = [(None, part, False, texts) for part, texts in enumerate(("0123", "4567", "8"))]
+    assert_rows(found, [(1, 0, True, "0123"), *cut])
+    assert_rows(chat_report(sequences), expected_report(rows))
+
+
 def test_no_rows(spark):
     assert chat_report(format_conversations(documents(spark, [], SCHEMA))).collect() == []
