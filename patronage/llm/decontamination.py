@@ -1,11 +1,10 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own exam.
 
-Windows as long as the items slide over every document, word by word. A window whose SimHash lies within a Hamming
-radius of an item's is a candidate, and the exact weighted share of the item's shingles around it decides.
+Windows as long as a shingle slide over every document, word by word. A window whose SimHash lies within a Hamming
+radius of one of an item's is a candidate, and the exact weighted share of the item's shingles in the document decides.
 
-Item lengths are rounded down to a ladder of window sizes, and an item is indexed by all its windows of the two
-largest sizes that fit. So the work does not grow with the number of different lengths, and an unchanged item always
-meets a fingerprint equal to one of its own.
+A shingle that a document shares with an item has the same fingerprint in both, so it is always a candidate. No leak is
+missed, wherever the item was edited and however much was put between its parts.
 """
 
 import math
@@ -23,12 +22,10 @@ from pyspark.sql.types import StructType
 
 from patronage.llm.arrays import Words, expand, folding, hash_shingles, hash_words, slices
 from patronage.llm.columns import document_key, or_empty, with_results
-from patronage.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
+from patronage.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from patronage.operators.lookup import broadcast_if_few
 from patronage.sources.storage import materialize_counted
 
-WINDOW_SIZES = np.array([step << power for power in range(12) for step in (2, 3) if step << power <= MAX_WINDOW])
-
 _FOLD = folding(string.whitespace + string.punctuation)
 
 
@@ -39,7 +36,7 @@ class LeakSettings:
     Attributes:
         shingle_words: The words in a shingle, 2 at least. Shorter items have none and match nothing.
         min_similarity: The weighted share of an item's shingles that must be present.
-        radius: The most bits in which a candidate's fingerprint differs from the item's.
+        radius: The most bits in which a candidate's fingerprint differs from the item's. Any radius finds all leaks.
         block_bytes: The benchmark is broadcast in blocks of about so much text, each with its own pass over the corpus.
     """
 
@@ -60,49 +57,42 @@ class _ItemIndex:
 
     def __init__(self, texts: Sequence[str], settings: LeakSettings):
         self._settings = settings
-        self._words, self._weights = _read(pa.array(texts, pa.string()))
-        lengths = np.diff(self._words.bounds)
-        rungs = np.searchsorted(WINDOW_SIZES, lengths, "right") - 1
-        self._by_size = {}
-        for rung, size in enumerate(WINDOW_SIZES.tolist()):
-            fitting = np.isin(rungs, (rung, rung + 1)) & (lengths >= settings.shingle_words)
-            if fitting.any():
-                items, offsets = expand(np.where(fitting, lengths - size + 1, 0))
-                prints = window_fingerprints(self._words.hashes, self._weights, [size])[size]
-                index = HammingIndex(prints[self._words.bounds[items] + offsets], settings.radius)
-                self._by_size[size] = index, items, offsets
-
-    def _candidates(self, words: Words, weights: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text and item with near fingerprints, and the word at which the item would start."""
-        found = set()
-        for size, prints in window_fingerprints(words.hashes, weights, self._by_size).items():
-            index, items, offsets = self._by_size[size]
-            at, entry = index.search(prints)
-            text = np.searchsorted(words.bounds, at, "right") - 1
-            inside = at + size <= words.bounds[text + 1]
-            found.update(zip(*(column[inside].tolist() for column in (text, items[entry], at - offsets[entry]))))
-        return found
-
-    def _similarity(self, item: slice, passage: np.ndarray) -> float:
+        width = settings.shingle_words
+        words, weights = _read(pa.array(texts, pa.string()))
+        items, offsets = expand(np.maximum(np.diff(words.bounds) - width + 1, 0))
+        starts = words.bounds[items] + offsets
+        shingles = hash_shingles(words.hashes, width)[starts]
+        self._shingles, firsts, entries = np.unique(shingles, return_index=True, return_inverse=True)
+        prints = window_fingerprints(words.hashes, weights, [width])[width]
+        self._index = HammingIndex(prints[starts[firsts]], settings.radius)
+        self._weights = sum(weights[starts[firsts] + step] for step in range(width))
+
+        # The items that hold shingle i stand in _holders from _bounds[i] to _bounds[i + 1].
+        entries, self._holders = np.unique([entries, items], axis=1)
+        self._bounds = np.searchsorted(entries, np.arange(len(self._shingles) + 1))
+        self._totals = np.bincount(self._holders, self._weights[entries])
+
+    def _shared_shingles(self, texts: pa.Array) -> np.ndarray:
+        """The positions of each text and indexed shingle that it holds, once each."""
         width = self._settings.shingle_words
-        shingles, firsts = np.unique(hash_shingles(self._words.hashes[item], width), return_index=True)
-        weights = np.convolve(self._weights[item], np.ones(width, int), "valid")[firsts]
-        return weights[np.isin(shingles, hash_shingles(passage, width))].sum() / weights.sum()
+        words, weights = _read(texts)
+        at, entry = self._index.search(window_fingerprints(words.hashes, weights, [width])[width])
+        equal = hash_shingles(words.hashes, width)[at] == self._shingles[entry]
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        held = equal & (at + width <= words.bounds[text + 1])
+        return np.unique([text[held], entry[held]], axis=1)
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], float]:
-        """The best similarity of each text and item that reach the threshold, by their positions."""
-        if not self._by_size:
+        """The similarity of each text and item that reach the threshold, by their positions."""
+        if not len(self._shingles):
             return {}
-        words, weights = _read(texts)
-        best = {}
-        for text, item, start in self._candidates(words, weights):
-            if best.get((text, item), 0) < 1:
-                first, end = self._words.bounds[item : item + 2]
-                slack = (end - first) // 4
-                around = np.clip([start - slack, start + end - first + slack], *words.bounds[text : text + 2])
-                similarity = self._similarity(slice(first, end), words.hashes[slice(*around)])
-                best[text, item] = max(similarity, best.get((text, item), 0))
-        return {pair: similarity for pair, similarity in best.items() if similarity >= self._settings.min_similarity}
+        text, entry = self._shared_shingles(texts)
+        hit, step = expand(self._bounds[entry + 1] - self._bounds[entry])
+        text, entry = text[hit], entry[hit]
+        pairs, pair = np.unique([text, self._holders[self._bounds[entry] + step]], axis=1, return_inverse=True)
+        similarity = np.bincount(pair.ravel(), self._weights[entry]) / self._totals[pairs[1]]
+        enough = similarity >= self._settings.min_similarity
+        return dict(zip(zip(*pairs[:, enough].tolist()), similarity[enough].tolist()))
 
 
 def _scan(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:

@@ -9,16 +9,16 @@ from patronage.llm.arrays import expand
 
 MAX_WEIGHT = 4
 
-# The votes of a window have to fit in 16 bits.
-MAX_WINDOW = 4096
-
 _BLOCKS = 3
 _BLOCK_BITS = 21
 _WINDOWS_AT_ONCE = 2048
 
 
 def window_fingerprints(features: np.ndarray, weights: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
-    """For each size, the fingerprint of the window at every position: each bit is the weighted majority's."""
+    """For each size, the fingerprint of the window at every position: each bit is the weighted majority's.
+
+    The votes of a window have to fit in 16 bits, which they do for sizes up to 4,096.
+    """
     prints = {size: np.empty(max(len(features) - size + 1, 0), np.uint64) for size in sizes}
     for first in range(0, len(features), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE + max(sizes) - 1)

@@ -52,6 +52,30 @@ def test_edited_and_shortened_items_are_recalled(spark):
     assert found <= wanted and len(found) >= 0.9 * len(wanted) > 300
 
 
+@pytest.mark.parametrize(
+    ("dropped", "added"), [(0, 5), (0, 200), (3, 0), (3, 3)], ids=["inserted", "far apart", "deleted", "replaced"]
+)
+def test_every_item_edited_in_its_middle_is_found_down_to_the_threshold(spark, dropped, added):
+    items = [(number, prose(number, 15 + number % 45)) for number in range(180)]
+    docs = []
+    for number, text in items:
+        own = text.split(" ")
+        middle = len(own) // 2
+        own[middle : middle + dropped] = prose(number + 1000, added).split(" ")[:added]
+        docs.append((number, " ".join([prose(number + 2000, 40), *own, prose(number + 3000, 40)])))
+    wanted = brute_force.leaks(docs, items)
+    assert 90 < len(wanted) < len(items)
+    assert pairs(find_leaks(documents(spark, docs), documents(spark, items, ITEMS))) == wanted
+
+
+def test_a_shingle_counts_once_for_each_item_that_holds_it(spark):
+    items = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e x y z")]
+    docs = [(1, "a b c d e f g"), (2, "a b c d e " * 9), (3, "f g h"), (4, "d e f g h, b c d e f g")]
+    checked = find_leaks(documents(spark, docs), documents(spark, items, ITEMS))
+    wanted = [(1, [1, 2], 1.0), (2, [], 0.0), (3, [], 0.0), (4, [1], 0.75)]
+    assert_rows(checked.select("doc_id", "item_ids", "similarity"), wanted)
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
     one, other, huge = prose(1, 30), prose(2, 5), prose(3, 9_000)
     items = [(1, one), (1, one), (2, other), (3, huge), (4, None), (5, ""), (6, "too short"), (None, prose(4, 20))]
