@@ -7,6 +7,7 @@ and documents with many partners are salted. Texts take part in one shuffle only
 are deleted.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,13 +34,11 @@ class OverlapSettings:
     """What counts as overlap.
 
     Attributes:
-        rare_documents: One line that at most so many documents hold shows that they overlap.
-        passage_chars: More frequent lines show it once they add up to so many characters, or to the whole document.
-            So mass copies and widespread passages are found, while a common heading alone leaves a document as it is.
+        passage_chars: A document's first line of text is its heading if it is shorter than this and more text follows.
+            Having the same heading is no overlap in itself, however few or many documents have it.
         block_chars: The shortest aligned block that is deleted, unless it is the whole document.
     """
 
-    rare_documents: int = 20
     passage_chars: int = 200
     block_chars: int = 40
 
@@ -60,10 +59,22 @@ class _Outline:
     def offsets(self) -> list[int]:
         return [0, *np.cumsum(self.chars.values.to_numpy()).tolist()]
 
-    def copied_from(self, earlier: "_Outline", block_chars: int) -> list[int]:
-        """The numbers of the lines in aligned blocks that are long enough."""
-        enough, blocks = min(block_chars, self.offsets[-1]), common_blocks(self.lines, earlier.lines)
-        return [line for own in blocks if self.offsets[own[-1] + 1] - self.offsets[own[0]] >= enough for line in own]
+    def heading(self, passage_chars: int) -> tuple[int, int] | None:
+        """The hash and the length of the heading; None if there is none."""
+        end = bisect_right(self.offsets, 0)
+        is_heading = self.offsets[end] < min(passage_chars, self.offsets[-1])
+        return (self.lines[end - 1], self.offsets[end]) if is_heading else None
+
+    def copied_from(self, earlier: "_Outline", settings: OverlapSettings) -> list[int]:
+        """The numbers of the lines in aligned blocks that are long enough, and more than a common heading."""
+        heading = self.heading(settings.passage_chars)
+        spared = heading[1] if heading and heading == earlier.heading(settings.passage_chars) else 0
+        enough, copied = min(settings.block_chars, self.offsets[-1]), []
+        for own in common_blocks(self.lines, earlier.lines):
+            start, end = self.offsets[own[0]], self.offsets[own[-1] + 1]
+            if end - start >= enough and end > spared:
+                copied += own
+        return copied
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     """The ``key`` of each document, with the id of each ``earlier`` one that it is to be aligned with."""
     # The whole text counts as one more line, so that a copy meets its original even if every line is older still.
     whole = record(hashes=F.xxhash64("hashes"), chars=F.col("all_chars"))
@@ -86,7 +97,7 @@ def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFr
     distinct = let(ranked, lambda own: F.filter(own, lambda line, at: ~line.eqNullSafe(F.get(own, at - 1))))
     held = (
         outlines.withColumn("all_chars", total(F.col("chars")).cast("int"))
-        .select("key", "all_chars", F.inline(distinct))
+        .select("key", F.inline(distinct))
         .withColumnRenamed("hashes", "line")
         .where(F.col("chars") > 0)
     )
@@ -97,13 +108,8 @@ def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFr
         salting.deal(held, "line", by="key")
         .join(salting.copy(shared, "line"), ["line", "salt"])
         .where(F.col("earlier") < F.col("key.doc_id"))
-        .groupBy("key", "all_chars", "earlier")
-        .agg(F.min("documents").alias("rarest"), F.sum("chars").alias("shared"))
-        .where(
-            (F.col("rarest") <= settings.rare_documents)
-            | (F.col("shared") >= F.least("all_chars", F.lit(settings.passage_chars)))
-        )
         .select("key", "earlier")
+        .distinct()
     )
 
 
@@ -143,12 +149,12 @@ def _aligned_lines(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
                     host = outline
                     continue
                 earlier, later = sorted((host, outline), key=lambda own: own.key["doc_id"])
-                if lines := later.copied_from(earlier, settings.block_chars):
+                if lines := later.copied_from(earlier, settings):
                     found.append({"key": later.key, "earlier": earlier.key["doc_id"], "lines": lines})
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
     return (
-        _meetings(outlines, materialize(_overlapping_pairs(outlines, settings)))
+        _meetings(outlines, materialize(_overlapping_pairs(outlines)))
         .mapInArrow(align_partition, schema)
         .select("key", "earlier", F.explode("lines").alias("line"))
         .groupBy("key")

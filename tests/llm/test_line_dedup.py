@@ -75,6 +75,13 @@ def test_mass_copies_and_passages_go_but_a_common_heading_stays(spark):
     assert_rows(delete_copied_lines(documents(spark, rows)).select("doc_id", "text"), wanted)
 
 
+@pytest.mark.parametrize("holders", [2, 21])
+def test_a_verdict_does_not_depend_on_the_number_of_holders(spark, holders):
+    rows = [(number, lines(0, number, 1, number + 100)) for number in range(10, 10 + holders)]
+    wanted = [rows[0], *((number, lines(0, number, number + 100)) for number, _ in rows[1:])]
+    assert_rows(delete_copied_lines(documents(spark, rows)).select("doc_id", "text"), wanted)
+
+
 def test_a_book_with_many_partners_is_aligned_with_all_of_them(spark):
     count = 20_000
     poems = [(number, lines(number)) for number in range(count)]
