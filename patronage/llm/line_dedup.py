@@ -1,10 +1,11 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-Shared lines point from a document to the first document that holds them, so the number of pairs follows the number
-of lines, however many documents share one. Each pair is aligned by patience diff on line hashes. The shorter document
-is sent to the longer, its host, so a book with many partners is not shipped and read again for each. Frequent lines
-and documents with many partners are salted. Texts take part in one shuffle only, the last, in which the aligned blocks
-are deleted.
+Shared runs of lines point from a document to the first document that holds them, so the number of pairs follows the
+number of lines, however many documents share one. Each pair is aligned by patience diff on line hashes. A diff leaves
+out blocks that have moved or repeat, so the shared runs are deleted along with the aligned blocks. The shorter document
+is sent to the longer, its host, so a book with many partners is not shipped and read again for each. Frequent runs
+and documents with many partners are salted. Texts take part in one shuffle only, the last, in which the blocks are
+deleted.
 """
 
 from bisect import bisect_right
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from patronage.llm.columns import document_key, let, record, total, with_results
+from patronage.llm.columns import document_key, let, record, running, with_results
+from patronage.llm.line_runs import RUN_COLUMNS, LineRuns
 from patronage.llm.patience import Indexed, common_blocks
 from patronage.llm.salting import Salting
 from patronage.sources.storage import materialize
 
-# A line with more holders, or a document with more partners, is split over several tasks.
+# A run with more holders, or a document with more partners, is split over several tasks.
 HOLDERS_PER_TASK = 100_000
 PARTNERS_PER_TASK = 5_000
 
@@ -36,7 +38,7 @@ class OverlapSettings:
     Attributes:
         passage_chars: A document's first line of text is its heading if it is shorter than this and more text follows.
             Having the same heading is no overlap in itself, however few or many documents have it.
-        block_chars: The shortest aligned block that is deleted, unless it is the whole document.
+        block_chars: The shortest common block that is deleted, unless it is the whole document.
     """
 
     passage_chars: int = 200
@@ -88,28 +90,41 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    """The ``key`` of each document, with the id of each ``earlier`` one that it is to be aligned with."""
-    # The whole text counts as one more line, so that a copy meets its original even if every line is older still.
-    whole = record(hashes=F.xxhash64("hashes"), chars=F.col("all_chars"))
-    # Sorting finds the distinct lines, since Spark's set functions are quadratic on structs.
-    ranked = F.sort_array(F.array_append(F.arrays_zip("hashes", "chars"), whole))
-    distinct = let(ranked, lambda own: F.filter(own, lambda line, at: ~line.eqNullSafe(F.get(own, at - 1))))
-    held = (
-        outlines.withColumn("all_chars", total(F.col("chars")).cast("int"))
-        .select("key", F.inline(distinct))
-        .withColumnRenamed("hashes", "line")
-        .where(F.col("chars") > 0)
+def _covered(spans: Column) -> Column:
+    """The numbers of the lines in sorted spans. Each skips what those before it reach, as blank lines overlap a lot."""
+
+    def lines(span: Column, reached: Column) -> Column:
+        return F.sequence(F.least(F.greatest(span.start, reached), span.end - 1), span.end - 1)
+
+    ends = running(spans.end, F.greatest)
+    return let(ends, lambda own: F.flatten(F.transform(spans, lambda span, at: lines(span, F.get(own, at - 1)))))
+
+
+def _overlapping_pairs(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """The ``key`` of each document, the id of each ``earlier`` first holder of its runs, and the ``lines`` in these."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from LineRuns(batch, settings.block_chars, settings.passage_chars).batches()
+
+    held = outlines.mapInArrow(runs, StructType([outlines.schema["key"], *StructType.fromDDL(RUN_COLUMNS)]))
+    doc_id = F.col("key.doc_id")
+    holders = held.groupBy("run").agg(
+        F.count_if("is_block").alias("blocks"),
+        F.min(doc_id).alias("first"),
+        F.min(F.when(~F.col("is_heading"), doc_id)).alias("first_in_body"),
+        F.max(F.when(F.col("is_block"), doc_id)).alias("last"),
     )
-    holders = held.groupBy("line").agg(F.count("*").alias("documents"), F.min("key.doc_id").alias("earlier"))
-    shared = materialize(holders.where(F.col("documents") > 1))
-    salting = Salting(shared.select("line", "documents"), HOLDERS_PER_TASK)
+    shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+    salting = Salting(shared.select("run", "blocks"), HOLDERS_PER_TASK)
     return (
-        salting.deal(held, "line", by="key")
-        .join(salting.copy(shared, "line"), ["line", "salt"])
-        .where(F.col("earlier") < F.col("key.doc_id"))
-        .select("key", "earlier")
-        .distinct()
+        salting.deal(held.where("is_block"), "run", by="key")
+        .join(salting.copy(shared, "run"), ["run", "salt"])
+        .withColumn("earlier", F.when(F.col("is_heading"), F.col("first_in_body")).otherwise(F.col("first")))
+        .where(F.col("earlier") < doc_id)
+        .groupBy("key", "earlier")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .select("key", "earlier", let(F.sort_array("spans"), _covered).alias("lines"))
     )
 
 
@@ -153,9 +168,11 @@ def _aligned_lines(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
                     found.append({"key": later.key, "earlier": earlier.key["doc_id"], "lines": lines})
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
+    pairs = materialize(_overlapping_pairs(outlines, settings))
     return (
-        _meetings(outlines, materialize(_overlapping_pairs(outlines)))
+        _meetings(outlines, pairs.drop("lines"))
         .mapInArrow(align_partition, schema)
+        .unionByName(pairs)
         .select("key", "earlier", F.explode("lines").alias("line"))
         .groupBy("key")
         .agg(F.collect_set("line").alias("deleted"), F.sort_array(F.collect_set("earlier")).alias("origins"))
@@ -163,11 +180,11 @@ def _aligned_lines(outlines: DataFrame, settings: OverlapSettings) -> DataFrame:
 
 
 def delete_copied_lines(docs: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
-    """Delete from each ``text`` the blocks that align with a document of a lower ``doc_id``.
+    """Delete from each ``text`` the blocks of lines that any document of a lower ``doc_id`` holds.
 
-    Adds ``n_lines`` as they came, ``n_deleted_lines`` and ``copied_from``, the ids of those documents, in place of any
-    columns of these names. All pairs are aligned on the input. Lines are compared without their outer blanks. As in any
-    diff, of two blocks that have changed places only one aligns.
+    Adds ``n_lines`` as they came, ``n_deleted_lines`` and ``copied_from``, the ids of the first holders, in place of
+    any columns of these names. All pairs are compared on the input. Lines are compared without their outer blanks.
+    Blocks that have changed places or repeat are deleted like any other.
 
     A full copy is left with an empty text. Null and empty texts and rows with a null id stay as they are. Of rows with
     one id none is earlier, so they are not aligned with each other, and repeated rows get equal results. Texts of any

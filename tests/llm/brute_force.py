@@ -4,7 +4,7 @@ import hashlib
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product, takewhile
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -131,6 +131,32 @@ def leaks(docs, items):
     }
 
 
+def equal_blocks(left, right):
+    """The positions in ``left`` of the longest equal run from each pair of places."""
+    for ours, theirs in product(range(len(left)), range(len(right))):
+        if left[ours] == right[theirs]:
+            equal = takewhile(lambda pair: pair[0] == pair[1], zip(left[ours:], right[theirs:]))
+            yield range(ours, ours + len(list(equal)))
+
+
+def copied_lines(rows, blocks=equal_blocks):
+    """The numbers of each document's lines that lie in long enough ``blocks`` with any earlier document."""
+
+    def heading(lines):
+        filled = [line for line in lines if line]
+        return filled[0] if len(filled) > 1 and len(filled[0]) < 200 else None
+
+    split = [(doc_id, [line.strip(" \t\r") for line in text.split("\n")]) for doc_id, text in sorted(rows)]
+    copied = {doc_id: set() for doc_id, _ in rows}
+    for (_, earlier), (doc_id, own) in combinations(split, 2):
+        for block in blocks(own, earlier) if set(own) & set(earlier) else ():
+            text, so_far = "".join(own[at] for at in block), "".join(own[: block[-1] + 1])
+            spared = text == so_far == heading(own) == heading(earlier) and earlier.count(text) == 1
+            if text and len(text) >= min(40, len("".join(own))) and not spared:
+                copied[doc_id].update(block)
+    return copied
+
+
 def source_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
     open_weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(order)}

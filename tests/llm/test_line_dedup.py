@@ -1,5 +1,7 @@
 """Patience diff and the deletion of copied blocks. All texts here are made up."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from patronage.llm import line_dedup, queries, salting
 from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.patience import align, common_blocks
 from tests.comparing import assert_rows, assert_scalable_plans
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, table_rows, with_clashing
 
 
@@ -82,6 +85,36 @@ def test_a_verdict_does_not_depend_on_the_number_of_holders(spark, holders):
     assert_rows(delete_copied_lines(documents(spark, rows)).select("doc_id", "text"), wanted)
 
 
+def test_a_block_goes_though_its_lines_first_appeared_apart(spark):
+    one, other = "The first half of a block", "and its second, short half."
+    cases = [
+        (1, lines(1, one, "No."), lines(1, one, "No."), []),
+        (2, lines(2, other, "Yes."), lines(2, other, "Yes."), []),
+        (3, lines(3, one, other, 4, "No.", "Yes."), lines(3, one, other, 4, "No.", "Yes."), []),
+        (4, lines(5, one, other), lines(5), [3]),
+        (5, lines("No.", "Yes."), "", [3]),
+        (6, lines(6, 4, "Yes."), lines(6, "Yes."), [3]),
+        (7, lines(7, 4, "Yes."), lines(7), [3, 6]),
+        (8, lines(8, 4, 3, 9, 4), lines(8, 9), [3]),
+    ]
+    found = delete_copied_lines(documents(spark, [case[:2] for case in cases])).select("doc_id", "text", "copied_from")
+    assert_rows(found, [(doc_id, left, origins) for doc_id, _, left, origins in cases])
+
+
+@pytest.mark.parametrize("corpus", ["drawn", "table"])
+def test_whatever_aligns_with_any_earlier_document_goes_and_only_copied_blocks(spark, data_dir, corpus):
+    draw, pool = random.Random(0), ["", "", prose(0, 60), *(prose(seed, 1 + seed % 9) for seed in range(1, 25))]
+    drawn = [(number, "\n".join(draw.choices(pool, k=draw.randint(1, 9))).strip()) for number in range(400)]
+    rows = drawn if corpus == "drawn" else table_rows(data_dir, "documents", "doc_id", "text")
+    copied, aligned = brute_force.copied_lines(rows), brute_force.copied_lines(rows, common_blocks)
+    assert all(aligned[doc_id] <= own for doc_id, own in copied.items())
+    wanted = [
+        (doc_id, "\n".join(line for at, line in enumerate(text.split("\n")) if at not in copied[doc_id]))
+        for doc_id, text in rows
+    ]
+    assert_rows(delete_copied_lines(documents(spark, rows)).select("doc_id", "text"), wanted)
+
+
 def test_a_book_with_many_partners_is_aligned_with_all_of_them(spark):
     count = 20_000
     poems = [(number, lines(number)) for number in range(count)]
