@@ -7,7 +7,7 @@ instance by dropping the reasoning from earlier answers. Spans are then found on
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import batched, chain, groupby, pairwise
+from itertools import accumulate, batched, chain, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from patronage.llm.salting import Salting
 from patronage.operators.ordering import with_position
 
 Template = Callable[[Sequence[Turn]], str]
+Located = tuple[str, bool, list[tuple[str, int, int, int, int]]]
 
 # A conversation with more turns is rendered by several tasks.
 TURNS_PER_TASK = 10_000
@@ -49,7 +50,7 @@ def _text_span(template: Template, turns: Sequence[Turn], at: int, output: str)
     return start, max(start, len(output) - _common_prefix(one[::-1], other[::-1]))
 
 
-def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, bool, list[tuple[str, int, int, int, int]]]:
+def locate_turns(template: Template, turns: Sequence[Turn]) -> Located:
     """The rendering, whether the template rewrote history, and each turn's role, span and span of its text.
 
     Where history is rewritten, the marks around a text cannot be told apart, so a turn's span is that of its text.
@@ -71,11 +72,53 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, bool,
     return output, True, spans
 
 
-def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
+def _joins_up(template: Template, turns: Sequence[Turn], pieces: Sequence[Located]) -> bool:
+    """Whether pieces that were rendered apart equal the conversation up to each cut, and the next turn keeps that."""
+    joined, cut = "", 0
+    for text, rewrites, spans in pieces:
+        joined, cut = joined + text, cut + len(spans)
+        if rewrites or template(turns[:cut]) != joined or not template(turns[: cut + 1]).startswith(joined):
+            return False
+    return True
+
+
+def _cut_rendering(template: Template, turns: Sequence[Turn], max_turns: int) -> Iterator[Located]:
+    """Render the whole conversation, and cut it after every ``max_turns`` turns unless a turn lies across the cut."""
+    output, rewrites, spans = locate_turns(template, turns)
+    reached = list(accumulate((max(span[1:]) for span in spans), max))
+    ahead = list(accumulate((min(span[1:]) for span in reversed(spans)), min))[::-1]
+    cuts = [(0, 0)]
+    for at in range(max_turns, len(turns), max_turns):
+        end, start = reached[at - 1], ahead[at]
+        if end <= start:
+            # The marks that would close the conversation here stay with the turn before the cut.
+            so_far = template(turns[:at])
+            _, text_end = _text_span(template, turns[:at], at - 1, so_far) or (0, len(so_far))
+            cuts.append((at, end + _common_prefix(so_far[text_end:], output[end:start])))
+    for (first, start), (last, end) in pairwise([*cuts, (len(turns), len(output))]):
+        own = [(role, *(offset - start for offset in offsets)) for role, *offsets in spans[first:last]]
+        yield output[start:end], rewrites, own
+
+
+def _locate_parts(template: Template, turns: Iterator[Turn], max_turns: int, concatenates: bool) -> Iterator[Located]:
+    """The sequences of a conversation, which together have the text and the spans of its whole rendering."""
+    if concatenates:
+        return (locate_turns(template, own) for own in batched(turns, max_turns))
+    said = tuple(turns)
+    pieces = [locate_turns(template, own) for own in batched(said, max_turns)]
+    if len(pieces) == 1 or _joins_up(template, said, pieces):
+        return iter(pieces)
+    return _cut_rendering(template, said, max_turns)
+
+
+def _with_parts(said: DataFrame, max_turns: int, concatenates: bool) -> DataFrame:
     """Give the turns of huge conversations their ``part``. It is null for the others, which one task cuts itself."""
+    uncut = said.withColumn("part", F.lit(None).cast("long"))
+    if not concatenates:
+        return uncut
     salting = Salting(said.groupBy("conv_id").count(), max(TURNS_PER_TASK, max_turns))
     if not salting.hot_keys:
-        return said.withColumn("part", F.lit(None).cast("long"))
+        return uncut
     ordinary, huge = salting.split(said, "conv_id")
     numbered = with_position(huge, [F.asc_nulls_last("turn")], ["conv_id"], then_by=["role", "text"])
     part = F.call_function("div", F.col("position") - 1, F.lit(max_turns)).alias("part")
@@ -83,12 +126,22 @@ def _with_parts(said: DataFrame, max_turns: int) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = render, loss_roles: Collection[str] = ("assistant",), max_turns: int = 128
+    turns: DataFrame,
+    template: Template = render,
+    loss_roles: Collection[str] = ("assistant",),
+    max_turns: int = 128,
+    concatenates: bool = False,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences.
 
-    Rendering every prefix is quadratic, so a conversation is cut into sequences of ``max_turns`` turns, and no turn is
-    lost. Turn numbers only give the order: they may have gaps, or be timestamps.
+    A conversation is cut into sequences of ``max_turns`` turns, which joined have the text and the loss mask of the
+    whole conversation. There is no cut where the template moves a turn across it. Turn numbers only give the order:
+    they may have gaps, or be timestamps.
+
+    Rendering every prefix is quadratic, so the sequences are rendered apart and checked at each cut, in one task. If
+    they do not join up, all prefixes of the whole conversation are rendered. ``concatenates`` promises that the
+    template only strings its turns together, as the default one is known to. Then nothing needs checking, and a huge
+    conversation is rendered by many tasks.
 
     Returns:
         conv_id, part: Which sequence this is, counted from 0.
@@ -101,14 +154,15 @@ def format_conversations(
     """
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_SEQUENCE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
+    concatenates = concatenates or template is render
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for (conv_id, given), members in groupby(rows, key=lambda row: (row["conv_id"], row["part"])):
-            parts = batched(((row["role"], row["text"]) for row in members), max_turns)
+            parts = _locate_parts(template, ((row["role"], row["text"]) for row in members), max_turns, concatenates)
             for part, (own, following) in enumerate(pairwise(chain(parts, [None])), given or 0):
                 whole = given is None and part == 0 and following is None
-                yield dict(zip(arrow_schema.names, (conv_id, part, whole, *locate_turns(template, own))))
+                yield dict(zip(arrow_schema.names, (conv_id, part, whole, *own)))
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(sequences(batches), _SEQUENCES_PER_BATCH):
@@ -116,7 +170,7 @@ def format_conversations(
 
     said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     formatted = (
-        _with_parts(said, max_turns)
+        _with_parts(said, max_turns, concatenates)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
         .mapInArrow(format_partition, schema)

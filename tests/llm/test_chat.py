@@ -41,6 +41,33 @@ def test_a_template_that_rewrites_history_is_detected_and_still_masked(spark):
     assert_rows(found, [(1, True, ["4", "<think>hm</think>5"]), (2, False, ["hello"])])
 
 
+@pytest.mark.parametrize("turns_per_task", [1, 1000], ids=["huge", "ordinary"])
+@pytest.mark.parametrize("habit", ["plain", "preamble", "forgets reasoning", "forgets old turns", "moves a turn"])
+def test_sequences_join_up_to_the_whole_conversation(spark, monkeypatch, habit, turns_per_task):
+    def template(turns):
+        shown = {
+            "preamble": [("system", "Be brief."), *turns],
+            "forgets reasoning": [*((role, text.rpartition("</think>")[2]) for role, text in turns[:-1]), turns[-1]],
+            "forgets old turns": turns[-9:],
+            "moves a turn": [*turns[1:], turns[0]],
+        }
+        return render(shown.get(habit, turns))
+
+    # Made-up turns. Only the answers right before a cut have reasoning, so no piece alone shows a rewrite.
+    said = [(("user", "assistant")[at % 2], "<think>hm</think>" * (at % 4 == 3) + str(at)) for at in range(12)]
+    monkeypatch.setattr(chat, "TURNS_PER_TASK", turns_per_task)
+    turns = documents(spark, [(1, at, *turn) for at, turn in enumerate(said)], SCHEMA)
+    sequences = sorted(format_conversations(turns, template, max_turns=4).collect())
+    formatted, rewrites, spans = locate_turns(template, said)
+    joined, mask = "", []
+    for row in sequences:
+        assert row.rewrites_history == rewrites and row.formatted == render(parse(row.formatted))
+        mask += [(len(joined) + start, len(joined) + end) for start, end in row.loss_spans]
+        joined += row.formatted
+    assert joined == formatted and mask == [span[3:] for span in spans if span[0] == "assistant"]
+    assert [len(row.turns) for row in sequences] == ([12] if habit == "moves a turn" else [4, 4, 4])
+
+
 def expected_report(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
