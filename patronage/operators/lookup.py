@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import row_literal
+from patronage.operators.key_filter import split_by_keys
 from patronage.sources.storage import materialize_counted
 
 # Fact rows are at most a few hundred bytes, which keeps a broadcast within tens of megabytes.
@@ -41,7 +42,22 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataF
     if not keys:
         constants = row_literal(facts)
         return rows.withColumns({name: constants[name] for name in facts.columns})
+    return _join_facts(rows, *materialize_counted(facts), keys)
+
+
+def sparse_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` for facts about a small share of the rows. Hardly any other rows are shuffled.
+
+    ``rows`` is read up to twice, so it should be a stored table.
+    """
     facts, count = materialize_counted(facts)
+    if count <= MAX_BROADCAST_ROWS:
+        return _join_facts(rows, facts, count, keys)
+    candidates, others = split_by_keys(rows, facts.select(*keys), count)
+    return _join_facts(candidates, facts, count, keys).unionByName(others, allowMissingColumns=True)
+
+
+def _join_facts(rows: DataFrame, facts: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     lacks_key = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
     if count <= MAX_BROADCAST_ROWS or not facts.where(lacks_key).isEmpty():
         return join_null_safe(rows, broadcast_if_few(facts, count), keys, "left")

@@ -7,6 +7,9 @@ does nothing.
 Rows are partitioned by a hash of their first key column, into more parts as the table grows. Looking keys up reads
 only their parts, and only parts that have gathered many changes are compacted. So a job's step costs about as much as
 its changes, not as much as the table.
+
+A table that was written whole is scanned rather than shuffled into parts at first, since a few scans cost less than
+one shuffle. It is split once it has doubled or is due for compaction anyway.
 """
 
 import json
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.lookup import broadcast_if_small, join_null_safe, lookup
+from patronage.operators.lookup import broadcast_if_small, join_null_safe, sparse_lookup
 from patronage.sources.storage import child_names, is_complete, mark_complete, read_text, replacing, write_text
 
 # The rows in a part when a table is laid out. That is done again once as many more have been written.
@@ -32,10 +35,14 @@ _LAYOUT = "_layout.json"
 
 @dataclass
 class _Layout:
-    """For each part, the folders that hold its rows, oldest first; and the rows written since it was laid out."""
+    """For each part, the folders that hold its rows, oldest first; and the rows written since it was laid out.
+
+    ``first_rows`` of those were there from the start.
+    """
 
     layers: list[list[str]]
     rows: int = 0
+    first_rows: int = 0
 
 
 class KeyedTable:
@@ -86,7 +93,7 @@ class KeyedTable:
         return self._load([self._inside(_name(version, _CHANGES))]).select(self._schema.names)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table. They are not shuffled into parts unless an upsert follows."""
+        """Make ``rows`` the whole table. They are not shuffled into parts until many changes have followed."""
         if self._is_new(version):
             self._write(rows, version, _FULL, _Layout([[]]))
 
@@ -96,9 +103,11 @@ class KeyedTable:
             return
         layout = self._layout()
         self._write(rows, version, _CHANGES, layout, delete)
-        if layout.rows > 2 * PART_ROWS * len(layout.layers):
+        crowded = [part for part, own in enumerate(layout.layers) if len(own) > self._compact_after]
+        outgrown = layout.rows > 2 * PART_ROWS * len(layout.layers)
+        if outgrown and (crowded or layout.rows > 2 * layout.first_rows):
             self.compact()
-        elif crowded := [part for part, own in enumerate(layout.layers) if len(own) > self._compact_after]:
+        elif crowded:
             merged = self._merge(layout, crowded)
             for part in crowded:
                 layout.layers[part] = []
@@ -144,10 +153,12 @@ class KeyedTable:
 
     def _merge(self, layout: _Layout, parts: Iterable[int]) -> DataFrame:
         layers = [[self._inside(name, f"_part={part}") for name in layout.layers[part]] for part in parts]
-        rows = self._load([folder for own in layers for folder in own])
+        # Nothing can have replaced the rows of a part's last folder.
+        rows = self._load([folder for own in layers for folder in own[-1:]])
         if later := [folder for own in layers for folder in own[1:]]:
             newest = self._load(later).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, self._keys).where(F.col("_version") == F.coalesce("_newest", "_version"))
+            older = sparse_lookup(self._load([folder for own in layers for folder in own[:-1]]), newest, self._keys)
+            rows = older.where(F.col("_version") == F.coalesce("_newest", "_version")).drop("_newest").unionByName(rows)
         return rows.where(~F.col("_deleted")).select(self._schema.names)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -175,6 +186,8 @@ class KeyedTable:
                 layout.layers[int(child.removeprefix("_part="))].append(name)
         if kind != _COMPACTED:
             layout.rows += written.get["rows"]
+        if kind == _FULL:
+            layout.first_rows = layout.rows
         write_text(self._spark, self._inside(name, _LAYOUT), json.dumps(asdict(layout)))
         mark_complete(self._spark, self._inside(name))
 

@@ -39,6 +39,10 @@ class EventLog:
             stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
         return stages
 
+    def written_rows(self) -> int:
+        """The rows that all tasks wrote to tables."""
+        return sum(metrics["Output Metrics"]["Records Written"] for _, metrics in self._task_metrics())
+
     def failed_fetches(self) -> int:
         """The tasks that found their shuffle input gone."""
         return sum(task["Task End Reason"]["Reason"] == "FetchFailed" for task in self._read("TaskEnd"))
