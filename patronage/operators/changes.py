@@ -42,5 +42,7 @@ def recount_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Fresh totals from all ``sales`` of some customers. ``frequency`` is null for those who have none left.
 
     A last order date cannot be taken back by subtraction, so totals are counted again rather than adjusted.
+    Sales of other customers are left out, but only once they are totalled, so no sale is shuffled for a join.
     """
-    return merge_totals(customer_totals(sales).unionByName(customers, allowMissingColumns=True))
+    totals = customer_totals(sales).unionByName(customers.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+    return merge_totals(totals, [F.max("_wanted").alias("_wanted")]).where("_wanted").drop("_wanted")

@@ -34,6 +34,18 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     return broadcast_if_few(*materialize_counted(facts))
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, count: int, exact: bool = True) -> DataFrame:
+    """The rows that have one of the ``count`` distinct, stored ``keys``. Hardly any other rows are shuffled.
+
+    Unless ``exact``, all rows of some other keys may stay too, and no rows are shuffled.
+    """
+    if count <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    candidates, _ = split_by_keys(rows, keys, count)
+    # Spark would move a semi join ahead of the filter, and so shuffle all rows.
+    return join_null_safe(candidates, keys, keys.columns) if exact else candidates
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of ``facts``, which has at most one row per key; nulls where it has none.
 

@@ -42,12 +42,13 @@ def customer_totals(orders: DataFrame, by: Sequence[str] = (), extra: Sequence[C
     )
 
 
-def merge_totals(partial_totals: DataFrame) -> DataFrame:
-    """Combine ``customer_totals`` of separate sets of orders into one row per customer."""
+def merge_totals(partial_totals: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Combine ``customer_totals`` of separate sets of orders into one row per customer, with ``extra`` aggregates."""
     return partial_totals.groupBy("customer_id").agg(
         F.max("last_order_date").alias("last_order_date"),
         F.sum("frequency").alias("frequency"),
         money.total("monetary").alias("monetary"),
+        *extra,
     )
 
 

@@ -45,7 +45,7 @@ class OrderBook:
         taken_back = self.orders.matching(changed, version - 1).withColumn("is_deleted", F.lit(True))
         self._sales.upsert(taken_back.unionByName(_sales_among(changed)), version, delete=F.col("is_deleted"))
         touched = self._sales.upserted(version).select("customer_id")
-        recounted = recount_customers(self._sales.matching(touched, version), touched)
+        recounted = recount_customers(self._sales.matching(touched, version, exact=False), touched)
         self.totals.upsert(recounted, version, delete=F.col("frequency").isNull())
 
 

@@ -22,8 +22,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.operators.lookup import broadcast_if_small, join_null_safe, sparse_lookup
-from patronage.sources.storage import child_names, is_complete, mark_complete, read_text, replacing, write_text
+from patronage.operators.lookup import narrow_to_keys, sparse_lookup
+from patronage.sources.storage import (
+    child_names,
+    is_complete,
+    mark_complete,
+    materialize_counted,
+    read_text,
+    replacing,
+    write_text,
+)
 
 # The rows in a part when a table is laid out. That is done again once as many more have been written.
 PART_ROWS = 2_000_000
@@ -80,13 +88,17 @@ class KeyedTable:
         layout = self._layout(version)
         return self._merge(layout, range(len(layout.layers)))
 
-    def matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``version`` whose first key column has a value that it has in ``wanted``."""
-        layout, values = self._layout(version), broadcast_if_small(wanted.select(self._keys[0]).distinct())
+    def matching(self, wanted: DataFrame, version: int | None = None, exact: bool = True) -> DataFrame:
+        """The rows of ``version`` whose first key column has a value that it has in ``wanted``.
+
+        Unless ``exact``, all rows of some other values may come along, which saves shuffling the wanted ones.
+        """
+        layout = self._layout(version)
+        values, count = materialize_counted(wanted.select(self._keys[0]).distinct())
         parts = [0]
         if len(layout.layers) > 1:
             parts = [part for (part,) in values.select(self._part(layout)).distinct().collect()]
-        return join_null_safe(self._merge(layout, parts), values, self._keys[:1], "left_semi")
+        return narrow_to_keys(self._merge(layout, parts), values, count, exact)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that were passed to the upsert of ``version``, deletions included."""

@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import key_filter
+from patronage.operators.changes import recount_customers
 from patronage.operators.lookup import sparse_lookup
+from patronage.operators.scoring import score_orders
+from patronage.plans.refresh import ScoreStore
 from patronage.sources import keyed_table, schemas
 from patronage.sources.keyed_table import KeyedTable
 from patronage.streaming.changes import merge_changes
@@ -60,3 +63,28 @@ def test_a_table_written_whole_is_split_when_it_is_first_compacted(spark, tmp_pa
     table.upsert(orders(spark, 0, 1, 3), 2)
     assert len(list(tmp_path.glob("*2-full/_part=*"))) == 4
     assert_rows(table.read().groupBy("order_value").count(), [(1, ORDERS - 2), (2, 1), (3, 1)])
+
+
+def test_a_refresh_neither_shuffles_nor_rewrites_unchanged_orders(spark, tmp_path, large_tables, request):
+    # Half of the orders belong to touched customers. There are enough to outweigh what scoring shuffles.
+    store, size = ScoreStore(spark, str(tmp_path)), 5 * ORDERS
+    store.build(orders(spark, 0, size, 1), AS_OF)
+    events = request.getfixturevalue("events")
+    store.refresh(orders(spark, 0, CHANGES, 2, schemas.ORDER_CHANGES), AS_OF)
+    assert all_shuffled_rows(events) < size / 10
+    assert events.written_rows() < size / 100
+    rescored = score_orders(orders(spark, 0, CHANGES, 2).union(orders(spark, CHANGES, size, 1)), AS_OF)
+    assert_rows(store.scores.read().drop("previous_tier"), schemas.conform(rescored, schemas.TIERED_METRICS))
+
+
+def test_keys_that_slip_through_a_full_filter_are_not_matched_or_recounted(spark, tmp_path, large_tables, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", 1)
+    table = KeyedTable(spark, str(tmp_path), schemas.ORDERS, ["customer_id", "order_id"])
+    table.replace(orders(spark, 0, 2 * CUSTOMERS, 1).withColumn("customer_id", F.nullif("customer_id", F.lit(0))), 0)
+    present, absent = [None, 7], range(-2000, 0)
+    wanted = frame(spark, [(customer,) for customer in (*present, *present, *absent)], "customer_id long")
+    assert_rows(table.matching(wanted).select("order_id"), [(0,), (7,), (CUSTOMERS,), (CUSTOMERS + 7,)])
+    sales = table.matching(wanted, exact=False)
+    assert sales.count() > 4
+    recounted = recount_customers(sales, wanted).select("customer_id", "frequency")
+    assert_rows(recounted, [(customer, 2) for customer in present] + [(customer, None) for customer in absent])
