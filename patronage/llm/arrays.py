@@ -27,6 +27,7 @@ class Words(NamedTuple):
     hashes: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,7 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(texts: pa.Array, fold: bytes) -> Words:
-    """A 64-bit hash and the length in bytes of each word, after the table ``fold`` has been applied."""
+    """Each word's 64-bit hash after the table ``fold`` is applied, and its length and start in its text, in bytes."""
     encoded = as_bytes(texts)
     data = b" ".join([*encoded, b" " * 8]).translate(fold)
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != _SPACE, prepend=False))
@@ -76,7 +77,8 @@ def hash_words(texts: pa.Array, fold: bytes) -> Words:
     word, step = expand((lengths - 1) >> 3)
     np.add.at(hashes, word, chunks(starts[word] + 8 * step + 8, lengths[word] - 8 * step - 8))
     offsets = np.cumsum([0, *(len(text) + 1 for text in encoded)])
-    return Words(scramble(hashes), lengths, np.searchsorted(starts, offsets))
+    bounds = np.searchsorted(starts, offsets)
+    return Words(scramble(hashes), lengths, bounds, starts - np.repeat(offsets[:-1], np.diff(bounds)))
 
 
 def hash_shingles(words: np.ndarray, width: int) -> np.ndarray:

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.columns import or_empty
+from patronage.llm.columns import or_empty, total
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.jaccard import near_duplicate_groups
 from patronage.llm.line_dedup import delete_copied_lines
 from patronage.llm.mixing import cyclic_weights, plan_mix
 from patronage.llm.quality import clean_lines
-from patronage.llm.repeats import remove_repeats
+from patronage.llm.repeats import RepeatSettings, remove_repeats
 from patronage.llm.secret_scan import PATTERN_KINDS, find_secrets
 from patronage.llm.spans import span_report
 from patronage.sources.tables import read_table
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
+PASSAGE_WORDS = 51
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +38,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    Fifty words often take fewer bytes than that, so the passages of over 50 words that it shares with other documents
+    are counted too, whether they are removed or stay.
+    """
     n_bytes = F.octet_length(or_empty("text")).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    marked = remove_repeats(read_table(spark, data_dir, "documents"), RepeatSettings(passage_words=PASSAGE_WORDS))
+    return marked.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("shared_passages").cast("long").alias("n_shared_passages"),
+        total(F.transform("shared_passages", lambda span: span.end - span.start)).alias("n_shared_bytes"),
     )
 
 

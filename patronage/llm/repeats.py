@@ -12,10 +12,10 @@ windows have equal anchors, and neighbouring windows mostly share one. That shar
    their own with longer anchors, which tell more of them apart.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -24,11 +24,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patronage.llm.arrays import GOLDEN, as_bytes, eight_bytes, expand, slices
-from patronage.llm.columns import document_key, let, or_empty, record, running, with_results
+from patronage.llm.columns import document_key, let, or_empty, with_results
+from patronage.llm.excerpts import Search, merge_spans, route, run_searches, with_key
 from patronage.llm.induced_sort import MAX_COMMON, falling_suffixes
+from patronage.llm.passages import passage_search
 from patronage.llm.spill import DiskArrayBuilder, disk_array
 from patronage.llm.staging import Stage, staging
 from patronage.sources.storage import materialize
@@ -50,20 +51,20 @@ class RepeatSettings:
         shard_bytes: About how much a shard receives, before neighbouring pieces are joined.
         crowded_bytes: The most that one anchor may bring into a shard.
         memory_tuples: The suffix tuples that a priority queue holds before it writes to disk.
+        passage_words: If given, passages of this many words or more that documents share are reported as well.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 8 << 20
     crowded_bytes: int = 512 << 10
     memory_tuples: int = 1 << 18
+    passage_words: int | None = None
 
     def __post_init__(self):
         if not 8 <= self.min_bytes <= MAX_COMMON:
             raise ValueError(f"min_bytes must be from 8 to {MAX_COMMON}")
-
-
-def _with_key(texts: DataFrame, columns: str) -> StructType:
-    return StructType([texts.schema["key"], *StructType.fromDDL(columns)])
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
 
 
 def _minimizers(data: bytes, count: int, places: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +83,10 @@ def _minimizers(data: bytes, count: int, places: int) -> tuple[np.ndarray, np.nd
         moved = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         moves.append(first + moved)
         anchors.append(first + (lowest[moved] & _POSITION_BITS).astype(np.int64))
-    return np.concatenate(moves), np.concatenate(anchors)
+    moves, anchors = np.concatenate(moves), np.concatenate(anchors)
+    # An anchor that lasts from one block into the next would count twice, and its piece be sorted as if it repeated.
+    moved = np.diff(anchors, prepend=-1) != 0
+    return moves[moved], anchors[moved]
 
 
 class _Pieces(NamedTuple):
@@ -133,39 +137,12 @@ def _pieces(texts: DataFrame, places: int, window: int) -> DataFrame:
             hashes = np.array([xxhash.xxh3_64_intdigest(data[at : at + anchor_bytes]) | 1 for at in stands], np.uint64)
 
             pieces = _Pieces(text, hashes.view(np.int64), starts, stops + window - 1, np.ones_like(text))
-            text, anchor, start, end, times = pieces.joined().with_echoes(data).joined()
+            text, anchor, start, end, times = pieces.with_echoes(data).joined()
             sizes = np.array([start - offsets[text], end - offsets[text], times], np.int32)
             columns = [batch["key"].take(text), anchor, *sizes]
             yield pa.record_batch(columns, names=["key", "anchor", "start", "end", "times"])
 
-    return texts.mapInArrow(cut, _with_key(texts, "anchor long, start int, end int, times int"))
-
-
-def _excerpts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``data`` of the pieces. Those that overlap in one ``shard`` are joined, so no position is in it twice."""
-
-    def joined(wanted: pa.StructArray) -> list[list[int | None]]:
-        spans = []
-        for shard, start, end in zip(*(field.to_pylist() for field in wanted.flatten())):
-            if spans and shard is not None and shard == spans[-1][0] and start <= spans[-1][2]:
-                spans[-1][2] = end
-            else:
-                spans.append([shard, start, end])
-        return spans
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
-            rows = [
-                (text, shard, start, data[start:end])
-                for text, (data, wanted) in enumerate(zip(as_bytes(batch["data"]), batch["wanted"]))
-                for shard, start, end in joined(wanted.values)
-            ]
-            text, *columns = map(pa.array, zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary()))
-            yield pa.record_batch([batch["key"].take(text), *columns], names=["key", "shard", "start", "data"])
-
-    wanted = pieces.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("shard", "start", "end"))).alias("wanted"))
-    schema = _with_key(texts, "shard long, start int, data binary")
-    return texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(extract, schema)
+    return texts.mapInArrow(cut, with_key(texts, "anchor long, start int, end int, times int"))
 
 
 def _repeated_windows(text: np.ndarray, copies: np.ndarray, settings: RepeatSettings) -> np.ndarray:
@@ -227,7 +204,7 @@ def _sort_shards(excerpts: DataFrame, shards: int, settings: RepeatSettings) ->
             yield _repeats_in_shard(own, settings)
 
     dealt = excerpts.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
-    return dealt.mapInArrow(sort, _with_key(excerpts, "start int, end int"))
+    return dealt.mapInArrow(sort, with_key(excerpts, "start int, end int"))
 
 
 def _repeats_in_crowds(crowded: DataFrame, places: int, settings: RepeatSettings, stage: Stage) -> DataFrame:
@@ -235,50 +212,33 @@ def _repeats_in_crowds(crowded: DataFrame, places: int, settings: RepeatSettings
     digest = F.unhex(F.sha2("data", 256))
     twice_at_most = F.explode(F.array_repeat("data", F.least("count", F.lit(2)).cast("int")))
     distinct = crowded.groupBy("data").count().select(digest.alias("key"), twice_at_most.alias("data"))
-    inside = _repeated_spans(stage(distinct, "crowds"), places, settings, stage).toDF("digest", "first", "stop")
+    texts = stage(distinct, "crowds")
+    (found,) = run_searches(texts, [_string_search(texts, places, settings, stage)], stage)
+    inside = found.toDF("digest", "first", "stop")
     placed = crowded.select("key", "start", digest.alias("digest")).join(inside, "digest")
     span = (F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
     return placed.select("key", *span).toDF("key", "start", "end")
 
 
-def _repeated_spans(texts: DataFrame, places: int, settings: RepeatSettings, stage: Stage) -> DataFrame:
-    """Spans of ``key``, ``start`` and ``end`` that together cover the repeated windows of each ``data``."""
+def _string_search(texts: DataFrame, places: int, settings: RepeatSettings, stage: Stage) -> Search:
+    """The search for spans of ``key``, ``start`` and ``end`` that cover the repeated windows of each ``data``."""
     pieces = stage(_pieces(texts, places, settings.min_bytes), "pieces")
     echoes, pieces = pieces.where(F.col("anchor") == _ECHO), pieces.where(F.col("anchor") != _ECHO)
-    # Anchors that lie close together in one text get one home, so that a long copy stays in few shards.
-    anchors = pieces.groupBy("anchor").agg(
-        F.sum("times").alias("times"),
-        F.sum(F.col("end") - F.col("start")).alias("bytes"),
-        F.min(F.hash("key", F.shiftright("start", 13))).alias("home"),
-    )
-    shared = stage(anchors.where(F.col("times") > 1).drop("times"), "shared-anchors")
-    fits = F.col("bytes") <= settings.crowded_bytes
-    sharded_bytes, crowds = shared.agg(F.sum(F.when(fits, F.col("bytes"))), F.count_if(~fits)).first()
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil((sharded_bytes or 0) / settings.shard_bytes), cores)
-    routed = pieces.join(shared.select("anchor", F.when(fits, F.pmod(F.hash("home"), shards)).alias("shard")), "anchor")
-
+    routed, shards, crowds = route(pieces, F.sum("times") > 1, settings.shard_bytes, settings.crowded_bytes, stage)
     is_crowded = F.col("shard").isNull()
-    excerpts = stage(_excerpts(texts, routed if places > 1 else routed.where(~is_crowded)), "excerpts")
-    spans = stage(_sort_shards(excerpts.where(~is_crowded), shards, settings), "repeats")
-    spans = spans.union(echoes.select(*spans.columns))
-    if not crowds:
-        return spans
-    if places == 1:
-        # The anchor is now the whole window, and it occurs many times.
-        return spans.union(routed.where(is_crowded).select(*spans.columns))
-    return spans.union(_repeats_in_crowds(excerpts.where(is_crowded), max(places // _NARROWING, 1), settings, stage))
-
-
-def _maximal(spans: Column) -> Column:
-    """Sorted spans, with those that touch or overlap made one."""
 
-    def merge(reached: Column) -> Column:
-        starts = F.filter(spans.start, lambda start, at: (at == 0) | (start > F.get(reached, at - 1)))
-        ends = F.filter(reached, lambda end, at: F.coalesce(F.get(spans, at + 1).start > end, F.lit(True)))
-        return F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+    def finish(excerpts: DataFrame) -> DataFrame:
+        spans = stage(_sort_shards(excerpts.where(~is_crowded), shards, settings), "repeats")
+        spans = spans.union(echoes.select(*spans.columns))
+        if not crowds:
+            return spans
+        if places == 1:
+            # The anchor is now the whole window, and it occurs many times.
+            return spans.union(routed.where(is_crowded).select(*spans.columns))
+        narrower = max(places // _NARROWING, 1)
+        return spans.union(_repeats_in_crowds(excerpts.where(is_crowded), narrower, settings, stage))
 
-    return let(running(spans.end, F.greatest), merge)
+    return Search(routed if places > 1 else routed.where(~is_crowded), finish)
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -297,20 +257,27 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     Added columns, which replace any of the same names:
         removed_spans: The maximal removed runs as ``start`` and exclusive ``end``, in bytes.
         kept_bytes: What is left. A cut may fall inside a character.
+        shared_passages: Only with ``passage_words``: the maximal runs of the input, in the same form, that are covered
+            by so many consecutive words which another document holds too, with any ASCII white space between them.
+            They change nothing in what is removed. Here rows that agree in id and text are one document.
 
     A null text counts as empty, and texts shorter than a window stay whole. Repeated rows are copies like any others,
     and ids may be null or repeat. Texts of any length are searched whole. No rows give no rows.
     """
     data = or_empty("text").cast("binary")
-    long_enough = docs.where(F.octet_length("text") >= settings.min_bytes)
-    texts = long_enough.select(document_key().alias("key"), data.alias("data"))
+    texts = docs.select(document_key().alias("key"), data.alias("data"))
+    long_enough = texts.where(F.length("data") >= settings.min_bytes)
     anchor_bytes = max(settings.min_bytes // 4, 8)
     with staging(docs.sparkSession, "repeats") as stage:
-        spans = _repeated_spans(texts, settings.min_bytes - anchor_bytes + 1, settings, stage)
-        by_text = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        removed = materialize(by_text.select("key", _maximal(F.col("spans")).alias("spans")))
+        places, sizes = settings.min_bytes - anchor_bytes + 1, (settings.shard_bytes, settings.crowded_bytes)
+        searches = {"removed_spans": _string_search(long_enough, places, settings, stage)}
+        if settings.passage_words:
+            searches["shared_passages"] = passage_search(texts, settings.passage_words, *sizes, stage)
+        spans = run_searches(texts if settings.passage_words else long_enough, [*searches.values()], stage)
+        merged = (merge_spans(own).toDF("key", name) for name, own in zip(searches, spans))
+        results = materialize(reduce(lambda one, other: one.join(other, "key", "full"), merged))
     # A hash join spares the texts a sort, and a size estimated from compressed files is no ground for a broadcast.
     marked = with_results(
-        docs, removed.hint("shuffle_hash"), lambda found: {"removed_spans": F.coalesce(found.spans, F.array())}
+        docs, results.hint("shuffle_hash"), lambda own: {name: F.coalesce(own[name], F.array()) for name in searches}
     )
     return marked.withColumn("kept_bytes", let(data, lambda own: _without(own, F.col("removed_spans"))))

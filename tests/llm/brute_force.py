@@ -82,6 +82,26 @@ def without_repeats(texts, window):
     return results
 
 
+def shared_passages(rows, width):
+    """For each id and text, the runs of bytes covered by ``width`` consecutive words that a different row holds too."""
+    windows, holders = [], defaultdict(set)
+    for row in rows:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", (row[1] or "").encode()))
+        own = [match[0] for match in found]
+        edges = enumerate(zip(found, found[width - 1 :]))
+        windows.append([(hash(tuple(own[at : at + width])), first.start(), last.end()) for at, (first, last) in edges])
+        for code, _, _ in windows[-1]:
+            holders[code].add(row)
+    results = []
+    for (_, text), own in zip(rows, windows):
+        covered = bytearray(len((text or "").encode()))
+        for code, start, end in own:
+            if len(holders[code]) > 1:
+                covered[start:end] = b"\1" * (end - start)
+        results.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return results
+
+
 def shingles(text):
     own = words((text or "").translate(_LOWER))
     return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} if own else set()

@@ -81,5 +81,7 @@ def test_the_query_matches_brute_force(spark, data_dir, events):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept).hexdigest())
         for doc_id, text, (runs, kept) in zip(ids, texts, brute_force.without_repeats(texts, 400))
     ]
+    passages = brute_force.shared_passages([*zip(ids, texts)], 51)
+    wanted = [(*row, len(runs), sum(end - start for start, end in runs)) for row, runs in zip(wanted, passages)]
     assert_rows(queries.repeated_strings(spark, data_dir), wanted)
     assert_scalable_plans(events)
